@@ -1,0 +1,107 @@
+"""Sources and sinks that let a stream stop at any point and go on without loss or doubling."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from brackish.schemas import Table, ddl
+from brackish.session import session_settings
+from brackish.sources.datasets import Output
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = 1000
+) -> DataFrame:
+    """The Parquet files that arrive in the folder `<name>.parquet`, under the declared schema."""
+    reader = spark.readStream.schema(ddl(table.schema))
+    # As a pattern, the path may also be a single file, or a folder that does not exist yet.
+    pattern = f"{data_dir}/{table.name}.{{parquet}}"
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A stored table, and the running queries that keep it current."""
+
+    queries: Sequence[StreamingQuery]
+    read: Callable[[], DataFrame]
+
+    def finish(self) -> DataFrame:
+        """Wait until the queries end, and return the table. If one fails, the others are stopped."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                pass
+        finally:
+            self.stop()
+        return self.read()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
+@dataclass(frozen=True)
+class Sinks:
+    """Starts queries whose tables and progress are kept in one output folder.
+
+    They take in what has arrived and then end, unless an `interval` such as "5 minutes" tells them
+    to keep looking for more.
+    """
+
+    output: Output
+    interval: str | None = None
+
+    def append(self, name: str, rows: DataFrame) -> LiveTable:
+        """Append a stateless stream to Parquet files, whose log lists each batch exactly once."""
+        spark, path = self.output.spark, f"{self.output.path}/{name}"
+        query = self._start(name, rows.writeStream.format("parquet").option("path", path))
+        return LiveTable([query], lambda: spark.read.schema(rows.schema).parquet(path))
+
+    def append_updates(self, name: str, updates: DataFrame) -> LiveTable:
+        """Append what an aggregate emits. A batch is a version of the dataset, written only once."""
+        dataset = self.output.dataset(name)
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            newest = dataset.current()
+            if newest is None or newest.label != f"batch{batch_id}":
+                dataset.write(batch, f"batch{batch_id}")
+            else:
+                # The rows are stored, but the aggregate saves its state only by running.
+                batch.write.format("noop").mode("append").save()
+
+        query = self._start(name, updates.writeStream.outputMode("update").foreachBatch(store))
+        return LiveTable([query], lambda: dataset.read_all(updates.schema))
+
+    def upsert(
+        self,
+        name: str,
+        updates: DataFrame,
+        keys: Sequence[str],
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> LiveTable:
+        """Upsert the groups that each batch changes in an aggregate, after applying `finish`."""
+        table = self.output.keyed_table(name, keys)
+        schema = finish(updates).schema
+
+        def store(batch: DataFrame, _: int) -> None:
+            table.upsert(finish(batch))
+
+        query = self._start(name, updates.writeStream.outputMode("update").foreachBatch(store))
+        return LiveTable([query], lambda: table.read(schema))
+
+    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        progress = f"{self.output.path}/{name}_progress"
+        with session_settings(self.output.spark, _STATE_ON_DISK):
+            return writer.trigger(**trigger).option("checkpointLocation", progress).start()
