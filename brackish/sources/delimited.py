@@ -16,6 +16,10 @@ from brackish.sources.formats import Delimited
 
 # A split is the piece of a file that one task reads.
 _SPLIT = {"file_path": "string", "file_block_start": "bigint"}
+# Left to guess the line end of a multi-line file, the parser trips over mixed endings and rewrites
+# CRLF inside quotes. So records end at LF, a line holding only CR is skipped like a comment, and
+# the CR that this leaves on a record's last field is trimmed afterwards.
+_MULTILINE = {"multiLine": True, "lineSep": "\n", "comment": "\r"}
 
 
 def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
@@ -96,11 +100,11 @@ def read_fields(
         if absent := [spellings[column][0] for column in required if column not in places]:
             raise MissingColumnsError(uris[0], absent)
         records = (
-            spark.read.options(**Delimited(separator).options)
+            spark.read.options(**Delimited(separator).options, **(_MULTILINE if multiline else {}))
             .schema(ddl({f"_{place}": "string" for place in range(len(header))}))
-            .csv([*map(literal_path, uris)], quote='"' if quoted else "", multiLine=multiline)
+            .csv([*map(literal_path, uris)], quote='"' if quoted else "")
         )
-        fields = [F.col(f"_{place}").alias(column) for column, place in places.items()]
+        fields = [F.rtrim(f"_{place}", F.lit("\r")).alias(name) for name, place in places.items()]
         scans.append(records.select(*_origin(), *fields))
     return stack(scans, fill_absent=True)
 

@@ -37,9 +37,14 @@ def file_name(uri: str) -> Column:
     return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
+def input_uris(frame: DataFrame) -> list[str]:
+    """The files behind a frame, spelt as in its `_metadata.file_path`."""
+    return [uri.replace(":///", ":/", 1) for uri in frame.inputFiles()]
+
+
 def input_fingerprint(frame: DataFrame) -> str:
     """A digest of the names, sizes and change times of the files behind a frame. None is read."""
-    paths = [literal_path(uri) for uri in frame.inputFiles()]
+    paths = [literal_path(uri) for uri in input_uris(frame)]
     files = frame.sparkSession.read.format("binaryFile").load(paths)
     digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
     return f"{(digest or 0) % 2**64:016x}"

@@ -45,6 +45,7 @@ class Delimited:
             "sep": self.separator,
             "header": True,
             "escape": '"',
+            "charToEscapeQuoteEscaping": '"',
             "nullValue": NULL_TEXT,
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,

@@ -35,7 +35,7 @@ class LandingFolder:
 
     def csv_headers(self, pattern: str) -> DataFrame:
         """`file_name` and normalised `header` of every CSV file; null for a file with no record."""
-        listing = [(uri,) for uri in self._binary_files(pattern).inputFiles()]
+        listing = [(uri,) for uri in files.input_uris(self._binary_files(pattern))]
         listed = code_table(self.spark, listing, {"file_path": "string"})
         headers = delimited.file_headers(self.spark, self.path, ",", pattern)
         return lookup(listed, headers, "file_path").select(
