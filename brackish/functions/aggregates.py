@@ -14,9 +14,10 @@ _DECIMALS = 6
 _UNIT = 10**_DECIMALS
 
 
-def nulls_last(*columns: ColumnOrName) -> Column:
-    """An ordering key for `min_by` that compares the columns in turn, ascending with nulls last."""
-    return F.struct(*(part for c in map(as_column, columns) for part in (c.isNull(), c)))
+def nulls_last(*columns: ColumnOrName) -> list[Column]:
+    """Fields that make structs compare by the columns in turn, ascending with nulls last."""
+    fields = (part for column in map(as_column, columns) for part in (column.isNull(), column))
+    return [field.alias(f"_order_{place}") for place, field in enumerate(fields)]
 
 
 def mean_timestamp(day: ColumnOrName, seconds: ColumnOrName) -> Column:

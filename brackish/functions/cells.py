@@ -48,8 +48,8 @@ def to_text(value: ColumnOrName) -> Column:
 
 def finite(number: ColumnOrName) -> Column:
     """The number, or null for NaN and the infinities."""
-    number = as_column(number)
-    return F.when(F.abs(number) < math.inf, number)
+    # The remainder is the number itself if finite, else NaN. A test would evaluate it twice.
+    return F.nanvl(as_column(number) % math.inf, F.lit(None))
 
 
 def to_number(text: ColumnOrName) -> Column:

@@ -2,6 +2,8 @@
 
 Sampling times are wall-clock times. They are built as a date plus seconds and never pass through
 a time zone, so 02:30 survives a change to daylight saving and 24:00 is the next midnight.
+
+Parsing is most of the cost of curation, so the usual spelling is tried first with a cheap test.
 """
 
 from __future__ import annotations
@@ -19,12 +21,8 @@ HM = "h:m"
 HMS = "h:m:s"
 
 _YEAR = r"(?!0000)\d{4}"
-_HOUR = r"(?:[01]?\d|2[0-3])"
-_SIXTIETH = r"[0-5]?\d"
-_CLOCKS = {
-    HM: rf"^ *(?:{_HOUR}:{_SIXTIETH}|24:00?)(?!\d)",
-    HMS: rf"^ *(?:{_HOUR}:{_SIXTIETH}:{_SIXTIETH}|24:00?:00?)(?!\d)",
-}
+# The seconds in one unit of each part of a time.
+_CLOCK_PARTS = {HM: (3600, 60), HMS: (3600, 60, 1)}
 
 SECONDS_PER_DAY = 86_400
 # Spreadsheets count days from this one.
@@ -37,7 +35,9 @@ def parse_date(text: ColumnOrName, layout: str) -> Column:
     Month and day may have one digit. Text after the day is ignored unless a digit follows at once.
     """
     if layout == YMD:
-        iso = F.regexp_substr(text, F.lit(rf"^ *{_YEAR}-\d\d?-\d\d?(?!\d)"))
+        text = as_column(text)
+        leading = F.regexp_extract(text, rf"^ *{_YEAR}-\d\d?-\d\d?(?!\d)", 0)
+        iso = F.when(text.rlike(r"^[12]\d\d\d-\d\d-\d\d\z"), text).otherwise(leading)
     elif layout == MDY:
         iso = _year_first(text, separator="/", year=_YEAR)
     else:
@@ -53,20 +53,29 @@ def parse_date_lenient(text: ColumnOrName) -> Column:
 
 
 def _year_first(text: ColumnOrName, separator: str, year: str) -> Column:
-    """Rewrite a leading month, day and year as y-m-d in one regex pass; null if there is none."""
+    """Rewrite a leading month, day and year as y-m-d in one regex pass; '--' if there is none."""
     pattern = rf"(?s)^(?: *(\d\d?){separator}(\d\d?){separator}({year})(?!\d))?.*"
-    return F.nullif(F.regexp_replace(text, pattern, "$3-$1-$2"), F.lit("--"))
+    return F.regexp_replace(text, pattern, "$3-$1-$2")
 
 
 def parse_time_of_day(text: ColumnOrName, layout: str) -> Column:
     """Seconds since midnight of the time that the text starts with, in layout `HM` or `HMS`."""
-    if layout not in _CLOCKS:
+    if layout not in _CLOCK_PARTS:
         raise ValueError(f"unknown time layout {layout!r}")
-    clock = F.regexp_substr(text, F.lit(_CLOCKS[layout]))
-    hours = F.substring_index(clock, ":", 1).cast("bigint")
-    minutes = F.substring_index(F.substring_index(clock, ":", 2), ":", -1).cast("bigint")
-    seconds = F.substring_index(clock, ":", -1).cast("bigint") if layout == HMS else 0
-    return hours * 3600 + minutes * 60 + seconds
+    text, units = as_column(text), _CLOCK_PARTS[layout]
+    after_hour = len(units) - 1
+
+    is_usual = text.rlike(r"^[01]?\d" + r":[0-5]\d" * after_hour + r"\z")
+    parts = [F.substring_index(text, ":", 1)]
+    parts += [F.substring(text, 1 - 3 * from_end, 2) for from_end in range(after_hour, 0, -1)]
+    usual = sum(part.cast("bigint") * unit for part, unit in zip(parts, units))
+
+    is_end_of_day = text.rlike("^ *24" + ":00?" * after_hour + r"(?!\d)")
+    clock = r"^ *(?:[01]?\d|2[0-3])" + r":[0-5]?\d" * after_hour + r"(?!\d)"
+    moment = F.concat(F.lit("1970-01-01 "), F.ltrim(F.regexp_substr(text, F.lit(clock))))
+    midnight = wall_clock(datetime(1970, 1, 1))
+    other = F.timestamp_diff("SECOND", midnight, moment.cast("timestamp_ntz"))
+    return F.when(is_usual, usual).when(is_end_of_day, SECONDS_PER_DAY).otherwise(other)
 
 
 def combine_date_time(day: ColumnOrName, seconds: ColumnOrName) -> Column:

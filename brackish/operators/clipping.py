@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from brackish.functions.cells import NOISE
 from brackish.operators.columns import stack
 from brackish.operators.joins import lookup
+from brackish.operators.skew import large_groups
 from brackish.schemas import ddl
-from brackish.sources.files import checkpoint
+from brackish.sources.files import materialize
 
 # The task code below travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,7 +33,7 @@ def clipped_means(
     The result has the group's size `n`, the number `n_kept` and `mean_value` of what remains, and
     in `rounds` how many times anything was discarded.
 
-    A group of up to `max_task_rows` is clipped to the end inside a task. A larger one is never
+    A group of up to about `max_task_rows` is clipped to the end in a task. A larger one is never
     gathered: it is reduced to counts of its distinct values, and each step is a Spark aggregate.
     """
 
@@ -40,11 +41,9 @@ def clipped_means(
     def clip(groups: pa.Array) -> pa.Array:
         return _clip_lists(groups, sigmas)
 
-    sizes = readings.groupBy(*keys).agg(F.count("*").alias("n"))
-    large = checkpoint(sizes.where(F.col("n") > max_task_rows))
     results = []
-    if not large.isEmpty():
-        results += _clip_distributed(lookup(readings, large, keys, "inner"), keys, sigmas)
+    if (large := large_groups(readings, keys, max_task_rows)) is not None:
+        results += _clip_distributed(lookup(readings, large, keys, "semi"), keys, sigmas)
         readings = lookup(readings, large, keys, "anti")
     small = readings.groupBy(*keys).agg(F.collect_list("value").alias("values"))
     return stack([small.withColumn("result", clip("values")).select(*keys, "result.*"), *results])
@@ -72,7 +71,8 @@ def _clip_distributed(
     readings: DataFrame, keys: Sequence[str], sigmas: float
 ) -> Iterator[DataFrame]:
     """Yield, for each step, the results of the groups that it leaves unchanged."""
-    values = checkpoint(readings.groupBy(*keys, "n", "value").agg(F.count("*").alias("times")))
+    values = materialize(readings.groupBy(*keys, "value").agg(F.count("*").alias("times")))
+    values = lookup(values, values.groupBy(*keys).agg(F.sum("times").alias("n")), keys)
     gap = F.abs(F.col("value") - F.col("mean_value"))
     variance = F.sum(F.col("times") * gap * gap) / F.expr("greatest(n_kept - 1, 1)")
 
@@ -80,7 +80,7 @@ def _clip_distributed(
         means = values.groupBy(*keys).agg(
             F.sum("times").alias("n_kept"), F.expr("sum(times * value) / sum(times) AS mean_value")
         )
-        spreads = checkpoint(
+        spreads = materialize(
             lookup(values, means, keys)
             .groupBy(*keys, "n", "n_kept", "mean_value")
             .agg((sigmas * F.sqrt(variance) + NOISE).alias("bound"), F.max(gap).alias("widest"))
@@ -92,4 +92,4 @@ def _clip_distributed(
         if unsettled.isEmpty():
             return
         remaining = lookup(values, unsettled, keys, "inner").where(gap <= F.col("bound"))
-        values = checkpoint(remaining.select(*values.columns))
+        values = materialize(remaining.select(*values.columns))

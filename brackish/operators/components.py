@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish.operators.joins import lookup
-from brackish.sources.files import checkpoint
+from brackish.sources.files import materialize
 
 # The task code below travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame, batches_per_slice: int = 50) -> DataF
     edges = _distinct_links(edges)
     while True:
         ranked = edges.orderBy("a", "b").select("a", "b", F.xxhash64("a"), F.xxhash64("b"))
-        roots = checkpoint(ranked.mapInArrow(contract, f"node {kind}, root {kind}"))
+        roots = materialize(ranked.mapInArrow(contract, f"node {kind}, root {kind}"))
         chosen = F.min_by("root", F.struct(F.xxhash64("root"), "root"))
         passes.append(roots.groupBy("node").agg(chosen.alias("component")))
         links = lookup(roots, passes[-1], "node").selectExpr("root AS a", "component AS b")
@@ -56,7 +56,7 @@ def connected_components(edges: DataFrame, batches_per_slice: int = 50) -> DataF
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
     links = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return checkpoint(links.distinct())
+    return materialize(links.distinct())
 
 
 def _contract_slices(

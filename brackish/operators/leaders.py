@@ -9,7 +9,7 @@ from brackish.operators.columns import stack
 from brackish.operators.grid import cell_of, with_cells_in_reach
 from brackish.operators.joins import lookup
 from brackish.operators.ranking import head_per_key
-from brackish.sources.files import checkpoint
+from brackish.sources.files import materialize
 
 _AXES = ("x", "y")
 # A tile's width, and how far it reaches into its neighbours, in radii.
@@ -30,8 +30,8 @@ def leader_clusters(points: DataFrame, radius: float, points_per_tile: int = 100
     """
     passes, undecided = [], points
     while True:
-        passes.append(checkpoint(_certain_leaders(undecided, radius, points_per_tile)))
-        undecided = checkpoint(_join_leaders(undecided, passes[-1], radius, "anti").drop("cell"))
+        passes.append(materialize(_certain_leaders(undecided, radius, points_per_tile)))
+        undecided = materialize(_join_leaders(undecided, passes[-1], radius, "anti").drop("cell"))
         if undecided.isEmpty():
             break
 

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from brackish.operators.joins import lookup
+from brackish.operators.skew import large_groups
+from brackish.sources.files import materialize
 
 BLOCK_BITS = 20
 
@@ -66,32 +68,38 @@ def fill_updown(
     order: str,
     block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
-    """Fill each null with the group's next value in `order`, or else with its previous one."""
-    rows = frame.withColumn("_block", F.shiftright(order, block_bits))
-    block = [*keys, "_block"]
+    """Fill each null with the group's next value in `order`, or else with its previous one.
 
-    def nearest(values: str, window: WindowSpec, name: str) -> dict[str, Column]:
-        return {f"{name}{c}": F.last(f"{values}{c}", True).over(window) for c in columns}
+    Most groups are tiny, so only the large ones are cut into blocks.
+    """
+    rows, piece, sources = frame, list(keys), ["_next_", "_prior_"]
+    if (large := large_groups(frame, keys, 2**block_bits)) is not None:
+        rows = frame.withColumn("_block", F.shiftright(order, block_bits))
+        beyond = _values_beyond_blocks(lookup(rows, large, keys, "semi"), keys, columns, order)
+        rows = lookup(rows, beyond.withColumn("_piece", F.col("_block")), [*keys, "_block"])
+        piece, sources = [*keys, "_piece"], ["_next_", "_later_", "_prior_", "_earlier_"]
 
     # Running frames in both directions: a frame that ends at the last row costs quadratic time.
-    downwards, upwards = _running(block, F.asc(order)), _running(block, F.desc(order))
-    rows = rows.withColumns({**nearest("", upwards, "_next_"), **nearest("", downwards, "_prior_")})
+    upwards, downwards = _running(piece, F.desc(order)), _running(piece, F.asc(order))
+    nearest = {f"_next_{c}": F.last(c, True).over(upwards) for c in columns}
+    nearest |= {f"_prior_{c}": F.last(c, True).over(downwards) for c in columns}
+    filled = {c: F.coalesce(*(source + c for source in sources)) for c in columns}
+    return rows.withColumns(nearest).withColumns(filled).select(*frame.columns)
 
-    edges = rows.groupBy(*block).agg(
-        *(F.min_by(f"_next_{c}", order).alias(f"_first_{c}") for c in columns),
-        *(F.max_by(f"_prior_{c}", order).alias(f"_last_{c}") for c in columns),
+
+def _values_beyond_blocks(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str
+) -> DataFrame:
+    """For each block and column, the group's first value after it and its last value before it."""
+    places = {c: F.when(F.isnotnull(c), F.col(order)) for c in columns}
+    blocks = rows.groupBy(*keys, "_block").agg(
+        *(F.min_by(c, places[c]).alias(f"_first_{c}") for c in columns),
+        *(F.max_by(c, places[c]).alias(f"_last_{c}") for c in columns),
     )
-    carried = {
-        **nearest("_first_", _running(keys, F.desc("_block"), end=-1), "_later_"),
-        **nearest("_last_", _running(keys, F.asc("_block"), end=-1), "_earlier_"),
-    }
-    # Most groups fit in one block and have nothing to carry over, which keeps this side small.
-    carries = edges.withColumns(carried).select(*block, *carried).dropna("all", subset=[*carried])
-
-    filled = {
-        c: F.coalesce(f"_next_{c}", f"_later_{c}", f"_prior_{c}", f"_earlier_{c}") for c in columns
-    }
-    return lookup(rows, carries, block).withColumns(filled).select(*frame.columns)
+    later, earlier = (_running(keys, by("_block"), end=-1) for by in (F.desc, F.asc))
+    beyond = [F.last(f"_first_{c}", True).over(later).alias(f"_later_{c}") for c in columns]
+    beyond += [F.last(f"_last_{c}", True).over(earlier).alias(f"_earlier_{c}") for c in columns]
+    return materialize(blocks.select(*keys, "_block", *beyond))
 
 
 def _running(keys: Sequence[str], order: Column, end: int = Window.currentRow) -> WindowSpec:

@@ -43,6 +43,16 @@ def rejected(frame: DataFrame, rules: Rules) -> DataFrame:
     return frame.withColumn("reason", rejection_reason(rules)).where("reason IS NOT NULL")
 
 
-def clip_time_range(frame: DataFrame, column: str, period: tuple[datetime, datetime]) -> DataFrame:
-    """The rows whose wall-clock timestamp lies in the period, both ends included."""
-    return frame.where(F.col(column).between(*map(wall_clock, period)))
+def in_period(timestamp: str, period: tuple[datetime, datetime]) -> Column:
+    """True for a wall-clock timestamp that lies in the period, both ends included."""
+    return F.col(timestamp).between(*map(wall_clock, period))
+
+
+def where_late(frame: DataFrame, condition: Column) -> DataFrame:
+    """Like `where`, but the test stays at this point of the plan.
+
+    Spark pushes a filter on a parsed column down to the scan. There it parses the cell anew for
+    each comparison, and for all the rows that a join on the way would have dropped.
+    """
+    once_or_not = F.explode(F.when(condition, F.array(F.lit(True))))
+    return frame.withColumn("_kept", once_or_not).drop("_kept")

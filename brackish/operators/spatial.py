@@ -11,7 +11,7 @@ from brackish.functions.geo import cartesian_m, chord_m, distance_m
 from brackish.operators.columns import stack
 from brackish.operators.grid import cell_of, with_cells_in_reach
 from brackish.operators.joins import lookup
-from brackish.sources.files import checkpoint
+from brackish.sources.files import materialize
 
 _PROBE = ("_px", "_py", "_pz")
 _SPOT = ("_x", "_y", "_z")
@@ -54,7 +54,7 @@ class RadiusIndex:
 
         side = _TOP_SIDE_RADII * self._reach
         cube = [*on, *per, "_cube"]
-        spots = checkpoint(
+        spots = materialize(
             targets.groupBy(*on, *per, F.col("lat").alias("_lat"), F.col("long").alias("_long"))
             .agg(F.count("*").alias("n"), F.min("target").alias("target"))
             .withColumns(dict(zip(_SPOT, cartesian_m("_lat", "_long"))))
@@ -66,80 +66,91 @@ class RadiusIndex:
                 break
             side /= _PARTS_PER_AXIS
             cut = lookup(spots, crowded, cube, "semi").withColumn("_part", cell_of(_SPOT, side))
-            cut = checkpoint(cut)
-            bounds = [F.expr(f"{end}({a}) AS {a}_{end}") for a in _SPOT for end in ("min", "max")]
+            cut = materialize(cut)
             self._leaves.append(lookup(spots, crowded, cube, "anti"))
-            self._parts.append(cut.groupBy(*cube, "_part").agg(F.sum("n").alias("n"), *bounds))
+            self._parts.append(cut.groupBy(*cube, "_part").agg(*_part_summary()))
             spots = cut.drop("_cube").withColumnRenamed("_part", "_cube")
         self._leaves.append(spots)
 
     def count(self, probes: DataFrame) -> DataFrame:
         """The number `n` of targets in range, for each probe and `per` value that has any."""
         key = [*probes.columns, *self._per]
-        spots, parts = self._search(probes, opens=~self._wholly_in_range())
-        counted = [spots, *(part.where(self._wholly_in_range()) for part in parts)]
+        wholly_in_range = self._clearly_in_range(F.col("_far"))
+        spots, parts = self._search(probes, narrowed=F.when(~wholly_in_range, F.col("_limit")))
+        counted = [spots, *(met.where(wholly_in_range) for met in parts)]
         found = stack(rows.select(*key, "n") for rows in counted)
         return found.groupBy(*key).agg(F.sum("n").alias("n"))
 
     def contacts(self, probes: DataFrame) -> DataFrame:
         """Each probe with each `per` value that has a target in range. Rows may repeat."""
         key = [*probes.columns, *self._per]
-        settled = F.bool_or(self._wholly_in_range()).over(Window.partitionBy(*key))
-        spots, parts = self._search(probes, opens=~settled)
-        touched = [spots, *(part.where(self._wholly_in_range()) for part in parts)]
-        return stack(rows.select(*key) for rows in touched)
+        touches = self._clearly_in_range(F.col("_member"))
+        settled = F.bool_or(touches).over(Window.partitionBy(*key))
+        spots, parts = self._search(probes, narrowed=F.when(~settled, F.col("_limit")))
+        return stack(rows.select(*key) for rows in [spots, *(met.where(touches) for met in parts)])
 
     def nearest(self, probes: DataFrame) -> DataFrame:
         """`distance_m` and `target` of the nearest target in range; of several, the smallest."""
-        at_most = F.min("_far").over(Window.partitionBy(*probes.columns)) + _MARGIN_M
-        spots, _ = self._search(probes, opens=F.col("_near") <= at_most)
-        best = F.min(F.struct(self._distance().alias("distance_m"), "target"))
+        best_seen = F.min("_member").over(Window.partitionBy(*probes.columns))
+        spots, _ = self._search(probes, narrowed=F.least("_limit", best_seen + _MARGIN_M))
+        best = F.min(F.struct(_great_circle().alias("distance_m"), "target"))
         found = spots.groupBy(*probes.columns).agg(best.alias("_best"))
         return found.select(*probes.columns, "_best.*")
 
-    def _search(self, probes: DataFrame, opens: Column) -> tuple[DataFrame, list[DataFrame]]:
-        """The spots in range that the probes come to, and per level the parts that they meet."""
-        searches = probes.withColumns(dict(zip(_PROBE, cartesian_m())))
+    def _search(self, probes: DataFrame, narrowed: Column) -> tuple[DataFrame, list[DataFrame]]:
+        """The spots in range that the probes come to, and per level the parts that they meet.
+
+        A search looks no farther than its `_limit`. For each part met, `narrowed` gives the limit
+        with which to go on inside it, or null to leave it closed.
+        """
         side, reach = _TOP_SIDE_RADII * self._reach, self._reach + _MARGIN_M
+        searches = probes.withColumns({**dict(zip(_PROBE, cartesian_m())), "_limit": F.lit(reach)})
+        carried = [*searches.columns, *self._per]
         searches = with_cells_in_reach(searches, "_cube", _PROBE, side, reach)
         cube = [*self._on, "_cube"]
 
         met_spots, met_parts = [], []
         for leaves, parts in zip(self._leaves, self._parts):
             met_spots.append(lookup(searches, leaves, cube, "inner"))
-            met = checkpoint(
+            met = materialize(
                 lookup(searches, parts, cube, "inner")
-                .select(*probes.columns, *_PROBE, *self._per, "n", "_part", *_bounding_distances())
-                .where(F.col("_near") <= reach)
-                .withColumn("_open", opens)
+                .select(*carried, "n", F.col("_part").alias("_cube"), *_distances_to_part())
+                .where("_near <= _limit")
+                .withColumn("_limit", narrowed)
             )
             met_parts.append(met)
-            searches = met.where("_open").select(
-                *probes.columns, *_PROBE, *self._per, F.col("_part").alias("_cube")
-            )
+            searches = met.where("_near <= _limit").select(*carried, "_cube")
             cube = [*self._on, *self._per, "_cube"]
         met_spots.append(lookup(searches, self._leaves[-1], cube, "inner"))
 
-        straight = _length([f"{probe} - {spot}" for probe, spot in zip(_PROBE, _SPOT)])
-        clearly = straight <= self._reach - _MARGIN_M
-        in_range = (straight <= reach) & (clearly | (self._distance() <= self._radius_m))
-        return stack(met_spots).where(in_range), met_parts
+        straight = _length("{probe} - {spot}")
+        in_range = self._clearly_in_range(straight) | (_great_circle() <= self._radius_m)
+        return stack(met_spots).where((straight <= F.col("_limit")) & in_range), met_parts
+
+    def _clearly_in_range(self, straight: Column) -> Column:
+        return straight <= self._reach - _MARGIN_M
 
-    def _wholly_in_range(self) -> Column:
-        return F.col("_far") <= self._reach - _MARGIN_M
 
-    @staticmethod
-    def _distance() -> Column:
-        return distance_m("lat", "long", "_lat", "_long")
+def _part_summary() -> list[Column]:
+    """A part's number of targets and, along each axis, its bounds and the place of one member."""
+    places = [F.expr(f"{f}({axis}) AS {axis}_{f}") for axis in _SPOT for f in ("min", "max", "first")]
+    return [F.sum("n").alias("n"), *places]
 
 
-def _bounding_distances() -> list[Column]:
-    """The least and the greatest distance from a probe to anything within a part's bounds."""
-    axes = list(zip(_PROBE, _SPOT))
-    near = _length([f"greatest({s}_min - {p}, {p} - {s}_max, 0D)" for p, s in axes])
-    far = _length([f"greatest({p} - {s}_min, {s}_max - {p})" for p, s in axes])
-    return [near.alias("_near"), far.alias("_far")]
+def _distances_to_part() -> list[Column]:
+    """From a probe to the nearest and the farthest point within a part's bounds, and to a member."""
+    return [
+        _length("greatest({spot}_min - {probe}, {probe} - {spot}_max, 0D)").alias("_near"),
+        _length("greatest({probe} - {spot}_min, {spot}_max - {probe})").alias("_far"),
+        _length("{probe} - {spot}_first").alias("_member"),
+    ]
 
 
-def _length(steps: Sequence[str]) -> Column:
+def _length(step: str) -> Column:
+    """The length of a straight line, given as SQL for its step along any one axis."""
+    steps = [step.format(probe=probe, spot=spot) for probe, spot in zip(_PROBE, _SPOT)]
     return F.expr(f"sqrt({' + '.join(f'({step}) * ({step})' for step in steps)})")
+
+
+def _great_circle() -> Column:
+    return distance_m("lat", "long", "_lat", "_long")

@@ -18,7 +18,7 @@ from brackish.plans.curation.stations import read_all_stations
 from brackish.plans.facilities.wastewater import read_facilities
 from brackish.plans.report.summary import station_summary
 from brackish.schemas import NWIS_CATALOG, NWIS_DAILY
-from brackish.sources.files import checkpoint
+from brackish.sources.files import materialize
 from brackish.sources.tables import read_table
 
 
@@ -35,7 +35,7 @@ def permits_around(stations: DataFrame, facilities: DataFrame, radius_m: float)
     outfalls = lookup(outfalls, scattered.selectExpr("target", "target AS scattered"), "target")
     index = RadiusIndex(outfalls, radius_m, per=["scattered"])
 
-    probes = checkpoint(stations.where(has_position()).select("stn_id", "lat", "long"))
+    probes = materialize(stations.where(has_position()).select("stn_id", "lat", "long"))
     permits = F.sum(F.expr("IF(scattered IS NULL, n, 1)"))
     counts = index.count(probes).groupBy("stn_id").agg(permits.alias("n_facilities"))
     nearest = index.nearest(probes).selectExpr("stn_id", "target AS nearest_id", "distance_m")
@@ -111,7 +111,7 @@ def colocated_groups(stations: DataFrame, radius_m: float) -> DataFrame:
     """
     side = chord_m(radius_m) / math.sqrt(3) * 0.999
     patch = F.concat_ws(":", *(F.floor(axis / side) for axis in cartesian_m()))
-    listed = checkpoint(
+    listed = materialize(
         stations.where("stn_id IS NOT NULL").select(
             *STATION, "lat", "long", F.when(has_position(), patch).alias("patch")
         )

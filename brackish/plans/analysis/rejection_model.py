@@ -16,7 +16,7 @@ from brackish.operators.screening import unflagged
 from brackish.plans.curation import buzzards
 from brackish.schemas import BUZZARDS_SAMPLES, MEASURES
 from brackish.sources.datasets import Output
-from brackish.sources.files import checkpoint
+from brackish.sources.files import materialize
 from brackish.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ def fit_rejection_score(learning: DataFrame) -> Column:
     # Samples are counted on a grid of bounded size, so the solver never goes back to the table.
     steps = [F.rint(F.least(d, F.lit(_WILD)) / _STEP) * _STEP for d in deviations]
     grid = learning.groupBy(*(s.alias(m) for s, m in zip(steps, MEASURES)), "rejected").count()
-    examples = checkpoint(grid).select(
+    examples = materialize(grid).select(
         array_to_vector(F.array(*_features([*map(F.col, MEASURES)]))).alias("features"),
         F.col("rejected").cast("double").alias("label"),
         "count",

@@ -9,7 +9,7 @@ from brackish.functions.cells import NOISE
 from brackish.operators.kmeans import refine_groups
 from brackish.plans.curation.archive import STATION, read_station_rows
 from brackish.schemas import MEASURES
-from brackish.sources.files import checkpoint
+from brackish.sources.files import materialize
 
 _MEANS = {f"mean_{measure.lower()}": measure for measure in MEASURES}
 
@@ -21,7 +21,7 @@ def water_types(observations: DataFrame, k: int) -> DataFrame:
     classes, the usual way to sort estuarine water, and so describe the stations at least as well.
     """
     stations = observations.groupBy(*STATION).agg(*(F.avg(m).alias(n) for n, m in _MEANS.items()))
-    stations = checkpoint(stations.dropna(subset=[*_MEANS]))
+    stations = materialize(stations.dropna(subset=[*_MEANS]))
 
     spread = stations.agg(
         *(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in _MEANS),

@@ -19,7 +19,7 @@ from brackish.operators.reshape import pivot
 from brackish.plans.catalog.gauges import available_gauges
 from brackish.schemas import NWIS_DAILY, OBSERVATION
 from brackish.sources.datasets import Output
-from brackish.sources.files import checkpoint
+from brackish.sources.files import materialize
 from brackish.sources.tables import read_table
 
 VALUE_KEY = ("site_no", "value_date", "parm_cd", "stat_cd")
@@ -42,9 +42,10 @@ def current_values(daily: DataFrame) -> DataFrame:
         {"daily_value": finite("daily_value"), "approval_cd": to_text("approval_cd")}
     )
     age = wall_clock(datetime.max) - F.col("retrieved_at")
-    precedence = nulls_last(age, "approval_cd", -F.col("daily_value"))
-    row = F.min_by(F.struct("daily_value", "approval_cd", "retrieved_at"), precedence)
-    return rows.groupBy(*VALUE_KEY).agg(row.alias("row")).select(*VALUE_KEY, "row.*")
+    precedence = (age, *nulls_last("approval_cd", -F.col("daily_value")))
+    kept = ("daily_value", "approval_cd", "retrieved_at")
+    winners = rows.groupBy(*VALUE_KEY).agg(F.min(F.struct(*precedence, *kept)).alias("row"))
+    return winners.select(*VALUE_KEY, *(f"row.{name}" for name in kept))
 
 
 def current_means(daily: DataFrame, parameter: str | None = None) -> DataFrame:
@@ -123,7 +124,7 @@ def curate_nwis(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     dataset `incomplete_gauges`.
     """
     daily = read_table(spark, data_dir, NWIS_DAILY)
-    gauges = checkpoint(with_undelivered(available_gauges(spark, data_dir), daily))
+    gauges = materialize(with_undelivered(available_gauges(spark, data_dir), daily))
     output = Output(spark, output_dir)
     output.report("incomplete_gauges", _incomplete(gauges))
     return output.publish(study.NWIS, observations(daily, gauges.where("undelivered = ''")))

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish import study
 from brackish.functions.dates import axis_label, half_year_start
 from brackish.operators.joins import lookup
 from brackish.operators.ranking import busiest, head_per_key
-from brackish.operators.screening import clip_time_range
+from brackish.operators.screening import in_period, where_late
 from brackish.plans.curation import buzzards, chesapeake, wqp
 from brackish.plans.curation.archive import read_archive
 from brackish.schemas import WQP_RESULTS, WQP_SITES
@@ -20,20 +20,21 @@ from brackish.sources.tables import read_table
 SERIES_PER_PLOT = 4
 
 
-def plot_points(
-    observations: DataFrame,
-    measure: str = "DO",
-    period: tuple[datetime, datetime] = study.PLOT_PERIOD,
-) -> DataFrame:
-    """The observations that can be drawn on the time axis, with their `series`, `ts` and `value`."""
-    drawn = clip_time_range(observations, "timestamp", period).where(F.col(measure).isNotNull())
-    return drawn.withColumnsRenamed({"location": "series", "timestamp": "ts", measure: "value"})
+def is_drawn(measure: str = "DO", period: tuple[datetime, datetime] = study.PLOT_PERIOD) -> Column:
+    """True for an observation that has the measure and lies on the plots' time axis."""
+    return F.isnotnull(measure) & in_period("timestamp", period)
+
+
+def as_points(observations: DataFrame, measure: str = "DO") -> DataFrame:
+    """Name the columns that a plot draws: `series`, `ts` and `value`."""
+    names = {"location": "series", "timestamp": "ts", measure: "value"}
+    return observations.withColumnsRenamed(names)
 
 
-def timeseries_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare every archived oxygen reading for plotting, with the half-year tick it falls under."""
+def timeseries_points(spark: SparkSession, data_dir: str, measure: str = "DO") -> DataFrame:
+    """Prepare every archived oxygen reading for plotting, with the half year it falls in."""
     tick = half_year_start("ts")
-    return plot_points(read_archive(spark, data_dir)).select(
+    return as_points(read_archive(spark, data_dir).where(is_drawn(measure)), measure).select(
         "row_id",
         "stn_id",
         "series",
@@ -60,7 +61,7 @@ def sample_plot_points(
     spark: SparkSession, data_dir: str, size: int = 100, seed: int = 0
 ) -> DataFrame:
     """Thin every station's oxygen series to a repeatable random sample that a plot can draw."""
-    return thin_points(plot_points(read_archive(spark, data_dir)), size, seed)
+    return thin_points(timeseries_points(spark, data_dir), size, seed)
 
 
 def busiest_station_points(results: DataFrame, sites: DataFrame, k: int) -> DataFrame:
@@ -68,7 +69,7 @@ def busiest_station_points(results: DataFrame, sites: DataFrame, k: int) -> Data
     top = F.broadcast(busiest(wqp.observations(results, sites), "stn_id", k))
     # Ranking needs no measurements, so only the chosen stations' values are parsed and averaged.
     chosen = wqp.observations(lookup(results, top, {wqp.STATION: "stn_id"}, "semi"), sites)
-    return lookup(plot_points(chosen), top, "stn_id").selectExpr(
+    return lookup(as_points(where_late(chosen, is_drawn())), top, "stn_id").selectExpr(
         "stn_id", "n AS station_rows", "series", "ts", "value"
     )
 
@@ -87,7 +88,7 @@ def busiest_area_means(observations: DataFrame, k: int) -> DataFrame:
     # There are `k` rows for each of a handful of providers.
     chosen = lookup(observations, F.broadcast(top.select(*area)), area, "semi")
     return (
-        plot_points(chosen)
+        as_points(where_late(chosen, is_drawn()))
         .groupBy("coalition", F.col("series").alias("area"), "ts")
         .agg(
             F.avg("value").alias("value"),

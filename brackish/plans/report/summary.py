@@ -65,7 +65,7 @@ def summarize_stations(
 
 def _provider_order() -> Column:
     rank = F.nullifzero(F.array_position(F.lit([*study.PROVIDERS]), F.col("coalition")))
-    return nulls_last(rank, "timestamp", *_DETAILS)
+    return F.struct(*nulls_last(rank, "timestamp", *_DETAILS))
 
 
 def station_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,18 +122,18 @@ class KeyedTable:
         schema = schema or self._dataset.read().schema
         if not live:
             return spark.createDataFrame([], schema)
-        *changes, whole = [
+        newest, *older = [
             PARQUET.read(spark, version.path, schema).withColumn("_version", F.lit(version.number))
             for version in live
         ]
-        if not changes:
-            return whole.drop("_version")
-        newest = stack(changes).groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
-        return (
-            lookup(stack([whole, *changes]), newest, self._keys)
-            .where("_newest IS NULL OR _newest = _version")
-            .drop("_version", "_newest")
+        if not older:
+            return newest.drop("_version")
+        changes = stack([newest, *older[:-1]])
+        last_changes = changes.groupBy(*self._keys).agg(F.max("_version").alias("_last"))
+        standing = lookup(stack(older), last_changes, self._keys).where(
+            "_last IS NULL OR _last = _version"
         )
+        return newest.unionByName(standing.drop("_last")).drop("_version")
 
 
 class Output:

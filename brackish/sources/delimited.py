@@ -11,7 +11,7 @@ from brackish.functions.records import header_names, normalize_name, without_byt
 from brackish.operators.columns import MissingColumnsError, read_as, stack
 from brackish.operators.joins import lookup
 from brackish.schemas import Table, ddl
-from brackish.sources.files import checkpoint, file_name, literal_path
+from brackish.sources.files import file_name, literal_path, materialize
 from brackish.sources.formats import Delimited
 
 # A split is the piece of a file that one task reads.
@@ -33,10 +33,10 @@ def source_order(records: DataFrame, name: str, per_file: bool = False) -> DataF
     """Number freshly scanned records from 1 in file order, across all files or within each.
 
     Each task counts through its own splits, and a running total over the splits shifts those
-    counts into place, so no file is gathered or sorted. The scan is checkpointed first, because
+    counts into place, so no file is gathered or sorted. The scan is stored first, because
     Spark may cut the files differently the next time.
     """
-    ticked = checkpoint(records.withColumn("_tick", F.monotonically_increasing_id()))
+    ticked = materialize(records.withColumn("_tick", F.monotonically_increasing_id()))
     splits = ticked.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.max("_tick").alias("last"))
     so_far = (Window.partitionBy("file_path") if per_file else Window).orderBy(*_SPLIT)
     shifts = splits.select(*_SPLIT, (F.sum("size").over(so_far) - F.col("last")).alias("_shift"))

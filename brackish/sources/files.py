@@ -54,17 +54,14 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that every executor can reach.
 
     A cluster names it in `spark.checkpoint.dir`. Only a local session may go without, and then
-    gets a temporary folder.
+    uses the machine's temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="brackish-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if not re.fullmatch(r"local(\[.*])?", context.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -72,10 +69,19 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/brackish-{uuid.uuid4().hex}"
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, where it outlives the loss of any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into a table in the shared folder, which outlives any executor.
+
+    This cuts the lineage as `DataFrame.checkpoint` does, but Spark then knows the real size and can
+    decide on a broadcast. After a checkpoint it keeps its estimate, which every join multiplies.
+    The new folder is removed when the application ends.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark)
+    frame.write.parquet(path)
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def _locate(spark: SparkSession, path: str):

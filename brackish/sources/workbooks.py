@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from brackish.functions.cells import to_number, to_text
 from brackish.operators.joins import lookup
 from brackish.sources import xlsx
-from brackish.sources.files import checkpoint
+from brackish.sources.files import materialize
 
 
 class Sheet(NamedTuple):
@@ -32,7 +32,7 @@ class Sheet(NamedTuple):
 
     def number(self, header: str) -> Column:
         """A number, whether the cell stores it as one or as text."""
-        return to_number(F.col("texts")[self.headers.index(header)])
+        return F.col("numbers")[self.headers.index(header)]
 
     def serial(self, header: str) -> Column:
         """The number behind a date or time cell. Text in such a cell gives null."""
@@ -44,7 +44,8 @@ class Workbooks:
 
     def __init__(self, contents: DataFrame, sheets: Sequence[Sheet]):
         unpack = partial(xlsx.unpack, sheets=[tuple(sheet) for sheet in sheets])
-        self._cells = checkpoint(contents.mapInArrow(unpack, from_arrow_schema(xlsx.ROW_SCHEMA)))
+        cells = contents.mapInArrow(unpack, from_arrow_schema(xlsx.ROW_SCHEMA))
+        self._cells = materialize(cells.withColumn("numbers", F.transform("texts", to_number)))
 
     def unusable(self) -> DataFrame:
         """`file_name` and `problem` of each workbook that is damaged or lacks a wanted sheet."""

@@ -17,6 +17,8 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for the progress report would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -95,7 +97,10 @@ class Sinks:
         schema = finish(updates).schema
 
         def store(batch: DataFrame, _: int) -> None:
-            table.upsert(finish(batch))
+            # Spark turns adaptive execution off for stateful queries. The batch is past its
+            # stateful part, and a join in `finish` relies on it to split hot keys.
+            with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                table.upsert(finish(batch))
 
         query = self._start(name, updates.writeStream.outputMode("update").foreachBatch(store))
         return LiveTable([query], lambda: table.read(schema))

@@ -50,6 +50,6 @@ def test_mean_timestamp_rounds_down_and_skips_nulls(spark):
 def test_order_dependent_aggregates_follow_the_given_order(spark):
     rows = frame(spark, "place int, rank int, code string", [(3, 2, "a"), (1, None, "c"), (2, 5, "b")])
     result = rows.repartition(3).agg(
-        ordered_concat("code", "place"), F.min_by("code", nulls_last("rank"))
+        ordered_concat("code", "place"), F.min_by("code", F.struct(*nulls_last("rank")))
     )
     assert rows_of(result) == [("c, b, a", "a")]

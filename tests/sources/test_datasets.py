@@ -96,7 +96,7 @@ def test_the_fingerprint_follows_the_input_files(spark, tmp_path):
 
 
 def session_like(master, configured):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=str)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={files.CHECKPOINT_SETTING: configured}, sparkContext=context)
 
 
