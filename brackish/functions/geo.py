@@ -32,7 +32,7 @@ def distance_m(
 
 
 def cartesian_m(lat: ColumnOrName = "lat", long: ColumnOrName = "long") -> list[Column]:
-    """Metres from the Earth's centre along three axes. Unlike degrees, they have no seam or pole."""
+    """Metres from the Earth's centre along three axes, which have no date line and no poles."""
     north, east = F.radians(lat), F.radians(long)
     from_axis = EARTH_RADIUS_M * F.cos(north)
     return [from_axis * F.cos(east), from_axis * F.sin(east), EARTH_RADIUS_M * F.sin(north)]

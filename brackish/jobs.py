@@ -24,7 +24,7 @@ from brackish.plans.curation import (
 )
 from brackish.plans.facilities import register, wastewater
 from brackish.plans.ingest import portal_files, tab_files, workbook_files
-from brackish.plans.quality import cells, comments, duplicates, rejections, stations
+from brackish.plans.quality import cells, comments, duplicates, portal, rejections, stations
 from brackish.plans.report import markers, previews, publish, series, summary
 from brackish.streaming import jobs as streams
 
@@ -88,8 +88,10 @@ TOPICS = {
     "quality": (
         rejections.rejected_rows,
         rejections.qc_code_tally,
-        rejections.wqp_unit_audit,
         rejections.mask_flagged_readings,
+        portal.wqp_unit_audit,
+        portal.converted_unit_readings,
+        portal.characteristic_audit,
         comments.recover_readings_from_comments,
         cells.unreadable_cells,
         cells.lenient_sample_times,

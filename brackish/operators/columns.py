@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -36,16 +36,16 @@ def require_columns(frame: DataFrame, needed: Iterable[str], source: str) -> Non
         raise MissingColumnsError(source, absent)
 
 
-def blank_to_null(frame: DataFrame) -> DataFrame:
+def blank_to_null(frame: DataFrame, always_filled: Collection[str] = ()) -> DataFrame:
     """Turn every missing cell into null: empty text, 'NA', NaN and the infinities.
 
-    Filter on raw columns first where possible, because a scan cannot push down a predicate on a
-    cleaned column.
+    The `always_filled` columns are left as they are. Filter on raw columns first where possible,
+    because a scan cannot push down a predicate on a cleaned column.
     """
     cleaned = []
     for name, kind in frame.dtypes:
         column = _quoted(name)
-        if kind in _PRESENT:
+        if kind in _PRESENT and name not in always_filled:
             column = f"CASE WHEN {_PRESENT[kind].format(column)} THEN {column} END AS {column}"
         cleaned.append(column)
     return frame.selectExpr(*cleaned)

@@ -18,7 +18,7 @@ from brackish.functions.cells import ColumnOrName, as_column
 def pivot_sparse(
     name: ColumnOrName, value: ColumnOrName, columns: Mapping[str, str]
 ) -> list[Column]:
-    """Wide columns that hold a row's value under its own name and null elsewhere. Nothing merges."""
+    """Wide columns with a row's value under its own name and null elsewhere. Nothing merges."""
     name, value = as_column(name), as_column(value)
     return [F.when(name == wanted, value).alias(column) for wanted, column in columns.items()]
 

@@ -24,7 +24,7 @@ def unflagged(flag_columns: Iterable[str], excluded: Iterable) -> Column:
 
 
 def unit_accepted(unit: str, rejected: Iterable[str]) -> Column:
-    """True for a unit that is given and not rejected. Unlike a missing flag, a missing unit fails."""
+    """True for a unit that is not rejected. Unlike a missing flag, a missing unit fails."""
     return present(unit) & ~F.col(unit).isin(*rejected)
 
 

@@ -133,12 +133,13 @@ class RadiusIndex:
 
 def _part_summary() -> list[Column]:
     """A part's number of targets and, along each axis, its bounds and the place of one member."""
-    places = [F.expr(f"{f}({axis}) AS {axis}_{f}") for axis in _SPOT for f in ("min", "max", "first")]
+    picks = ("min", "max", "first")
+    places = [F.expr(f"{pick}({axis}) AS {axis}_{pick}") for axis in _SPOT for pick in picks]
     return [F.sum("n").alias("n"), *places]
 
 
 def _distances_to_part() -> list[Column]:
-    """From a probe to the nearest and the farthest point within a part's bounds, and to a member."""
+    """From a probe to the nearest and the farthest point of a part's bounds, and to its member."""
     return [
         _length("greatest({spot}_min - {probe}, {probe} - {spot}_max, 0D)").alias("_near"),
         _length("greatest({probe} - {spot}_min, {spot}_max - {probe})").alias("_far"),

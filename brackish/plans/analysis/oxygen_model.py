@@ -50,7 +50,7 @@ class OxygenModel:
 
 
 def fit_oxygen_model(learning: DataFrame) -> OxygenModel:
-    """Learn from observations with a date, a temperature and oxygen. With none, estimates are null."""
+    """Learn from rows with a date, a temperature and oxygen. With none, estimates are null."""
     features = _features()
     expected = F.lit(None).cast("double")
     if not learning.isEmpty():
@@ -83,12 +83,14 @@ def _features() -> list[Column]:
     season = [F.cos(angle), F.sin(angle)]
     # Where the thermometer is not to be believed, the season stands in for it.
     stand_in = [(1 - has_temp) * wave for wave in season]
-    return [has_temp, temp, temp * temp, has_sal, has_sal * temp, sal, sal * temp, *season, *stand_in]
+    salt = [has_sal, has_sal * temp, sal, sal * temp]
+    return [has_temp, temp, temp * temp, *salt, *season, *stand_in]
 
 
 def held_out_error(learning: DataFrame, estimates: DataFrame) -> DataFrame:
     """One row with the mean absolute error of the estimates, and of a line on temperature alone."""
-    slope, intercept = learning.agg(F.regr_slope("DO", "TEMP"), F.regr_intercept("DO", "TEMP")).first()
+    fit = learning.agg(F.regr_slope("DO", "TEMP"), F.regr_intercept("DO", "TEMP"))
+    slope, intercept = fit.first()
     line = F.lit(intercept).cast("double") + F.lit(slope).cast("double") * F.col("TEMP")
     return estimates.agg(
         F.count("DO").alias("n_observed"),

@@ -35,12 +35,15 @@ def permits_around(stations: DataFrame, facilities: DataFrame, radius_m: float)
     outfalls = lookup(outfalls, scattered.selectExpr("target", "target AS scattered"), "target")
     index = RadiusIndex(outfalls, radius_m, per=["scattered"])
 
-    probes = materialize(stations.where(has_position()).select("stn_id", "lat", "long"))
+    position = ["lat", "long"]
+    placed = materialize(stations.where(has_position()).select("stn_id", *position))
+    probes = placed.select(*position).distinct()
     permits = F.sum(F.expr("IF(scattered IS NULL, n, 1)"))
-    counts = index.count(probes).groupBy("stn_id").agg(permits.alias("n_facilities"))
-    nearest = index.nearest(probes).selectExpr("stn_id", "target AS nearest_id", "distance_m")
-    counted = lookup(probes.select("stn_id"), counts, "stn_id").fillna({"n_facilities": 0})
-    return lookup(counted, nearest, "stn_id")
+    counts = index.count(probes).groupBy(*position).agg(permits.alias("n"))
+    found = counts.join(index.nearest(probes), position)
+    return lookup(placed, found, position).selectExpr(
+        "stn_id", "coalesce(n, 0) AS n_facilities", "target AS nearest_id", "distance_m"
+    )
 
 
 def facilities_near_stations(
@@ -52,7 +55,11 @@ def facilities_near_stations(
 
 
 def match_gauge_readings(
-    observations: DataFrame, catalog: DataFrame, oxygen: DataFrame, radius_m: float, max_age_days: int
+    observations: DataFrame,
+    catalog: DataFrame,
+    oxygen: DataFrame,
+    radius_m: float,
+    max_age_days: int,
 ) -> DataFrame:
     """Each oxygen sample with the latest recent reading of the nearest gauge that has one."""
     positions = (
@@ -143,5 +150,5 @@ def colocated_groups(stations: DataFrame, radius_m: float) -> DataFrame:
 def colocated_station_groups(
     spark: SparkSession, data_dir: str, radius_m: float = 100.0
 ) -> DataFrame:
-    """Find stations, within and across providers, that sample the same place under different ids."""
+    """Find stations, of one provider or several, that sample the same place under different ids."""
     return colocated_groups(read_all_stations(spark, data_dir), radius_m)

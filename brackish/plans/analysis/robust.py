@@ -12,7 +12,7 @@ from brackish.schemas import MEASURES
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 
-def station_quantiles(observations: DataFrame, accuracy: int = 1000) -> DataFrame:
+def station_quantiles(observations: DataFrame, accuracy: int = 250) -> DataFrame:
     """Three quantiles per station and measure, each off by at most `n / accuracy` places.
 
     The sketches merge across tasks, so no station's readings are gathered or sorted.

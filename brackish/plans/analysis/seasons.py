@@ -35,12 +35,12 @@ def climatology(observations: DataFrame) -> DataFrame:
 
 
 def seasonal_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each station's usual conditions by calendar month, which also shows when it samples."""
+    """Describe each station's usual conditions by calendar month, and so also when it samples."""
     return climatology(read_station_rows(spark, data_dir))
 
 
 def anomalies(observations: DataFrame) -> DataFrame:
-    """Each monthly mean against the `norm` of that calendar month, in which years weigh the same."""
+    """Each monthly mean against the `norm` of that calendar month, in which years weigh alike."""
     months = _period_means(observations, F.trunc("date", "month"), "month_start")
     same_month = Window.partitionBy(*_SERIES, F.month("month_start"))
     months = months.withColumns(
@@ -86,12 +86,12 @@ def trend_models(
 
 
 def station_trend_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each station's trend and yearly cycle, so that seasonal sampling does not pass for change."""
+    """Fit each station's trend and yearly cycle, so seasonal sampling is not read as change."""
     return trend_models(read_station_rows(spark, data_dir))
 
 
 def _period_means(observations: DataFrame, period: Column, name: str) -> DataFrame:
-    """The mean `value` per station, period and `measure`. Rows stay wide until after the shuffle."""
+    """The mean `value` per station, period and `measure`. Rows stay wide through the shuffle."""
     dated = observations.where("date IS NOT NULL")
     means = dated.groupBy(*STATION, period.alias(name)).agg(*(F.avg(m).alias(m) for m in MEASURES))
     return long_readings(means, [*STATION, name])

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from brackish.functions.cells import present
 from brackish.functions.dates import YMD, parse_date
-from brackish.operators.columns import stack
 from brackish.plans.curation import wqp
-from brackish.plans.curation.providers import PROVIDERS
+from brackish.plans.curation.providers import read_station_ids
 from brackish.schemas import WQP_RESULTS
 from brackish.sources.tables import read_table
 
 # Distinct-count sketches of 2 ** 14 buckets have a standard error of about 0.8%.
 _SKETCH_BITS = 14
+_SKETCH_BUNDLES = 512
 
 
 def active_stations(results: DataFrame) -> DataFrame:
@@ -48,19 +48,24 @@ def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_stations(read_table(spark, data_dir, WQP_RESULTS, numbered=False))
 
 
-def dominant_stations(export: DataFrame, station: str, min_share: float) -> DataFrame:
-    """Every station with at least `min_share` of the rows, and none with under half of that.
+def dominant_stations(ids: DataFrame, min_share: float) -> DataFrame:
+    """Per `coalition`, every `stn_id` with `min_share` of its rows and none with under half that.
 
     A frequent-items sketch with m counters miscounts by at most 3.5 / m of all rows. It is sized
     to make that a quarter of `min_share`, and stations are reported from three quarters on.
     """
-    counters = math.ceil(3.5 / (min_share / 4))
-    candidates = math.ceil(2 / min_share)
-    sketch = export.where(present(station)).agg(
-        F.expr(f"approx_top_k(`{station}`, {candidates}, {counters}) AS top"),
-        F.count("*").alias("total_rows"),
+    counters, candidates = math.ceil(3.5 / (min_share / 4)), math.ceil(2 / min_share)
+    # Merging in two steps keeps one task from receiving the sketches of all others.
+    rows = ids.dropna().withColumn("bundle", F.spark_partition_id() % _SKETCH_BUNDLES)
+    bundles = rows.groupBy("coalition", "bundle").agg(
+        F.expr(f"approx_top_k_accumulate(stn_id, {counters}) AS sketch"), F.count("*").alias("n")
     )
-    stations = sketch.select(F.inline("top").alias("stn_id", "est_rows"), "total_rows")
+    merged = bundles.groupBy("coalition").agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+        F.sum("n").alias("total_rows"),
+    )
+    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})"))
+    stations = merged.select("coalition", top.alias("stn_id", "est_rows"), "total_rows")
     return stations.where(F.col("est_rows") >= 0.75 * min_share * F.col("total_rows"))
 
 
@@ -68,9 +73,4 @@ def approx_busiest_stations(
     spark: SparkSession, data_dir: str, min_share: float = 0.001
 ) -> DataFrame:
     """Spot the stations that dominate each raw export without counting every station exactly."""
-    found = []
-    for provider in PROVIDERS:
-        export = read_table(spark, data_dir, provider.export, numbered=False)
-        stations = dominant_stations(export, provider.station_column, min_share)
-        found.append(stations.select(F.lit(provider.coalition).alias("coalition"), "*"))
-    return stack(found)
+    return dominant_stations(read_station_ids(spark, data_dir), min_share)

@@ -31,7 +31,7 @@ def offered_series(
         & F.col("parm_cd").isin(*parameters)
         & F.col("huc").isin(*watersheds)
     )
-    return blank_to_null(catalog.where(wanted))
+    return blank_to_null(catalog.where(wanted), always_filled=["site_no"])
 
 
 def series_by_watershed(spark: SparkSession, data_dir: str) -> DataFrame:

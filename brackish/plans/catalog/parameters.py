@@ -28,7 +28,7 @@ def code_usage(
         gauge_rows.unionByName(portal_rows)
         .where(wanted)
         .groupBy("parameter_cd")
-        .agg(F.count_if("from_gauge").alias("gauge"), F.count_if(~F.col("from_gauge")).alias("portal"))
+        .agg(F.expr("count_if(from_gauge) AS gauge"), F.expr("count_if(NOT from_gauge) AS portal"))
     )
     return lookup(dictionary.where(wanted), counts, "parameter_cd").select(
         "parameter_cd",

@@ -38,7 +38,8 @@ def coded_results(
 def results_for_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the portal results of the study states' stations that have a wanted parameter code."""
     sites = in_states(read_table(spark, data_dir, WQP_SITES, numbered=False))
-    return blank_to_null(coded_results(read_table(spark, data_dir, WQP_RESULTS), sites))
+    results = coded_results(read_table(spark, data_dir, WQP_RESULTS), sites)
+    return blank_to_null(results, always_filled=["source_file"])
 
 
 def with_result_counts(sites: DataFrame, results: DataFrame) -> DataFrame:

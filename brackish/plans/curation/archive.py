@@ -33,7 +33,7 @@ def canonical(archive: DataFrame) -> DataFrame:
         for column in OBSERVATION_ARCHIVE.schema
         if column in archive.columns
     }
-    return blank_to_null(select_rename(archive, names))
+    return blank_to_null(select_rename(archive, names), always_filled=["coalition"])
 
 
 def read_archive(spark: SparkSession, data_dir: str, numbered: bool = True) -> DataFrame:

@@ -32,14 +32,14 @@ def combined_observations(
     """
     # Planning all four first checks every input's columns before anything is written.
     curated = [(provider, provider.read_observations(spark, data_dir)) for provider in PROVIDERS]
-    output = Output(spark, output_dir, resume=True)
+    output = Output(spark, output_dir)
     exports = run_together(
         spark,
         *(
-            partial(output.publish, provider.coalition, rows, provider.curated_format)
+            partial(output.refresh, provider.coalition, rows, provider.curated_format)
             for provider, rows in curated
         ),
     )
-    table = output.publish(TABLE_NAME, stack(exports), BY_PROVIDER)
-    output.publish(f"{TABLE_NAME}_tsv", table, TSV)
+    table = output.refresh(TABLE_NAME, stack(exports), BY_PROVIDER)
+    output.refresh(f"{TABLE_NAME}_tsv", table, TSV)
     return table

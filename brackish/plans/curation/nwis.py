@@ -137,4 +137,5 @@ def incomplete_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _incomplete(gauges: DataFrame) -> DataFrame:
-    return gauges.where("undelivered != ''").select("site_no", "station_nm", "params", "undelivered")
+    left_out = gauges.where("undelivered != ''")
+    return left_out.select("site_no", "station_nm", "params", "undelivered")

@@ -6,11 +6,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brackish import schemas, study
+from brackish.functions.cells import to_text
+from brackish.operators.columns import stack
 from brackish.operators.screening import Rules
 from brackish.plans.curation import buzzards, chesapeake, ridoh, wqp
 from brackish.sources.formats import Format
+from brackish.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -32,3 +36,14 @@ PROVIDERS = tuple(
         (study.RIDOH, schemas.RIDOH_RESULTS, ridoh),
     )
 )
+
+
+def read_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `coalition` and `stn_id` of every row of the raw exports, before any quality rule."""
+    return stack(
+        read_table(spark, data_dir, provider.export, numbered=False).select(
+            F.lit(provider.coalition).alias("coalition"),
+            to_text(provider.station_column).alias("stn_id"),
+        )
+        for provider in PROVIDERS
+    )

@@ -1,4 +1,4 @@
-"""Rhode Island field and lab results: one measurement per row, at several depths and times a day."""
+"""Rhode Island field and lab results: one measurement per row, several depths and times a day."""
 
 from __future__ import annotations
 
@@ -92,5 +92,5 @@ def daily_means(results: DataFrame) -> DataFrame:
 
 
 def ridoh_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the daily means behind the curated rows in long form, with how many results each pools."""
+    """Give the daily means behind the curated rows in long form, with their numbers of results."""
     return daily_means(read_table(spark, data_dir, RIDOH_RESULTS, numbered=False))

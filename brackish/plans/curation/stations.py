@@ -49,5 +49,5 @@ def read_all_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the portal's catalogue and of the shared station list, with their `coalition`."""
     portal = read_details(spark, data_dir, study.WQP).withColumn("coalition", F.lit(study.WQP))
     others = read_table(spark, data_dir, PROVIDER_STATIONS)
-    others = blank_to_null(select_rename(others, {**_LIST_NAMES, "coalition": "coalition"}))
-    return portal.unionByName(others)
+    others = select_rename(others, {**_LIST_NAMES, "coalition": "coalition"})
+    return portal.unionByName(blank_to_null(others, always_filled=["coalition"]))

@@ -13,6 +13,6 @@ SELECT *,
                     '%m/%d/%Y')::DATE AS date,
        try_cast(regexp_extract(sample_time, '^ *(\d\d?):(\d\d?):(\d\d?)(?:\D|$)', ['h', 'm', 's'])
                 AS STRUCT(h INT, m INT, s INT)) AS clock,
-       CASE WHEN (clock).m < 60 AND (clock).s < 60 AND (clock).h * 3600 + (clock).m * 60 + (clock).s <= 86400
+       CASE WHEN (clock).m < 60 AND (clock).s < 60 AND clock <= {'h': 24, 'm': 0, 's': 0}
             THEN (clock).h * 3600 + (clock).m * 60 + (clock).s END AS seconds
 FROM cells

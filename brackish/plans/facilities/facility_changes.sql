@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT snapshot_date AS later_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS earlier_date
+    SELECT snapshot_date AS later_date,
+           lag(snapshot_date) OVER (ORDER BY snapshot_date) AS earlier_date
     FROM (SELECT DISTINCT snapshot_date FROM facility_snapshots)
     QUALIFY earlier_date IS NOT NULL
 ), permits AS (

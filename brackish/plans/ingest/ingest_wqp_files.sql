@@ -5,7 +5,8 @@ WITH named AS (
            fields[list_position(names, 'ResultMeasureValue')] AS number,
            fields[list_position(names, 'ResultMeasure_MeasureUnitCode')] AS unit_code,
            try_strptime(regexp_extract(fields[list_position(names, 'ActivityStartDate')],
-                                       '^ *(\d{4}-\d\d?-\d\d?)(\D|$)', 1), '%Y-%m-%d')::DATE AS date,
+                                       '^ *(\d{4}-\d\d?-\d\d?)(\D|$)', 1),
+                        '%Y-%m-%d')::DATE AS date,
            try_cast(regexp_extract(fields[list_position(names, 'ActivityStartTime_Time')],
                                    '^ *(\d\d?):(\d\d?):(\d\d?)(?:\D|$)', ['h', 'm', 's'])
                     AS STRUCT(h INT, m INT, s INT)) AS clock,

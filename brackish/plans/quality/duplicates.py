@@ -17,7 +17,7 @@ def first_copies(results: DataFrame) -> DataFrame:
     """The first of each set of rows with equal content, with `n_copies` and `n_files`."""
     content = [name for name in results.columns if name not in _DELIVERY]
     per_file = (
-        blank_to_null(results)
+        blank_to_null(results, always_filled=_DELIVERY)
         .groupBy(*content, "source_file")
         .agg(F.min("row_id").alias("row_id"), F.count("*").alias("n"))
     )

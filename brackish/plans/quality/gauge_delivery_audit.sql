@@ -7,7 +7,9 @@ WITH mentions AS (
     FROM current_gauge_values
 )
 SELECT site_no, parm_cd,
-       CASE WHEN bool_and(listed) THEN 'undelivered' WHEN bool_or(listed) THEN 'ok' ELSE 'unlisted' END
+       CASE WHEN bool_and(listed) THEN 'undelivered'
+            WHEN bool_or(listed) THEN 'ok'
+            ELSE 'unlisted' END
            AS status,
        min(begin_date) AS listed_begin, max(end_date) AS listed_end,
        count(DISTINCT day) AS n_days, min(day) AS first_day, max(day) AS last_day

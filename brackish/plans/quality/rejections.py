@@ -1,4 +1,4 @@
-"""The effect of the quality policy: which rows, codes and units it turns away."""
+"""The effect of the quality policy: which rows and codes it turns away."""
 
 from __future__ import annotations
 
@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish import study
-from brackish.functions.cells import finite, is_listed, present, to_number, to_text
+from brackish.functions.cells import finite, is_listed, present, to_text
 from brackish.operators.columns import require_columns, stack
-from brackish.operators.screening import rejected, unit_accepted
-from brackish.plans.curation import buzzards, wqp
+from brackish.operators.screening import rejected
+from brackish.plans.curation import buzzards
 from brackish.plans.curation.providers import PROVIDERS, Provider
-from brackish.schemas import BUZZARDS_SAMPLES, RIDOH_RESULTS, WQP_RESULTS
+from brackish.schemas import BUZZARDS_SAMPLES, RIDOH_RESULTS
 from brackish.session import run_together
 from brackish.sources.datasets import Output
 from brackish.sources.tables import code_table, read_table
@@ -51,7 +51,8 @@ def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def quality_policy(spark: SparkSession) -> DataFrame:
     """The code tables: what each code of each flag column means, and what curation does with it."""
-    tables = dict.fromkeys(buzzards.ALL_FLAGS, study.QC_CODES) | {"qualifier_code": study.QUALIFIERS}
+    tables = {flag: study.QC_CODES for flag in buzzards.ALL_FLAGS}
+    tables["qualifier_code"] = study.QUALIFIERS
     rows = [
         (column, str(code), action, meaning)
         for column, table in tables.items()
@@ -69,7 +70,8 @@ def tally_codes(samples: DataFrame, results: DataFrame) -> DataFrame:
     )
     counts = cells.groupBy("flag_column", to_text("code").alias("code")).count()
     unmatched = F.when(F.isnull("code"), "unflagged").otherwise("unlisted")
-    return counts.join(quality_policy(samples.sparkSession), ["flag_column", "code"], "full").select(
+    policy = quality_policy(samples.sparkSession)
+    return counts.join(policy, ["flag_column", "code"], "full").select(
         "flag_column",
         "code",
         F.coalesce("action", unmatched).alias("action"),
@@ -83,30 +85,6 @@ def qc_code_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     return tally_codes(samples, read_table(spark, data_dir, RIDOH_RESULTS, numbered=False))
 
 
-def unit_ranges(results: DataFrame) -> DataFrame:
-    """Counts and value ranges per wanted characteristic and unit."""
-    readings = results.where(wqp.is_wanted()).select(
-        F.col("characteristic_name").alias("characteristic"),
-        to_text("measure_unit_code").alias("unit"),
-        to_text(wqp.STATION).alias("stn_id"),
-        to_number("result_measure_value").alias("value"),
-    )
-    return readings.groupBy("characteristic", "unit").agg(
-        unit_accepted("unit", study.REJECTED_UNITS).alias("accepted"),
-        F.count("*").alias("n_rows"),
-        F.count_distinct("stn_id").alias("n_stations"),
-        F.count("value").alias("n_numbers"),
-        F.min("value").alias("min_value"),
-        F.avg("value").alias("mean_value"),
-        F.max("value").alias("max_value"),
-    )
-
-
-def wqp_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the units and value ranges of each wanted characteristic, as units are not converted."""
-    return unit_ranges(read_table(spark, data_dir, WQP_RESULTS, numbered=False))
-
-
 def mask_by_sensor(samples: DataFrame) -> DataFrame:
     """Every sample that has a station, with only its flagged readings and time set to null."""
     require_columns(samples, BUZZARDS_SAMPLES.schema, "the volunteer samples")

@@ -4,7 +4,8 @@ WITH ids AS (
     UNION ALL SELECT coalition, stn_id, true FROM typed_provider_stations
               WHERE coalition IN ('buzzards', 'eyesonthebay', 'ridoh')
 )
-SELECT coalition, stn_id, count(*) FILTER (NOT listed) AS n_rows, count(*) FILTER (listed) AS n_listed,
+SELECT coalition, stn_id,
+       count(*) FILTER (NOT listed) AS n_rows, count(*) FILTER (listed) AS n_listed,
        CASE WHEN n_listed = 0 THEN 'unlisted'
             WHEN n_rows = 0 THEN 'unused'
             WHEN n_listed > 1 THEN 'multiplied'

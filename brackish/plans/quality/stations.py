@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brackish import study
-from brackish.functions.cells import present, to_text
+from brackish.functions.cells import present
 from brackish.functions.geo import distance_m, has_position
 from brackish.operators.columns import stack
 from brackish.operators.joins import lookup
 from brackish.plans.curation.archive import read_archive
 from brackish.plans.curation.nwis import current_values
-from brackish.plans.curation.providers import PROVIDERS
+from brackish.plans.curation.providers import read_station_ids
 from brackish.plans.curation.stations import read_details
 from brackish.schemas import CHESAPEAKE_RESULTS, NWIS_CATALOG, NWIS_DAILY
 from brackish.sources.tables import read_station_list, read_table
@@ -37,13 +37,11 @@ def match_stations(measured: DataFrame, listed: DataFrame) -> DataFrame:
 
 def station_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find station ids that will get no details, or whose rows will be multiplied, in curation."""
-    measured, listed = [], []
-    for provider in PROVIDERS:
-        coalition = F.lit(provider.coalition).alias("coalition")
-        export = read_table(spark, data_dir, provider.export, numbered=False)
-        measured.append(export.select(coalition, to_text(provider.station_column).alias("stn_id")))
-        listed.append(read_details(spark, data_dir, provider.coalition).select(coalition, "stn_id"))
-    return match_stations(stack(measured), stack(listed))
+    listed = stack(
+        read_details(spark, data_dir, coalition).withColumn("coalition", F.lit(coalition))
+        for coalition in study.PROVIDERS
+    )
+    return match_stations(read_station_ids(spark, data_dir), listed)
 
 
 def conflicting_positions(results: DataFrame, stations: DataFrame) -> DataFrame:
@@ -70,7 +68,7 @@ def coordinate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ids_of_several_providers(observations: DataFrame) -> DataFrame:
-    """Each provider's share of the ids that several use, and whether the summary shows its details."""
+    """Each provider's share of the ids that several use, and whether the summary shows it."""
     details = ("location", "lat", "long")
     # Grouping by the details first leaves few rows for the aggregate that has to sort.
     variants = (

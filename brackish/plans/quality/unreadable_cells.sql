@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT 'wqp_results' AS table_name, row_id,
-           unnest(['activity_start_date', 'activity_start_time', 'result_measure_value']) AS column_name,
+           unnest(['activity_start_date', 'activity_start_time', 'result_measure_value'])
+               AS column_name,
            unnest([activity_start_date, activity_start_time, result_measure_value]) AS cell_text,
            unnest([date IS NULL, seconds IS NULL, value IS NULL]) AS lost
     FROM typed_wqp_results

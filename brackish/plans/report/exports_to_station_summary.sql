@@ -2,7 +2,8 @@ WITH stations AS (
     SELECT stn_id, count(*) AS n,
            first({'location': location, 'lat': lat, 'long': long, 'coalition': coalition}
                  ORDER BY list_position(['WQP', 'eyesonthebay', 'buzzards', 'ridoh'], coalition),
-                          timestamp NULLS LAST, location NULLS LAST, lat NULLS LAST, long NULLS LAST)
+                          timestamp NULLS LAST, location NULLS LAST,
+                          lat NULLS LAST, long NULLS LAST)
                AS shown,
            [list("TEMP"), list("DO"), list("PH"), list("SAL")] AS readings,
            if(count(date) = count(*), min(date), NULL) AS begin_date,

@@ -5,7 +5,8 @@ WITH zoomed AS (
 ), placed AS (
     SELECT *,
            floor(256 * pow(2, zoom) * (long + 180) / 360 / 80)::BIGINT AS cell_x,
-           floor(256 * pow(2, zoom) * (1 - ln(tan(p) + 1 / cos(p)) / pi()) / 2 / 80)::BIGINT AS cell_y
+           floor(256 * pow(2, zoom) * (1 - ln(tan(p) + 1 / cos(p)) / pi()) / 2 / 80)::BIGINT
+               AS cell_y
     FROM zoomed
 )
 SELECT layer, zoom, cell_x, cell_y, count(*) AS n, avg(lat) AS lat, avg(long) AS long,

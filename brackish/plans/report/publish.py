@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brackish import schemas
 from brackish.operators.columns import stack
 from brackish.plans.report.markers import facility_markers, grid_clusters, mark_stations
 from brackish.plans.report.previews import provider_previews
@@ -15,8 +16,25 @@ from brackish.plans.report.series import area_mean_series, timeseries_points, to
 from brackish.plans.report.summary import station_catalog
 from brackish.session import run_together
 from brackish.sources.datasets import Output
+from brackish.sources.tables import table_paths
 
-_STANDALONE = (top_station_series, area_mean_series, timeseries_points, provider_previews)
+Job = Callable[[SparkSession, str], DataFrame]
+
+# The input tables of each dataset that is built straight from the data folder.
+_INPUTS = {
+    station_catalog: (schemas.OBSERVATION_ARCHIVE, schemas.LANDED_FILES),
+    facility_markers: (schemas.FACILITY_SNAPSHOTS,),
+    timeseries_points: (schemas.OBSERVATION_ARCHIVE,),
+    top_station_series: (schemas.WQP_RESULTS, schemas.WQP_SITES),
+    area_mean_series: (
+        schemas.BUZZARDS_SAMPLES,
+        schemas.BUZZARDS_STATIONS,
+        schemas.CHESAPEAKE_RESULTS,
+        schemas.CHESAPEAKE_STATIONS,
+        schemas.PROVIDER_STATIONS,
+    ),
+    provider_previews: (schemas.OBSERVATION_ARCHIVE,),
+}
 
 
 def publish_report_datasets(
@@ -27,25 +45,25 @@ def publish_report_datasets(
     The `manifest` is written last, from the datasets as they read back. Run again with the same
     output folder, the job rebuilds only datasets that are unfinished or have changed input files.
     """
-    output = Output(spark, output_dir, resume=True)
+    output = Output(spark, output_dir)
     published: dict[str, DataFrame] = {}
 
-    def publish(name: str, frame: DataFrame) -> DataFrame:
-        published[name] = output.publish(name, frame)
+    def publish_job(job: Job) -> DataFrame:
+        name, inputs = job.__name__, table_paths(spark, data_dir, _INPUTS[job])
+        published[name] = output.refresh_from(name, inputs, partial(job, spark, data_dir))
         return published[name]
 
-    def publish_job(job: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-        return publish(job.__name__, job(spark, data_dir))
-
     def publish_map() -> None:
         # Each step reads the table that the one before wrote, so the archive is summarised once.
-        stations = publish("station_markers", mark_stations(publish_job(station_catalog)))
-        facilities = publish_job(facility_markers)
-        publish("marker_clusters", grid_clusters(stations.unionByName(facilities)))
+        stations = output.refresh("station_markers", mark_stations(publish_job(station_catalog)))
+        markers = stations.unionByName(publish_job(facility_markers))
+        clusters = output.refresh("marker_clusters", grid_clusters(markers))
+        published.update(station_markers=stations, marker_clusters=clusters)
 
-    run_together(spark, publish_map, *(partial(publish_job, job) for job in _STANDALONE))
+    standalone = (top_station_series, area_mean_series, timeseries_points, provider_previews)
+    run_together(spark, publish_map, *(partial(publish_job, job) for job in standalone))
     entries = (_manifest_entry(name, published[name]) for name in sorted(published))
-    return output.publish("manifest", stack(entries).coalesce(1))
+    return output.refresh("manifest", stack(entries).coalesce(1))
 
 
 def _manifest_entry(name: str, dataset: DataFrame) -> DataFrame:

@@ -77,11 +77,12 @@ def busiest_station_points(results: DataFrame, sites: DataFrame, k: int) -> Data
 def top_station_series(spark: SparkSession, data_dir: str, k: int = SERIES_PER_PLOT) -> DataFrame:
     """Give the oxygen series of the busiest portal stations, labelled by location."""
     results = read_table(spark, data_dir, WQP_RESULTS, numbered=False)
-    return busiest_station_points(results, read_table(spark, data_dir, WQP_SITES, numbered=False), k)
+    sites = read_table(spark, data_dir, WQP_SITES, numbered=False)
+    return busiest_station_points(results, sites, k)
 
 
 def busiest_area_means(observations: DataFrame, k: int) -> DataFrame:
-    """Mean oxygen per time in each provider's `k` areas with most rows. Stations may share an area."""
+    """Mean oxygen per time in each provider's `k` areas with most rows. Stations share areas."""
     area = ["coalition", "location"]
     sizes = observations.where("location IS NOT NULL").groupBy(*area).count()
     top = head_per_key(sizes, ["coalition"], [F.desc("count"), "location"], k)

@@ -2,7 +2,8 @@ WITH layers(coalition, layer) AS (
     VALUES ('WQP', 'WQP'), ('buzzards', 'Buzzards Bay Coalition'),
            ('eyesonthebay', 'Eyes On the Bay'), ('ridoh', 'RI DOH'), ('manual', 'Hand-listed')
 ), printed AS (
-    SELECT *, [coalesce(rtrim(rtrim(try_cast(mean::VARCHAR AS DECIMAL(38, 18))::VARCHAR, '0'), '.'), 'NA')
+    SELECT *, [coalesce(rtrim(rtrim(try_cast(mean::VARCHAR AS DECIMAL(38, 18))::VARCHAR, '0'), '.'),
+                        'NA')
                FOR mean IN [avg_temp, avg_sal, avg_do, avg_ph]] AS means
     FROM station_catalog
 )

@@ -86,6 +86,6 @@ def exports_to_station_summary(
     The combined table is kept as `observations`, and a resumed run goes on from there.
     """
     observations = combined.read_observations(spark, data_dir)
-    output = Output(spark, output_dir, resume=True)
-    table = output.publish(combined.TABLE_NAME, observations, combined.BY_PROVIDER)
-    return output.publish("station_summary", summarize_stations(table))
+    output = Output(spark, output_dir)
+    table = output.refresh(combined.TABLE_NAME, observations, combined.BY_PROVIDER)
+    return output.refresh("station_summary", summarize_stations(table))

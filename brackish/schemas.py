@@ -68,6 +68,11 @@ class Table:
     def required(self) -> list[str]:
         return [column for column in self.schema if column not in self.optional]
 
+    @property
+    def spellings(self) -> dict[str, tuple[str, str]]:
+        """The headers under which each column may arrive: the provider's, and its own name."""
+        return {column: (self.headers.get(column, column), column) for column in self.schema}
+
 
 WQP_RESULTS = Table(
     "wqp_results",

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,13 +68,10 @@ class Dataset:
         log.info("published %s", path)
         return self.format.read(self.spark, path, frame.schema)
 
-    def write_once(self, frame: DataFrame, label: str) -> DataFrame:
-        """Like `write`, unless the current version already bears this label."""
+    def is_at(self, label: str) -> bool:
+        """Whether the current version was written with this label."""
         version = self.current()
-        if version is None or version.label != label:
-            return self.write(frame, label)
-        log.info("kept %s", version.path)
-        return self.format.read(self.spark, version.path, frame.schema)
+        return version is not None and version.label == label
 
     def _started(self) -> list[Version]:
         names = map(_VERSION_NAME.fullmatch, files.child_names(self.spark, self.path))
@@ -137,15 +135,15 @@ class KeyedTable:
 
 
 class Output:
-    """The folder that a job publishes its datasets in; a new scratch folder if none is given.
+    """The folder that a job publishes its datasets in.
 
-    With `resume`, a dataset is not written again while the files it was built from are unchanged.
+    Without a path it is a scratch folder, which lasts only as long as the application.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, resume: bool = False):
+    def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = path or files.scratch_folder(spark)
-        self._resume = resume and path is not None
+        self._lasting = bool(path)
 
     def dataset(self, name: str, format: Format = PARQUET) -> Dataset:
         return Dataset(self.spark, f"{self.path}/{name}", format)
@@ -155,12 +153,26 @@ class Output:
 
     def publish(self, name: str, frame: DataFrame, format: Format = PARQUET) -> DataFrame:
         """Write the frame as the named dataset, and return what the dataset then holds."""
+        return self.dataset(name, format).write(frame)
+
+    def refresh(self, name: str, frame: DataFrame, format: Format = PARQUET) -> DataFrame:
+        """Like `publish`, but keep a dataset that was built from the files the frame reads now."""
         dataset = self.dataset(name, format)
-        if self._resume:
-            return dataset.write_once(frame, files.input_fingerprint(frame))
-        return dataset.write(frame)
+        label = self._label(map(files.literal_path, files.input_uris(frame)))
+        return dataset.read(frame.schema) if dataset.is_at(label) else dataset.write(frame, label)
+
+    def refresh_from(
+        self, name: str, inputs: Iterable[str], build: Callable[[], DataFrame]
+    ) -> DataFrame:
+        """Like `refresh`, for a frame that takes work to build from the `inputs` paths."""
+        dataset, label = self.dataset(name), self._label(inputs)
+        return dataset.read() if dataset.is_at(label) else dataset.write(build(), label)
 
     def report(self, name: str, findings: DataFrame) -> None:
         """Publish a list of problems that did not stop the job, and warn if it has any."""
         if not self.publish(name, findings).isEmpty():
             log.warning("found %s, listed in %s/%s", name.replace("_", " "), self.path, name)
+
+    def _label(self, inputs: Iterable[str]) -> str:
+        # No later run can resume from a scratch folder, so its inputs need no fingerprint.
+        return files.fingerprint(self.spark, inputs) if self._lasting else uuid.uuid4().hex

@@ -96,7 +96,7 @@ def read_fields(
 
     scans = []
     for header, multiline, uris in sorted(layouts):
-        places = _locate(header, spellings, ignore_case)
+        places = locate_columns(header, spellings, ignore_case)
         if absent := [spellings[column][0] for column in required if column not in places]:
             raise MissingColumnsError(uris[0], absent)
         records = (
@@ -127,7 +127,7 @@ def read_delimited(
     text = read_fields(
         spark,
         path,
-        {column: (table.headers.get(column, column), column) for column in table.schema},
+        table.spellings,
         separator=separator,
         pattern=pattern,
         quoted=table.quoted or separator != "\t",
@@ -150,7 +150,7 @@ def _origin() -> list[Column]:
     return [*split, file_name("_metadata.file_path").alias("file_name")]
 
 
-def _locate(
+def locate_columns(
     header: list[str], spellings: Mapping[str, Sequence[str]], ignore_case: bool
 ) -> dict[str, int]:
     """Where a header holds each column that it has. Of equal names the first counts."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,10 +43,9 @@ def input_uris(frame: DataFrame) -> list[str]:
     return [uri.replace(":///", ":/", 1) for uri in frame.inputFiles()]
 
 
-def input_fingerprint(frame: DataFrame) -> str:
-    """A digest of the names, sizes and change times of the files behind a frame. None is read."""
-    paths = [literal_path(uri) for uri in input_uris(frame)]
-    files = frame.sparkSession.read.format("binaryFile").load(paths)
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest of the names, sizes and change times of all files at the paths. None is read."""
+    files = spark.read.load([*paths], "binaryFile", recursiveFileLookup=True)
     digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
     return f"{(digest or 0) % 2**64:016x}"
 
@@ -65,22 +65,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """The path of a new folder within the shared one."""
-    return f"{shared_folder(spark).rstrip('/')}/brackish-{uuid.uuid4().hex}"
+    """Make a new folder within the shared one. It is removed when the application ends."""
+    path = f"{shared_folder(spark).rstrip('/')}/brackish-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into a table in the shared folder, which outlives any executor.
+    """Compute a frame once into a table in a scratch folder, where it outlives any executor.
 
     This cuts the lineage as `DataFrame.checkpoint` does, but Spark then knows the real size and can
     decide on a broadcast. After a checkpoint it keeps its estimate, which every join multiplies.
-    The new folder is removed when the application ends.
     """
     spark = frame.sparkSession
-    path = scratch_folder(spark)
+    path = f"{scratch_folder(spark)}/rows"
     frame.write.parquet(path)
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from brackish.operators.columns import conform_schema
 from brackish.schemas import ddl
 
 NULL_TEXT = "NA"
@@ -53,7 +54,7 @@ class Delimited:
 
     def write(self, frame: DataFrame, path: str) -> None:
         # A cast prints doubles exactly, and fractions of a second only where there are any.
-        text = frame.selectExpr(*(f"CAST(`{name}` AS string) AS `{name}`" for name in frame.columns))
+        text = conform_schema(frame, dict.fromkeys(frame.columns, "string"))
         _writer(text).options(**self.options).csv(path, quoteAll=self.quote_all, lineSep="\n")
 
     def read(self, spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -62,9 +63,7 @@ class Delimited:
         if schema is None:
             return reader.csv(path)
         text = reader.schema(ddl(dict.fromkeys(schema.names, "string"))).csv(path)
-        return text.selectExpr(
-            *(f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
-        )
+        return conform_schema(text, {field.name: field.dataType.simpleString() for field in schema})
 
 
 Format = Parquet | Delimited

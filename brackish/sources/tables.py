@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish import schemas, study
-from brackish.operators.columns import conform_schema, require_columns
+from brackish.operators.columns import (
+    conform_schema,
+    normalize_headers,
+    require_columns,
+    select_rename,
+)
 from brackish.schemas import Schema, Table
 from brackish.sources import files
-from brackish.sources.delimited import read_delimited
+from brackish.sources.delimited import locate_columns, read_delimited
 
 _SEPARATORS = {"csv": ",", "tsv": "\t"}
 
@@ -23,8 +28,15 @@ _OWN_STATION_LISTS = {
 }
 
 
+def table_paths(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> list[str]:
+    """Every file or folder of the data folder that is named after one of the tables."""
+    names = {table.name for table in tables}
+    entries = files.child_names(spark, data_dir)
+    return [f"{data_dir}/{entry}" for entry in entries if entry.partition(".")[0] in names]
+
+
 def find_table(spark: SparkSession, data_dir: str, table: Table) -> str | None:
-    """The path of `<name>.parquet`, `<name>.csv` or `<name>.tsv`; each may be a file or a folder."""
+    """The path of `<name>.parquet`, `<name>.csv` or `<name>.tsv`, be it a file or a folder."""
     paths = (f"{data_dir}/{table.name}.{suffix}" for suffix in ("parquet", *_SEPARATORS))
     return next((path for path in paths if files.exists(spark, path)), None)
 
@@ -34,7 +46,8 @@ def read_table(
 ) -> DataFrame:
     """Read an input table as delivered, refusing it if it lacks a required column.
 
-    `numbered=False` spares text files the work of deriving `row_id` from their order.
+    Columns may bear the provider's headers. `numbered=False` spares text files the work of
+    deriving `row_id` from their order.
     """
     path = find_table(spark, data_dir, table)
     if path is None:
@@ -42,11 +55,20 @@ def read_table(
     suffix = path.rpartition(".")[2]
     if suffix in _SEPARATORS:
         return read_delimited(spark, path, table, _SEPARATORS[suffix], numbered=numbered)
+
     frame = spark.read.parquet(path)
+    if not set(frame.columns) <= set(table.schema):
+        frame = _declared_columns(normalize_headers(frame), table)
     require_columns(frame, table.required, path)
     return frame
 
 
+def _declared_columns(frame: DataFrame, table: Table) -> DataFrame:
+    """The table's columns under their own names, without any others."""
+    places = locate_columns(frame.columns, table.spellings, ignore_case=True)
+    return select_rename(frame, {frame.columns[place]: name for name, place in places.items()})
+
+
 def read_station_list(spark: SparkSession, data_dir: str, coalition: str) -> DataFrame:
     """A provider's stations: its own list if there is one, else its part of the shared list."""
     own_list = _OWN_STATION_LISTS[coalition]

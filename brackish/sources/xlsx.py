@@ -94,7 +94,7 @@ def _contents(archive: zipfile.ZipFile) -> tuple[list[str], list[str]]:
 def _sheet_rows(
     archive: zipfile.ZipFile, member: str, shared: list[str]
 ) -> Iterator[tuple[int, dict[int, tuple[str | None, bool]]]]:
-    """Each row that holds a cell: its number, and by column each text and whether it is a number."""
+    """Each row that holds a cell: its number, and by column the text and whether it is numeric."""
     number = 0
     for row in _elements(archive, member, "row"):
         number = int(row.get("r", number + 1))

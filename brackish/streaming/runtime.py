@@ -40,7 +40,7 @@ class LiveTable:
     read: Callable[[], DataFrame]
 
     def finish(self) -> DataFrame:
-        """Wait until the queries end, and return the table. If one fails, the others are stopped."""
+        """Wait until the queries end, and return the table. If one fails, all are stopped."""
         try:
             while not all([query.awaitTermination(1) for query in self.queries]):
                 pass
@@ -71,16 +71,16 @@ class Sinks:
         return LiveTable([query], lambda: spark.read.schema(rows.schema).parquet(path))
 
     def append_updates(self, name: str, updates: DataFrame) -> LiveTable:
-        """Append what an aggregate emits. A batch is a version of the dataset, written only once."""
+        """Append what an aggregate emits. Each batch is written once, as a dataset version."""
         dataset = self.output.dataset(name)
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            newest = dataset.current()
-            if newest is None or newest.label != f"batch{batch_id}":
-                dataset.write(batch, f"batch{batch_id}")
-            else:
+            label = f"batch{batch_id}"
+            if dataset.is_at(label):
                 # The rows are stored, but the aggregate saves its state only by running.
                 batch.write.format("noop").mode("append").save()
+            else:
+                dataset.write(batch, label)
 
         query = self._start(name, updates.writeStream.outputMode("update").foreachBatch(store))
         return LiveTable([query], lambda: dataset.read_all(updates.schema))

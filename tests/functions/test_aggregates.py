@@ -48,7 +48,8 @@ def test_mean_timestamp_rounds_down_and_skips_nulls(spark):
 
 
 def test_order_dependent_aggregates_follow_the_given_order(spark):
-    rows = frame(spark, "place int, rank int, code string", [(3, 2, "a"), (1, None, "c"), (2, 5, "b")])
+    codes = [(3, 2, "a"), (1, None, "c"), (2, 5, "b")]
+    rows = frame(spark, "place int, rank int, code string", codes)
     result = rows.repartition(3).agg(
         ordered_concat("code", "place"), F.min_by("code", F.struct(*nulls_last("rank")))
     )

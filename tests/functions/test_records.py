@@ -33,7 +33,7 @@ def test_a_quote_inside_a_bare_field_does_not_swallow_later_records(spark):
 
 
 def test_the_header_is_the_first_record_with_normalised_names(spark):
-    bodies = [('﻿\r\n"A/b, c",Parameter #,é\r\n1,2',), ("\n",), (None,)]
+    bodies = [('\ufeff\r\n"A/b, c",Parameter #,é\r\n1,2',), ("\n",), (None,)]
     header = records.header_names(records.first_csv_record("body"))
     found = rows_of(frame(spark, "body string", bodies).select(header))
     assert found == [(["A_b__c", "Parameter__", "_"],), (None,), (None,)]

@@ -21,7 +21,8 @@ NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 
 IDS = ["A1", "A1", "A1", "A1", "a1", "A1 ", "B2", "C3", "D4", "É5", "𝒳6", "～7", *MISSING]
 NAMES = [
-    *("Cove", " Cove ", "Tab\tInlet", 'Buoy "C"', '"', "Two\nlines", "Two\r\nlines", "Lone\rreturn"),
+    *("Cove", " Cove ", "Tab\tInlet", 'Buoy "C"', '"'),
+    *("Two\nlines", "Two\r\nlines", "Lone\rreturn"),
     *("Étang, north", "back\\slash\\", "#first", "null", " ", *MISSING),
 ]
 NUMBER_TEXTS = [
@@ -167,7 +168,7 @@ def write_odd_tables(folder: Path, tables: tuple[schemas.Table, ...], seed: int
         rows = special.get(table.name)
         if rows is None:
             choices, size = _CHOICES[table.name], _SIZES.get(table.name, 1200)
-            rows = [{name: draw.choice(pool) for name, pool in choices.items()} for _ in range(size)]
+            rows = [{c: draw.choice(pool) for c, pool in choices.items()} for _ in range(size)]
             rows += draw.choices(rows, k=size // 10)
         write_table(folder, table, rows)
 
@@ -178,8 +179,9 @@ def _dictionary() -> list[dict]:
 
 
 def _landed_files(draw: random.Random) -> list[dict]:
-    bodies = {"WQP_none.csv": None, "WQP_empty.csv": "", "WQP_blank.csv": "﻿\r\n\n"}
-    bodies |= {"wqp_stray.csv": "a,b\n1,2\n", "chesapeakeX1.txt": "a\nb\n", "hand_sites_0.txt": None}
+    bodies = {"WQP_none.csv": None, "WQP_empty.csv": "", "WQP_blank.csv": "\ufeff\r\n\n"}
+    bodies |= {"wqp_stray.csv": "a,b\n1,2\n", "chesapeakeX1.txt": "a\nb\n"}
+    bodies["hand_sites_0.txt"] = None
     for number in range(1, 9):
         ending = draw.choice(["\n", "\r\n"])
         bodies[f"a b+{number}_WQP[%].csv"] = _portal_file(draw, ending)
@@ -204,7 +206,7 @@ def _portal_file(draw: random.Random, ending: str) -> str:
     for _ in range(40):
         record = [draw.choice(pool) for _, pool in columns] + ["extra"]
         writer.writerow(record[: draw.choice([0, 3, -1, -1, -1, -1, None])])
-    return draw.choice(["", "﻿"]) + text.getvalue().removesuffix(draw.choice(["", ending]))
+    return draw.choice(["", "\ufeff"]) + text.getvalue().removesuffix(draw.choice(["", ending]))
 
 
 def _tab_file(draw: random.Random, pools: list[list], ending: str) -> str:

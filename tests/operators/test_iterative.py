@@ -28,7 +28,8 @@ def test_components_of_chains_stars_and_scraps(spark, edges_per_slice):
     ]
     batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_slice)}
     with session_settings(spark, batches):
-        labels = connected_components(frame(spark, "a bigint, b bigint", edges), batches_per_slice=1)
+        graph = frame(spark, "a bigint, b bigint", edges)
+        labels = connected_components(graph, batches_per_slice=1)
     found = brute_force.grouped(rows_of(labels.select("component", "node")), 1)
     nodes = {node for edge in edges for node in edge}
     assert set(map(frozenset, found.values())) == brute_force.components(nodes, edges)
@@ -45,7 +46,8 @@ def test_leader_clusters_equal_a_serial_pass(spark, points_per_tile):
     places += [(5.0 * step, 1000.0) for step in range(150)]
     places += [(0.0, 2000.0), (12.0, 2000.0), (6.0, 2000.0)]
     points = [(3 * i, x, y) for i, (x, y) in enumerate(places)]
-    clusters = leader_clusters(frame(spark, "id bigint, x double, y double", points), 10, points_per_tile)
+    markers = frame(spark, "id bigint, x double, y double", points)
+    clusters = leader_clusters(markers, 10, points_per_tile)
     assert_rows(clusters, brute_force.leader_clusters(points, 10))
 
 

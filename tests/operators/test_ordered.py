@@ -48,7 +48,8 @@ def test_filling_does_not_depend_on_the_block_size(spark, rows, block_bits):
 
 def test_filling_prefers_the_next_value_and_is_idempotent(spark):
     rows = [("k", place, a) for place, a in enumerate([None, 1, None, 2, None])]
-    filled = fill_updown(frame(spark, "key string, place int, a int", rows), ["key"], ["a"], "place")
+    gappy = frame(spark, "key string, place int, a int", rows)
+    filled = fill_updown(gappy, ["key"], ["a"], "place")
     expected = [("k", place, a) for place, a in enumerate([1, 1, 2, 2, 2])]
     assert_rows(filled, expected)
     assert_rows(fill_updown(filled, ["key"], ["a"], "place"), expected)

@@ -83,7 +83,8 @@ def test_one_bad_code_drops_a_volunteer_sample(spark, stations):
     ]
     shown = ("stn_id", "timestamp", "TEMP", "lat")
     assert_rows(buzzards.observations(samples, stations).select(*shown), kept)
-    assert_rows(buzzards.observations(samples, stations, buzzards.ALL_FLAGS).select(*shown), kept[:3])
+    also_by_time = buzzards.observations(samples, stations, buzzards.ALL_FLAGS)
+    assert_rows(also_by_time.select(*shown), kept[:3])
 
 
 def test_surface_measurements_stay_apart_and_keep_their_own_position(spark, stations):
@@ -128,7 +129,8 @@ def test_a_gauge_counts_parameters_that_are_no_longer_active(spark):
     old, new = date(2001, 1, 1), date(2019, 1, 1)
     rows = [("01", "00400", old), ("01", "00010", new), ("01", "00300", old), ("01", "00400", new)]
     rows += [("02", "00010", new), ("02", "00010", new), ("02", "00300", new)]
-    gauges = well_equipped(table_frame(spark, schemas.NWIS_CATALOG, "site_no parm_cd end_date", rows))
+    catalog = table_frame(spark, schemas.NWIS_CATALOG, "site_no parm_cd end_date", rows)
+    gauges = well_equipped(catalog)
     expected = [("01", "00010", "00400, 00010, 00300", 3)]
     assert_rows(gauges.select("site_no", "parm_cd", "params", "times"), expected)
 
@@ -175,7 +177,8 @@ def provider_files(sample_data, tmp_path_factory):
         duckdb.sql(f"COPY ({rows}) TO '{folder / target}' (FORMAT csv, HEADER {options})")
 
     (folder / "wqp_results.csv").mkdir()
-    for (name,) in spec_rows(sample_data, "typed_wqp_results", "SELECT DISTINCT source_file FROM spec"):
+    downloads = spec_rows(sample_data, "typed_wqp_results", "SELECT DISTINCT source_file FROM spec")
+    for (name,) in downloads:
         export(schemas.WQP_RESULTS, f"wqp_results.csv/{name}", where=f"source_file = '{name}'")
     for table in (schemas.WQP_SITES, schemas.BUZZARDS_SAMPLES, schemas.RIDOH_RESULTS):
         export(table, f"{table.name}.csv")

@@ -31,9 +31,11 @@ def test_colocated_station_groups(spark, data_dir):
 def test_greedy_marker_clusters(spark, data_dir):
     def pixels(row_id, lat, long):
         north = math.radians(max(-85.0511287798, min(85.0511287798, lat)))
-        return row_id, 2**22 * (long + 180) / 360, 2**21 * (1 - math.asinh(math.tan(north)) / math.pi)
+        y = 2**21 * (1 - math.asinh(math.tan(north)) / math.pi)
+        return row_id, 2**22 * (long + 180) / 360, y
 
-    sites = spec_rows(data_dir, "typed_wqp_sites", f"SELECT row_id, lat, long FROM spec WHERE {POSITIONED}")
+    positioned = f"SELECT row_id, lat, long FROM spec WHERE {POSITIONED}"
+    sites = spec_rows(data_dir, "typed_wqp_sites", positioned)
     expected = brute_force.leader_clusters(itertools.starmap(pixels, sites), 80)
     assert_rows(greedy_marker_clusters(spark, data_dir), expected)
 
@@ -46,9 +48,13 @@ def test_clipped_station_means(spark, data_dir):
 
 
 def test_station_trend_models(spark, data_dir):
-    daily = "SELECT coalition, stn_id, measure, date, avg(value) FROM spec WHERE date NOTNULL GROUP BY ALL"
+    daily = """
+        SELECT coalition, stn_id, measure, date, avg(value)
+        FROM spec WHERE date NOTNULL GROUP BY ALL
+    """
+    means = spec_rows(data_dir, "archive_readings", daily)
     expected = []
-    for key, series in brute_force.grouped(spec_rows(data_dir, "archive_readings", daily), 3).items():
+    for key, series in brute_force.grouped(means, 3).items():
         days, values = zip(*series)
         if len(days) < 24 or len({d.year for d in days}) < 3 or len({d.month for d in days}) < 4:
             continue
@@ -61,13 +67,16 @@ def test_station_trend_models(spark, data_dir):
 
 
 def test_a_perfect_summer_series_is_fitted_exactly(spark):
-    days = [date(year, 6, 1) + timedelta(15 * step) for year in (2001, 2005, 2020) for step in range(8)]
+    summers = [date(year, 6, 1) for year in (2001, 2005, 2020)]
+    days = [start + timedelta(15 * step) for start in summers for step in range(8)]
     years = [(day - date(2000, 1, 1)).days / 365.25 for day in days]
     rows = [
         ("c", "s", day, 9 + 0.05 * t + 3 * math.cos(math.tau * t) - 4 * math.sin(math.tau * t), 7.1)
         for day, t in zip(days, years)
     ]
-    columns = "coalition string, stn_id string, date date, TEMP double, PH double, DO double, SAL double"
+    columns = (
+        "coalition string, stn_id string, date date, TEMP double, PH double, DO double, SAL double"
+    )
     assert sorted(rows_of(trend_models(frame(spark, columns, rows)))) == [
         ("c", "s", "ph", 24, 0.0, 0.0, 0.0),
         ("c", "s", "temp_c", 24, pytest.approx(0.05), pytest.approx(5.0), 0.0),

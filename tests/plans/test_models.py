@@ -34,7 +34,7 @@ def test_the_oxygen_model_beats_a_line_on_temperature(spark, sample_data, tmp_pa
     line = np.polyfit(*zip(*(row[1:3] for row in rows if row[3] is False)), 1)
     found = predict_dissolved_oxygen(spark, sample_data, str(tmp_path))
     estimates = {row_id: estimate for row_id, _, estimate in rows_of(found)}
-    errors = [(estimates[i] - do, np.polyval(line, temp) - do) for i, temp, do, late in rows if late]
+    errors = [(estimates[i] - do, np.polyval(line, t) - do) for i, t, do, late in rows if late]
     model_error, line_error = np.abs(errors).mean(axis=0)
     assert model_error < line_error
     reported = Dataset(spark, str(tmp_path / "oxygen_model_error")).read()

@@ -129,10 +129,12 @@ def test_the_register_goes_on_with_the_first_download_not_applied(spark, odd_dat
     for _ in range(2):
         register = facility_weekly_upsert(spark, odd_data, str(out))
         assert_rows(register, spec_rows(odd_data, "facility_weekly_upsert"))
-    assert [version.label for version in stored.versions()] == ["2022-08-22", "2022-08-08", "2022-08-01"]
+    applied = [version.label for version in stored.versions()]
+    assert applied == ["2022-08-22", "2022-08-08", "2022-08-01"]
     quarantine = KeyedTable(spark, str(out / "permits_without_id"), ["snapshot_date"]).read()
     without_id = "SELECT row_id FROM spec WHERE pgm_sys_id IS NULL"
-    assert_rows(quarantine.select("row_id"), spec_rows(odd_data, "typed_facility_snapshots", without_id))
+    expected = spec_rows(odd_data, "typed_facility_snapshots", without_id)
+    assert_rows(quarantine.select("row_id"), expected)
 
 
 def test_a_second_export_replaces_the_first(spark, small_data, odd_data, out):
@@ -160,3 +162,12 @@ def test_files_that_lack_columns_are_reported(spark, sample_data, out, caplog):
     lacking = "SELECT absent, sum(n_files)::INT FROM spec WHERE absent != '' GROUP BY absent"
     assert_rows(reported, spec_rows(sample_data, "landed_header_audit", lacking))
     assert "files lacking columns" in caplog.text
+
+
+def test_the_report_also_resumes_when_its_landing_area_is_a_folder(spark, own_data, out):
+    (own_data / "landed_files").mkdir()
+    (own_data / "landed_files" / "hand_sites_1.txt").write_text("H1\tCove\n")
+    publish_report_datasets(spark, str(own_data), str(out))
+    first_run = finished(out)
+    publish_report_datasets(spark, str(own_data), str(out))
+    assert finished(out) == first_run

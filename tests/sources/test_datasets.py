@@ -12,7 +12,9 @@ from brackish.sources.datasets import Dataset, KeyedTable, Output
 from brackish.sources.formats import CSV, QUOTED_TSV, TSV, Parquet
 from tests.helpers import assert_rows, frame, rows_of
 
-TEXTS = st.none() | st.text('a \t,"\n\r\\#é﻿ \x00\x1f', min_size=1, max_size=6)
+# Clocks in the session's zone jump over this time.
+SKIPPED_HOUR = datetime(2019, 3, 10, 2, 30)
+TEXTS = st.none() | st.text('a \t,"\n\r\\#é\ufeff\u2028\x00\x1f', min_size=1, max_size=6)
 ROWS = st.lists(
     st.tuples(
         TEXTS,
@@ -29,7 +31,7 @@ ROWS = st.lists(
 @pytest.mark.parametrize("text_format", [TSV, QUOTED_TSV, CSV], ids=["tsv", "quoted", "csv"])
 @settings(max_examples=8, deadline=None, derandomize=True)
 @given(rows=ROWS)
-@example(rows=[(None,) * 5, ("null", 5e-324, date(1582, 10, 10), datetime(2019, 3, 10, 2, 30), " NA")])
+@example(rows=[(None,) * 5, ("null", 5e-324, date(1582, 10, 10), SKIPPED_HOUR, " NA")])
 def test_text_formats_read_back_exactly(spark, text_format, rows):
     written = frame(spark, "a string, x double, day date, at timestamp_ntz, z string", rows)
     read = Output(spark).publish("rows", written.coalesce(1), text_format)
@@ -37,7 +39,8 @@ def test_text_formats_read_back_exactly(spark, text_format, rows):
 
 
 def test_text_files_have_a_header_and_na(spark, tmp_path):
-    rows = frame(spark, "name string, at timestamp_ntz, x double", [("S ", datetime(2019, 7, 4), None)])
+    row = ("S ", datetime(2019, 7, 4), None)
+    rows = frame(spark, "name string, at timestamp_ntz, x double", [row])
     TSV.write(rows.coalesce(1), str(tmp_path / "out"))
     (part,) = (tmp_path / "out").glob("part-*")
     assert part.read_text() == "name\tat\tx\nS \t2019-07-04 00:00:00\tNA\n"
@@ -86,7 +89,7 @@ def test_upserts_replace_all_rows_of_a_key(spark, tmp_path, max_changes):
 
 def test_the_fingerprint_follows_the_input_files(spark, tmp_path):
     def fingerprint():
-        return files.input_fingerprint(spark.read.text(str(tmp_path)))
+        return files.fingerprint(spark, [str(tmp_path)])
 
     (tmp_path / "a [1].txt").write_text("one")
     first = fingerprint()

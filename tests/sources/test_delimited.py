@@ -13,7 +13,13 @@ from tests.helpers import assert_rows, frame
 
 READINGS = schemas.Table(
     "readings",
-    {"row_id": "bigint", "source_file": "string", "code": "string", "value": "double", "note": "string"},
+    {
+        "row_id": "bigint",
+        "source_file": "string",
+        "code": "string",
+        "value": "double",
+        "note": "string",
+    },
     headers={"code": "Parameter #"},
     optional=("row_id", "source_file", "note"),
     quoted=False,
@@ -21,7 +27,8 @@ READINGS = schemas.Table(
 
 
 def test_columns_are_found_by_name_in_each_file(spark, tmp_path):
-    (tmp_path / "a 1.csv").write_bytes(b'\xef\xbb\xbf"Parameter #",VALUE\r\n00300,7\r\n\r\nNA,68F\r\n')
+    marked = '\ufeff"Parameter #",VALUE\r\n00300,7\r\n\r\nNA,68F\r\n'
+    (tmp_path / "a 1.csv").write_bytes(marked.encode())
     (tmp_path / "b[2].csv").write_bytes(b'note,value,other,code\n"x,""y""\nz",1,,004\n short \n')
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"Parameter..,value\n5,5,extra\n"))
     (tmp_path / "empty.csv").touch()
@@ -55,7 +62,8 @@ def test_rows_keep_their_order_when_files_are_split_over_tasks(spark, tmp_path):
     for name, values in {"a.csv": range(1, 3001), "b.csv": range(3001, 4001)}.items():
         (tmp_path / name).write_text("code,value\n" + "".join(f"x,{value}\n" for value in values))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
-        assert read_delimited(spark, str(tmp_path), READINGS, numbered=False).rdd.getNumPartitions() > 9
+        scan = read_delimited(spark, str(tmp_path), READINGS, numbered=False)
+        assert scan.rdd.getNumPartitions() > 9
         read = read_delimited(spark, str(tmp_path), READINGS)
     assert_rows(read.select("row_id", "value"), [(n, float(n)) for n in range(1, 4001)])
 
@@ -66,3 +74,9 @@ def test_absent_tables_and_parquet_columns_are_refused(spark, tmp_path):
     frame(spark, "code string", [("1",)]).write.parquet(str(tmp_path / "readings.parquet"))
     with pytest.raises(MissingColumnsError, match="value"):
         read_table(spark, str(tmp_path), READINGS)
+
+
+def test_parquet_columns_may_bear_the_providers_headers(spark, tmp_path):
+    rows = frame(spark, "a int, b double, c string", [(0, 7.0, "00300")])
+    rows.toDF("Other.x", "VALUE", "Parameter #").write.parquet(str(tmp_path / "readings.parquet"))
+    assert read_table(spark, str(tmp_path), READINGS).columns == ["code", "value"]

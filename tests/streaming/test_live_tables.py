@@ -71,7 +71,9 @@ def test_screened_out_samples_land_in_the_quarantine(spark, tmp_path, deliver):
         deliver("buzzards_samples", third)
         jobs.stream_curate_buzzards(spark, str(tmp_path), str(tmp_path / "out"))
     held = spark.read.parquet(str(tmp_path / "out" / "live_volunteer_quarantine"))
-    faulty = "SELECT row_id, if(flagged, 'qc_code', 'no_station') FROM spec WHERE flagged OR stn_id ISNULL"
+    faulty = """
+        SELECT row_id, if(flagged, 'qc_code', 'no_station') FROM spec WHERE flagged OR stn_id ISNULL
+    """
     expected = spec_rows(str(tmp_path), "typed_buzzards_samples", faulty)
     assert_rows(held.select("row_id", "reason"), expected)
 

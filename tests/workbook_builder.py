@@ -37,7 +37,8 @@ def workbook(
         tabs = ""
         links = f'<Relationship Id="s" Type="{_LINKS}/sharedStrings" Target="/xl/strings.xml"/>'
         for position in range(1, n_sheets + 1):
-            rows, member = sheets.get(position, []), f"worksheets/sheet{n_sheets + 1 - position}.xml"
+            rows = sheets.get(position, [])
+            member = f"worksheets/sheet{n_sheets + 1 - position}.xml"
             xml = rows if isinstance(rows, str) else "".join(row(*r) for r in enumerate(rows, 1))
             sheet = f'<worksheet xmlns="{_MAIN}"><sheetData>{xml}</sheetData></worksheet>'
             archive.writestr(f"xl/{member}", sheet)
