@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from brackish.jobs import JOBS
+from brackish.operators.columns import MissingColumnsError
 from brackish.session import build_session
 from brackish.sources.datasets import Output
 from brackish.sources.formats import CSV, PARQUET, TSV
@@ -36,19 +37,23 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    name, data_dir, output_dir = (options.pop(key) for key in ("job", "data", "output"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("brackish").setLevel(logging.INFO)
+    try:
+        _run(JOBS[options.pop("job")], **options)
+    except (FileNotFoundError, MissingColumnsError) as refusal:
+        raise SystemExit(f"brackish: {refusal}") from None
 
-    spark, job = build_session(), JOBS[name]
+
+def _run(job: Callable, data: str, output: str | None, format: str = "parquet", **options) -> None:
+    spark = build_session()
     if _publishes_itself(job):
-        result = job(spark, data_dir, output_dir, **options)
+        result = job(spark, data, output, **options)
     else:
-        output_format = _FORMATS[options.pop("format")]
-        result = job(spark, data_dir, **options)
-        if output_dir:
-            Output(spark, output_dir).publish(name, result, output_format)
-    if not output_dir:
+        result = job(spark, data, **options)
+        if output:
+            Output(spark, output).publish(job.__name__, result, _FORMATS[format])
+    if not output:
         result.show()
 
 

@@ -92,14 +92,17 @@ def sample_time(
     return day.alias("date"), timestamp.alias("timestamp")
 
 
-def spreadsheet_time(day_number: Column, day_fraction: Column) -> tuple[Column, Column]:
-    """The canonical `date` and `timestamp` of a spreadsheet's cells, to the nearest second."""
-    calendar = ((date.min - SPREADSHEET_EPOCH).days, (date.max - SPREADSHEET_EPOCH).days)
-    days = F.when(day_number.between(*calendar), F.floor(day_number).cast("int"))
+def spreadsheet_time(day_number: Column, time_number: Column) -> tuple[Column, Column]:
+    """The canonical `date` and `timestamp` of a spreadsheet's cells, to the nearest second.
+
+    A time is a fraction of a day. Of a time cell that also has a date, only the clock counts.
+    """
+    first, last = ((day - SPREADSHEET_EPOCH).days for day in (date.min, date.max))
+    days = F.when(day_number.between(first, last), F.floor(day_number).cast("int"))
     day = F.date_add(F.lit(SPREADSHEET_EPOCH), days)
-    seconds = F.when(
-        (days + day_fraction).between(*calendar), F.floor(day_fraction * SECONDS_PER_DAY + 0.5)
-    )
+    fraction = F.when(time_number.between(0, 1), time_number)
+    fraction = fraction.when(time_number.between(1, last), time_number % 1)
+    seconds = F.floor(fraction * SECONDS_PER_DAY + 0.5)
     return day.alias("date"), combine_date_time(day, seconds).alias("timestamp")
 
 

@@ -33,45 +33,49 @@ def clipped_means(
     The result has the group's size `n`, the number `n_kept` and `mean_value` of what remains, and
     in `rounds` how many times anything was discarded.
 
-    A group of up to about `max_task_rows` is clipped to the end in a task. A larger one is never
-    gathered: it is reduced to counts of its distinct values, and each step is a Spark aggregate.
+    A group of up to about `max_task_rows` is clipped to the end in a task. A larger one is first
+    reduced to counts of its distinct values, of which a sensor gives few. If it is still too large
+    it is never gathered, and each step of clipping it is a Spark aggregate.
     """
+    if sigmas < 1:
+        raise ValueError("clipping at under one deviation could discard a whole group")
 
     @F.arrow_udf(ddl(_RESULT))
     def clip(groups: pa.Array) -> pa.Array:
         return _clip_lists(groups, sigmas)
 
-    results = []
+    results, values = [], readings.select(*keys, "value", F.lit(1).alias("times"))
     if (large := large_groups(readings, keys, max_task_rows)) is not None:
-        results += _clip_distributed(lookup(readings, large, keys, "semi"), keys, sigmas)
-        readings = lookup(readings, large, keys, "anti")
-    small = readings.groupBy(*keys).agg(F.collect_list("value").alias("values"))
-    return stack([small.withColumn("result", clip("values")).select(*keys, "result.*"), *results])
+        counted = lookup(readings, large, keys, "semi").groupBy(*keys, "value")
+        counted = materialize(counted.agg(F.count("*").alias("times")))
+        if (varied := large_groups(counted, keys, max_task_rows)) is not None:
+            results += _clip_distributed(lookup(counted, varied, keys, "semi"), keys, sigmas)
+            counted = lookup(counted, varied, keys, "anti")
+        values = lookup(values, large, keys, "anti").unionByName(counted)
+    groups = values.groupBy(*keys).agg(F.collect_list(F.struct("value", "times")).alias("values"))
+    return stack([groups.withColumn("result", clip("values")).select(*keys, "result.*"), *results])
 
 
 def _clip_lists(groups: pa.Array, sigmas: float) -> pa.StructArray:
-    """Clip a whole batch of groups side by side."""
+    """Clip a whole batch of groups side by side. Each is a list of `value` and `times`."""
     size = len(groups)
-    n = groups.value_lengths().to_numpy().astype(np.int64)
-    values, owner = groups.flatten().to_numpy(), np.repeat(np.arange(size), n)
-    steps = np.zeros(size, np.int32)
+    owner = np.repeat(np.arange(size), groups.value_lengths().to_numpy())
+    values, times = (field.to_numpy() for field in groups.flatten().flatten())
+    n, steps = np.bincount(owner, times, size).astype(np.int64), np.zeros(size, np.int32)
     while True:
-        kept = np.bincount(owner, minlength=size)
-        mean = np.bincount(owner, values, size) / kept
+        kept = np.bincount(owner, times, size).astype(np.int64)
+        mean = np.bincount(owner, times * values, size) / kept
         gap = np.abs(values - mean[owner])
-        deviation = np.sqrt(np.bincount(owner, gap * gap, size) / np.maximum(kept - 1, 1))
+        deviation = np.sqrt(np.bincount(owner, times * gap * gap, size) / np.maximum(kept - 1, 1))
         wild = gap > (sigmas * deviation + NOISE)[owner]
         if not wild.any():
             return pa.StructArray.from_arrays([n, kept, steps, mean], [*_RESULT])
         steps[np.unique(owner[wild])] += 1
-        values, owner = values[~wild], owner[~wild]
+        values, times, owner = values[~wild], times[~wild], owner[~wild]
 
 
-def _clip_distributed(
-    readings: DataFrame, keys: Sequence[str], sigmas: float
-) -> Iterator[DataFrame]:
+def _clip_distributed(values: DataFrame, keys: Sequence[str], sigmas: float) -> Iterator[DataFrame]:
     """Yield, for each step, the results of the groups that it leaves unchanged."""
-    values = materialize(readings.groupBy(*keys, "value").agg(F.count("*").alias("times")))
     values = lookup(values, values.groupBy(*keys).agg(F.sum("times").alias("n")), keys)
     gap = F.abs(F.col("value") - F.col("mean_value"))
     variance = F.sum(F.col("times") * gap * gap) / F.expr("greatest(n_kept - 1, 1)")

@@ -59,19 +59,27 @@ def _certain_leaders(points: DataFrame, radius: float, points_per_tile: int) ->
     tiles = (
         head_per_key(tiled, ["tile"], ["id"], points_per_tile)
         .groupBy("tile")
-        .agg(F.collect_list(F.struct("id", *_AXES, in_view.alias("certain"))).alias("points"))
+        .agg(F.collect_list(F.struct("id", *_AXES, in_view.alias("in_view"))).alias("points"))
     )
 
-    def visit(kept: Column, point: Column) -> Column:
-        near = F.filter(kept, lambda k: (k.x - point.x) ** 2 + (k.y - point.y) ** 2 <= radius**2)
-        # True if a certain leader is near, false if only doubtful points are, null if none is.
-        covered = F.array_max(near.certain)
-        judged = point.withField("certain", point.certain & covered.isNull())
-        return F.when(covered, kept).otherwise(F.array_append(kept, judged))
+    def visit(seen: Column, point: Column) -> Column:
+        def is_near(other: Column) -> Column:
+            return (other.x - point.x) ** 2 + (other.y - point.y) ** 2 <= radius**2
 
-    none = F.array().cast(f"array<{tiles.schema['points'].dataType.elementType.simpleString()}>")
-    swept = F.aggregate(F.sort_array("points"), none, visit)
-    return tiles.select(F.inline(swept)).where("certain").select("id", *_AXES).distinct()
+        def added_to(kind: str) -> Column:
+            # Newest first: along a chain, the search for a near point then ends at once.
+            return seen.withField(kind, F.array_prepend(seen[kind], point))
+
+        return (
+            F.when(F.exists(seen.leaders, is_near), seen)
+            .when(~point.in_view | F.exists(seen.doubtful, is_near), added_to("doubtful"))
+            .otherwise(added_to("leaders"))
+        )
+
+    none = F.array().cast(tiles.schema["points"].dataType.simpleString())
+    start = F.struct(none.alias("leaders"), none.alias("doubtful"))
+    leaders = F.aggregate(F.sort_array("points"), start, visit).leaders
+    return tiles.select(F.inline(leaders)).drop("in_view").distinct()
 
 
 def _join_leaders(points: DataFrame, leaders: DataFrame, radius: float, how: str) -> DataFrame:

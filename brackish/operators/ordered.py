@@ -72,17 +72,20 @@ def fill_updown(
 
     Most groups are tiny, so only the large ones are cut into blocks.
     """
-    rows, piece, sources = frame, list(keys), ["_next_", "_prior_"]
+    rows, piece, sources = frame, list(keys), ["", "_next_", "_prior_"]
     if (large := large_groups(frame, keys, 2**block_bits)) is not None:
         rows = frame.withColumn("_block", F.shiftright(order, block_bits))
         beyond = _values_beyond_blocks(lookup(rows, large, keys, "semi"), keys, columns, order)
         rows = lookup(rows, beyond.withColumn("_piece", F.col("_block")), [*keys, "_block"])
-        piece, sources = [*keys, "_piece"], ["_next_", "_later_", "_prior_", "_earlier_"]
-
-    # Running frames in both directions: a frame that ends at the last row costs quadratic time.
-    upwards, downwards = _running(piece, F.desc(order)), _running(piece, F.asc(order))
-    nearest = {f"_next_{c}": F.last(c, True).over(upwards) for c in columns}
-    nearest |= {f"_prior_{c}": F.last(c, True).over(downwards) for c in columns}
+        piece, sources = [*keys, "_piece"], ["", "_next_", "_later_", "_prior_", "_earlier_"]
+
+    # These look both ways in linear time after one sort. Only their SQL form can skip nulls.
+    in_order = Window.partitionBy(*piece).orderBy(order)
+    nearest = {
+        source + c: F.expr(f"{look}(`{c}`) IGNORE NULLS").over(in_order)
+        for source, look in (("_next_", "lead"), ("_prior_", "lag"))
+        for c in columns
+    }
     filled = {c: F.coalesce(*(source + c for source in sources)) for c in columns}
     return rows.withColumns(nearest).withColumns(filled).select(*frame.columns)
 

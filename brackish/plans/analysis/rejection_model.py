@@ -83,6 +83,7 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     levels = scored.groupBy(F.floor(F.col("score") * 10**_SCORE_DECIMALS).alias("level")).agg(
         F.count_if("rejected").alias("bad"), F.count_if(~F.col("rejected")).alias("good")
     )
+    # Scores lie between 0 and 1, so the number of levels in this window is fixed.
     good_below = F.sum("good").over(Window.orderBy("level")) - F.col("good") / 2
     return levels.withColumn("good_below", good_below).selectExpr(
         "coalesce(sum(bad), 0) AS n_rejected",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brackish.operators.columns import stack
 from brackish.plans.curation.providers import PROVIDERS
+from brackish.schemas import OBSERVATION_ARCHIVE
 from brackish.session import run_together
 from brackish.sources.datasets import Output
 from brackish.sources.formats import TSV, Parquet
@@ -41,5 +42,5 @@ def combined_observations(
         ),
     )
     table = output.refresh(TABLE_NAME, stack(exports), BY_PROVIDER)
-    output.refresh(f"{TABLE_NAME}_tsv", table, TSV)
+    output.refresh(OBSERVATION_ARCHIVE.published_as, table, TSV)
     return table

@@ -55,7 +55,8 @@ class Table:
 
     `headers` gives the provider's own header for each column that it names differently in its
     text files. An input may lack the `optional` columns, which only some jobs use. `quoted` says
-    whether fields of its tab-separated files may be in quotes.
+    whether fields of its tab-separated files may be in quotes. `published_as` names the
+    tab-separated dataset in which another job writes this table.
     """
 
     name: str
@@ -63,6 +64,7 @@ class Table:
     headers: Mapping[str, str] = field(default_factory=dict)
     optional: tuple[str, ...] = ("row_id",)
     quoted: bool = True
+    published_as: str | None = None
 
     @property
     def required(self) -> list[str]:
@@ -244,6 +246,7 @@ OBSERVATION_ARCHIVE = Table(
         "obs_date": "date",
         "obs_ts": "timestamp",
     },
+    published_as="observations_tsv",
 )
 
 NWIS_CATALOG = Table(

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import logging
 import re
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -157,22 +156,32 @@ class Output:
 
     def refresh(self, name: str, frame: DataFrame, format: Format = PARQUET) -> DataFrame:
         """Like `publish`, but keep a dataset that was built from the files the frame reads now."""
-        dataset = self.dataset(name, format)
-        label = self._label(map(files.literal_path, files.input_uris(frame)))
-        return dataset.read(frame.schema) if dataset.is_at(label) else dataset.write(frame, label)
+        inputs = map(files.literal_path, files.input_uris(frame))
+        return self._refresh(self.dataset(name, format), inputs, lambda: frame, frame.schema)
 
     def refresh_from(
         self, name: str, inputs: Iterable[str], build: Callable[[], DataFrame]
     ) -> DataFrame:
         """Like `refresh`, for a frame that takes work to build from the `inputs` paths."""
-        dataset, label = self.dataset(name), self._label(inputs)
-        return dataset.read() if dataset.is_at(label) else dataset.write(build(), label)
+        return self._refresh(self.dataset(name), inputs, build)
 
     def report(self, name: str, findings: DataFrame) -> None:
         """Publish a list of problems that did not stop the job, and warn if it has any."""
         if not self.publish(name, findings).isEmpty():
             log.warning("found %s, listed in %s/%s", name.replace("_", " "), self.path, name)
 
-    def _label(self, inputs: Iterable[str]) -> str:
-        # No later run can resume from a scratch folder, so its inputs need no fingerprint.
-        return files.fingerprint(self.spark, inputs) if self._lasting else uuid.uuid4().hex
+    def _refresh(
+        self,
+        dataset: Dataset,
+        inputs: Iterable[str],
+        build: Callable[[], DataFrame],
+        schema: StructType | None = None,
+    ) -> DataFrame:
+        if not self._lasting:
+            # No later run can resume from a scratch folder, so its inputs need no fingerprint.
+            return dataset.write(build())
+        label = files.fingerprint(self.spark, inputs)
+        if not dataset.is_at(label):
+            return dataset.write(build(), label)
+        log.info("%s is up to date", dataset.path)
+        return dataset.read(schema)

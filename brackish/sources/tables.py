@@ -17,6 +17,7 @@ from brackish.operators.columns import (
 )
 from brackish.schemas import Schema, Table
 from brackish.sources import files
+from brackish.sources.datasets import Dataset
 from brackish.sources.delimited import locate_columns, read_delimited
 
 _SEPARATORS = {"csv": ",", "tsv": "\t"}
@@ -30,15 +31,22 @@ _OWN_STATION_LISTS = {
 
 def table_paths(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> list[str]:
     """Every file or folder of the data folder that is named after one of the tables."""
-    names = {table.name for table in tables}
+    names = {name for table in tables for name in (table.name, table.published_as)}
     entries = files.child_names(spark, data_dir)
     return [f"{data_dir}/{entry}" for entry in entries if entry.partition(".")[0] in names]
 
 
-def find_table(spark: SparkSession, data_dir: str, table: Table) -> str | None:
-    """The path of `<name>.parquet`, `<name>.csv` or `<name>.tsv`, be it a file or a folder."""
-    paths = (f"{data_dir}/{table.name}.{suffix}" for suffix in ("parquet", *_SEPARATORS))
-    return next((path for path in paths if files.exists(spark, path)), None)
+def find_table(spark: SparkSession, data_dir: str, table: Table) -> tuple[str, str] | None:
+    """The path and file type of a table, if the data folder has it.
+
+    That is `<name>.parquet`, `<name>.csv` or `<name>.tsv`, be it a file or a folder, or else the
+    current version of the table as another job published it there.
+    """
+    for suffix in ("parquet", *_SEPARATORS):
+        if files.exists(spark, path := f"{data_dir}/{table.name}.{suffix}"):
+            return path, suffix
+    version = table.published_as and Dataset(spark, f"{data_dir}/{table.published_as}").current()
+    return (version.path, "tsv") if version else None
 
 
 def read_table(
@@ -49,10 +57,10 @@ def read_table(
     Columns may bear the provider's headers. `numbered=False` spares text files the work of
     deriving `row_id` from their order.
     """
-    path = find_table(spark, data_dir, table)
-    if path is None:
+    found = find_table(spark, data_dir, table)
+    if found is None:
         raise FileNotFoundError(f"{data_dir} has no {table.name}.parquet, .csv or .tsv")
-    suffix = path.rpartition(".")[2]
+    path, suffix = found
     if suffix in _SEPARATORS:
         return read_delimited(spark, path, table, _SEPARATORS[suffix], numbered=numbered)
 

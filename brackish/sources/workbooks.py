@@ -44,7 +44,9 @@ class Workbooks:
 
     def __init__(self, contents: DataFrame, sheets: Sequence[Sheet]):
         unpack = partial(xlsx.unpack, sheets=[tuple(sheet) for sheet in sheets])
-        cells = contents.mapInArrow(unpack, from_arrow_schema(xlsx.ROW_SCHEMA))
+        # Unpacking costs far more than moving the compressed bytes, so they are spread out first.
+        spread = contents.repartition("file_name")
+        cells = spread.mapInArrow(unpack, from_arrow_schema(xlsx.ROW_SCHEMA))
         self._cells = materialize(cells.withColumn("numbers", F.transform("texts", to_number)))
 
     def unusable(self) -> DataFrame:

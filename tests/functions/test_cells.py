@@ -105,7 +105,8 @@ def test_spreadsheet_serials(check):
     )
     check(
         lambda cell: dates.spreadsheet_time(F.lit(43650.0), F.col(cell))[1],
-        {0.3055555555: datetime(2019, 7, 4, 7, 20), 1.0: datetime(2019, 7, 5), 1e30: None},
+        {0.3055555555: datetime(2019, 7, 4, 7, 20), 1.0: datetime(2019, 7, 5), 1e30: None}
+        | {40000.25: datetime(2019, 7, 4, 6), -0.25: None},
         "double",
     )
 

@@ -15,7 +15,7 @@ from brackish.plans.facilities.register import facility_weekly_upsert
 from brackish.plans.ingest.portal_files import ingest_wqp_files
 from brackish.plans.quality.rejections import rejected_rows
 from brackish.plans.report.publish import publish_report_datasets
-from brackish.plans.report.summary import exports_to_station_summary
+from brackish.plans.report.summary import exports_to_station_summary, station_summary
 from brackish.sources.datasets import Dataset, KeyedTable
 from brackish.sources.formats import TSV
 from tests.helpers import TABLES, assert_rows, query, rows_of, spec_rows
@@ -171,3 +171,11 @@ def test_the_report_also_resumes_when_its_landing_area_is_a_folder(spark, own_da
     first_run = finished(out)
     publish_report_datasets(spark, str(own_data), str(out))
     assert finished(out) == first_run
+
+
+def test_without_an_archive_the_report_reads_what_the_main_job_published(spark, small_data, out):
+    combined_observations(spark, small_data, str(out))
+    totals = ("stn_id", "avg_temp", "avg_do", "begin_date", "n")
+    chosen = f"SELECT {', '.join(totals)} FROM spec"
+    expected = spec_rows(small_data, "exports_to_station_summary", chosen)
+    assert_rows(station_summary(spark, str(out)).select(*totals), expected)

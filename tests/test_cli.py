@@ -30,3 +30,8 @@ def test_a_result_is_published_in_the_chosen_format(spark, small_data, tmp_path)
 def test_without_an_output_folder_rows_are_shown(spark, small_data, capsys):
     cli.main(["site_last_seen", "--data", small_data])
     assert "end_date" in capsys.readouterr().out
+
+
+def test_an_absent_input_ends_the_command_with_a_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="has no nwis_catalog"):
+        cli.main(["available_gauges", "--data", str(tmp_path)])
