@@ -26,7 +26,7 @@ _RESULT = {"n": "bigint", "n_kept": "bigint", "rounds": "int", "mean_value": "do
 
 
 def clipped_means(
-    readings: DataFrame, keys: Sequence[str], sigmas: float = 3.0, max_task_rows: int = 500_000
+    readings: DataFrame, keys: Sequence[str], sigmas: float = 3.0, max_task_rows: int = 100_000
 ) -> DataFrame:
     """Clip each group's non-null `value`s until none lies over `sigmas` deviations from the mean.
 

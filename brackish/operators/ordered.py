@@ -5,7 +5,8 @@ table. So groups are cut into blocks of consecutive order values. Windows run wi
 what a block needs to know about the others comes from a table with one row per block.
 
 The order column must be a whole number that is unique within its group, such as `row_id`. A block
-then has at most `2 ** block_bits` rows.
+then has at most `2 ** block_bits` rows. Gaps do no harm, but order values that lie further apart
+than that give a block per row and call for more bits.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from brackish.operators.joins import lookup
 from brackish.operators.skew import large_groups
 from brackish.sources.files import materialize
 
-BLOCK_BITS = 20
+BLOCK_BITS = 16
 
 
 def number_rows(

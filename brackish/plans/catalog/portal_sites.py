@@ -22,6 +22,7 @@ from brackish.sources.tables import read_table
 
 
 def in_states(sites: DataFrame, states: Sequence[str] = study.PORTAL_STATES) -> DataFrame:
+    """The catalogue rows with one of the state codes."""
     return sites.where(F.col("statecode").isin(*states))
 
 

@@ -37,6 +37,7 @@ def canonical(archive: DataFrame) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, data_dir: str, numbered: bool = True) -> DataFrame:
+    """A data folder's archive in `canonical` form."""
     return canonical(read_table(spark, data_dir, OBSERVATION_ARCHIVE, numbered))
 
 

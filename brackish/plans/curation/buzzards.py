@@ -30,10 +30,12 @@ ALL_FLAGS = (*MEASURE_FLAGS, "time_qc")
 
 
 def rules(flags: Sequence[str] = MEASURE_FLAGS) -> Rules:
+    """A sample needs a station, and no excluded code in any of the `flags`."""
     return {"qc_code": unflagged(flags, study.EXCLUDED_QC_CODES), "no_station": present(STATION)}
 
 
 def date_and_timestamp() -> tuple[Column, Column]:
+    """The canonical `date` and `timestamp` of a sample."""
     return sample_time("samp_date", MDY, "samp_time", HM)
 
 
@@ -60,6 +62,7 @@ def observations(
 
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `observations` of a data folder, as a lazy plan."""
     samples = read_table(spark, data_dir, BUZZARDS_SAMPLES, numbered=False)
     return observations(samples, read_station_list(spark, data_dir, study.BUZZARDS))
 

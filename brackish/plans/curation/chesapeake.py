@@ -27,6 +27,7 @@ BOTTOM = "B "
 
 
 def rules() -> Rules:
+    """Only the surface layer is comparable with the other providers' samples."""
     return {"layer": F.col("layer") == SURFACE}
 
 
@@ -39,6 +40,7 @@ def observations(results: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `observations` of a data folder, as a lazy plan."""
     results = read_table(spark, data_dir, CHESAPEAKE_RESULTS, numbered=False)
     return observations(results, read_station_list(spark, data_dir, study.CHESAPEAKE))
 

@@ -19,6 +19,8 @@ from brackish.sources.tables import read_table
 
 @dataclass(frozen=True)
 class Provider:
+    """A provider's tag, its raw export, and how that is screened, curated and written."""
+
     coalition: str
     export: schemas.Table
     station_column: str

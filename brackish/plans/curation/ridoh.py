@@ -26,6 +26,7 @@ PARAMETER_DAY = ("stn_id", "date", "parameter_code")
 
 
 def rules() -> Rules:
+    """A result needs a wanted parameter code, and no excluded qualifier."""
     return {
         "parameter": code_suffix("parameter_label").isin(*study.RIDOH_MEASURES),
         "qualifier": unflagged(["qualifier_code"], study.EXCLUDED_QUALIFIERS),
@@ -64,6 +65,7 @@ def observations(results: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `observations` of a data folder, as a lazy plan."""
     results = read_table(spark, data_dir, RIDOH_RESULTS, numbered=False)
     return observations(results, read_station_list(spark, data_dir, study.RIDOH))
 

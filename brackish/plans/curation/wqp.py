@@ -27,10 +27,12 @@ VISIT = ("source_file", "stn_id", "date", "timestamp")
 
 
 def is_wanted(characteristics: Iterable[str] = study.WQP_CHARACTERISTICS) -> Column:
+    """True for a result of one of the characteristics, spelt exactly so."""
     return F.col("characteristic_name").isin(*characteristics)
 
 
 def rules(characteristics: Iterable[str] = study.WQP_CHARACTERISTICS) -> Rules:
+    """A result needs a wanted characteristic and an accepted unit."""
     return {
         "parameter": is_wanted(characteristics),
         "unit": unit_accepted("measure_unit_code", study.REJECTED_UNITS),
@@ -38,6 +40,7 @@ def rules(characteristics: Iterable[str] = study.WQP_CHARACTERISTICS) -> Rules:
 
 
 def date_and_timestamp() -> tuple[Column, Column]:
+    """The canonical `date` and `timestamp` of a result."""
     return sample_time("activity_start_date", YMD, "activity_start_time", HMS)
 
 
@@ -65,10 +68,12 @@ def describe_visits(visits: DataFrame, sites: DataFrame, schema: Schema = OBSERV
 
 
 def observations(results: DataFrame, sites: DataFrame) -> DataFrame:
+    """One canonical row per visit and matching catalogue row."""
     return describe_visits(visit_means(results), sites)
 
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `observations` of a data folder, as a lazy plan."""
     results = read_table(spark, data_dir, WQP_RESULTS, numbered=False)
     return observations(results, read_table(spark, data_dir, WQP_SITES, numbered=False))
 

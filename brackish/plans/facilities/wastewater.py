@@ -34,6 +34,7 @@ def filter_facilities(
 
 
 def read_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wastewater facilities in a data folder's latest download, as a lazy plan."""
     return filter_facilities(latest_download(read_table(spark, data_dir, FACILITY_SNAPSHOTS)))
 
 

@@ -29,6 +29,8 @@ _VERSION_NAME = re.compile(r"v(\d+)(?:-(.+))?")
 
 @dataclass(frozen=True, order=True)
 class Version:
+    """One write to a dataset. The label says what it was built from."""
+
     number: int
     label: str
     path: str
