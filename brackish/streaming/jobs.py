@@ -1,4 +1,4 @@
-"""The streaming jobs, fed by the Parquet files that arrive in a data folder.
+"""The streaming jobs, fed by the files that arrive in a data folder.
 
 A job takes in the files that it has not seen yet and returns its table. Run again with the same
 output folder, it goes on where it stopped. Given an `interval`, it keeps running.
@@ -12,14 +12,15 @@ from brackish import schemas, study
 from brackish.sources.datasets import Output
 from brackish.sources.tables import read_station_list, read_table
 from brackish.streaming import tables
-from brackish.streaming.runtime import Sinks, stream_table
+from brackish.streaming.sinks import Sinks
+from brackish.streaming.sources import stream_portal_downloads, stream_table
 
 
 def stream_curate_wqp(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Curate portal downloads as they arrive, instead of rereading every file."""
-    results = stream_table(spark, data_dir, schemas.WQP_RESULTS)
+    results = stream_portal_downloads(spark, data_dir)
     sites = read_table(spark, data_dir, schemas.WQP_SITES, numbered=False)
     sinks = Sinks(Output(spark, output_dir), interval)
     return tables.keep_portal_observations(results, sites, sinks).finish()

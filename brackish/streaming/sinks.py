@@ -1,14 +1,13 @@
-"""Sources and sinks that let a stream stop at any point and go on without loss or doubling."""
+"""Sinks that let a stream stop at any point and go on without loss or doubling."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from brackish.schemas import Table, ddl
 from brackish.session import session_settings
 from brackish.sources.datasets import Output
 
@@ -22,16 +21,6 @@ _STATE_ON_DISK = {
 }
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = 1000
-) -> DataFrame:
-    """The Parquet files that arrive in the folder `<name>.parquet`, under the declared schema."""
-    reader = spark.readStream.schema(ddl(table.schema))
-    # As a pattern, the path may also be a single file, or a folder that does not exist yet.
-    pattern = f"{data_dir}/{table.name}.{{parquet}}"
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
-
-
 @dataclass(frozen=True)
 class LiveTable:
     """A stored table, and the running queries that keep it current."""

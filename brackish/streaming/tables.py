@@ -10,7 +10,7 @@ from brackish.operators.screening import rejected
 from brackish.plans.curation import archive, buzzards, nwis, ridoh, wqp
 from brackish.plans.report.summary import summarize_stations
 from brackish.schemas import OBSERVATION
-from brackish.streaming.runtime import LiveTable, Sinks
+from brackish.streaming.sinks import LiveTable, Sinks
 
 
 def keep_portal_observations(results: DataFrame, sites: DataFrame, sinks: Sinks) -> LiveTable:

@@ -8,8 +8,9 @@ import pytest
 from brackish import schemas
 from brackish.sources.datasets import Dataset, Output
 from brackish.streaming import jobs, tables
-from brackish.streaming.runtime import Sinks, stream_table
-from tests.helpers import arrow_table, assert_rows, spec_rows
+from brackish.streaming.sinks import Sinks
+from brackish.streaming.sources import stream_table
+from tests.helpers import arrow_table, assert_rows, spec_rows, write_table
 from tests.test_sql_specs import STREAM_SPECS
 
 STREAMED = {
@@ -98,3 +99,20 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
         assert_rows(land(1, "Earlier"), [("A", "Earlier", 2)])
     finally:
         live.stop()
+
+
+def test_portal_downloads_stream_as_csv_whatever_their_column_order(spark, tmp_path):
+    site = {"monitoring_location_identifier": "W1", "lat": 41.0}
+    write_table(tmp_path, schemas.WQP_SITES, [site])
+    (tmp_path / "wqp_results.csv").mkdir()
+    header = [schemas.WQP_RESULTS.headers[column] for column in schemas.WQP_RESULTS.required]
+
+    def land(name, values, step):
+        records = [["W1", '"Temperature, water"', "2019-7-4", "", v, "deg C"] for v in values]
+        text = "\r\n".join(",".join(fields[::step]) for fields in [header, *records])
+        (tmp_path / "wqp_results.csv" / name).write_text(text)
+        curated = jobs.stream_curate_wqp(spark, str(tmp_path), str(tmp_path / "out"))
+        return curated.select("source_file", "TEMP", "lat")
+
+    assert_rows(land("a 1.csv", ["20", "22"], 1), [("a 1.csv", 21.0, 41.0)])
+    assert_rows(land("b.csv", ["5", "NA"], -1), [("a 1.csv", 21.0, 41.0), ("b.csv", 5.0, 41.0)])
