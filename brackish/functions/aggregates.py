@@ -12,6 +12,7 @@ from brackish.functions.dates import combine_date_time
 
 _DECIMALS = 6
 _UNIT = 10**_DECIMALS
+_SUMS = ("count", "units", "millionths")
 
 
 def nulls_last(*columns: ColumnOrName) -> list[Column]:
@@ -49,23 +50,21 @@ class ExactMean:
         """What one row adds to each of the sums, by the sum's name."""
         value = F.col(self.column)
         units = F.rint(value)
-        return {
-            f"{self.column}_count": value.isNotNull().cast("bigint"),
-            f"{self.column}_units": units,
-            f"{self.column}_millionths": F.floor((value - units) * _UNIT + 0.5),
-        }
+        terms = (value.isNotNull().cast("bigint"), units, F.floor((value - units) * _UNIT + 0.5))
+        return {f"{self.column}_{name}": term for name, term in zip(_SUMS, terms)}
 
     def rounded(self, digits: int = 2) -> Column:
         """The mean from the summed `terms`, rounded half to even; null if there was no value."""
-        count, units = f"`{self.column}_count`", f"`{self.column}_units`"
-        total = f"(try_cast({units} AS decimal(18, 0)) * {_UNIT} + `{self.column}_millionths`)"
+        count, units, millionths = (f"`{self.column}_{name}`" for name in _SUMS)
+        # An even number of whole units is set aside, so that the rest fits a long in millionths.
+        spare = f"({units} % (2 * {count}))"
+        total = f"(try_cast({spare} AS bigint) * {_UNIT} + {millionths})"
         # Half-even rounding repeats every two steps of the last digit. Splitting off the whole
         # double steps leaves a remainder that can be compared with the two ties exactly.
-        step = f"(cast({count} AS decimal(19, 0)) * {10 ** (_DECIMALS - digits)})"
+        step = f"({count} * {10 ** (_DECIMALS - digits)})"
         rest = f"pmod({total}, 2 * {step})"
         steps = (
-            f"({total} - {rest}) / {step}"
+            f"({units} - {spare}) / {count} * {10**digits} + ({total} - {rest}) div {step}"
             f" + int(2 * {rest} > {step}) + int(2 * {rest} >= 3 * {step})"
         )
-        # A sum too large for the decimal has no decimals left to round.
-        return F.expr(f"coalesce(double({steps}) / {10**digits}, try_divide({units}, {count}))")
+        return F.expr(f"({steps}) / {10**digits}")
