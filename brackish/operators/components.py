@@ -71,11 +71,11 @@ def _contract_slices(
         ranks[codes] = np.concatenate([a_rank, b_rank])
         by_rank = np.argsort(ranks)
         nodes = ends.dictionary.take(by_rank)
-        roots = _lowest_connected(np.argsort(by_rank)[codes].reshape(2, -1), len(nodes))
+        roots = lowest_connected(np.argsort(by_rank)[codes].reshape(2, -1), len(nodes))
         yield pa.record_batch([nodes, nodes.take(roots)], ["node", "root"])
 
 
-def _lowest_connected(ends: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(ends: np.ndarray, size: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest node that each is connected to."""
     root = np.arange(size)
     while (root[ends[0]] != root[ends[1]]).any():

@@ -1,12 +1,10 @@
 """Order-dependent work within groups of any size.
 
 A window over a group puts the whole group in one task, and one station can hold a third of a
-table. So groups are cut into blocks of consecutive order values. Windows run within a block, and
-what a block needs to know about the others comes from a table with one row per block.
-
-The order column must be a whole number that is unique within its group, such as `row_id`. A block
-then has at most `2 ** block_bits` rows. Gaps do no harm, but order values that lie further apart
-than that give a block per row and call for more bits.
+table. So the rows are sorted by range, which cuts them at quantiles into blocks of about equal
+size, however the order values are spaced. Work is done within a block, and what a block needs to
+know about the others comes from a table with one row per group and block. A group has at most as
+many blocks as the sort has partitions.
 """
 
 from __future__ import annotations
@@ -20,45 +18,45 @@ from brackish.operators.joins import lookup
 from brackish.operators.skew import large_groups
 from brackish.sources.files import materialize
 
-BLOCK_BITS = 16
+MAX_WINDOW_ROWS = 2**16
+
+
+def sorted_blocks(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows with their `_block` of the sort, and a `_tick` that counts up within the block.
+
+    They are stored, because Spark may choose other cuts the next time it sorts them.
+    """
+    places = {"_block": F.spark_partition_id(), "_tick": F.monotonically_increasing_id()}
+    return materialize(frame.orderBy(*order).withColumns(places))
 
 
 def number_rows(
     frame: DataFrame,
     keys: Sequence[str],
-    order: str,
+    order: Sequence[str],
     maxima: Mapping[str, Column] | None = None,
-    block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
     """Add `row_no`, counting from 1 within each group, and the group's size as `group_rows`.
 
-    Each of `maxima` adds a column with the group's largest value of that expression.
+    Without keys, the whole table is one group. Each of `maxima` adds a column with the group's
+    largest value of that expression.
     """
     maxima = maxima or {}
-    rows = frame.withColumn("_block", F.shiftright(order, block_bits))
-    block = [*keys, "_block"]
-
+    rows, block = sorted_blocks(frame, [*keys, *order]), [*keys, "_block"]
     group = Window.partitionBy(*keys)
     blocks = rows.groupBy(*block).agg(
-        F.count("*").alias("_rows"), *(F.max(value).alias(name) for name, value in maxima.items())
+        F.count("*").alias("_rows"),
+        F.max("_tick").alias("_last"),
+        *(F.max(value).alias(name) for name, value in maxima.items()),
     )
     blocks = blocks.select(
         *block,
-        (F.sum("_rows").over(group.orderBy("_block")) - F.col("_rows")).alias("_rows_before"),
+        (F.sum("_rows").over(group.orderBy("_block")) - F.col("_last")).alias("_shift"),
         F.sum("_rows").over(group).alias("group_rows"),
         *(F.max(name).over(group).alias(name) for name in maxima),
     )
-
-    # A block's summary has no order value, so it sorts to the head of the block. Reading it from
-    # there takes one shuffle of the rows, where a join before the window would take two.
-    in_block = _running(block, F.asc_nulls_first(order))
-    from_head = {name: F.first(name).over(in_block) for name in ("group_rows", *maxima)}
-    row_no = F.first("_rows_before").over(in_block) + F.count(order).over(in_block)
-    return (
-        rows.unionByName(blocks, allowMissingColumns=True)
-        .withColumns({"row_no": row_no, **from_head})
-        .where(F.col(order).isNotNull())
-        .select(*frame.columns, "row_no", *from_head)
+    return lookup(rows, materialize(blocks), block).select(
+        *frame.columns, F.expr("_tick + _shift AS row_no"), "group_rows", *maxima
     )
 
 
@@ -67,44 +65,49 @@ def fill_updown(
     keys: Sequence[str],
     columns: Sequence[str],
     order: str,
-    block_bits: int = BLOCK_BITS,
+    max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
     """Fill each null with the group's next value in `order`, or else with its previous one.
 
-    Most groups are tiny, so only the large ones are cut into blocks.
+    Most groups are tiny, so only those of more than about `max_window_rows` are cut into blocks.
     """
-    rows, piece, sources = frame, list(keys), ["", "_next_", "_prior_"]
-    if (large := large_groups(frame, keys, 2**block_bits)) is not None:
-        rows = frame.withColumn("_block", F.shiftright(order, block_bits))
-        beyond = _values_beyond_blocks(lookup(rows, large, keys, "semi"), keys, columns, order)
-        rows = lookup(rows, beyond.withColumn("_piece", F.col("_block")), [*keys, "_block"])
-        piece, sources = [*keys, "_piece"], ["", "_next_", "_later_", "_prior_", "_earlier_"]
-
-    # These look both ways in linear time after one sort. Only their SQL form can skip nulls.
-    in_order = Window.partitionBy(*piece).orderBy(order)
-    nearest = {
-        source + c: F.expr(f"{look}(`{c}`) IGNORE NULLS").over(in_order)
-        for source, look in (("_next_", "lead"), ("_prior_", "lag"))
-        for c in columns
-    }
-    filled = {c: F.coalesce(*(source + c for source in sources)) for c in columns}
-    return rows.withColumns(nearest).withColumns(filled).select(*frame.columns)
+
+    def filled(rows: DataFrame, piece: Sequence[str], sources: Sequence[str]) -> DataFrame:
+        # These look both ways in linear time after one sort. Only their SQL form can skip nulls.
+        in_order = Window.partitionBy(*piece).orderBy(order)
+        nearest = {
+            source + c: F.expr(f"{look}(`{c}`) IGNORE NULLS").over(in_order)
+            for source, look in (("_next_", "lead"), ("_prior_", "lag"))
+            for c in columns
+        }
+        values = {c: F.coalesce(c, *(source + c for source in sources)) for c in columns}
+        return rows.withColumns(nearest).withColumns(values).select(*frame.columns)
+
+    large = large_groups(frame, keys, max_window_rows)
+    if large is None:
+        return filled(frame, keys, ["_next_", "_prior_"])
+
+    small = filled(lookup(frame, large, keys, "anti"), keys, ["_next_", "_prior_"])
+    block = [*keys, "_block"]
+    rows = sorted_blocks(lookup(frame, large, keys, "semi"), [*keys, order])
+    rows = lookup(rows, _values_beyond_blocks(rows, keys, columns), block)
+    return small.unionByName(filled(rows, block, ["_next_", "_later_", "_prior_", "_earlier_"]))
 
 
 def _values_beyond_blocks(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """For each block and column, the group's first value after it and its last value before it."""
-    places = {c: F.when(F.isnotnull(c), F.col(order)) for c in columns}
+    places = {c: F.when(F.isnotnull(c), F.col("_tick")) for c in columns}
     blocks = rows.groupBy(*keys, "_block").agg(
         *(F.min_by(c, places[c]).alias(f"_first_{c}") for c in columns),
         *(F.max_by(c, places[c]).alias(f"_last_{c}") for c in columns),
     )
-    later, earlier = (_running(keys, by("_block"), end=-1) for by in (F.desc, F.asc))
+    later, earlier = (_blocks_before(keys, by("_block")) for by in (F.desc, F.asc))
     beyond = [F.last(f"_first_{c}", True).over(later).alias(f"_later_{c}") for c in columns]
     beyond += [F.last(f"_last_{c}", True).over(earlier).alias(f"_earlier_{c}") for c in columns]
     return materialize(blocks.select(*keys, "_block", *beyond))
 
 
-def _running(keys: Sequence[str], order: Column, end: int = Window.currentRow) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, end)
+def _blocks_before(keys: Sequence[str], order: Column) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -92,7 +92,7 @@ def numbered_within_station(results: DataFrame) -> DataFrame:
     """Each result's `row_no` within its station, with the station's size and latest timestamp."""
     _, timestamp = wqp.date_and_timestamp()
     rows = results.select("row_id", to_text(STATION).alias("stn_id"), timestamp)
-    numbered = number_rows(rows, ["stn_id"], "row_id", maxima={"latest_ts": F.col("timestamp")})
+    numbered = number_rows(rows, ["stn_id"], ["row_id"], maxima={"latest_ts": F.col("timestamp")})
     return numbered.selectExpr(
         "row_id", "stn_id", "row_no", "group_rows AS station_rows", "latest_ts"
     )

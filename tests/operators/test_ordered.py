@@ -3,9 +3,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from brackish.operators.ordered import fill_updown, number_rows
+from brackish.operators.ordered import fill_updown, number_rows, sorted_blocks
+from brackish.session import session_settings
 from tests.brute_force import grouped
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, rows_of
 
 COLUMNS = "key string, place bigint, a int, b int"
 
@@ -23,18 +24,28 @@ def rows():
     return [(draw.choice(keys), place, value(0.3), value(0.02)) for place in places]
 
 
-@pytest.mark.parametrize("block_bits", [0, 5, 20])
-def test_numbering_does_not_depend_on_the_block_size(spark, rows, block_bits):
+@pytest.fixture(params=[1, 7, 40])
+def blocks(spark, request):
+    """Make every sort cut its rows into this many blocks."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(request.param),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        yield request.param
+
+
+def test_numbering_does_not_depend_on_the_block_size(spark, rows, blocks):
     expected = []
     for key, members in grouped(rows, 1).items():
         top = max((a for _, a, _ in members if a is not None), default=None)
         expected += [(*key, *m, i, len(members), top) for i, m in enumerate(sorted(members), 1)]
     shuffled = frame(spark, COLUMNS, rows).repartition(5)
-    assert_rows(number_rows(shuffled, ["key"], "place", {"top": F.col("a")}, block_bits), expected)
+    assert_rows(number_rows(shuffled, ["key"], ["place"], {"top": F.col("a")}), expected)
 
 
-@pytest.mark.parametrize("block_bits", [0, 5, 20])
-def test_filling_does_not_depend_on_the_block_size(spark, rows, block_bits):
+@pytest.mark.parametrize("blocks, limit", [(40, 1), (7, 32), (1, 2**20)], indirect=["blocks"])
+def test_filling_does_not_depend_on_the_block_size(spark, rows, blocks, limit):
     expected = []
     for key, members in grouped(rows, 1).items():
         members.sort()
@@ -43,7 +54,23 @@ def test_filling_does_not_depend_on_the_block_size(spark, rows, block_bits):
             found = [next((m[c] for m in tried if m[c] is not None), None) for c in (1, 2)]
             expected.append((*key, place, *found))
     shuffled = frame(spark, COLUMNS, rows).repartition(5)
-    assert_rows(fill_updown(shuffled, ["key"], ["a", "b"], "place", block_bits), expected)
+    assert_rows(fill_updown(shuffled, ["key"], ["a", "b"], "place", limit), expected)
+
+
+@pytest.mark.parametrize("blocks", [12], indirect=True)
+@pytest.mark.parametrize("place", ["id", "id * 1000000", "id * id * id * id"])
+def test_a_hot_group_is_cut_evenly_however_its_ids_are_spaced(spark, blocks, place):
+    table = spark.range(6000).selectExpr(
+        "id", "IF(id < 3000, -1, id) AS key", f"{place} AS place", "IF(id = 2000, 1, NULL) AS a"
+    )
+    hot = sorted_blocks(table, ["key", "place"]).where("key = -1")
+    sizes = [size for _, size in rows_of(hot.groupBy("_block").count())]
+    assert len(sizes) <= blocks
+    assert max(sizes) <= 2 * 6000 / blocks
+
+    filled = fill_updown(table, ["key"], ["a"], "place", max_window_rows=1000)
+    numbered = number_rows(filled, ["key"], ["place"]).where("key = -1")
+    assert_rows(numbered.select("id", "row_no", "a"), [(i, i + 1, 1) for i in range(3000)])
 
 
 def test_filling_prefers_the_next_value_and_is_idempotent(spark):

@@ -74,5 +74,5 @@ def test_no_step_pairs_all_rows_or_runs_in_one_task(spark, small_data, name):
 
 def test_numbering_never_sorts_a_whole_station(spark, small_data):
     plan = plan_of(spark, JOBS["station_row_numbers"], small_data)
-    sorts = [keys for keys in re.findall(r"Sort \[(.*?)]", plan) if "row_id" in keys]
-    assert sorts and all("_block" in keys for keys in sorts)
+    assert "_block" in plan
+    assert not re.search("Window|Sort", plan)
