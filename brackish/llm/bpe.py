@@ -25,6 +25,7 @@ from brackish.llm.vocabulary import ID_TYPE, NO_MERGE, Vocabulary, without_overl
 from brackish.llm.words import word_lists
 
 _WORD_END = -1
+_PAIRS_AT_ONCE = 2**19
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
@@ -87,14 +88,16 @@ def replay_merges(words: Ragged, vocabulary: Vocabulary) -> Ragged:
     """Apply every merge in rank order to all words at once, touching only the merged neighbours."""
     symbols, size = words.values.copy(), len(words.values)
     alive = np.ones(size, bool)
-    following, preceding = np.arange(1, size + 1), np.arange(-1, size - 1)
+    following, preceding = np.arange(1, size + 1, dtype="i4"), np.arange(-1, size - 1, dtype="i4")
     following[words.offsets[1:] - 1] = preceding[words.offsets[:-1]] = _WORD_END
     index = PairIndex(size)
 
     def post(places: np.ndarray) -> None:
         index.post(places, vocabulary.ranks(symbols[places], symbols[following[places]]))
 
-    post(np.flatnonzero(following != _WORD_END))
+    for start in range(0, size, _PAIRS_AT_ONCE):
+        partners = following[start : start + _PAIRS_AT_ONCE]
+        post(partners[partners != _WORD_END] - 1)
     for rank, places in index.in_rank_order():
         places = without_overlaps(places, following[places])
         absorbed = following[places]

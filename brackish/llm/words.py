@@ -21,7 +21,9 @@ import pyarrow.compute as pc
 from brackish.llm.ragged import Ragged
 
 LETTER, NUMBER, SPACE, SYMBOL = range(4)
+# A word list takes in blocks until either limit is reached. Merging needs some 25 bytes per byte.
 BLOCKS_PER_WORD_LIST = 32
+BYTES_PER_WORD_LIST = 12 * 2**20
 
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 _WHITE_SPACE = r"[\t-\r\x{85}\p{Z}]"
@@ -58,7 +60,16 @@ def word_lists(
     blocks: Iterator[pa.Array], special: Collection[bytes]
 ) -> Iterator[tuple[pa.Array, list[Ragged]]]:
     """Like `split_words`, with one list of words for as many blocks as memory safely holds."""
-    while some := [split_words(texts, special) for texts in islice(blocks, BLOCKS_PER_WORD_LIST)]:
+
+    def next_blocks() -> Iterator[tuple[pa.Array, Ragged]]:
+        held = 0
+        for texts in islice(blocks, BLOCKS_PER_WORD_LIST):
+            words, numbered = split_words(texts, special)
+            yield words, numbered
+            if (held := held + words.nbytes) >= BYTES_PER_WORD_LIST:
+                return
+
+    while some := list(next_blocks()):
         shared = pa.concat_arrays([words for words, _ in some]).dictionary_encode()
         numbers = np.split(shared.indices.to_numpy(), np.cumsum([len(words) for words, _ in some]))
         some = [Ragged(new[old], offsets) for new, (_, (old, offsets)) in zip(numbers, some)]
