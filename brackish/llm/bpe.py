@@ -11,7 +11,7 @@ training loaders read, and Spark can slice, join and hash it without unpacking i
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish.llm.ragged import Ragged
+from brackish.llm.rows import with_fields
 from brackish.llm.texts import over_blocks, readable
 from brackish.llm.vocabulary import ID_TYPE, NO_MERGE, Vocabulary, without_overlaps
 from brackish.llm.words import word_lists
@@ -49,6 +50,20 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids")
     return encoded.withColumn("decoded", decoded)
 
 
+def round_trip(
+    documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text"
+) -> DataFrame:
+    """`encode` and then `decode`, in one Python worker per task instead of two."""
+
+    def both(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encode_blocks(vocabulary, blocks):
+            (decoded,) = _decode_blocks(vocabulary.tokens, [ids])
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    fields = over_blocks(both, "struct<ids: binary, decoded: binary>", readable(text_column))
+    return with_fields(documents, fields)
+
+
 class PairIndex:
     """An inverted index from each pair of tokens, named by its rank, to the places where it starts.
 
@@ -122,6 +137,6 @@ def _encode_blocks(vocabulary: Vocabulary, blocks: Iterator[pa.Array]) -> Iterat
             yield texts.expand(ids).to_bytes().cast(pa.binary())
 
 
-def _decode_blocks(tokens: Ragged, blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _decode_blocks(tokens: Ragged, blocks: Iterable[pa.Array]) -> Iterator[pa.Array]:
     for ids in blocks:
         yield Ragged.of_bytes(ids, ID_TYPE).expand(tokens).to_bytes().cast(pa.binary())

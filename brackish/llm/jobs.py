@@ -84,8 +84,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode every document and decode it again, giving digests of the ids and of the bytes."""
     vocabulary = Vocabulary.from_ranks(tokenizer_file("tiktoken", tokenizer_dir))
-    encoded = bpe.encode(read(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.expr(f"octet_length(ids) div {ID_BYTES} AS n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

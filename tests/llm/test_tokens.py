@@ -100,7 +100,7 @@ def test_the_sample_corpus_makes_the_round_trip_without_a_shuffle(spark, sample_
     result = jobs.bpe_round_trip(spark, sample_data)
     assert_rows(result, expected)
     plan = final_plan(result)
-    assert plan.count("ArrowEvalPython") == 2 and "Exchange" not in plan
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
 def test_the_sample_corpus_is_counted_in_one_pass(spark, sample_data):
