@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from brackish.jobs import JOBS
-from brackish.operators.columns import MissingColumnsError
+from brackish.operators.columns import UnusableInputError
 from brackish.session import build_session
 from brackish.sources.datasets import Output
 from brackish.sources.formats import CSV, PARQUET, TSV
@@ -41,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("brackish").setLevel(logging.INFO)
     try:
         _run(JOBS[options.pop("job")], **options)
-    except (FileNotFoundError, MissingColumnsError) as refusal:
+    except (FileNotFoundError, UnusableInputError) as refusal:
         raise SystemExit(f"brackish: {refusal}") from None
 
 
@@ -63,8 +63,8 @@ def _publishes_itself(job: Callable) -> bool:
 
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     """Offer a job's keyword argument as an option, read like its default value."""
-    several = isinstance(option.default, tuple)
-    example = option.default[0] if several else option.default
+    several = isinstance(option.default, tuple) or str(option.annotation).startswith("Sequence")
+    example = option.default[0] if several and option.default else option.default
     command.add_argument(
         "--" + option.name.replace("_", "-"),
         type={date: date.fromisoformat, type(None): str}.get(type(example), type(example)),

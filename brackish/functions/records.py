@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,6 +52,13 @@ def split_quoted_fields(record: ColumnOrName, separator: str = ",") -> Column:
     return F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(field), 1)
 
 
+def ends_inside_quotes(line: Column, separator: str = ",") -> Column:
+    """Whether a record that starts with this line goes on in the next, as a field is still open."""
+    mark = re.escape(separator)
+    whole_fields = rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^{mark}]*+{mark})*+'
+    return line.contains('"') & line.rlike(rf'^{whole_fields}"{_QUOTED_TEXT}\z')
+
+
 def unquote(field: Column) -> Column:
     """A field's text, without enclosing quotes and with doubled quotes made single."""
     inner = F.regexp_replace(field, f'^"({_QUOTED_TEXT})"?', "$1")
@@ -63,3 +71,12 @@ def header_names(record: ColumnOrName, separator: str = ",") -> Column:
         split_quoted_fields(record, separator),
         lambda field: F.regexp_replace(unquote(field), _NOT_ALPHANUMERIC, "_"),
     )
+
+
+def column_place(header: str, spellings: Iterable[str], ignore_case: bool = False) -> Column:
+    """Where `header_names` hold the first of the spellings; else -1, where `get` finds null."""
+    names = F.col(header)
+    if ignore_case:
+        names, spellings = F.transform(names, lambda name: F.lower(name)), map(str.lower, spellings)
+    places = [F.nullifzero(F.array_position(names, normalize_name(name))) for name in spellings]
+    return (F.coalesce(*places, F.lit(0)) - 1).cast("int")

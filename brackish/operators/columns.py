@@ -20,7 +20,11 @@ _PRESENT = {
 }
 
 
-class MissingColumnsError(ValueError):
+class UnusableInputError(ValueError):
+    """A job refuses an input, because reading it would lose or falsify rows."""
+
+
+class MissingColumnsError(UnusableInputError):
     """An input lacks columns that a job needs."""
 
     def __init__(self, source: str, columns: Iterable[str]):

@@ -2,111 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brackish.functions.records import header_names, normalize_name, without_byte_order_mark
-from brackish.operators.columns import MissingColumnsError, read_as, stack
+from brackish.functions import records
+from brackish.operators.columns import MissingColumnsError, read_as
 from brackish.operators.joins import lookup
-from brackish.schemas import Table, ddl
-from brackish.sources.files import file_name, literal_path, materialize
-from brackish.sources.formats import Delimited
+from brackish.schemas import Table
+from brackish.sources.files import file_name, materialize
+from brackish.sources.text_files import read_records
 
-# A split is the piece of a file that one task reads.
-_SPLIT = {"file_path": "string", "file_block_start": "bigint"}
-# Left to guess the line end of a multi-line file, the parser trips over mixed endings and rewrites
-# CRLF inside quotes. So records end at LF, a line holding only CR is skipped like a comment, and
-# the CR that this leaves on a record's last field is trimmed afterwards.
-_MULTILINE = {"multiLine": True, "lineSep": "\n", "comment": "\r"}
 
+class DelimitedFiles:
+    """Files that each begin with their own header.
 
-def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """Each non-empty `line` of the files whose name matches the pattern, with its origin."""
-    text = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
-    line = F.regexp_replace(without_byte_order_mark("value"), r"\r\z", "")
-    return text.select(*_origin(), line.alias("line")).where("line != ''")
-
-
-def source_order(records: DataFrame, name: str, per_file: bool = False) -> DataFrame:
-    """Number freshly scanned records from 1 in file order, across all files or within each.
-
-    Each task counts through its own splits, and a running total over the splits shifts those
-    counts into place, so no file is gathered or sorted. The scan is stored first, because
-    Spark may cut the files differently the next time.
+    Spark's CSV reader would apply one header to all files by position, silently swapping columns.
+    `headers` has the `file_path` and normalised `header` of each file that has any record.
     """
-    ticked = materialize(records.withColumn("_tick", F.monotonically_increasing_id()))
-    splits = ticked.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.max("_tick").alias("last"))
-    so_far = (Window.partitionBy("file_path") if per_file else Window).orderBy(*_SPLIT)
-    shifts = splits.select(*_SPLIT, (F.sum("size").over(so_far) - F.col("last")).alias("_shift"))
-    numbered = lookup(ticked, shifts, [*_SPLIT]).withColumn(name, F.expr("_tick + _shift"))
-    return numbered.drop("_tick", "_shift", *_SPLIT)
-
-
-def file_headers(spark: SparkSession, path: str, separator: str, pattern: str = "*") -> DataFrame:
-    """Each non-empty file's normalised `header`, and whether it has `multiline` quoted fields."""
-    quotes = F.length("line") - F.length(F.replace("line", F.lit('"')))
-    lines = read_lines(spark, path, pattern).withColumns(
-        {
-            "tick": F.monotonically_increasing_id(),
-            "broken": (quotes % 2 == 1) | F.col("line").contains("\r"),
-        }
-    )
-    first_line = F.min_by("line", F.struct("file_block_start", "tick"))
-    return (
-        lines.where("file_block_start = 0 OR broken")
-        .groupBy("file_path")
-        .agg(first_line.alias("header"), F.bool_or("broken").alias("multiline"))
-        .withColumn("header", header_names("header", separator))
-    )
-
-
-def read_fields(
-    spark: SparkSession,
-    path: str,
-    spellings: Mapping[str, Sequence[str]],
-    *,
-    separator: str = ",",
-    pattern: str = "*",
-    quoted: bool = True,
-    required: Iterable[str] = (),
-    ignore_case: bool = False,
-) -> DataFrame:
-    """Read text fields by name from files whose headers differ, with each record's origin.
-
-    Spark would apply one header to all files by position, silently swapping columns. So files are
-    grouped by header and each group gets its own scan. Only files with line breaks inside quotes
-    cannot be split over tasks.
 
-    `spellings` gives the headers that each wanted column may have. A file without a `required`
-    column is refused. Any other column is null in the files that lack it, and left out if all do.
-    Short records are padded with null and extra fields are dropped.
-    """
-    layouts = (
-        file_headers(spark, path, separator, pattern)
-        .groupBy("header", F.col("multiline") & quoted)
-        # These lists are no larger than the file listing that Spark holds to plan any scan.
-        .agg(F.sort_array(F.collect_list("file_path")))
-        .collect()
-    )
-    if not layouts:
-        columns = dict.fromkeys(["file_name", *spellings], "string")
-        return spark.createDataFrame([], ddl(_SPLIT | columns))
-
-    scans = []
-    for header, multiline, uris in sorted(layouts):
-        places = locate_columns(header, spellings, ignore_case)
-        if absent := [spellings[column][0] for column in required if column not in places]:
-            raise MissingColumnsError(uris[0], absent)
-        records = (
-            spark.read.options(**Delimited(separator).options, **(_MULTILINE if multiline else {}))
-            .schema(ddl({f"_{place}": "string" for place in range(len(header))}))
-            .csv([*map(literal_path, uris)], quote='"' if quoted else "")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        pattern: str = "*",
+        separator: str = ",",
+        quoted: bool = True,
+    ):
+        self._separator, self._quoted = separator, quoted
+        self._records = read_records(spark, path, pattern, separator if quoted else None)
+        header = records.header_names("record", separator).alias("header")
+        self.headers = materialize(self._records.where("record_no = 1").select("file_path", header))
+
+    def fields(self, places: Mapping[str, Column]) -> DataFrame:
+        """`file_path`, `file_name`, `record_no` from 1 below the header, and the wanted fields.
+
+        `places` says where a file with a given `header` holds each field. Short records are padded
+        with null, and extra fields are dropped.
+        """
+        if self._quoted:
+            split = records.split_quoted_fields("record", self._separator)
+            fields = {name: records.unquote(F.get("fields", name)) for name in places}
+        else:
+            split = F.split("record", re.escape(self._separator))
+            fields = {name: F.get("fields", name) for name in places}
+        located = self.headers.withColumns({"file_name": file_name("file_path"), **places})
+        return (
+            lookup(self._records.where("record_no > 1"), located.drop("header"), "file_path")
+            .withColumn("fields", split)
+            .withColumns({"record_no": F.col("record_no") - 1, **fields})
+            .select("file_path", "file_name", "record_no", *places)
         )
-        fields = [F.rtrim(f"_{place}", F.lit("\r")).alias(name) for name, place in places.items()]
-        scans.append(records.select(*_origin(), *fields))
-    return stack(scans, fill_absent=True)
 
 
 def read_delimited(
@@ -120,45 +68,43 @@ def read_delimited(
     """Read a file or a folder of files, each with a header, as the declared table.
 
     Types are never inferred, so codes keep their leading zeros. A column is found under the
-    provider's name or its own, whatever the case and punctuation. Unless the files have these
-    columns, `source_file` is the file's name and `row_id` the record's place in file order; jobs
-    that have no use for `row_id` save that work with `numbered=False`.
+    provider's name or its own, whatever the case and punctuation, and a file without a required
+    one is refused. Unless the files have these columns, `source_file` is the file's name and
+    `row_id` the record's place in file order; jobs that have no use for `row_id` save that work
+    with `numbered=False`.
     """
-    text = read_fields(
-        spark,
-        path,
-        table.spellings,
-        separator=separator,
-        pattern=pattern,
-        quoted=table.quoted or separator != "\t",
-        required=table.required,
-        ignore_case=True,
-    )
-    found = {name: kind for name, kind in table.schema.items() if name in text.columns}
-    records = text.withColumns({name: read_as(F.col(name), kind) for name, kind in found.items()})
-
-    implied = table.schema.keys() - found.keys()
+    texts = DelimitedFiles(spark, path, pattern, separator, table.quoted or separator != "\t")
+    places = {
+        name: records.column_place("header", choices, ignore_case=True)
+        for name, choices in table.spellings.items()
+    }
+    held = F.array_compact(F.array(*(F.when(place >= 0, name) for name, place in places.items())))
+    layouts = texts.headers.groupBy(held).agg(F.min("file_path")).collect()
+    for names, uri in sorted(layouts):
+        if absent := [table.spellings[name][0] for name in table.required if name not in names]:
+            raise MissingColumnsError(uri, absent)
+
+    found = [name for name in places if not layouts or any(name in names for names, _ in layouts)]
+    rows = texts.fields({name: places[name] for name in found})
+    rows = rows.withColumns({name: read_as(F.col(name), table.schema[name]) for name in found})
+    implied = table.schema.keys() - found
     if "source_file" in implied:
-        records = records.withColumn("source_file", F.col("file_name"))
+        rows = rows.withColumn("source_file", F.col("file_name"))
     if "row_id" in implied and numbered:
-        records = source_order(records, "row_id")
-    return records.select(*(name for name in table.schema if name in records.columns))
-
-
-def _origin() -> list[Column]:
-    split = [F.col(f"_metadata.{name}") for name in _SPLIT]
-    return [*split, file_name("_metadata.file_path").alias("file_name")]
+        # This window has a row per file, like the listing that Spark holds to plan any scan.
+        sizes = rows.groupBy("file_path").agg(F.count("*").alias("size"))
+        earlier = F.sum("size").over(Window.orderBy("file_path")) - F.col("size")
+        shifts = materialize(sizes.select("file_path", earlier.alias("earlier")))
+        rows = lookup(rows, shifts, "file_path").withColumn("row_id", F.expr("earlier + record_no"))
+    return rows.select(*(name for name in table.schema if name in rows.columns))
 
 
-def locate_columns(
-    header: list[str], spellings: Mapping[str, Sequence[str]], ignore_case: bool
-) -> dict[str, int]:
-    """Where a header holds each column that it has. Of equal names the first counts."""
-    fold = str.lower if ignore_case else str
-    names = [fold(name) for name in header]
+def locate_columns(header: list[str], spellings: Mapping[str, Sequence[str]]) -> dict[str, int]:
+    """Where a header holds each column that it has, in any case. Of equal names, the first."""
+    names = [name.lower() for name in header]
     places = {}
     for column, choices in spellings.items():
-        matches = [name for name in (fold(normalize_name(c)) for c in choices) if name in names]
-        if matches:
+        spelt = (records.normalize_name(choice).lower() for choice in choices)
+        if matches := [name for name in spelt if name in names]:
             places[column] = names.index(matches[0])
     return places

@@ -5,10 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from brackish.functions import records
 from brackish.operators.columns import conform_schema
 from brackish.schemas import ddl
+from brackish.sources.text_files import read_records
 
 NULL_TEXT = "NA"
 
@@ -58,12 +61,25 @@ class Delimited:
         _writer(text).options(**self.options).csv(path, quoteAll=self.quote_all, lineSep="\n")
 
     def read(self, spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-        """Read the files as `schema`, or as text columns if there is none."""
-        reader = spark.read.options(**self.options, multiLine=True, lineSep="\n")
-        if schema is None:
-            return reader.csv(path)
-        text = reader.schema(ddl(dict.fromkeys(schema.names, "string"))).csv(path)
-        return conform_schema(text, {field.name: field.dataType.simpleString() for field in schema})
+        """Read the files as `schema`, or as text columns if there is none. Large ones are split.
+
+        Spark's own reader is the faster, but cannot split files with a line break inside a value.
+        """
+        reader = spark.read.options(**self.options, lineSep="\n")
+        names = schema.names if schema else reader.csv(path).columns
+        line = F.col("value")
+        quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+        is_plain = (quotes % 2 == 0) & ~line.contains("\r") & line.rlike(r"[^\x00- ]")
+        if spark.read.text(path, lineSep="\n").where(~is_plain).isEmpty():
+            text = reader.schema(ddl(dict.fromkeys(names, "string"))).csv(path)
+        else:
+            rows = read_records(spark, path, separator=self.separator, crlf=False)
+            split = records.split_quoted_fields("record", self.separator).alias("fields")
+            fields = (records.unquote(F.get("fields", place)) for place in range(len(names)))
+            values = (F.nullif(field, F.lit(NULL_TEXT)) for field in fields)
+            text = rows.where("record_no > 1").select(split).select(*values).toDF(*names)
+        kinds = {field.name: field.dataType.simpleString() for field in schema or text.schema}
+        return conform_schema(text, kinds)
 
 
 Format = Parquet | Delimited

@@ -7,18 +7,19 @@ choose files by a name pattern in which `*` stands for any text and case counts.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish.functions import records
 from brackish.functions.cells import to_text
-from brackish.operators.columns import conform_schema
 from brackish.operators.joins import lookup
 from brackish.schemas import LANDED_FILES
-from brackish.sources import delimited, files
+from brackish.sources import files
+from brackish.sources.delimited import DelimitedFiles
 from brackish.sources.tables import code_table, read_table
+from brackish.sources.text_files import read_records
 
 
 @dataclass(frozen=True)
@@ -27,27 +28,26 @@ class LandingFolder:
 
     spark: SparkSession
     path: str
+    _opened: dict[str, DelimitedFiles] = field(default_factory=dict, init=False, repr=False)
+
+    def names(self, pattern: str) -> DataFrame:
+        """The `file_name` of every file, empty ones included."""
+        return self._listing(pattern).drop("file_path")
 
     def lines(self, pattern: str) -> DataFrame:
         """`file_name`, `line_no` and `line` of every non-empty line, counted from 1 per file."""
-        lines = delimited.read_lines(self.spark, self.path, pattern)
-        return delimited.source_order(lines, "line_no", per_file=True)
+        lines = read_records(self.spark, self.path, pattern)
+        named = lines.select(files.file_name("file_path"), "record_no", "record")
+        return named.toDF("file_name", "line_no", "line")
 
     def csv_headers(self, pattern: str) -> DataFrame:
         """`file_name` and normalised `header` of every CSV file; null for a file with no record."""
-        listing = [(uri,) for uri in files.input_uris(self._binary_files(pattern))]
-        listed = code_table(self.spark, listing, {"file_path": "string"})
-        headers = delimited.file_headers(self.spark, self.path, ",", pattern)
-        return lookup(listed, headers, "file_path").select(
-            files.file_name("file_path").alias("file_name"), "header"
-        )
+        headers = self._csv_files(pattern).headers
+        return lookup(self._listing(pattern), headers, "file_path").drop("file_path")
 
     def csv_records(self, pattern: str, headers: Mapping[str, str]) -> DataFrame:
         """`file_name`, `record_no` and a text column for each of `headers`; null where absent."""
-        spellings = {column: [header] for column, header in headers.items()}
-        fields = delimited.read_fields(self.spark, self.path, spellings, pattern=pattern)
-        schema = {"file_name": "string", "record_no": "bigint"} | dict.fromkeys(headers, "string")
-        return conform_schema(delimited.source_order(fields, "record_no", per_file=True), schema)
+        return self._csv_files(pattern).fields(_places(headers)).drop("file_path")
 
     def contents(self, pattern: str) -> DataFrame:
         """`file_name` and binary `content` of every file."""
@@ -55,6 +55,16 @@ class LandingFolder:
             files.file_name("path").alias("file_name"), "content"
         )
 
+    def _csv_files(self, pattern: str) -> DelimitedFiles:
+        if pattern not in self._opened:
+            self._opened[pattern] = DelimitedFiles(self.spark, self.path, pattern)
+        return self._opened[pattern]
+
+    def _listing(self, pattern: str) -> DataFrame:
+        listing = [(uri,) for uri in files.input_uris(self._binary_files(pattern))]
+        listed = code_table(self.spark, listing, {"file_path": "string"})
+        return listed.withColumn("file_name", files.file_name("file_path"))
+
     def _binary_files(self, pattern: str) -> DataFrame:
         return self.spark.read.load(
             self.path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True
@@ -72,6 +82,9 @@ class LandedTable:
     landed: DataFrame
     large_bytes: int = 16 * 2**20
 
+    def names(self, pattern: str) -> DataFrame:
+        return self._named(pattern).select("file_name")
+
     def lines(self, pattern: str) -> DataFrame:
         body = records.without_byte_order_mark("body")
 
@@ -86,11 +99,7 @@ class LandedTable:
 
     def csv_records(self, pattern: str, headers: Mapping[str, str]) -> DataFrame:
         header = records.header_names(records.first_csv_record("body"))
-        # The place of a column that a file lacks is -1, where `get` finds null.
-        places = [
-            (F.array_position("header", records.normalize_name(name)) - 1).cast("int").alias(column)
-            for column, name in headers.items()
-        ]
+        places = [place.alias(column) for column, place in _places(headers).items()]
 
         def cut(texts: DataFrame) -> DataFrame:
             located = texts.withColumn("header", header).select("file_name", "body", *places)
@@ -112,10 +121,7 @@ class LandedTable:
         return self._named(pattern).selectExpr("file_name", "body_bytes AS content")
 
     def _named(self, pattern: str) -> DataFrame:
-        like = pattern.translate(str.maketrans({"*": "%", "%": r"\%", "_": r"\_", "\\": r"\\"}))
-        name = F.col("file_name")
-        # The prefix says nothing new, but unlike the pattern it can be pushed down to the scan.
-        return self.landed.where(name.startswith(pattern.partition("*")[0]) & name.like(like))
+        return self.landed.where(matches("file_name", pattern))
 
     def _texts(self, pattern: str) -> DataFrame:
         return self._named(pattern).select("file_name", to_text("body_text").alias("body"))
@@ -138,5 +144,16 @@ def open_landing(spark: SparkSession, data_dir: str) -> Landing:
     return LandedTable(read_table(spark, data_dir, LANDED_FILES))
 
 
+def matches(name: str, pattern: str) -> Column:
+    """Whether the file name in a column fits a pattern."""
+    like = pattern.translate(str.maketrans({"*": "%", "%": r"\%", "_": r"\_", "\\": r"\\"}))
+    # The prefix says nothing new, but unlike the pattern it can be pushed down to the scan.
+    return F.col(name).startswith(pattern.partition("*")[0]) & F.col(name).like(like)
+
+
+def _places(headers: Mapping[str, str]) -> dict[str, Column]:
+    return {column: records.column_place("header", [name]) for column, name in headers.items()}
+
+
 def _numbered(pieces: Column, name: str) -> Column:
     return F.posexplode(pieces).alias("place", name)

@@ -20,7 +20,7 @@ from brackish.sources import files
 from brackish.sources.datasets import Dataset
 from brackish.sources.delimited import locate_columns, read_delimited
 
-_SEPARATORS = {"csv": ",", "tsv": "\t"}
+SEPARATORS = {"csv": ",", "tsv": "\t"}
 
 _OWN_STATION_LISTS = {
     study.BUZZARDS: schemas.BUZZARDS_STATIONS,
@@ -42,7 +42,7 @@ def find_table(spark: SparkSession, data_dir: str, table: Table) -> tuple[str, s
     That is `<name>.parquet`, `<name>.csv` or `<name>.tsv`, be it a file or a folder, or else the
     current version of the table as another job published it there.
     """
-    for suffix in ("parquet", *_SEPARATORS):
+    for suffix in ("parquet", *SEPARATORS):
         if files.exists(spark, path := f"{data_dir}/{table.name}.{suffix}"):
             return path, suffix
     version = table.published_as and Dataset(spark, f"{data_dir}/{table.published_as}").current()
@@ -61,8 +61,8 @@ def read_table(
     if found is None:
         raise FileNotFoundError(f"{data_dir} has no {table.name}.parquet, .csv or .tsv")
     path, suffix = found
-    if suffix in _SEPARATORS:
-        return read_delimited(spark, path, table, _SEPARATORS[suffix], numbered=numbered)
+    if suffix in SEPARATORS:
+        return read_delimited(spark, path, table, SEPARATORS[suffix], numbered=numbered)
 
     frame = spark.read.parquet(path)
     if not set(frame.columns) <= set(table.schema):
@@ -73,7 +73,7 @@ def read_table(
 
 def _declared_columns(frame: DataFrame, table: Table) -> DataFrame:
     """The table's columns under their own names, without any others."""
-    places = locate_columns(frame.columns, table.spellings, ignore_case=True)
+    places = locate_columns(frame.columns, table.spellings)
     return select_rename(frame, {frame.columns[place]: name for name, place in places.items()})
 
 
