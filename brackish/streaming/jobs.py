@@ -1,7 +1,8 @@
 """The streaming jobs, fed by the files that arrive in a data folder.
 
 A job takes in the files that it has not seen yet and returns its table. Run again with the same
-output folder, it goes on where it stopped. Given an `interval`, it keeps running.
+output folder, it goes on where it stopped. Given an `interval`, it keeps running. Input that
+lacks a needed column, or has a format that the job does not read, is refused.
 """
 
 from __future__ import annotations
@@ -10,19 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brackish import schemas, study
 from brackish.sources.datasets import Output
-from brackish.sources.tables import read_station_list, read_table
+from brackish.sources.tables import SEPARATORS, find_table, read_station_list, read_table
 from brackish.streaming import tables
 from brackish.streaming.sinks import Sinks
-from brackish.streaming.sources import stream_portal_downloads, stream_table
+from brackish.streaming.sources import stream_table
 
 
 def stream_curate_wqp(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Curate portal downloads as they arrive, instead of rereading every file."""
-    results = stream_portal_downloads(spark, data_dir)
+    """Curate portal downloads as they arrive, instead of rereading every file.
+
+    They may be Parquet, CSV or tab-separated files. A text file is one whole download.
+    """
+    table = schemas.WQP_RESULTS
     sites = read_table(spark, data_dir, schemas.WQP_SITES, numbered=False)
     sinks = Sinks(Output(spark, output_dir), interval)
+    path, suffix = find_table(spark, data_dir, table) or (None, "parquet")
+    if suffix in SEPARATORS:
+        return tables.keep_portal_downloads(path, SEPARATORS[suffix], sites, sinks).finish()
+    results = stream_table(spark, data_dir, table, ["source_file"])
     return tables.keep_portal_observations(results, sites, sinks).finish()
 
 
@@ -30,7 +38,7 @@ def stream_curate_buzzards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Screen volunteer samples as they arrive, into the curated table or a quarantine."""
-    samples = stream_table(spark, data_dir, schemas.BUZZARDS_SAMPLES)
+    samples = stream_table(spark, data_dir, schemas.BUZZARDS_SAMPLES, ["row_id"])
     stations = read_station_list(spark, data_dir, study.BUZZARDS)
     sinks = Sinks(Output(spark, output_dir), interval)
     return tables.keep_volunteer_observations(samples, stations, sinks).finish()
@@ -48,7 +56,7 @@ def stream_station_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the station summary current as observations arrive, without rereading the archive."""
-    rows = stream_table(spark, data_dir, schemas.OBSERVATION_ARCHIVE)
+    rows = stream_table(spark, data_dir, schemas.OBSERVATION_ARCHIVE, ["row_id"])
     return tables.keep_station_summary(rows, Sinks(Output(spark, output_dir), interval)).finish()
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from brackish.session import session_settings
 from brackish.sources.datasets import Output
@@ -59,20 +60,20 @@ class Sinks:
         query = self._start(name, rows.writeStream.format("parquet").option("path", path))
         return LiveTable([query], lambda: spark.read.schema(rows.schema).parquet(path))
 
-    def append_updates(self, name: str, updates: DataFrame) -> LiveTable:
-        """Append what an aggregate emits. Each batch is written once, as a dataset version."""
+    def append_versions(self, name: str, rows: DataFrame) -> LiveTable:
+        """Append a stateful stream. Each batch is written once, as a dataset version."""
         dataset = self.output.dataset(name)
 
         def store(batch: DataFrame, batch_id: int) -> None:
             label = f"batch{batch_id}"
             if dataset.is_at(label):
-                # The rows are stored, but the aggregate saves its state only by running.
+                # The rows are stored, but the stream saves its state only by running.
                 batch.write.format("noop").mode("append").save()
             else:
                 dataset.write(batch, label)
 
-        query = self._start(name, updates.writeStream.outputMode("update").foreachBatch(store))
-        return LiveTable([query], lambda: dataset.read_all(updates.schema))
+        query = self._start(name, rows.writeStream.foreachBatch(store))
+        return LiveTable([query], lambda: dataset.read_all(rows.schema))
 
     def upsert(
         self,
@@ -80,10 +81,14 @@ class Sinks:
         updates: DataFrame,
         keys: Sequence[str],
         finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        schema: StructType | None = None,
     ) -> LiveTable:
-        """Upsert the groups that each batch changes in an aggregate, after applying `finish`."""
+        """Upsert the groups that each batch changes in an aggregate, after applying `finish`.
+
+        If `finish` cannot be applied to a stream, give the `schema` of what it returns.
+        """
         table = self.output.keyed_table(name, keys)
-        schema = finish(updates).schema
+        schema = schema or finish(updates).schema
 
         def store(batch: DataFrame, _: int) -> None:
             # Spark turns adaptive execution off for stateful queries. The batch is past its

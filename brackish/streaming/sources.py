@@ -2,41 +2,71 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from brackish.operators.columns import conform_schema
-from brackish.schemas import WQP_RESULTS, Table, ddl
+from brackish.functions.text import names_where
+from brackish.operators.columns import UnusableInputError, conform_schema
+from brackish.schemas import Table, ddl
 from brackish.sources import files
-from brackish.sources.landing import LandedTable
+from brackish.sources.tables import find_table
 
 FILES_PER_BATCH = 1000
 
+# A declared column that a file lacks would read as null, and a sample without its quality codes
+# would pass as unflagged. Such a column takes this default instead, which no real cell holds.
+_ABSENT = {
+    "string": "'<no such column in this file>'",
+    "double": "-1.2345678987654321E300D",
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807L",
+    "date": "DATE '9876-05-04'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9876-05-04 03:02:01'",
+}
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    table: Table,
+    also_needed: Sequence[str] = (),
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """The Parquet files that arrive in the folder `<name>.parquet`, under the declared schema."""
-    reader = spark.readStream.schema(ddl(table.schema))
+    """The Parquet files that arrive in the folder `<name>.parquet`, under the declared schema.
+
+    A table that is there as text is refused. A file that lacks a required column, or one that is
+    `also_needed`, stops the stream with its name before its batch counts as done.
+    """
+    if (found := find_table(spark, data_dir, table)) and found[1] != "parquet":
+        raise UnusableInputError(f"this stream reads {table.name}.parquet, not {found[0]}")
+    schema, needed = StructType.fromDDL(ddl(table.schema)), [*table.required, *also_needed]
+    marks = {name: _ABSENT[table.schema[name]] for name in needed}
+    for name, mark in marks.items():
+        schema[name].metadata = {"EXISTS_DEFAULT": mark}
+
     # As a pattern, the path may also be a single file, or a folder that does not exist yet.
-    pattern = f"{data_dir}/{table.name}.{{parquet}}"
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    rows = reader.parquet(f"{data_dir}/{table.name}.{{parquet}}")
+    absent = names_where({name: F.expr(f"{name} <=> {mark}") for name, mark in marks.items()})
+    refusal = F.format_string("%s lacks the needed columns: %s", "_metadata.file_path", absent)
+    return conform_schema(rows.where(F.assert_true(absent == "", refusal).isNull()), table.schema)
 
 
-def stream_portal_downloads(
-    spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
+def stream_file_names(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The portal's results: from the folder `wqp_results.csv` if there is one, else from Parquet.
+    """The `file_name` of each file that arrives at the path. No file is opened."""
+    reader = spark.readStream.schema(_FILE_LISTING).option("maxFilesPerTrigger", files_per_batch)
+    arrivals = reader.load(f"{path[:-1]}{{{path[-1]}}}", "binaryFile", recursiveFileLookup=True)
+    return arrivals.select(files.file_name("path").alias("file_name"))
 
-    A CSV stream would apply one header to all files. Downloads differ in theirs, so each is read
-    as one text and split by its own header. A column that a download lacks is null.
-    """
-    folder = f"{data_dir}/{WQP_RESULTS.name}.csv"
-    if not files.exists(spark, folder):
-        return stream_table(spark, data_dir, WQP_RESULTS, files_per_batch)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    downloads = reader.text(folder, wholetext=True).select(
-        files.file_name("_metadata.file_path").alias("file_name"), F.col("value").alias("body_text")
-    )
-    records = LandedTable(downloads).csv_records("*", WQP_RESULTS.headers)
-    return conform_schema(records, WQP_RESULTS.schema, source_file=F.col("file_name"))
+
+def name_pattern(batch: DataFrame) -> str:
+    """A pattern that matches exactly the names in one batch of `stream_file_names`."""
+    names = (re.sub(r"([\\*?\[\]{},])", r"\\\1", row.file_name) for row in batch.collect())
+    return "{" + ",".join(names) + "}"

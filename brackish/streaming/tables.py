@@ -4,26 +4,53 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from brackish.operators.columns import blank_to_null
+from brackish.operators.columns import UnusableInputError, blank_to_null
+from brackish.operators.joins import lookup
 from brackish.operators.screening import rejected
 from brackish.plans.curation import archive, buzzards, nwis, ridoh, wqp
 from brackish.plans.report.summary import summarize_stations
-from brackish.schemas import OBSERVATION
+from brackish.schemas import OBSERVATION, WQP_RESULTS, ddl
+from brackish.sources.delimited import read_delimited
+from brackish.sources.files import materialize
 from brackish.streaming.sinks import LiveTable, Sinks
+from brackish.streaming.sources import name_pattern, stream_file_names
+
+_PORTAL_ROW = {"source_file": "string", **OBSERVATION}
+_SALTS = 256
 
 
 def keep_portal_observations(results: DataFrame, sites: DataFrame, sinks: Sinks) -> LiveTable:
     """The curated portal rows with their `source_file`. A late result reopens its visit."""
-    schema = {"source_file": "string", **OBSERVATION}
     return sinks.upsert(
         "live_portal_observations",
         wqp.visit_means(results),
         wqp.VISIT,
-        finish=lambda visits: wqp.describe_visits(visits, sites, schema),
+        finish=lambda visits: wqp.describe_visits(visits, sites, _PORTAL_ROW),
     )
 
 
+def keep_portal_downloads(path: str, separator: str, sites: DataFrame, sinks: Sinks) -> LiveTable:
+    """The same table from text files. Their names are streamed, and the batch reader reads them.
+
+    A download is averaged on its own, so no state is needed. For that reason a file that claims
+    rows of another download, in a column `source_file`, is refused.
+    """
+
+    def curate(arrivals: DataFrame) -> DataFrame:
+        spark, pattern = arrivals.sparkSession, name_pattern(arrivals)
+        results = read_delimited(spark, path, WQP_RESULTS, separator, pattern, numbered=False)
+        visits = materialize(wqp.visit_means(results))
+        if stray := lookup(visits, arrivals, {"source_file": "file_name"}, "anti").first():
+            raise UnusableInputError(f"a file in {path} holds rows of {stray.source_file}")
+        return wqp.describe_visits(visits, sites, _PORTAL_ROW)
+
+    names = stream_file_names(sites.sparkSession, path)
+    schema = StructType.fromDDL(ddl(_PORTAL_ROW))
+    return sinks.upsert("live_portal_observations", names, wqp.VISIT, curate, schema)
+
+
 def keep_volunteer_observations(samples: DataFrame, stations: DataFrame, sinks: Sinks) -> LiveTable:
     """The curated volunteer samples with their `row_id`, and beside them a quarantine."""
     kept = buzzards.observations(samples, stations, schema={"row_id": "bigint", **OBSERVATION})
@@ -51,14 +78,10 @@ def keep_gauge_values(daily: DataFrame, sinks: Sinks) -> LiveTable:
 def keep_distinct_rows(rows: DataFrame, sinks: Sinks) -> LiveTable:
     """Each distinct row once, whatever its `row_id` and however its missing cells are written.
 
-    `dropDuplicates` would shuffle every copy of a row to one task. An aggregate merges them first.
-    Within a stream the current timestamp is that of the batch, so a row is new exactly if it has
-    been seen at only one time.
+    The state remembers every row. Copies are first thinned out in salted slices, so the task that
+    decides on a row gets only a few of them, however many there are.
     """
-    content = blank_to_null(rows.drop("row_id"))
-    seen = (
-        content.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*content.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    return sinks.append_updates("live_distinct_results", seen.where("is_new").drop("is_new"))
+    content = rows.drop("row_id").columns
+    salted = blank_to_null(rows).withColumn("row_id", F.pmod(F.xxhash64("row_id"), F.lit(_SALTS)))
+    first_copies = salted.dropDuplicates().dropDuplicates(content)
+    return sinks.append_versions("live_distinct_results", first_copies.select(*content))

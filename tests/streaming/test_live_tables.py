@@ -6,11 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from brackish import schemas
+from brackish.operators.columns import UnusableInputError
+from brackish.plans.curation.wqp import curate_wqp
 from brackish.sources.datasets import Dataset, Output
 from brackish.streaming import jobs, tables
 from brackish.streaming.sinks import Sinks
 from brackish.streaming.sources import stream_table
-from tests.helpers import arrow_table, assert_rows, spec_rows, write_table
+from tests.helpers import arrow_table, assert_rows, rows_of, spec_rows, write_table
 from tests.test_sql_specs import STREAM_SPECS
 
 STREAMED = {
@@ -116,3 +118,44 @@ def test_portal_downloads_stream_as_csv_whatever_their_column_order(spark, tmp_p
 
     assert_rows(land("a 1.csv", ["20", "22"], 1), [("a 1.csv", 21.0, 41.0)])
     assert_rows(land("b.csv", ["5", "NA"], -1), [("a 1.csv", 21.0, 41.0), ("b.csv", 5.0, 41.0)])
+
+
+def test_the_stream_takes_the_header_spellings_that_the_batch_job_takes(spark, tmp_path):
+    write_table(tmp_path, schemas.WQP_SITES, [])
+    folder, table = tmp_path / "wqp_results.csv", schemas.WQP_RESULTS
+    (folder / "2019").mkdir(parents=True)
+    own, theirs = ",".join(table.required), ",".join(map(table.headers.get, table.required))
+    for name, header in {"a,[1].csv": own, "b.csv": theirs, "2019/c.csv": theirs.upper()}.items():
+        (folder / name).write_text(f"{header}\nW1,pH,2019-7-4,,7,None\n")
+    data, out = str(tmp_path), str(tmp_path / "out")
+    expected = rows_of(curate_wqp(spark, data))
+    assert len(expected) == 3
+    assert_rows(jobs.stream_curate_wqp(spark, data, out).drop("source_file"), expected)
+
+    (folder / "d.csv").write_text("MonitoringLocationIdentifier\nW1\n")
+    with pytest.raises(Exception, match="d.csv lacks the needed columns: CharacteristicName"):
+        jobs.stream_curate_wqp(spark, data, out)
+
+
+@pytest.mark.parametrize(
+    "job, column",
+    list(
+        zip(
+            STREAMED,
+            ["characteristic_name", "do_qc", "qualifier_code", "obs_date", "layer", "daily_value"],
+        )
+    ),
+)
+def test_a_file_that_lacks_a_needed_column_stops_the_stream(spark, tmp_path, deliver, job, column):
+    deliver(STREAMED[job], 0)
+    folder = tmp_path / f"{STREAMED[job]}.parquet"
+    pq.write_table(pq.read_table(folder / "0.parquet").drop_columns(column), folder / "1.parquet")
+    with pytest.raises(Exception, match=f"1.parquet lacks the needed columns: {column}"):
+        job(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("job", [*STREAMED][1:], ids=lambda job: job.__name__)
+def test_a_format_that_a_stream_does_not_read_is_refused(spark, tmp_path, job):
+    (tmp_path / f"{STREAMED[job]}.csv").write_text("a\n1\n")
+    with pytest.raises(UnusableInputError, match=".csv"):
+        job(spark, str(tmp_path))
