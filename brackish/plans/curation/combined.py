@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from brackish.operators.columns import stack
-from brackish.plans.curation.providers import PROVIDERS
+from brackish.plans.curation.providers import PROVIDERS, Provider
 from brackish.schemas import OBSERVATION_ARCHIVE
 from brackish.session import run_together
 from brackish.sources.datasets import Output
-from brackish.sources.formats import TSV, Parquet
+from brackish.sources.formats import PARQUET, TSV, Parquet
 
 TABLE_NAME = "observations"
 BY_PROVIDER = Parquet(partition_by=("coalition",))
@@ -27,20 +27,30 @@ def combined_observations(
 ) -> DataFrame:
     """Curate all four providers' exports and publish them as one observation table.
 
-    The output folder gets each provider's own export, the table `observations` partitioned by
-    provider, and the same rows as text in `observations_tsv`. Run again with the same output
-    folder, the job redoes only what is unfinished or has changed input files.
+    Each provider's rows are first stored as Parquet. From these come the table
+    `observations`, partitioned by provider, the same rows as text in `observations_tsv`, and each
+    provider's own export. Run again with the same output folder, the job redoes only what is
+    unfinished or has changed input files.
     """
     # Planning all four first checks every input's columns before anything is written.
-    curated = [(provider, provider.read_observations(spark, data_dir)) for provider in PROVIDERS]
+    plans = run_together(spark, *(partial(p.read_observations, spark, data_dir) for p in PROVIDERS))
     output = Output(spark, output_dir)
-    exports = run_together(
+
+    def store(provider: Provider, rows: DataFrame) -> DataFrame:
+        # An export in Parquet is itself the stored table.
+        prefix = "" if provider.curated_format == PARQUET else "curated_"
+        return output.refresh(prefix + provider.coalition, rows)
+
+    curated = run_together(spark, *(partial(store, *pair) for pair in zip(PROVIDERS, plans)))
+    rows = stack(curated)
+    table, *_ = run_together(
         spark,
+        partial(output.refresh, TABLE_NAME, rows, BY_PROVIDER),
+        partial(output.export, OBSERVATION_ARCHIVE.published_as, rows, TSV),
         *(
-            partial(output.refresh, provider.coalition, rows, provider.curated_format)
-            for provider, rows in curated
+            partial(output.export, provider.coalition, own_rows, provider.curated_format)
+            for provider, own_rows in zip(PROVIDERS, curated)
+            if provider.curated_format != PARQUET
         ),
     )
-    table = output.refresh(TABLE_NAME, stack(exports), BY_PROVIDER)
-    output.refresh(OBSERVATION_ARCHIVE.published_as, table, TSV)
     return table

@@ -3,7 +3,7 @@
 A dataset is a folder of numbered versions, each written by one Spark job. A version counts once
 Spark has marked it with `_SUCCESS`. So readers never see half a table, a stopped job leaves the
 previous version in force, and a job may read the version that it is replacing. Nothing is ever
-overwritten or deleted. A dataset has one writer at a time.
+overwritten, and nothing that an earlier run left is deleted. A dataset has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,7 @@ class Dataset:
     spark: SparkSession
     path: str
     format: Format = PARQUET
+    _written: list[str] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def versions(self) -> Iterator[Version]:
         """The complete versions, newest first."""
@@ -63,11 +64,22 @@ class Dataset:
 
     def write(self, frame: DataFrame, label: str = "") -> DataFrame:
         """Publish the frame as the next version, and return what its files hold."""
+        return self.format.read(self.spark, self.store(frame, label), frame.schema)
+
+    def store(self, frame: DataFrame, label: str = "") -> str:
+        """Publish the frame as the next version, and return that version's path."""
         number = max((version.number for version in self._started()), default=0) + 1
         path = f"{self.path}/v{number:06d}" + (f"-{label}" if label else "")
         self.format.write(frame, path)
         log.info("published %s", path)
-        return self.format.read(self.spark, path, frame.schema)
+        self._written.append(path)
+        return path
+
+    def retire(self, keep: Iterable[Version]) -> None:
+        """Remove the versions that this object wrote itself, but for those to keep."""
+        for path in set(self._written) - {version.path for version in keep}:
+            files.remove(self.spark, path)
+            self._written.remove(path)
 
     def is_at(self, label: str) -> bool:
         """Whether the current version was written with this label."""
@@ -112,8 +124,14 @@ class KeyedTable:
             self.compact()
 
     def compact(self) -> None:
-        """Write the table out whole, as plain Parquet that any tool can read."""
+        """Write the table out whole, as plain Parquet that any tool can read.
+
+        A stream that runs for months would pile up copies. So the versions that it wrote before
+        its last compaction are retired, while those that a reader may still be on are left.
+        """
+        superseded = self.live_versions()
         self._dataset.write(self.read(), self._WHOLE)
+        self._dataset.retire(keep=[*superseded, *self.live_versions()])
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table's rows. Before the first upsert there are none, and `schema` is needed."""
@@ -161,6 +179,14 @@ class Output:
         inputs = map(files.literal_path, files.input_uris(frame))
         return self._refresh(self.dataset(name, format), inputs, lambda: frame, frame.schema)
 
+    def export(self, name: str, frame: DataFrame, format: Format) -> None:
+        """Like `refresh`, for files that are only for others and need not be read back."""
+        dataset = self.dataset(name, format)
+        inputs = map(files.literal_path, files.input_uris(frame))
+        label = files.fingerprint(self.spark, inputs) if self._lasting else ""
+        if not (label and dataset.is_at(label)):
+            dataset.store(frame, label)
+
     def refresh_from(
         self, name: str, inputs: Iterable[str], build: Callable[[], DataFrame]
     ) -> DataFrame:

@@ -27,6 +27,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def literal_path(uri: str) -> str:
     """A file URI that Spark reported, in a form that its readers will not take for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))

@@ -66,12 +66,13 @@ def test_the_main_job_resumes_and_notices_changed_inputs(spark, own_data, out):
     def run():
         return combined_observations(spark, str(own_data), str(out))
 
-    with stopped_while_writing(study.RIDOH):
+    stored = ["curated_buzzards", "curated_eyesonthebay", "curated_ridoh"]
+    with stopped_while_writing(stored[-1]):
         run()
-    assert finished(out) == sorted({*study.PROVIDERS} - {study.RIDOH})
+    assert finished(out) == [study.WQP, *stored[:-1]]
 
     expected = spec_rows(str(own_data), "combined_observations")
-    everything = [*study.PROVIDERS, "observations", "observations_tsv"]
+    everything = [*study.PROVIDERS, *stored, "observations", "observations_tsv"]
     for table in (run(), run()):
         assert_rows(table, expected)
     assert finished(out) == sorted(everything)
@@ -81,7 +82,7 @@ def test_the_main_job_resumes_and_notices_changed_inputs(spark, own_data, out):
     samples = own_data / "buzzards_samples.parquet"
     pq.write_table(pq.read_table(samples).slice(0, 50), samples)
     assert_rows(run(), spec_rows(str(own_data), "combined_observations"))
-    assert finished(out) == sorted([*everything, study.BUZZARDS, *everything[-2:]])
+    assert finished(out) == sorted([*everything, study.BUZZARDS, stored[0], *everything[-2:]])
 
 
 def test_the_main_job_writes_nothing_if_any_input_lacks_a_column(spark, own_data, out):

@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,6 +8,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from brackish.session import session_settings
 from brackish.sources import files
 from brackish.sources.datasets import Dataset, KeyedTable, Output
 from brackish.sources.formats import CSV, QUOTED_TSV, TSV, Parquet
@@ -35,7 +37,7 @@ ROWS = st.lists(
 def test_text_formats_read_back_exactly(spark, text_format, rows):
     written = frame(spark, "a string, x double, day date, at timestamp_ntz, z string", rows)
     read = Output(spark).publish("rows", written.coalesce(1), text_format)
-    assert rows_of(read) == rows
+    assert Counter(rows_of(read)) == Counter(rows)
 
 
 def test_text_files_have_a_header_and_na(spark, tmp_path):
@@ -108,3 +110,21 @@ def test_only_a_local_session_may_go_without_a_shared_folder():
     assert Path(files.shared_folder(session_like("local[2]", None))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         files.shared_folder(session_like("yarn", None))
+
+
+def test_a_long_running_table_retires_only_the_versions_that_it_wrote(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["id"]).upsert(spark.range(1))
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_changes=1)
+    for number in range(1, 5):
+        table.upsert(spark.range(number, number + 1))
+    assert_rows(table.read(), [(number,) for number in range(5)])
+    assert sorted(int(path.name[1:7]) for path in tmp_path.iterdir()) == [1, 7, 8, 9]
+
+
+@pytest.mark.parametrize("note", ["plain", "two\nlines"])
+def test_an_export_is_read_back_by_several_tasks(spark, tmp_path, note):
+    rows = spark.range(3000, numPartitions=1).withColumn("note", F.lit(note))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        read = Dataset(spark, str(tmp_path), TSV).write(rows)
+        assert read.rdd.getNumPartitions() > 1
+    assert_rows(read, rows_of(rows))
