@@ -34,6 +34,9 @@ class RadiusIndex:
     Both sides have `lat` and `long`, and probe rows are distinct. Targets also have an orderable
     `target` that says which they are. A probe sees only targets that equal it in the `on` columns.
     Counts and contacts are given separately for each value of the targets' `per` columns.
+
+    Targets may have `shadows`, a short array of further positions. Such a target is not counted
+    for a probe that has any of them in range. Parts also know the bounds of their shadows.
     """
 
     def __init__(
@@ -48,14 +51,17 @@ class RadiusIndex:
             raise ValueError("the radius must be positive")
         self._radius_m, self._reach = radius_m, chord_m(radius_m)
         self._on, self._per = list(on), list(per)
+        self._shadows = [name for name in targets.columns if name == "shadows"]
         # For each size of cube: the spots of the uncrowded cubes, and the parts of the others.
         self._leaves: list[DataFrame] = []
         self._parts: list[DataFrame] = []
 
         side = _TOP_SIDE_RADII * self._reach
         cube = [*on, *per, "_cube"]
+        position = [F.col("lat").alias("_lat"), F.col("long").alias("_long")]
+        summary = _part_summary() + (_shadow_summary() if self._shadows else [])
         spots = materialize(
-            targets.groupBy(*on, *per, F.col("lat").alias("_lat"), F.col("long").alias("_long"))
+            targets.groupBy(*on, *per, *self._shadows, *position)
             .agg(F.count("*").alias("n"), F.min("target").alias("target"))
             .withColumns(dict(zip(_SPOT, cartesian_m("_lat", "_long"))))
             .withColumn("_cube", cell_of(_SPOT, side))
@@ -68,19 +74,34 @@ class RadiusIndex:
             cut = lookup(spots, crowded, cube, "semi").withColumn("_part", cell_of(_SPOT, side))
             cut = materialize(cut)
             self._leaves.append(lookup(spots, crowded, cube, "anti"))
-            self._parts.append(cut.groupBy(*cube, "_part").agg(*_part_summary()))
+            self._parts.append(cut.groupBy(*cube, "_part").agg(*summary))
             spots = cut.drop("_cube").withColumnRenamed("_part", "_cube")
         self._leaves.append(spots)
 
     def count(self, probes: DataFrame) -> DataFrame:
         """The number `n` of targets in range, for each probe and `per` value that has any."""
         key = [*probes.columns, *self._per]
-        wholly_in_range = self._clearly_in_range(F.col("_far"))
-        spots, parts = self._search(probes, narrowed=F.when(~wholly_in_range, F.col("_limit")))
-        counted = [spots, *(met.where(wholly_in_range) for met in parts)]
+        all_count, none_counts = self._clearly_in_range(F.col("_far")), F.lit(False)
+        if self._shadows:
+            all_count &= F.col("_no_shadow") | (F.col("_shadow_near") > self._reach + _MARGIN_M)
+            none_counts = F.col("_all_shadowed") & self._clearly_in_range(F.col("_shadow_far"))
+        in_doubt = ~all_count & ~none_counts
+        spots, parts = self._search(probes, narrowed=F.when(in_doubt, F.col("_limit")))
+        if self._shadows:
+            gaps = F.transform("shadows", lambda at: distance_m("lat", "long", at.lat, at.long))
+            spots = spots.where(F.forall(gaps, lambda gap: gap > self._radius_m))
+        counted = [spots, *(met.where(all_count) for met in parts)]
         found = stack(rows.select(*key, "n") for rows in counted)
         return found.groupBy(*key).agg(F.sum("n").alias("n"))
 
+    def pairs(self, probes: DataFrame) -> DataFrame:
+        """Each probe with the `distance_m` and `target` of every spot in range.
+
+        This is for sums that depend on each distance. Aggregate the pairs before they are moved.
+        """
+        spots, _ = self._search(probes, narrowed=F.col("_limit"))
+        return spots.select(*probes.columns, _great_circle().alias("distance_m"), "target")
+
     def contacts(self, probes: DataFrame) -> DataFrame:
         """Each probe with each `per` value that has a target in range. Rows may repeat."""
         key = [*probes.columns, *self._per]
@@ -109,12 +130,13 @@ class RadiusIndex:
         searches = with_cells_in_reach(searches, "_cube", _PROBE, side, reach)
         cube = [*self._on, "_cube"]
 
+        distances = _distances_to_part() + (_distances_to_shadows() if self._shadows else [])
         met_spots, met_parts = [], []
         for leaves, parts in zip(self._leaves, self._parts):
             met_spots.append(lookup(searches, leaves, cube, "inner"))
             met = materialize(
                 lookup(searches, parts, cube, "inner")
-                .select(*carried, "n", F.col("_part").alias("_cube"), *_distances_to_part())
+                .select(*carried, "n", F.col("_part").alias("_cube"), *distances)
                 .where("_near <= _limit")
                 .withColumn("_limit", narrowed)
             )
@@ -138,12 +160,31 @@ def _part_summary() -> list[Column]:
     return [F.sum("n").alias("n"), *places]
 
 
+def _shadow_summary() -> list[Column]:
+    """Whether none or all of a part's targets have shadows, and the bounds of those."""
+    shadowed = F.size("shadows") > 0
+    summary = [F.every(~shadowed).alias("_no_shadow"), F.every(shadowed).alias("_all_shadowed")]
+    for place, axis in enumerate(_SPOT):
+        along = F.transform("shadows", lambda at: cartesian_m(at.lat, at.long)[place])
+        summary.append(F.min(F.array_min(along)).alias(f"{axis}_shadow_min"))
+        summary.append(F.max(F.array_max(along)).alias(f"{axis}_shadow_max"))
+    return summary
+
+
 def _distances_to_part() -> list[Column]:
-    """From a probe to the nearest and the farthest point of a part's bounds, and to its member."""
+    return [*_distances_to_bounds(""), _length("{probe} - {spot}_first").alias("_member")]
+
+
+def _distances_to_shadows() -> list[Column]:
+    return [*_distances_to_bounds("_shadow"), F.col("_no_shadow"), F.col("_all_shadowed")]
+
+
+def _distances_to_bounds(kind: str) -> list[Column]:
+    """From a probe to the nearest and the farthest point of a part's bounds."""
+    low, high = f"{{spot}}{kind}_min", f"{{spot}}{kind}_max"
     return [
-        _length("greatest({spot}_min - {probe}, {probe} - {spot}_max, 0D)").alias("_near"),
-        _length("greatest({probe} - {spot}_min, {spot}_max - {probe})").alias("_far"),
-        _length("{probe} - {spot}_first").alias("_member"),
+        _length(f"greatest({low} - {{probe}}, {{probe}} - {high}, 0D)").alias(f"{kind}_near"),
+        _length(f"greatest({{probe}} - {low}, {high} - {{probe}})").alias(f"{kind}_far"),
     ]
 
 

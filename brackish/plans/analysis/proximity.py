@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brackish import study
+from brackish.functions.cells import snap_to_zero
 from brackish.functions.geo import cartesian_m, chord_m, has_position
+from brackish.operators.columns import stack
 from brackish.operators.components import connected_components
 from brackish.operators.joins import lookup
 from brackish.operators.spatial import RadiusIndex
@@ -16,11 +18,16 @@ from brackish.plans.curation.archive import STATION, read_archive
 from brackish.plans.curation.nwis import current_means
 from brackish.plans.curation.stations import read_all_stations
 from brackish.plans.facilities.wastewater import read_facilities
+from brackish.plans.ingest.tab_files import hand_listed_sites
 from brackish.plans.report.summary import station_summary
-from brackish.schemas import NWIS_CATALOG, NWIS_DAILY
+from brackish.schemas import MEASURES, NWIS_CATALOG, NWIS_DAILY
 from brackish.sources.files import materialize
 from brackish.sources.tables import read_table
 
+_MAX_SHADOWS = 16
+# A station nearer than this weighs no more, or one right at a site would silence all others.
+_NEAREST_WEIGHED_M = 100.0
+
 
 def permits_around(stations: DataFrame, facilities: DataFrame, radius_m: float) -> DataFrame:
     """For each positioned station, the number of distinct permits in range and the nearest one."""
@@ -29,11 +36,20 @@ def permits_around(stations: DataFrame, facilities: DataFrame, radius_m: float)
         .selectExpr("pgm_sys_id AS target", "latitude AS lat", "longitude AS long")
         .distinct()
     )
-    # Permits with one position can be counted in bulk. One with several must count only once, so
-    # it is searched under its own id.
-    scattered = outfalls.groupBy("target").count().where("count > 1")
-    outfalls = lookup(outfalls, scattered.selectExpr("target", "target AS scattered"), "target")
-    index = RadiusIndex(outfalls, radius_m, per=["scattered"])
+    outfalls = materialize(outfalls)
+    # A permit counts at the first of its positions that is in range, so the earlier ones shadow the
+    # later. The rare permit with too many positions for that is searched under its own id.
+    sprawling = outfalls.groupBy("target").count().where(F.col("count") > _MAX_SHADOWS)
+    earlier = Window.partitionBy("target").orderBy("lat", "long").rowsBetween(-_MAX_SHADOWS, -1)
+    few = lookup(outfalls, sprawling, "target", "anti").withColumn(
+        "shadows", F.collect_list(F.struct("lat", "long")).over(earlier)
+    )
+    many = lookup(outfalls, sprawling, "target", "semi").withColumns(
+        {"scattered": F.col("target"), "shadows": F.array().cast(few.schema["shadows"].dataType)}
+    )
+    # First and later positions are indexed apart, so that a part can count or be skipped whole.
+    targets = stack([few, many], fill_absent=True).withColumn("later", F.size("shadows") > 0)
+    index = RadiusIndex(targets, radius_m, per=["scattered", "later"])
 
     position = ["lat", "long"]
     placed = materialize(stations.where(has_position()).select("stn_id", *position))
@@ -54,6 +70,43 @@ def facilities_near_stations(
     return permits_around(station_summary(spark, data_dir), facilities, radius_m)
 
 
+def conditions_around(sites: DataFrame, stations: DataFrame, radius_m: float) -> DataFrame:
+    """Estimate each measure at each distinct site from the means of the stations in range.
+
+    A station weighs by the inverse square of its distance. Sites and stations that share a
+    position are merged first, and the pairs of positions are summed in the task that finds them.
+    """
+    position, measures = ["lat", "long"], [measure.lower() for measure in MEASURES]
+    totals = (f"{total}(avg_{m}) AS {total}_{m}" for m in measures for total in ("sum", "count"))
+    spots = (
+        stations.where(F.isnotnull("stn_id") & has_position())
+        .groupBy(*position)
+        .agg(F.struct(F.count("*").alias("n"), *map(F.expr, totals)).alias("target"))
+    )
+    placed = materialize(sites.where(has_position()).select("stn_id", *position).distinct())
+    pairs = RadiusIndex(spots, radius_m, leaf_size=4096).pairs(placed.select(*position).distinct())
+
+    def weighed(total: str) -> Column:
+        gap = F.greatest("distance_m", F.lit(_NEAREST_WEIGHED_M))
+        return F.sum(F.col(f"target.{total}") / (gap * gap))
+
+    means = {m: F.try_divide(weighed(f"sum_{m}"), weighed(f"count_{m}")) for m in measures}
+    found = pairs.groupBy(*position).agg(
+        F.sum("target.n").alias("n_stations"),
+        F.min("distance_m").alias("distance_m"),
+        *(snap_to_zero(mean).alias(f"est_{m}") for m, mean in means.items()),
+    )
+    return lookup(placed, found, position).withColumn("n_stations", F.zeroifnull("n_stations"))
+
+
+def hand_site_conditions(
+    spark: SparkSession, data_dir: str, radius_m: float = 10_000.0
+) -> DataFrame:
+    """Estimate the four measures at each hand-listed site from the stations within 10 km."""
+    stations = station_summary(spark, data_dir)
+    return conditions_around(hand_listed_sites(spark, data_dir), stations, radius_m)
+
+
 def match_gauge_readings(
     observations: DataFrame,
     catalog: DataFrame,
