@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import product
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,28 +15,38 @@ from brackish.operators.ranking import head_per_key
 from brackish.sources.files import materialize
 
 _AXES = ("x", "y")
-# A tile's width, and how far it reaches into its neighbours, in radii.
+# A tile's first width, and how far it reaches into its neighbours, in radii.
 _TILE = 32
 _OVERLAP = 4
+_WIDENING = 16
 
 
-def leader_clusters(points: DataFrame, radius: float, points_per_tile: int = 1000) -> DataFrame:
+def leader_clusters(
+    points: DataFrame, radius: float, points_per_tile: int = 1000, points_per_task: int = 500_000
+) -> DataFrame:
     """Give each point (`id`, `x`, `y`) its `leader` and its `cluster_size`.
 
     A point leads unless an earlier leader, by id, lies within the radius. If any does, it joins
     the nearest of them, and of equally near ones the earliest.
 
-    Each pass settles what it can in all tiles at once, looking at no more than a tile's earliest
-    `points_per_tile` undecided points. Points that the new leaders cover drop out, and the rest go
-    into the next pass. Further passes are needed only for crowded tiles, and for chains of points
-    whose decisions depend on each other across tiles.
+    Each pass settles what it can in all tiles at once. Points that the new leaders cover drop out,
+    and the rest go into the next pass. At first tiles are small, and only the earliest
+    `points_per_tile` of each are looked at, which thins out crowds. What is left are chains of
+    points whose decisions depend on each other across tiles. So the tiles widen from pass to pass,
+    as long as none holds more than `points_per_task` undecided points.
     """
-    passes, undecided = [], points
+    passes, undecided, width = [], points, _TILE
     while True:
-        passes.append(materialize(_certain_leaders(undecided, radius, points_per_tile)))
+        tiled = _tiled(undecided, radius, width)
+        if width == _TILE:
+            tiled = head_per_key(tiled, ["tile"], ["id"], points_per_tile)
+        passes.append(materialize(_certain_leaders(tiled, radius)))
         undecided = materialize(_join_leaders(undecided, passes[-1], radius, "anti").drop("cell"))
-        if undecided.isEmpty():
+        sizes = _tiled(undecided, radius, width * _WIDENING).groupBy("tile").count()
+        if (fullest := sizes.agg(F.max("count")).first()[0]) is None:
             break
+        if fullest <= points_per_task:
+            width *= _WIDENING
 
     nearest = F.min_by("leader", F.struct(_squared_gap(), "leader"))
     members = (
@@ -45,41 +58,40 @@ def leader_clusters(points: DataFrame, radius: float, points_per_tile: int = 100
     return lookup(members, sizes, "leader")
 
 
-def _certain_leaders(points: DataFrame, radius: float, points_per_tile: int) -> DataFrame:
+def _tiled(points: DataFrame, radius: float, width: int) -> DataFrame:
+    """Each point in every `tile` that reaches it, `in_view` if that sees all its neighbours."""
+    side = width * radius
+    tiled = with_cells_in_reach(points, "tile", _AXES, side, _OVERLAP * radius)
+    from_centre = [F.abs(F.col(a) - (F.col("tile")[i] + 0.5) * side) for i, a in enumerate(_AXES)]
+    in_view = F.greatest(*from_centre) < side / 2 + (_OVERLAP - 1.01) * radius
+    return tiled.select("tile", "id", *_AXES, in_view.alias("in_view"))
+
+
+def _certain_leaders(tiled: DataFrame, radius: float) -> DataFrame:
     """The points that lead whatever becomes of the others. The earliest point always does.
 
     A tile goes through its points in order and drops those that a certain leader covers. Any other
-    point is certain unless it lies so far out that the tile cannot see all its neighbours, or near
-    an earlier point that is itself in doubt.
+    point is certain unless it is out of view, or near an earlier point that is itself in doubt.
     """
-    side = _TILE * radius
-    tiled = with_cells_in_reach(points, "tile", _AXES, side, _OVERLAP * radius)
-    from_centre = [F.abs(F.col(a) - (F.col("tile")[i] + 0.5) * side) for i, a in enumerate(_AXES)]
-    in_view = F.greatest(*from_centre) < side / 2 + (_OVERLAP - 1.01) * radius
-    tiles = (
-        head_per_key(tiled, ["tile"], ["id"], points_per_tile)
-        .groupBy("tile")
-        .agg(F.collect_list(F.struct("id", *_AXES, in_view.alias("in_view"))).alias("points"))
-    )
 
-    def visit(seen: Column, point: Column) -> Column:
-        def is_near(other: Column) -> Column:
-            return (other.x - point.x) ** 2 + (other.y - point.y) ** 2 <= radius**2
+    def settle(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("id")
+        leaders, doubtful, certain = {}, {}, []
 
-        def added_to(kind: str) -> Column:
-            # Newest first: along a chain, the search for a near point then ends at once.
-            return seen.withField(kind, F.array_prepend(seen[kind], point))
+        def is_near(cells: dict) -> bool:
+            around = product(*((number - 1, number, number + 1) for number in cell))
+            others = (other for key in around for other in cells.get(key, ()))
+            return any((x - a) ** 2 + (y - b) ** 2 <= radius**2 for a, b in others)
 
-        return (
-            F.when(F.exists(seen.leaders, is_near), seen)
-            .when(~point.in_view | F.exists(seen.doubtful, is_near), added_to("doubtful"))
-            .otherwise(added_to("leaders"))
-        )
+        for x, y, in_view in zip(*tile.select([*_AXES, "in_view"]).to_pydict().values()):
+            cell = x // (1.01 * radius), y // (1.01 * radius)
+            covered = is_near(leaders)
+            certain.append(not covered and in_view and not is_near(doubtful))
+            if not covered:
+                (leaders if certain[-1] else doubtful).setdefault(cell, []).append((x, y))
+        return tile.select(["id", *_AXES]).filter(certain)
 
-    none = F.array().cast(tiles.schema["points"].dataType.simpleString())
-    start = F.struct(none.alias("leaders"), none.alias("doubtful"))
-    leaders = F.aggregate(F.sort_array("points"), start, visit).leaders
-    return tiles.select(F.inline(leaders)).drop("in_view").distinct()
+    return tiled.groupBy("tile").applyInArrow(settle, tiled.select("id", *_AXES).schema).distinct()
 
 
 def _join_leaders(points: DataFrame, leaders: DataFrame, radius: float, how: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from brackish.operators import leaders
 from brackish.operators.clipping import clipped_means
 from brackish.operators.components import connected_components
 from brackish.operators.kmeans import refine_groups
@@ -51,6 +52,15 @@ def test_leader_clusters_equal_a_serial_pass(spark, points_per_tile):
     assert_rows(clusters, brute_force.leader_clusters(points, 10))
 
 
+def test_a_long_ordered_chain_takes_few_passes(spark, monkeypatch):
+    passes, settle = [], leaders._certain_leaders
+    monkeypatch.setattr(leaders, "_certain_leaders", lambda *a: passes.append(a) or settle(*a))
+    chain = spark.range(10_000).selectExpr("id", "id * 4D AS x", "id * 3D AS y")
+    expected = [(i, i - i % 3, 3 if i < 9999 else 1) for i in range(10_000)]
+    assert_rows(leader_clusters(chain, 10), expected)
+    assert len(passes) <= 4
+
+
 @pytest.mark.parametrize("max_task_rows", [0, 100, 10_000], ids=["distributed", "mixed", "in_task"])
 def test_clipping_equals_a_serial_loop(spark, max_task_rows):
     draw = random.Random(6)
