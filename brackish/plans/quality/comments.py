@@ -23,10 +23,11 @@ from brackish.sources.tables import read_table
 NO_RESULT = "N"
 RECOVERED = "recovered"
 
-# What field notes call the sensor of each measure. "DO" must be in capitals or have its points.
+_EQUIPMENT = r"(?:cable|cell|electrode|instrument|kit|meter|pen|probe|sensor)s?"
+# What field notes call the sensor of each measure. A plain "do" counts only before equipment.
 _SENSORS = {
     "TEMP": r"temp|temperature|thermometer|thermistor",
-    "DO": r"oxygen|winkler|d\.o|(?-i:DO)",
+    "DO": rf"oxygen|o2|winkler|d\.o|(?-i:DO)|do(?= {_EQUIPMENT})",
     "PH": r"ph",
     "SAL": r"salinity|salinometer|refractometer|hydrometer|conductivity",
 }
@@ -39,6 +40,8 @@ _TROUBLE = (
 )
 _ALL_IS_WELL = r"fine|ok|okay|good|normal|working"
 _CLAUSE_END = r"(?i)[,;!?\n]|(?<!\bd\.o)\.\s|\bbut\b"
+# After a verdict, "and" begins a new clause. Before one, it only joins the things it is about.
+_AND_AFTER_VERDICT = rf"(?i)(\b(?:{_TROUBLE}|{_ALL_IS_WELL})\b[^,;!?\n]{{0,80}}?)\band\b"
 
 
 def _says(text: Column, words: str) -> Column:
@@ -46,16 +49,28 @@ def _says(text: Column, words: str) -> Column:
 
 
 def blamed_sensors(comment: Column) -> dict[str, Column]:
-    """For each measure, whether the comment reports trouble and names its sensor.
+    """For each measure, whether a comment that reports trouble puts its sensor in doubt.
 
-    A sensor is not blamed for being named in a clause that calls it fine.
+    Each clause is judged alone, and one that calls something fine blames nothing. Any other blames
+    the sensors it names. If it names unknown equipment, or reports trouble without saying with
+    what, it blames them all.
     """
+    known = "|".join(_SENSORS.values())
     clauses = F.filter(
-        F.split(comment, _CLAUSE_END),
+        F.split(F.regexp_replace(comment, _AND_AFTER_VERDICT, "$1;"), _CLAUSE_END),
         lambda clause: ~_says(clause, _ALL_IS_WELL) | _says(clause, _TROUBLE),
     )
-    complaint = F.when(_says(comment, _TROUBLE), F.array_join(clauses, ";")).otherwise("")
-    return {name: _says(complaint, f"{words}|{_EVERYTHING}") for name, words in _SENSORS.items()}
+
+    def is_obscure(clause: Column) -> Column:
+        rest = F.regexp_replace(clause, rf"(?i)\b(?:{known})\.?(?: {_EQUIPMENT})*+", "")
+        vague = _says(clause, _TROUBLE) & ~_says(clause, known)
+        return vague | _says(rest, f"{_EQUIPMENT}|{_EVERYTHING}")
+
+    def blames(words: str) -> Column:
+        in_doubt = F.exists(clauses, lambda clause: _says(clause, words) | is_obscure(clause))
+        return F.coalesce(_says(comment, _TROUBLE) & in_doubt, F.lit(False))
+
+    return {name: blames(words) for name, words in _SENSORS.items()}
 
 
 def judge_readings(results: DataFrame) -> DataFrame:
