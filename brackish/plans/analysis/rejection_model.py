@@ -24,8 +24,8 @@ log = logging.getLogger(__name__)
 # A reading counts as fully unusual from this many deviations on, and is learnt in such steps.
 _WILD = 4.0
 _STEP = 0.25
-# Scores that agree to this many decimals count as tied when the ranking is judged.
-_SCORE_DECIMALS = 5
+# Scores are ranked within so many equal buckets, so that no task has to sort them all.
+_SCORE_BUCKETS = 100_000
 
 
 def labelled_samples(samples: DataFrame) -> DataFrame:
@@ -80,12 +80,16 @@ def _features(deviations: list[Column]) -> list[Column]:
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """One row with the counts of both outcomes and the area under the ROC curve of `score`."""
-    levels = scored.groupBy(F.floor(F.col("score") * 10**_SCORE_DECIMALS).alias("level")).agg(
+    scores = scored.groupBy("score").agg(
         F.count_if("rejected").alias("bad"), F.count_if(~F.col("rejected")).alias("good")
     )
-    # Scores lie between 0 and 1, so the number of levels in this window is fixed.
-    good_below = F.sum("good").over(Window.orderBy("level")) - F.col("good") / 2
-    return levels.withColumn("good_below", good_below).selectExpr(
+    scores = scores.withColumn("bucket", F.floor(F.col("score") * _SCORE_BUCKETS))
+    buckets = scores.groupBy("bucket").agg(F.sum("good").alias("good"))
+    # Scores lie between 0 and 1, so the number of buckets in this window is fixed.
+    earlier = F.sum("good").over(Window.orderBy("bucket")) - F.col("good")
+    within = F.sum("good").over(Window.partitionBy("bucket").orderBy("score")) - F.col("good") / 2
+    ranked = scores.join(buckets.select("bucket", earlier.alias("earlier")), "bucket")
+    return ranked.withColumn("good_below", F.col("earlier") + within).selectExpr(
         "coalesce(sum(bad), 0) AS n_rejected",
         "coalesce(sum(good), 0) AS n_accepted",
         "try_divide(sum(bad * good_below), double(sum(bad)) * sum(good)) AS area_under_roc",

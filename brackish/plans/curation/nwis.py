@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish import study
@@ -38,14 +38,14 @@ def current_values(daily: DataFrame) -> DataFrame:
     The latest retrieval wins, even if it has no value. Ties go to the smallest approval code, so
     approved before provisional, and then to the largest value.
     """
-    rows = daily.withColumns(
-        {"daily_value": finite("daily_value"), "approval_cd": to_text("approval_cd")}
-    )
-    age = wall_clock(datetime.max) - F.col("retrieved_at")
-    precedence = (age, *nulls_last("approval_cd", -F.col("daily_value")))
-    kept = ("daily_value", "approval_cd", "retrieved_at")
-    winners = rows.groupBy(*VALUE_KEY).agg(F.min(F.struct(*precedence, *kept)).alias("row"))
-    return winners.select(*VALUE_KEY, *(f"row.{name}" for name in kept))
+    winners = daily.groupBy(*VALUE_KEY).agg(F.min(_revision()).alias("row"))
+    return winners.select(*VALUE_KEY, "row.daily_value", "row.approval_cd", "row.retrieved_at")
+
+
+def current_days(daily: DataFrame, name: str, columns: Mapping[str, str]) -> DataFrame:
+    """The `current_values` in wide form. Each cell settles its revisions, so one shuffle does."""
+    revisions, day = daily.withColumn("row", _revision()), ["site_no", "value_date"]
+    return pivot(revisions, day, name, "row", columns, lambda rows: F.min(rows)["daily_value"])
 
 
 def current_means(daily: DataFrame, parameter: str | None = None) -> DataFrame:
@@ -81,10 +81,10 @@ def wide_values(
     period: tuple[date, date] = study.GAUGE_PERIOD,
 ) -> DataFrame:
     """One row per gauge and day, with a column `x_<parameter>_<statistic>` for every series."""
-    values = current_values(select_series(daily, parameters, statistics, period))
+    values = select_series(daily, parameters, statistics, period)
     values = values.withColumn("series", F.concat_ws("_", "parm_cd", "stat_cd"))
     columns = {f"{p}_{s}": f"x_{p}_{s}" for p in parameters for s in statistics}
-    return pivot(values, ["site_no", "value_date"], "series", "daily_value", columns, F.max)
+    return current_days(values, "series", columns)
 
 
 def gauge_daily_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +105,7 @@ def with_undelivered(gauges: DataFrame, daily: DataFrame) -> DataFrame:
 def observations(daily: DataFrame, gauges: DataFrame) -> DataFrame:
     """One canonical row per day of the given gauges, from their current daily means."""
     means = lookup(select_series(daily, study.DOWNLOAD_PARAMETERS), gauges, "site_no", "semi")
-    keys = ["site_no", "value_date"]
-    days = pivot(current_values(means), keys, "parm_cd", "daily_value", study.NWIS_MEASURES, F.max)
+    days = current_days(means, "parm_cd", study.NWIS_MEASURES)
     return conform_schema(
         lookup(days, select_rename(gauges, _GAUGE_DETAILS), "site_no"),
         OBSERVATION,
@@ -136,6 +135,14 @@ def incomplete_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     return _incomplete(with_undelivered(available_gauges(spark, data_dir), daily))
 
 
+def _revision() -> Column:
+    """A row's value, approval and retrieval, in a struct that sorts the one in force first."""
+    value, approval = finite("daily_value"), to_text("approval_cd")
+    age = wall_clock(datetime.max) - F.col("retrieved_at")
+    kept = (value.alias("daily_value"), approval.alias("approval_cd"), "retrieved_at")
+    return F.struct(age, *nulls_last(approval, -value), *kept)
+
+
 def _incomplete(gauges: DataFrame) -> DataFrame:
     left_out = gauges.where("undelivered != ''")
     return left_out.select("site_no", "station_nm", "params", "undelivered")

@@ -14,19 +14,20 @@ _DELIVERY = ("row_id", "source_file", "received_at")
 
 
 def first_copies(results: DataFrame) -> DataFrame:
-    """The first of each set of rows with equal content, with `n_copies` and `n_files`."""
+    """The first of each set of rows with equal content, with `n_copies` and `n_files`.
+
+    Copies are counted on a 128-bit digest, so the content and its long comments move only once.
+    """
     content = [name for name in results.columns if name not in _DELIVERY]
-    per_file = (
-        blank_to_null(results, always_filled=_DELIVERY)
-        .groupBy(*content, "source_file")
-        .agg(F.min("row_id").alias("row_id"), F.count("*").alias("n"))
+    rows = blank_to_null(results, always_filled=_DELIVERY)
+    digest = F.unhex(F.left(F.sha2(F.to_json(F.struct(*content)), 256), F.lit(32))).alias("digest")
+    per_file = rows.groupBy(digest, "source_file").agg(
+        F.min("row_id").alias("row_id"), F.count("*").alias("n")
     )
-    copies = per_file.groupBy(*content).agg(
-        F.min("row_id").alias("row_id"),
-        F.min_by("source_file", "row_id").alias("source_file"),
-        F.sum("n").alias("n_copies"),
-        F.count("*").alias("n_files"),
+    counts = per_file.groupBy("digest").agg(
+        F.min("row_id").alias("row_id"), F.sum("n").alias("n_copies"), F.count("*").alias("n_files")
     )
+    copies = rows.join(counts, "row_id")
     return copies.select("row_id", "source_file", *content, "n_copies", "n_files")
 
 

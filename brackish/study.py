@@ -74,13 +74,38 @@ DAILY_MEAN = "00003"
 DAILY_SERVICE = "dv"
 
 # The study watersheds, as eight-digit hydrologic unit codes.
-WATERSHEDS = tuple(
-    """
-    01080205 01090002 01090004 01100003 01100004 01100005 01100006 02030101
-    02030102 02030203 02040202 02040204 02040205 02040206 02040207 02060001
-    02060002 02060003 02060004 02060005 02060006 02070010 02070011 02080101
-    02080102 02080104 02080107 02080108 02080110 02080111 02080206
-    """.split()
+WATERSHEDS = (
+    "01080205",
+    "01090002",
+    "01090004",
+    "01100003",
+    "01100004",
+    "01100005",
+    "01100006",
+    "02030101",
+    "02030102",
+    "02030203",
+    "02040202",
+    "02040204",
+    "02040205",
+    "02040206",
+    "02040207",
+    "02060001",
+    "02060002",
+    "02060003",
+    "02060004",
+    "02060005",
+    "02060006",
+    "02070010",
+    "02070011",
+    "02080101",
+    "02080102",
+    "02080104",
+    "02080107",
+    "02080108",
+    "02080110",
+    "02080111",
+    "02080206",
 )
 
 # The portal's codes for Rhode Island, Massachusetts, Connecticut, New Jersey, Delaware, Maryland.

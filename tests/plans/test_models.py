@@ -75,7 +75,7 @@ def test_scores_rank_about_as_well_as_the_most_unusual_reading(spark, sample_dat
     area = area_under_roc(*zip(*rows_of(scored)))
     assert area >= baseline - 0.02
     reported = Dataset(spark, str(tmp_path / "ranking_quality")).read().first()
-    assert reported.area_under_roc == pytest.approx(area, abs=0.001)
+    assert reported.area_under_roc == pytest.approx(area, abs=1e-12)
 
 
 def test_held_out_codes_change_no_score(spark, sample_data, tmp_path):

@@ -76,3 +76,13 @@ def test_numbering_never_sorts_a_whole_station(spark, small_data):
     plan = plan_of(spark, JOBS["station_row_numbers"], small_data)
     assert "_block" in plan
     assert not re.search("Window|Sort", plan)
+
+
+def test_gauge_revisions_are_settled_within_the_pivot(spark, small_data):
+    assert plan_of(spark, JOBS["gauge_daily_wide"], small_data).count("Exchange hash") == 1
+
+
+def test_comments_are_no_shuffle_key_when_copies_are_counted(spark, small_data):
+    plan = plan_of(spark, JOBS["distinct_results"], small_data, broadcast=False)
+    keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    assert len(keys) == 4 and not any("result_comment" in key for key in keys)
