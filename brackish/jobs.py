@@ -1,6 +1,7 @@
 """All jobs by topic, as the command line offers them."""
 
 from brackish.plans.analysis import (
+    agreement,
     coverage,
     oxygen_model,
     proximity,
@@ -23,7 +24,7 @@ from brackish.plans.curation import (
     wqp_coded,
 )
 from brackish.plans.facilities import register, wastewater
-from brackish.plans.ingest import portal_files, tab_files, workbook_files
+from brackish.plans.ingest import observations, portal_files, tab_files, workbook_files
 from brackish.plans.quality import cells, comments, duplicates, portal, rejections, stations
 from brackish.plans.report import markers, previews, publish, series, summary
 from brackish.streaming import jobs as streams
@@ -53,6 +54,7 @@ TOPICS = {
         workbook_files.curate_buzzards_workbooks,
         workbook_files.ingest_site_workbooks,
         workbook_files.ridoh_parameter_labels,
+        observations.landed_files_to_observations,
     ),
     "catalog": (
         portal_sites.export_site_metadata,
@@ -82,7 +84,10 @@ TOPICS = {
         series.sample_plot_points,
         series.top_station_series,
         series.area_mean_series,
+        series.county_station_series,
+        series.named_site_series,
         previews.provider_previews,
+        previews.facility_preview,
         publish.publish_report_datasets,
     ),
     "quality": (
@@ -114,6 +119,8 @@ TOPICS = {
         proximity.facilities_near_stations,
         proximity.nearest_gauge_readings,
         proximity.colocated_station_groups,
+        proximity.hand_site_conditions,
+        agreement.provider_agreement,
         robust.approx_station_quantiles,
         robust.clipped_station_means,
         sketches.approx_active_stations,

@@ -13,7 +13,7 @@ from brackish.operators.joins import lookup
 from brackish.operators.reshape import pivot, pivot_sparse
 from brackish.operators.screening import Rules, accepted
 from brackish.plans.curation.stations import listed_details
-from brackish.schemas import CHESAPEAKE_RESULTS, OBSERVATION
+from brackish.schemas import CHESAPEAKE_RESULTS, OBSERVATION, Schema
 from brackish.sources.datasets import Output
 from brackish.sources.formats import QUOTED_TSV
 from brackish.sources.tables import read_station_list, read_table
@@ -31,12 +31,18 @@ def rules() -> Rules:
     return {"layer": F.col("layer") == SURFACE}
 
 
-def observations(results: DataFrame, stations: DataFrame) -> DataFrame:
-    """One canonical row per surface measurement, at the position where it was really taken."""
+def observations(
+    results: DataFrame, stations: DataFrame, schema: Schema = OBSERVATION
+) -> DataFrame:
+    """One canonical row per surface measurement, at the position where it was really taken.
+
+    A wider `schema` carries further columns of the results along.
+    """
     measures = pivot_sparse("parameter_name", "value", study.CHESAPEAKE_MEASURES)
-    readings = _surface_readings(results).select("*", *measures)
+    carried = [name for name in schema if name not in OBSERVATION]
+    readings = _surface_readings(results, *carried).select("*", *measures)
     described = lookup(readings, listed_details(stations).drop("lat", "long"), "stn_id")
-    return conform_schema(described, OBSERVATION, coalition=F.lit(study.CHESAPEAKE))
+    return conform_schema(described, schema, coalition=F.lit(study.CHESAPEAKE))
 
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +80,10 @@ def chesapeake_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return surface_visits(read_table(spark, data_dir, CHESAPEAKE_RESULTS, numbered=False))
 
 
-def _surface_readings(results: DataFrame) -> DataFrame:
+def _surface_readings(results: DataFrame, *carried: str) -> DataFrame:
     require_columns(results, CHESAPEAKE_RESULTS.required, "the depth profiles")
     return accepted(results, rules()).select(
+        *carried,
         to_text(STATION).alias("stn_id"),
         *sample_time("sample_date", MDY, "sample_time", HMS),
         "parameter_name",

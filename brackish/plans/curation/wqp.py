@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +44,10 @@ def date_and_timestamp() -> tuple[Column, Column]:
     return sample_time("activity_start_date", YMD, "activity_start_time", HMS)
 
 
-def visit_means(results: DataFrame, measures: Mapping[str, str] = study.WQP_MEASURES) -> DataFrame:
-    """One wide row per `VISIT` of the accepted results, with the mean of each measure.
+def visit_means(
+    results: DataFrame, measures: Mapping[str, str] = study.WQP_MEASURES, per: Sequence[str] = VISIT
+) -> DataFrame:
+    """One wide row of the accepted results' means per `VISIT`, or `per` some of its columns.
 
     `measures` maps a characteristic to the measure it fills. `results` may be a stream.
     """
@@ -58,7 +60,7 @@ def visit_means(results: DataFrame, measures: Mapping[str, str] = study.WQP_MEAS
         "characteristic_name",
         to_number("result_measure_value").alias("value"),
     )
-    return pivot(readings, VISIT, "characteristic_name", "value", measures)
+    return pivot(readings, per, "characteristic_name", "value", measures)
 
 
 def describe_visits(visits: DataFrame, sites: DataFrame, schema: Schema = OBSERVATION) -> DataFrame:

@@ -17,9 +17,14 @@ PORTAL_FILES = "*WQP*"
 _HEADERS = {column: WQP_RESULTS.headers[column] for column in WQP_RESULTS.required}
 
 
+def portal_fields(landing: Landing) -> DataFrame:
+    """Every record of the portal files as text, under the column names of the portal's results."""
+    return landing.csv_records(PORTAL_FILES, _HEADERS)
+
+
 def portal_records(landing: Landing) -> DataFrame:
     """Every record of the portal files, typed, with its file and its place there."""
-    return landing.csv_records(PORTAL_FILES, _HEADERS).select(
+    return portal_fields(landing).select(
         "file_name",
         "record_no",
         to_text(wqp.STATION).alias("stn_id"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish.operators.columns import fields_by_position
+from brackish.operators.joins import lookup
 from brackish.schemas import CHESAPEAKE_RESULTS, STATION_SUMMARY
 from brackish.sources.datasets import Output
 from brackish.sources.landing import Landing, open_landing
@@ -29,6 +30,16 @@ def profile_records(landing: Landing) -> DataFrame:
     )
 
 
+def checked_headers(landing: Landing) -> DataFrame:
+    """Each profile file's `header`, and the columns `absent` because it is too short for them."""
+    needed = [CHESAPEAKE_RESULTS.spellings[name][0] for name in CHESAPEAKE_RESULTS.required]
+    beyond = F.slice(F.lit(needed), F.size("fields") + 1, len(needed))
+    headers = _split(landing.lines(PROFILE_FILES).where("line_no = 1")).select(
+        "file_name", F.col("line").alias("header"), F.array_join(beyond, ",").alias("absent")
+    )
+    return lookup(landing.names(PROFILE_FILES), headers, "file_name")
+
+
 def ingest_ragged_tsv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from brackish.operators.joins import lookup
 from brackish.operators.ranking import head_per_key
 from brackish.plans.curation.archive import read_archive
+from brackish.plans.facilities.wastewater import read_facilities
 
 
 def preview(frame: DataFrame, key: str, n: int, order: str = "row_id") -> DataFrame:
@@ -20,3 +21,9 @@ def preview(frame: DataFrame, key: str, n: int, order: str = "row_id") -> DataFr
 def provider_previews(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
     """Show each provider's first observations in the archive, with its total row count."""
     return preview(read_archive(spark, data_dir), "coalition", n)
+
+
+def facility_preview(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
+    """Show the first wastewater facilities of the latest download, with their total number."""
+    facilities = read_facilities(spark, data_dir)
+    return preview(facilities.withColumn("whole", F.lit(True)), "whole", n).drop("whole")

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish import study
+from brackish.functions.cells import present, to_text
 from brackish.functions.dates import axis_label, half_year_start
 from brackish.operators.joins import lookup
-from brackish.operators.ranking import busiest, head_per_key
+from brackish.operators.ranking import busiest, first_per_key, head_per_key
 from brackish.operators.screening import in_period, where_late
 from brackish.plans.curation import buzzards, chesapeake, wqp
 from brackish.plans.curation.archive import read_archive
 from brackish.schemas import WQP_RESULTS, WQP_SITES
-from brackish.sources.tables import read_table
+from brackish.sources.files import materialize
+from brackish.sources.tables import code_table, read_station_list, read_table
 
 SERIES_PER_PLOT = 4
 
@@ -104,3 +107,67 @@ def area_mean_series(spark: SparkSession, data_dir: str, k: int = SERIES_PER_PLO
     volunteer = buzzards.read_observations(spark, data_dir)
     profiles = chesapeake.read_observations(spark, data_dir)
     return busiest_area_means(volunteer.unionByName(profiles), k)
+
+
+def busiest_county_days(results: DataFrame, sites: DataFrame, k: int) -> DataFrame:
+    """Daily mean oxygen of each county's `k` portal stations with most days of results."""
+    days = wqp.visit_means(results.where(present(wqp.STATION)), per=["stn_id", "date"])
+    days = materialize(days.selectExpr("stn_id", "date", "`DO` AS value"))
+    listed = first_per_key(sites.where(present(wqp.STATION)), [wqp.STATION]).select(
+        F.col(wqp.STATION).alias("stn_id"),
+        to_text("statecode").alias("statecode"),
+        to_text("county_name").alias("county"),
+        to_text("monitoring_location_name").alias("series"),
+    )
+    stations = lookup(days.groupBy("stn_id").count(), listed, "stn_id")
+    top = head_per_key(stations, ["statecode", "county"], [F.desc("count"), "stn_id"], k)
+    on_axis = F.col("date").between(*(end.date() for end in study.PLOT_PERIOD))
+    return lookup(days.where(on_axis & F.isnotnull("value")), top, "stn_id", "inner").selectExpr(
+        "statecode",
+        "county",
+        "stn_id",
+        "row_no AS station_rank",
+        "count AS station_days",
+        "series",
+        "date",
+        "value",
+    )
+
+
+def county_station_series(
+    spark: SparkSession, data_dir: str, k: int = SERIES_PER_PLOT
+) -> DataFrame:
+    """For every county, give the daily oxygen series of its busiest portal stations."""
+    results = read_table(spark, data_dir, WQP_RESULTS, numbered=False)
+    return busiest_county_days(results, read_table(spark, data_dir, WQP_SITES), k)
+
+
+def named_points(observations: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """The plot points whose value in `column` is a `requested` name, however often it is listed."""
+    asked = observations.withColumn("requested", F.col(column)).join(names, "requested", "semi")
+    points = as_points(where_late(asked, is_drawn()))
+    return points.select("coalition", "requested", "stn_id", "series", "ts", "value")
+
+
+def named_site_series(
+    spark: SparkSession,
+    data_dir: str,
+    areas: Sequence[str] | None = None,
+    stations: Sequence[str] | None = None,
+) -> DataFrame:
+    """Give the raw oxygen series of named Buzzards Bay areas and Chesapeake Bay stations.
+
+    By default these are the inner areas, ending in ' Inner', and the stations ending in '.1'.
+    """
+
+    def names(given: Sequence[str] | None, coalition: str, column: str, ending: str) -> DataFrame:
+        if given is not None:
+            return code_table(spark, zip(given), {"requested": "string"})
+        listed = read_station_list(spark, data_dir, coalition).selectExpr(f"{column} AS requested")
+        return listed.where(F.col("requested").endswith(ending))
+
+    area_names = names(areas, study.BUZZARDS, "site_name", " Inner")
+    station_names = names(stations, study.CHESAPEAKE, "station_id", ".1")
+    volunteer = named_points(buzzards.read_observations(spark, data_dir), "location", area_names)
+    profiles = named_points(chesapeake.read_observations(spark, data_dir), "stn_id", station_names)
+    return volunteer.unionByName(profiles)
