@@ -186,6 +186,12 @@ EXAMPLES = {
         "true",
         [("mg/l", True, 7, 5, 10.0), ("deg F", False, 1, 1, 68.0)],
     ),
+    "converted_unit_readings": ("row_id value", "true", [(5, 20.0)]),
+    "characteristic_audit": (
+        "characteristic n_rows",
+        "true",
+        [(DO, 7), ("Temperature, air", 1), ("Temperature, water", 1)],
+    ),
     "station_match_audit": (
         "stn_id n_rows n_listed status",
         "coalition IN ('eyesonthebay', 'ridoh')",
