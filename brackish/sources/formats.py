@@ -77,7 +77,8 @@ class Delimited:
             split = records.split_quoted_fields("record", self.separator).alias("fields")
             fields = (records.unquote(F.get("fields", place)) for place in range(len(names)))
             values = (F.nullif(field, F.lit(NULL_TEXT)) for field in fields)
-            text = rows.where("record_no > 1").select(split).select(*values).toDF(*names)
+            in_order = rows.where("record_no > 1").orderBy("file_path", "record_no")
+            text = in_order.select(split).select(*values).toDF(*names)
         kinds = {field.name: field.dataType.simpleString() for field in schema or text.schema}
         return conform_schema(text, kinds)
 

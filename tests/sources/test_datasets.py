@@ -1,4 +1,3 @@
-from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -37,7 +36,7 @@ ROWS = st.lists(
 def test_text_formats_read_back_exactly(spark, text_format, rows):
     written = frame(spark, "a string, x double, day date, at timestamp_ntz, z string", rows)
     read = Output(spark).publish("rows", written.coalesce(1), text_format)
-    assert Counter(rows_of(read)) == Counter(rows)
+    assert rows_of(read) == rows
 
 
 def test_text_files_have_a_header_and_na(spark, tmp_path):
@@ -122,9 +121,13 @@ def test_a_long_running_table_retires_only_the_versions_that_it_wrote(spark, tmp
 
 
 @pytest.mark.parametrize("note", ["plain", "two\nlines"])
-def test_an_export_is_read_back_by_several_tasks(spark, tmp_path, note):
+def test_an_export_reads_back_whole_when_it_is_split_over_tasks(spark, tmp_path, note):
     rows = spark.range(3000, numPartitions=1).withColumn("note", F.lit(note))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+    splitting = {
+        "spark.sql.files.maxPartitionBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, splitting):
         read = Dataset(spark, str(tmp_path), TSV).write(rows)
         assert read.rdd.getNumPartitions() > 1
     assert_rows(read, rows_of(rows))
