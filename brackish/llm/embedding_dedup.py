@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish.llm.groups import local_roots, with_component_ids
-from brackish.llm.rows import shuffle_partitions
+from brackish.llm.rows import shuffle_partitions, spread_groups
 from brackish.llm.vectors import merge_copies, unit_vectors
 from brackish.operators.joins import lookup
 from brackish.operators.ordered import number_rows
@@ -30,6 +30,10 @@ from brackish.sources.files import materialize
 
 _PARTS_PER_CUT = 8
 _SHORTEST_INTERVAL = 512
+# A task holds two blocks, each of at most 32 MB in double precision.
+_BLOCK_COMPONENTS = 2**22
+# With fewer blocks, one pair of them would be the whole table.
+_FEWEST_BLOCKS = 3
 # Keeps rounding from ruling out a pair that is exactly at the threshold.
 _MARGIN = 1e-7
 
@@ -52,7 +56,7 @@ def embedding_groups(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     grid_axes: int = 8,
-    block_size: int = 8192,
+    block_size: int | None = None,
 ) -> DataFrame:
     """Each row's `vec_id`, `n_links`, `component_id` and whether it is `kept`.
 
@@ -60,12 +64,15 @@ def embedding_groups(
     `n_links` counts the other rows linked directly, `component_id` is the smallest id that links
     lead to, and the rows with that id are kept. Repeated rows link with each other. A vector that
     is null, zero, of an unusual length or has a null or non-finite component links with nothing.
-    Other columns are left out.
+    Other columns are left out. No result depends on `block_size`, by default `largest_block`.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("the threshold must be a cosine")
     rows, distinct, dimensions = merge_copies(embeddings, id_column, vector_column)
     grid = Grid(principal_axes(distinct, dimensions)[:, :grid_axes], threshold)
+    if block_size is None:
+        cores = embeddings.sparkSession.sparkContext.defaultParallelism
+        block_size = largest_block(distinct.count(), dimensions, cores)
     nodes = in_grid_order(distinct, grid, block_size)
     found = materialize(_join_blocks(nodes, block_pairs(nodes, grid), grid))
 
@@ -83,6 +90,15 @@ def embedding_groups(
     )
 
 
+def largest_block(vectors: int, dimensions: int, cores: int) -> int:
+    """The most vectors per block that fit a task's memory and leave each core a pair of blocks.
+
+    A vector is shuffled once for every block that its own block meets, so fewer blocks move less.
+    """
+    blocks = max(math.ceil((math.sqrt(8 * cores + 1) - 1) / 2), _FEWEST_BLOCKS)
+    return max(min(math.ceil(vectors / blocks), _BLOCK_COMPONENTS // dimensions), 1)
+
+
 def principal_axes(vectors: DataFrame, dimensions: int) -> np.ndarray:
     """The principal axes of all unit vectors as columns, that of the largest variance first."""
 
@@ -165,11 +181,16 @@ def _join_blocks(nodes: DataFrame, pairs: DataFrame, grid: Grid) -> DataFrame:
         roots = local_roots(map(counted, found), len(rows))
         return pa.table({"node": names, "links": links, "root": names[roots]}).filter(links > 0)
 
-    members = pairs.withColumn("block", F.explode(F.array_distinct(F.array("a", "b"))))
+    # Pairs are dealt out in turn, as hashing would give one task several of a few long ones.
+    tasks = shuffle_partitions(nodes)
+    members = pairs.selectExpr(
+        "*",
+        f"int((b * (b + 1) div 2 + a) % {tasks}) AS task",
+        "explode(array_distinct(array(a, b))) AS block",
+    ).join(nodes.select("block", "node", "copies", "vector"), "block")
     return (
-        members.join(nodes.select("block", "node", "copies", "vector"), "block")
-        .repartition(shuffle_partitions(nodes), "a", "b")
-        .groupBy("a", "b")
+        spread_groups(members, "task", tasks)
+        .groupBy("task", "a", "b")
         .applyInArrow(join, "node bigint, links bigint, root bigint")
     )
 

@@ -11,6 +11,7 @@ from brackish.llm.embedding_dedup import (
     block_pairs,
     embedding_groups,
     in_grid_order,
+    largest_block,
     principal_axes,
 )
 from brackish.llm.vectors import merge_copies
@@ -49,6 +50,14 @@ def test_distant_blocks_are_skipped_and_no_near_ones(spark):
     assert {*map(tuple, blocks[np.argwhere(np.triu(units @ units.T >= 0.98))])} <= pairs
 
 
+def test_blocks_are_as_large_as_memory_and_idle_cores_allow():
+    assert largest_block(10**9, dimensions=64, cores=4000) == 65_536
+    assert largest_block(10**9, dimensions=4096, cores=4000) == 1024
+    assert largest_block(100_000, dimensions=64, cores=55) == 10_000
+    assert largest_block(900, dimensions=64, cores=1) == 300
+    assert largest_block(0, dimensions=1, cores=8) == 1
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 0], [1, 0, 0], [0, 0]]
     usable = [(1, [1, 0]), (1, [1, 0]), (2, [1e300, 4e299]), (3, [1e-300, 9e-301]), (4, [-1, 0])]
