@@ -7,7 +7,9 @@ intervals. Two intervals whose bounds on these axes are more than epsilon apart
 
 Spark does the cutting down to blocks, from their bounds alone, and one task goes on with each pair
 of blocks that is left. How much is skipped depends on the data: vectors that spread evenly over
-many dimensions fill only a few cells, and then nearly all blocks have to be compared.
+many dimensions fill only a few cells, and then nearly all blocks have to be compared. Between the
+shortest intervals, a bound from the leading half of the axes still rules out most vectors, and only
+the others have their cosines computed in full.
 """
 
 from __future__ import annotations
@@ -15,13 +17,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brackish.llm.groups import local_roots, with_component_ids
+from brackish.llm.groups import local_roots, spanning_links, with_component_ids
 from brackish.llm.rows import shuffle_partitions, spread_groups
 from brackish.llm.vectors import merge_copies, unit_vectors
 from brackish.operators.joins import lookup
@@ -69,12 +72,14 @@ def embedding_groups(
     if not -1 <= threshold <= 1:
         raise ValueError("the threshold must be a cosine")
     rows, distinct, dimensions = merge_copies(embeddings, id_column, vector_column)
-    grid = Grid(principal_axes(distinct, dimensions)[:, :grid_axes], threshold)
+    axes = principal_axes(distinct, dimensions)
+    grid = Grid(axes[:, :grid_axes], threshold)
     if block_size is None:
         cores = embeddings.sparkSession.sparkContext.defaultParallelism
         block_size = largest_block(distinct.count(), dimensions, cores)
     nodes = in_grid_order(distinct, grid, block_size)
-    found = materialize(_join_blocks(nodes, block_pairs(nodes, grid), grid))
+    sketch_axes = axes[:, : dimensions // 2]
+    found = materialize(_join_blocks(nodes, block_pairs(nodes, grid), grid, sketch_axes))
 
     labels = with_component_ids(
         nodes.select("node", "digest", "copies", "first_id"),
@@ -163,7 +168,9 @@ def block_pairs(nodes: DataFrame, grid: Grid) -> DataFrame:
     return pairs
 
 
-def _join_blocks(nodes: DataFrame, pairs: DataFrame, grid: Grid) -> DataFrame:
+def _join_blocks(
+    nodes: DataFrame, pairs: DataFrame, grid: Grid, sketch_axes: np.ndarray
+) -> DataFrame:
     """Per pair of blocks, each linked `node` with its number of `links` and a `root` it reaches."""
 
     def join(rows: pa.Table) -> pa.Table:
@@ -173,12 +180,13 @@ def _join_blocks(nodes: DataFrame, pairs: DataFrame, grid: Grid) -> DataFrame:
         second = slice(np.count_nonzero(blocks < blocks[-1]), len(rows))
         links = np.zeros(len(rows), np.int64)
 
-        def counted(ends: np.ndarray) -> np.ndarray:
-            np.add.at(links, ends.ravel(), copies[ends[::-1]].ravel())
-            return ends
+        def counted(linked: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+            links[ours] += np.einsum("ij,j->i", linked, copies[theirs])
+            links[theirs] += np.einsum("ij,i->j", linked, copies[ours])
+            return spanning_links(linked, ours, theirs)
 
-        found = _join_intervals(unit_vectors(rows["vector"]), first, second, grid)
-        roots = local_roots(map(counted, found), len(rows))
+        found = _link_matrices(unit_vectors(rows["vector"]), first, second, grid, sketch_axes)
+        roots = local_roots(starmap(counted, found), len(rows))
         return pa.table({"node": names, "links": links, "root": names[roots]}).filter(links > 0)
 
     # Pairs are dealt out in turn, as hashing would give one task several of a few long ones.
@@ -195,22 +203,48 @@ def _join_blocks(nodes: DataFrame, pairs: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def _join_intervals(
-    units: np.ndarray, first: slice, second: slice, grid: Grid
-) -> Iterator[np.ndarray]:
-    """Batches of the linked pairs between two intervals, equal or disjoint, each pair once."""
-    positions = grid.axes.T @ units.T
+def _near_intervals(
+    positions: np.ndarray, first: slice, second: slice, epsilon: float
+) -> Iterator[tuple[slice, slice]]:
+    """Cut two intervals, equal or disjoint, into the pairs of short ones that may hold links."""
     pending = [(first, second)]
     while pending:
         a, b = sorted(pending.pop(), key=lambda interval: interval.start - interval.stop)
         ours, theirs = positions[:, a], positions[:, b]
         gaps = np.maximum(ours.min(1) - theirs.max(1), theirs.min(1) - ours.max(1)).clip(0)
-        if gaps @ gaps > grid.epsilon**2:
+        if gaps @ gaps > epsilon**2:
             continue
         if a.stop - a.start > _SHORTEST_INTERVAL:
             middle = (a.start + a.stop) // 2
             low, high = slice(a.start, middle), slice(middle, a.stop)
             pending += [(low, low), (low, high), (high, high)] if a == b else [(low, b), (high, b)]
-        elif (linked := units[a] @ units[b].T >= grid.threshold).any():
-            ends = np.nonzero(np.triu(linked, 1) if a == b else linked)
-            yield np.stack([ends[0] + a.start, ends[1] + b.start])
+        else:
+            yield a, b
+
+
+def _sketches(units: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Shorter vectors in single precision whose products are no less than the cosines.
+
+    A sketch is the position on the axes and the length of what they leave out. Multiplying two such
+    lengths takes the parts left out to point the same way, which is the most they can add.
+    """
+    leading = units @ axes
+    rest = np.sqrt((1 - np.vecdot(leading, leading)).clip(0))
+    return np.column_stack([leading, rest]).astype(np.float32)
+
+
+def _link_matrices(
+    units: np.ndarray, first: slice, second: slice, grid: Grid, sketch_axes: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The links between two intervals, each once, as matrices with their rows and columns."""
+    sketches = _sketches(units, sketch_axes)
+    # Rounding takes less than this from a product of sketches.
+    least = grid.threshold - (sketches.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    for a, b in _near_intervals(grid.axes.T @ units.T, first, second, grid.epsilon):
+        ours = a.start + np.flatnonzero((sketches[b] @ sketches[a].T).max(axis=0) >= least)
+        theirs = np.arange(b.start, b.stop)
+        linked = units[ours] @ units[b].T >= grid.threshold
+        if a == b:
+            linked &= ours[:, None] < theirs
+        if linked.any():
+            yield linked, ours, theirs

@@ -13,6 +13,21 @@ from brackish.operators.joins import lookup
 from brackish.sources.files import materialize
 
 
+def spanning_links(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Some of a boolean matrix's links that connect the same nodes as all of them.
+
+    Every node's first link is taken, and then those that still join different groups. In a crowd
+    of near copies that leaves about one link per node instead of one per pair.
+    """
+    down, across = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+    ours = np.concatenate([down, linked.argmax(axis=0)[across]])
+    theirs = np.concatenate([linked.argmax(axis=1)[down], across])
+    roots = lowest_connected(np.stack([ours, len(rows) + theirs]), len(rows) + len(columns))
+    bridges = np.flatnonzero(linked & (roots[: len(rows), None] != roots[len(rows) :]))
+    ours, theirs = np.hstack([(ours, theirs), np.divmod(bridges, len(columns))])
+    return np.stack([rows[ours], columns[theirs]])
+
+
 def local_roots(links: Iterable[np.ndarray], size: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest node that batches of links connect each to.
 

@@ -4,6 +4,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from brackish.llm import jobs
 from brackish.llm.embedding_dedup import (
@@ -14,6 +15,7 @@ from brackish.llm.embedding_dedup import (
     largest_block,
     principal_axes,
 )
+from brackish.llm.groups import spanning_links
 from brackish.llm.vectors import merge_copies
 from brackish.sql_specs import sql_spec
 from tests.helpers import assert_rows, rows_of
@@ -58,6 +60,27 @@ def test_blocks_are_as_large_as_memory_and_idle_cores_allow():
     assert largest_block(0, dimensions=1, cores=8) == 1
 
 
+def test_cosines_closer_to_the_threshold_than_single_precision_are_told_apart(spark):
+    # Within half the dimensions the bound equals the cosine, so only its rounding is in play.
+    random, vectors = np.random.default_rng(5), []
+    for pair in range(200):
+        along, across = np.linalg.qr(random.normal(size=(48, 2))).Q.T
+        cosine = 0.9 + (1e-11 if pair % 2 else -1e-11)
+        vectors += [along, cosine * along + math.sqrt(1 - cosine**2) * across]
+    embeddings = embedding_frame(spark, enumerate(np.pad(vectors, [(0, 0), (0, 48)])))
+    found = embedding_groups(embeddings).select("vec_id", "n_links")
+    assert_rows(found, [(i, i // 2 % 2) for i in range(400)])
+
+
+@pytest.mark.parametrize("density", [0.01, 0.03, 0.1, 0.9, 1.0])
+def test_spanning_links_connect_what_all_links_do(density):
+    linked = np.random.default_rng(6).random((60, 40)) < density
+    kept = spanning_links(linked, np.arange(60), np.arange(60, 100)).T.tolist()
+    every = (np.argwhere(linked) + [0, 60]).tolist()
+    assert smallest_reachable(range(100), kept) == smallest_reachable(range(100), every)
+    assert density < 1 or len(kept) == 100
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 0], [1, 0, 0], [0, 0]]
     usable = [(1, [1, 0]), (1, [1, 0]), (2, [1e300, 4e299]), (3, [1e-300, 9e-301]), (4, [-1, 0])]
