@@ -13,6 +13,7 @@ from brackish.operators.columns import blank_to_null
 from brackish.operators.ranking import first_per_key
 from brackish.schemas import FACILITY_SNAPSHOTS
 from brackish.sources.datasets import Output
+from brackish.sources.files import materialize
 from brackish.sources.tables import code_table, read_table
 
 PERMIT = "pgm_sys_id"
@@ -60,6 +61,9 @@ def update_register(snapshots: DataFrame, output: Output) -> DataFrame:
         snapshots = snapshots.where(F.col("snapshot_date") > date.fromisoformat(applied.label))
 
     pending = download_dates(snapshots)
+    if len(pending) > 1:
+        # Otherwise each download of a backlog would scan all the others too.
+        snapshots = materialize(snapshots, ["snapshot_date"]).select(*snapshots.columns)
     if pending:
         quarantine = output.keyed_table("permits_without_id", ["snapshot_date"])
         quarantine.upsert(snapshots.where(~present(PERMIT)))

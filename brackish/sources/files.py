@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,15 +79,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Compute a frame once into a table in a scratch folder, where it outlives any executor.
 
     This cuts the lineage as `DataFrame.checkpoint` does, but Spark then knows the real size and can
     decide on a broadcast. After a checkpoint it keeps its estimate, which every join multiplies.
+    The `partition_by` columns come last, and a filter on them reads only the matching subfolders.
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 

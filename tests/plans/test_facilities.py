@@ -1,7 +1,12 @@
 from datetime import date
 
-from brackish.plans.facilities.register import apply_download, changes_between_downloads
+from brackish.plans.facilities.register import (
+    apply_download,
+    changes_between_downloads,
+    update_register,
+)
 from brackish.schemas import FACILITY_SNAPSHOTS
+from brackish.sources.datasets import Output
 from tests.helpers import assert_rows, rows_of, table_frame
 
 FIRST, SECOND, THIRD = (date(2022, 8, day) for day in (1, 8, 22))
@@ -46,3 +51,18 @@ def test_applying_a_download_twice_changes_nothing(spark):
         [("gone", "A", FIRST, FIRST, False), ("kept", None, FIRST, SECOND, True)],
     )
     assert_rows(apply_download(once, latest), rows_of(once))
+
+
+def test_each_download_of_a_backlog_reads_only_its_own_rows(spark, monkeypatch):
+    filters = []
+
+    def recording(register, download):
+        scan = download._jdf.queryExecution().sparkPlan().collectLeaves().head()
+        filters.append(scan.partitionFilters().toString())
+        return apply_download(register, download)
+
+    monkeypatch.setattr("brackish.plans.facilities.register.apply_download", recording)
+    backlog = downloads(spark, [(SECOND, "P", "New"), (FIRST, "P", "Old"), (FIRST, "Q", "Gone")])
+    register = update_register(backlog, Output(spark, None))
+    assert_rows(register.select("primary_name", "active"), [("New", True), ("Gone", False)])
+    assert all(str(day) in pruning for day, pruning in zip([FIRST, SECOND], filters, strict=True))
