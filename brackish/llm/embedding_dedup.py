@@ -26,15 +26,13 @@ from pyspark.sql import functions as F
 
 from brackish.llm.groups import local_roots, spanning_links, with_component_ids
 from brackish.llm.rows import shuffle_partitions, spread_groups
-from brackish.llm.vectors import merge_copies, unit_vectors
+from brackish.llm.vectors import fitting_memory, merge_copies, unit_vectors
 from brackish.operators.joins import lookup
 from brackish.operators.ordered import number_rows
 from brackish.sources.files import materialize
 
 _PARTS_PER_CUT = 8
 _SHORTEST_INTERVAL = 512
-# A task holds two blocks, each of at most 32 MB in double precision.
-_BLOCK_COMPONENTS = 2**22
 # With fewer blocks, one pair of them would be the whole table.
 _FEWEST_BLOCKS = 3
 # Keeps rounding from ruling out a pair that is exactly at the threshold.
@@ -101,7 +99,7 @@ def largest_block(vectors: int, dimensions: int, cores: int) -> int:
     A vector is shuffled once for every block that its own block meets, so fewer blocks move less.
     """
     blocks = max(math.ceil((math.sqrt(8 * cores + 1) - 1) / 2), _FEWEST_BLOCKS)
-    return max(min(math.ceil(vectors / blocks), _BLOCK_COMPONENTS // dimensions), 1)
+    return fitting_memory(math.ceil(vectors / blocks), dimensions)
 
 
 def principal_axes(vectors: DataFrame, dimensions: int) -> np.ndarray:

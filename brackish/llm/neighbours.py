@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from brackish.llm.hnsw import NO_NODE, WAVE, Graph
 from brackish.llm.ragged import Ragged
 from brackish.llm.rows import spread_groups
-from brackish.llm.vectors import checked_vectors, merge_copies, unit_vectors
+from brackish.llm.vectors import checked_vectors, fitting_memory, merge_copies, unit_vectors
 from brackish.operators.joins import lookup
 from brackish.operators.ranking import head_per_key
 from brackish.schemas import ddl
@@ -53,13 +53,14 @@ def build_index(
 
     A vector that is null, zero, of an unusual length or has a null or non-finite component takes
     no part. Equal vectors share a node, so any number of copies crowds neither a graph nor a task.
-    A new node links to `degree` of the `beam` nearest that a search for it finds.
+    A new node links to `degree` of the `beam` nearest that a search for it finds. Shards of long
+    vectors are made smaller, to fit a task's memory.
     """
     if not 2 <= degree <= beam:
         raise ValueError("the degree must be at least 2 and at most the beam")
     named = embeddings.where(F.col(id_column).isNotNull())
     rows, distinct, dimensions = merge_copies(named, id_column, vector_column)
-    shards = max(math.ceil(distinct.count() / shard_size), min_shards)
+    shards = max(math.ceil(distinct.count() / fitting_memory(shard_size, dimensions)), min_shards)
     dealt = distinct.selectExpr(
         f"int(pmod(digest[0], {shards})) AS shard", "digest", "first_id", "vector"
     )
@@ -93,7 +94,7 @@ def search_index(
     """
     asked = checked_vectors(queries, id_column, vector_column, index.dimensions).dropna().distinct()
     asked = materialize(asked.toDF("query_id", "query"))
-    blocks = max(math.ceil(asked.count() / block_size), 1)
+    blocks = max(math.ceil(asked.count() / fitting_memory(block_size, index.dimensions)), 1)
     shards, searches, degree = index.shards, blocks * index.shards, index.degree
 
     # There is one search for every block of queries and every shard.

@@ -18,6 +18,8 @@ _HAS_DIRECTION = (
 )
 # 128 bits stand for a vector in joins, which then need not move the vector itself.
 _DIGEST = "IF(vector IS NULL, NULL, array(xxhash64(vector), xxhash64(1, vector))) AS digest"
+# So many components take 32 MB in double precision.
+_COMPONENTS_AT_ONCE = 2**22
 
 
 class Embeddings(NamedTuple):
@@ -62,6 +64,11 @@ def merge_copies(frame: DataFrame, id_column: str, vector_column: str) -> Embedd
     return Embeddings(rows.selectExpr("id", _DIGEST), materialize(distinct), dimensions)
 
 
+def fitting_memory(vectors: int, dimensions: int) -> int:
+    """Lower a number of vectors to what a task can hold on either side of a comparison."""
+    return max(min(vectors, _COMPONENTS_AT_ONCE // dimensions), 1)
+
+
 def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more usable vectors as the rows of a matrix of doubles, scaled to length 1."""
     matrix = np.array(pc.list_flatten(vectors), np.float64).reshape(len(vectors), -1)

@@ -54,6 +54,12 @@ def test_shards_and_query_blocks_are_merged(spark, crowded):
     assert 0.9 <= recall(search_index(index, queries, beam=64), exact) <= 1
 
 
+def test_long_vectors_make_smaller_shards(spark, crowded, monkeypatch):
+    monkeypatch.setattr("brackish.llm.vectors._COMPONENTS_AT_ONCE", 50 * 32)
+    index = build_index(embedding_frame(spark, enumerate(crowded[:200])), min_shards=1)
+    assert (index.shards, index.nodes.count()) == (4, 200)
+
+
 def test_copies_ties_and_odd_vectors(spark):
     copies = [(i, [1, 0]) for i in (9, 8, 7, 6, 5, 5, 4)]
     unusable = enumerate([None, [0, 0], [1, None], [math.nan, 0], [1, 0, 0]], 20)
