@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from brackish.jobs import JOBS
@@ -17,14 +17,18 @@ from brackish.sources.formats import CSV, PARQUET, TSV
 _FORMATS = {"parquet": PARQUET, "tsv": TSV, "csv": CSV}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="brackish", description="Curate, report on and analyse coastal water-quality data."
-    )
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+def build_parser(
+    jobs: Mapping[str, Callable] = JOBS,
+    program: str = "brackish",
+    purpose: str = "Curate, report on and analyse coastal water-quality data.",
+) -> argparse.ArgumentParser:
+    """A command for each job, which takes a session, a data folder and then its options."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
+    commands = parser.add_subparsers(dest="job_name", metavar="JOB", required=True)
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.set_defaults(job=job)
         command.add_argument("--data", required=True, help="folder that holds the input tables")
         command.add_argument("--output", help="folder to publish in; without it, rows are shown")
         if not _publishes_itself(job):
@@ -35,24 +39,29 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
+    parser = parser or build_parser()
+    options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("brackish").setLevel(logging.INFO)
     try:
-        _run(JOBS[options.pop("job")], **options)
+        _run(**options)
     except (FileNotFoundError, UnusableInputError) as refusal:
-        raise SystemExit(f"brackish: {refusal}") from None
+        raise SystemExit(f"{parser.prog}: {refusal}") from None
 
 
-def _run(job: Callable, data: str, output: str | None, format: str = "parquet", **options) -> None:
+def _run(
+    job_name: str, job: Callable, data: str, output: str | None, format: str = "parquet", **options
+) -> None:
     spark = build_session()
     if _publishes_itself(job):
         result = job(spark, data, output, **options)
     else:
         result = job(spark, data, **options)
         if output:
-            Output(spark, output).publish(job.__name__, result, _FORMATS[format])
+            Output(spark, output).publish(job_name, result, _FORMATS[format])
     if not output:
         result.show()
 

@@ -4,7 +4,7 @@ import pytest
 
 from brackish import cli
 from brackish.sources.datasets import Dataset
-from brackish.sources.formats import TSV
+from brackish.sources.formats import PARQUET, TSV
 
 
 def test_job_arguments_become_options():
@@ -35,3 +35,13 @@ def test_without_an_output_folder_rows_are_shown(spark, small_data, capsys):
 def test_an_absent_input_ends_the_command_with_a_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="has no nwis_catalog"):
         cli.main(["available_gauges", "--data", str(tmp_path)])
+
+
+def test_other_jobs_are_published_under_the_name_of_their_command(spark, small_data, tmp_path):
+    def numbers(spark, data_dir, count=1):
+        """Count up."""
+        return spark.range(count)
+
+    parser = cli.build_parser({"counted": numbers})
+    cli.main(["counted", "--data", small_data, "--output", str(tmp_path), "--count", "3"], parser)
+    assert Dataset(spark, str(tmp_path / "counted"), PARQUET).read().count() == 3
