@@ -16,6 +16,7 @@ from brackish.llm import bpe, language, neighbours, packing, quality, sharding,
 from brackish.llm.embedding_dedup import embedding_groups
 from brackish.llm.token_counts import count_tokens
 from brackish.llm.vocabulary import ID_BYTES, Vocabulary
+from brackish.sources import files
 
 TOKENIZER = "byte_bpe_50k"
 SHINGLE_WORDS = 3
@@ -37,12 +38,18 @@ URL_RULES = (
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    path = f"{data_dir}/{table}.parquet"
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"{data_dir} has no {table}.parquet")
+    return spark.read.parquet(path)
 
 
 def tokenizer_file(suffix: str, tokenizer_dir: str | None = None) -> Path:
     """The tokenizer's file in the given folder, or else in the one that TOKENIZER_DIR names."""
-    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], f"{TOKENIZER}.{suffix}")
+    name, folder = f"{TOKENIZER}.{suffix}", tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise FileNotFoundError(f"pass the folder that holds {name}, or set TOKENIZER_DIR")
+    return Path(folder, name)
 
 
 def held_out() -> Column:
@@ -153,3 +160,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_language(documents, learn_languages(documents)).select(
         "doc_id", held_out(), "lang_pred", "score", "rejected", "cross_entropy"
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        simhash_groups,
+        packed_sequences,
+        bpe_round_trip,
+        embedding_duplicates,
+        nearest_embeddings,
+        quality_scores,
+        url_verdicts,
+        mixture_shards,
+        document_token_counts,
+        document_languages,
+    )
+}
