@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brackish import cli
 from brackish.llm import jobs
 from brackish.llm.language import identify_language
 from brackish.llm.quality import score_quality
@@ -64,3 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _with_whole_row(docs: DataFrame, *inputs: str) -> DataFrame:
     """Set the rows aside as a struct, so that no finding replaces a column of the same name."""
     return docs.select(F.struct("*").alias("row"), *inputs)
+
+
+if __name__ == "__main__":
+    cli.main(parser=cli.build_parser({"packed_corpus": run}, "corpus_pipeline", __doc__))
