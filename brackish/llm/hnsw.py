@@ -19,6 +19,10 @@ from brackish.llm.ragged import Ragged
 NO_NODE = -1
 WAVE = 256
 _NO_CANDIDATE = np.iinfo(np.int64).max
+# A step visits this share of the beam, so that a wider beam is not sorted more often.
+_SHARE_PER_STEP = 1 / 16
+# Vectors are gathered in portions that stay in the processor's cache until they are multiplied.
+_CACHE_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,11 @@ class Graph:
         return self.links.offsets[nodes, None] + np.arange(first, (layer + 2) * self.degree)
 
     def _candidates(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        cosines = self.units.take(nodes, axis=0) @ queries[:, :, None]
+        cosines = np.empty((*nodes.shape, 1), np.float32)
+        step = _CACHE_BYTES // (max(nodes.shape[1], 1) * self.units[0].nbytes) + 1
+        for start in range(0, len(nodes), step):
+            some = slice(start, start + step)
+            np.matmul(self.units.take(nodes[some], axis=0), queries[some, :, None], cosines[some])
         return _as_candidates(cosines[:, :, 0], nodes)
 
     def _explore(
@@ -69,20 +77,23 @@ class Graph:
         """Best-first search of a layer, until each query has visited all its `beam` nearest."""
         found = np.full((len(queries), beam), _NO_CANDIDATE)
         found[:, :1] = self._candidates(queries, entries[:, None])
-        # The spare last column takes the marks for empty slots.
-        seen = np.zeros((len(queries), len(self.units) + 1), bool)
+        on_layer = np.count_nonzero(self.links.lengths() >= (layer + 2) * self.degree)
+        unseen = _Unseen(len(queries), on_layer)
         active, best = np.arange(len(queries)), found.copy()
-        seen[active, entries] = True
+        unseen.take(active, entries[:, None])
         while len(active):
-            nearest = np.arange(len(active)), (best & 1).argmin(axis=1)
-            if (done := best[nearest] & 1 == 1).any():
+            visited = (best & 1).astype(bool)
+            if (done := visited.all(axis=1)).any():
                 found[active[done]] = best[done]
                 active, best, queries = active[~done], best[~done], queries[~done]
                 continue
-            best[nearest] |= 1
-            around = self.links.values[self._slots(_nodes(best[nearest]), layer)]
-            fresh = np.where(seen[active[:, None], around], NO_NODE, around)
-            seen[active[:, None], around] = True
+            rows = np.arange(len(active))[:, None]
+            nearest = visited.argsort(axis=1, kind="stable")[:, : math.ceil(beam * _SHARE_PER_STEP)]
+            # A query with too few nodes left to visit takes its nearest several times.
+            nearest = np.where(visited[rows, nearest], nearest[:, :1], nearest)
+            best[rows, nearest] |= 1
+            around = self.links.values.take(self._slots(_nodes(best[rows, nearest]), layer))
+            fresh = unseen.take(active, around.reshape(len(active), -1))
             best = np.sort(np.hstack([best, self._candidates(queries, fresh)]))[:, :beam]
         return found
 
@@ -136,6 +147,26 @@ class Graph:
         return np.take_along_axis(np.where(taken, nodes, NO_NODE), first_taken, axis=1)
 
 
+class _Unseen:
+    """For each query, the nodes that it has not met yet."""
+
+    def __init__(self, queries: int, nodes: int):
+        # Before each query's flags lies one for `NO_NODE`, which is never set.
+        self.starts = np.arange(queries) * (nodes + 1) + 1
+        self.flags = np.ones(queries * (nodes + 1), bool)
+        self.flags[self.starts + NO_NODE] = False
+
+    def take(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Meet a row of nodes per query, and return the new ones, once each, among `NO_NODE`s."""
+        places = self.starts[queries, None] + nodes
+        new = self.flags.take(places)
+        self.flags[places] = False
+        nodes = np.sort((nodes - NO_NODE) * new + NO_NODE)
+        nodes = nodes[:, nodes.shape[1] - np.count_nonzero(new, axis=1).max() :]
+        nodes[:, 1:][nodes[:, 1:] == nodes[:, :-1]] = NO_NODE
+        return nodes
+
+
 def _as_candidates(cosines: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     distances = np.abs(1 - cosines).view(np.int32).astype(np.int64)
     return np.where(nodes == NO_NODE, _NO_CANDIDATE, distances << 32 | nodes << 1)

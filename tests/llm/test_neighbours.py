@@ -44,6 +44,14 @@ def test_a_graph_is_layered_and_finds_neighbours_with_a_narrow_beam(crowded):
     assert np.mean([np.isin(*pair) for pair in zip(exact, found)]) >= 0.9
 
 
+@pytest.mark.parametrize("size", [1, 2, 17, 300])
+def test_a_beam_as_wide_as_the_graph_meets_every_node_once(size):
+    units = unit(np.random.default_rng(size).normal(size=(size, 8)))
+    found = Graph.build(units, degree=16, beam=64).search(units[:20], beam=size + 1)
+    assert (np.sort(found) == [NO_NODE, *range(size)]).all()
+    assert found[:, 0].tolist() == list(range(len(found)))
+
+
 def test_shards_and_query_blocks_are_merged(spark, crowded):
     embeddings = embedding_frame(spark, enumerate(crowded))
     index = build_index(embeddings, shard_size=1000, min_shards=1)
