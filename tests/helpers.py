@@ -74,11 +74,9 @@ def write_table(folder: Path, table: schemas.Table, rows: Iterable[Mapping]) ->
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with the tables of a data folder as views."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            path = Path(data_dir, f"{table.name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(table.name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
