@@ -12,8 +12,20 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brackish.llm import bpe, language, neighbours, packing, quality, sharding, simhash, urls
+from brackish.llm import (
+    bpe,
+    credentials,
+    language,
+    merkle,
+    neighbours,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    urls,
+)
 from brackish.llm.embedding_dedup import embedding_groups
+from brackish.llm.runs import find_runs
 from brackish.llm.token_counts import count_tokens
 from brackish.llm.vocabulary import ID_BYTES, Vocabulary
 from brackish.sources import files
@@ -28,6 +40,8 @@ MIN_QUALITY = 0.7
 QUALITY_METADATA = ("n_chars",)
 SHARDS = 24
 TOKEN_LIMIT = 512
+MIN_RUN_WORDS = 12
+MANIFEST_FANOUT = 3
 URL_RULES = (
     (urls.ALLOW, "com", "/"),
     (urls.BLOCK, "example.com", "/en/"),
@@ -72,6 +86,39 @@ def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def run_report(documents: DataFrame) -> DataFrame:
+    """Each document's number of runs, its longest run, and digests of all runs and of the rest.
+
+    Of equally long runs the first counts, and without any its four columns are null.
+    """
+    longest = F.expr("get(runs, int(array_position(runs.length, array_max(runs.length))) - 1)")
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period)
+    )
+    return (
+        find_runs(documents.select("doc_id", "text"), MIN_RUN_WORDS)
+        .withColumn("longest", longest)
+        .select(
+            "doc_id",
+            F.size("runs").cast("bigint").alias("n_runs"),
+            "longest.*",
+            F.expr("1000 * longest.length div longest.period AS exponent_milli"),
+            F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def verification_report(documents: DataFrame, copy: DataFrame) -> DataFrame:
+    """Build the documents' manifest and check a copy against it, with a digest of each proof."""
+    manifest = merkle.build_manifest(documents, fanout=MANIFEST_FANOUT)
+    siblings = F.transform("proof", lambda step: F.concat(step["left"], step["right"]))
+    proof = F.sha2(F.concat_ws("", siblings), 256).alias("proof_sha256")
+    return merkle.verify(manifest, copy).select(
+        "doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified"
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose fingerprints are linked by steps of at most three bits."""
     documents = read(spark, data_dir, "documents")
@@ -162,6 +209,39 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where each document repeats itself for twelve words or more."""
+    return run_report(read(spark, data_dir, "documents"))
+
+
+def verified_manifest(spark: SparkSession, data_dir: str, copy_dir: str | None = None) -> DataFrame:
+    """Prove every document against one root, and check the documents of another folder with that.
+
+    Without `copy_dir`, the folder's own documents are read again and checked.
+    """
+    documents = read(spark, data_dir, "documents")
+    return verification_report(documents, read(spark, copy_dir or data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the secrets in every document, with counts and a digest of those of the strong kinds."""
+    strong = [kind.name for kind in credentials.STRONG_KINDS]
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*names))
+
+    def spelt(spans: Column) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.concat_ws(",", texts)
+
+    return credentials.find_secrets(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("bigint").alias(f"n_{name}") for name in strong),
+        F.sha2(spelt(of_kinds(*strong)), 256).alias("base_sha256"),
+        spelt(F.col("secrets")).alias("spans"),
+    )
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -175,5 +255,8 @@ JOBS = {
         mixture_shards,
         document_token_counts,
         document_languages,
+        periodic_runs,
+        verified_manifest,
+        secret_spans,
     )
 }
