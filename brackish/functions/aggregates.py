@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -34,6 +35,13 @@ def ordered_concat(text: str, order: str, separator: str = ", ") -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], separator)
 
 
+def content_digest(columns: Sequence[str]) -> Column:
+    """A short text that changes with the group's rows and their repeats, but not their order."""
+    # The hash passes over nulls, so it is also told where they are.
+    hashes = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(19, 0)")
+    return F.concat_ws(":", F.count("*"), F.sum(hashes))
+
+
 @dataclass(frozen=True)
 class ExactMean:
     """A mean that rounds the same way however its rows are split over tasks or batches.

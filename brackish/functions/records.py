@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,19 +29,65 @@ def without_byte_order_mark(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, _BYTE_ORDER_MARK, "")
 
 
-def split_lines(text: ColumnOrName) -> Column:
-    """The non-empty lines of a text whose lines end in LF or CRLF."""
-    return F.array_remove(F.split(text, r"\r?\n"), "")
+@dataclass(frozen=True)
+class Layout:
+    """How a text falls into records.
 
+    `pieces` gives all of them, empty ones included. `whole_records` is the pattern for all that
+    have ended, at the start of a text that may be cut off anywhere.
+    """
 
-def split_csv_records(text: ColumnOrName) -> Column:
-    """The non-empty records of CSV text. A line break within quotes stays in its record."""
-    records = F.regexp_extract_all(without_byte_order_mark(text), F.lit(_CSV_RECORD), 1)
-    return F.array_remove(records, "")
+    pieces: Callable[[ColumnOrName], Column]
+    whole_records: str
+
+    def split(self, text: ColumnOrName) -> Column:
+        """The non-empty records."""
+        return F.array_remove(self.pieces(text), "")
+
+    def slices(self, content: str, slice_bytes: int) -> Column:
+        """Cut UTF-8 bytes into slices, each a `text` with the number of records `earlier`.
+
+        A slice ends with the last record before a multiple of `slice_bytes`. Only the bytes since
+        the cut before are searched for that, and a short text is not searched at all.
+        """
+
+        def between(start: Column, stop: Column) -> Column:
+            return F.substring(content, start + 1, stop - start)
+
+        def cut_before(cuts: Column, stop: Column) -> Column:
+            start, earlier = (F.element_at(cuts, -1)[name] for name in ("start", "earlier"))
+
+            def next_cut(whole: Column) -> Column:
+                return _cut(start + F.length(whole), earlier + F.size(self.split(whole)))
+
+            # Read as Latin-1, every byte is one character, so a length is an offset.
+            window = F.decode(between(start, stop), "ISO-8859-1")
+            found = F.array_remove(F.array(F.regexp_extract(window, self.whole_records, 0)), "")
+            return F.concat(cuts, F.transform(found, next_cut))
+
+        def sliced(cuts: Column) -> Column:
+            def from_cut(cut: Column, number: Column) -> Column:
+                text = between(cut["start"], F.coalesce(F.get(cuts, number + 1)["start"], size))
+                return F.struct(text.cast("string").alias("text"), cut["earlier"].alias("earlier"))
+
+            return F.transform(cuts, from_cut)
+
+        size = F.octet_length(content)
+        stops = F.array_remove(F.sequence(F.lit(0), size, F.lit(slice_bytes)), 0)
+        first = F.array(_cut(F.lit(0), F.lit(0))).cast("array<struct<start: int, earlier: long>>")
+        return F.aggregate(stops, first, cut_before, sliced)
+
+
+# Lines end in LF or CRLF. So do CSV records, unless that is within quotes.
+LINES = Layout(lambda text: F.split(text, r"\r?\n"), r"^(?:[^\n]*+\n)*+")
+CSV_RECORDS = Layout(
+    lambda text: F.regexp_extract_all(text, F.lit(_CSV_RECORD), 1),
+    rf"^(?:{_CSV_FIELD}(?:,{_CSV_FIELD})*+\r?\n)*+",
+)
 
 
 def first_csv_record(text: ColumnOrName) -> Column:
-    """The first of `split_csv_records`, found without splitting the rest; null if there is none."""
+    """A CSV file's first record, found without splitting the rest; null if there is none."""
     first = F.regexp_extract(text, rf"{_BYTE_ORDER_MARK}?+(?:\r?\n)*+{_CSV_RECORD}", 1)
     return F.nullif(first, F.lit(""))
 
@@ -80,3 +127,7 @@ def column_place(header: str, spellings: Iterable[str], ignore_case: bool = Fals
         names, spellings = F.transform(names, lambda name: F.lower(name)), map(str.lower, spellings)
     places = [F.nullifzero(F.array_position(names, normalize_name(name))) for name in spellings]
     return (F.coalesce(*places, F.lit(0)) - 1).cast("int")
+
+
+def _cut(start: Column, earlier: Column) -> Column:
+    return F.struct(start.alias("start"), earlier.alias("earlier"))

@@ -7,4 +7,4 @@ SELECT texts[1] AS stn_id, texts[2] AS location,
            AS end_date,
        CASE WHEN regexp_full_match(texts[13], '\d+') THEN try_cast(texts[13] AS BIGINT) END AS n
 FROM landed_tab_fields
-WHERE file_name GLOB 'hand_sites_*'
+WHERE split_part(file_name, '/', -1) GLOB 'hand_sites_*'

@@ -3,4 +3,4 @@ SELECT file_name, line_no - 1 AS record_no, len(texts)::INT AS n_fields,
        texts[5] AS parameter_name, numbers[6] AS measure_value, numbers[7] AS total_depth,
        numbers[8] AS latitude, numbers[9] AS longitude
 FROM landed_tab_fields
-WHERE file_name GLOB 'chesapeake_*' AND line_no > 1
+WHERE split_part(file_name, '/', -1) GLOB 'chesapeake_*' AND line_no > 1

@@ -4,7 +4,7 @@ WITH texts AS (
            regexp_extract_all(regexp_replace(body_text, '^\x{FEFF}', ''),
                               '("[^"]*"|[^"\r\n])+') AS records
     FROM landed_files
-    WHERE contains(file_name, 'WQP') AND body_text != 'NA'
+    WHERE contains(split_part(file_name, '/', -1), 'WQP') AND body_text != 'NA'
 ), numbered AS (
     SELECT file_name, generate_subscripts(records, 1) - 1 AS record_no, unnest(records) AS record
     FROM texts

@@ -5,5 +5,5 @@ SELECT array_to_string(names, ',') AS header, count(*) AS n_files, min(file_name
            lambda needed: names IS NULL OR NOT list_contains(names, needed)), ','), '') AS absent
 FROM landed_files
 LEFT JOIN landed_csv_headers USING (file_name)
-WHERE contains(file_name, 'WQP')
+WHERE contains(split_part(file_name, '/', -1), 'WQP')
 GROUP BY names

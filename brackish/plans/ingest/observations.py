@@ -25,12 +25,15 @@ from brackish.sources.workbooks import Workbooks
 
 LANDED_OBSERVATION = {"file_name": "string", **schemas.OBSERVATION}
 
-_WANTED_FILES = (
-    portal_files.PORTAL_FILES,
-    tab_files.PROFILE_FILES,
-    books.SAMPLE_WORKBOOKS,
-    books.SUPPORTING_WORKBOOKS,
-)
+# The name pattern of each kind of file that some job loads.
+FILE_KINDS = {
+    "portal": portal_files.PORTAL_FILES,
+    "profiles": tab_files.PROFILE_FILES,
+    "hand_sites": tab_files.HAND_SITE_FILES,
+    "samples": books.SAMPLE_WORKBOOKS,
+    "sites": books.SUPPORTING_WORKBOOKS,
+}
+_WANTED_FILES = [pattern for kind, pattern in FILE_KINDS.items() if kind != "hand_sites"]
 
 
 class Delivery:
@@ -69,21 +72,43 @@ class Delivery:
         known = sheets.unionByName(lookup(listed, sheets, "station_id", "anti"))
         return conform_schema(ridoh.observations(results, known), LANDED_OBSERVATION)
 
-    def report(self) -> DataFrame:
-        """Each `file_name` as used, ignored or unusable, with any `problem`.
+    def row_counts(self) -> DataFrame:
+        """`n_rows` for each `file_name` that gives any when it is read as a `kind` it fits."""
+        rows = {
+            "portal": portal_files.portal_fields(self._landing),
+            "profiles": tab_files.profile_records(self._landing),
+            "hand_sites": self._landing.lines(tab_files.HAND_SITE_FILES),
+            "samples": self.volunteers(),
+            "sites": books.listed_sites(self._supporting),
+        }
+        named = (own.select("file_name", F.lit(kind).alias("kind")) for kind, own in rows.items())
+        return stack(named).groupBy("file_name", "kind").agg(F.count("*").alias("n_rows"))
+
+    def findings(self) -> DataFrame:
+        """Whether each text file and damaged workbook is `usable` as its `kind`, and any `problem`.
 
         A text file that lacks some needed columns is still used, with null in their place.
         """
-        headers = [plan.checked_headers(self._landing) for plan in (portal_files, tab_files)]
         lacks = "IF(absent != '', concat('lacks ', absent), NULL)"
-        texts = stack(headers).selectExpr(
-            "file_name",
-            "header IS NOT NULL AS usable",
-            f"IF(header IS NULL, 'no content', {lacks}) AS problem",
-        )
-        damaged = stack([self._samples.unusable(), self._supporting.unusable()])
+        texts = [
+            plan.checked_headers(self._landing).selectExpr(
+                "file_name",
+                f"'{kind}' AS kind",
+                "header IS NOT NULL AS usable",
+                f"IF(header IS NULL, 'no content', {lacks}) AS problem",
+            )
+            for kind, plan in (("portal", portal_files), ("profiles", tab_files))
+        ]
+        damaged = [
+            workbooks.unusable().withColumns({"kind": F.lit(kind), "usable": F.lit(False)})
+            for kind, workbooks in (("samples", self._samples), ("sites", self._supporting))
+        ]
+        return stack([*texts, *damaged])
+
+    def report(self) -> DataFrame:
+        """Each `file_name` as used, ignored or unusable, with any `problem`."""
         findings = (
-            texts.unionByName(damaged.withColumn("usable", F.lit(False)))
+            self.findings()
             .groupBy("file_name")
             .agg(F.bool_or("usable").alias("usable"), F.min("problem").alias("problem"))
         )

@@ -6,20 +6,21 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brackish import schemas
-from brackish.operators.columns import stack
 from brackish.plans.report.markers import facility_markers, grid_clusters, mark_stations
 from brackish.plans.report.previews import provider_previews
 from brackish.plans.report.series import area_mean_series, timeseries_points, top_station_series
 from brackish.plans.report.summary import station_catalog
 from brackish.session import run_together
 from brackish.sources.datasets import Output
-from brackish.sources.tables import table_paths
+from brackish.sources.formats import COUNTED_PARQUET
+from brackish.sources.tables import code_table, table_paths
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+_MANIFEST = {"dataset": "string", "n_rows": "bigint", "n_columns": "int"}
+
 # The input tables of each dataset that is built straight from the data folder.
 _INPUTS = {
     station_catalog: (schemas.OBSERVATION_ARCHIVE, schemas.LANDED_FILES),
@@ -42,33 +43,33 @@ def publish_report_datasets(
 ) -> DataFrame:
     """Publish every table behind the report's map, plots and previews, and return their manifest.
 
-    The `manifest` is written last, from the datasets as they read back. Run again with the same
-    output folder, the job rebuilds only datasets that are unfinished or have changed input files.
+    The `manifest` is written last, with the numbers of rows that the writes observed. Run again
+    with the same output folder, the job rebuilds only what is unfinished or has changed inputs.
     """
     output = Output(spark, output_dir)
     published: dict[str, DataFrame] = {}
 
     def publish_job(job: Job) -> DataFrame:
         name, inputs = job.__name__, table_paths(spark, data_dir, _INPUTS[job])
-        published[name] = output.refresh_from(name, inputs, partial(job, spark, data_dir))
+        build = partial(job, spark, data_dir)
+        published[name] = output.refresh_from(name, inputs, build, COUNTED_PARQUET)
+        return published[name]
+
+    def publish_step(name: str, rows: DataFrame) -> DataFrame:
+        published[name] = output.refresh(name, rows, COUNTED_PARQUET)
         return published[name]
 
     def publish_map() -> None:
         # Each step reads the table that the one before wrote, so the archive is summarised once.
-        stations = output.refresh("station_markers", mark_stations(publish_job(station_catalog)))
+        stations = publish_step("station_markers", mark_stations(publish_job(station_catalog)))
         markers = stations.unionByName(publish_job(facility_markers))
-        clusters = output.refresh("marker_clusters", grid_clusters(markers))
-        published.update(station_markers=stations, marker_clusters=clusters)
+        publish_step("marker_clusters", grid_clusters(markers))
+
+    def manifest() -> DataFrame:
+        sizes = [(n, output.dataset(n).count(), len(rows.columns)) for n, rows in published.items()]
+        return code_table(spark, sorted(sizes), _MANIFEST).coalesce(1)
 
     standalone = (top_station_series, area_mean_series, timeseries_points, provider_previews)
     run_together(spark, publish_map, *(partial(publish_job, job) for job in standalone))
-    entries = (_manifest_entry(name, published[name]) for name in sorted(published))
-    return output.refresh("manifest", stack(entries).coalesce(1))
-
-
-def _manifest_entry(name: str, dataset: DataFrame) -> DataFrame:
-    return dataset.agg(
-        F.lit(name).alias("dataset"),
-        F.count("*").alias("n_rows"),
-        F.lit(len(dataset.columns)).alias("n_columns"),
-    )
+    marks = [f"{output.dataset(name).published().path}/_SUCCESS" for name in published]
+    return output.refresh_from("manifest", marks, manifest)

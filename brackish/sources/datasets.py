@@ -2,8 +2,9 @@
 
 A dataset is a folder of numbered versions, each written by one Spark job. A version counts once
 Spark has marked it with `_SUCCESS`. So readers never see half a table, a stopped job leaves the
-previous version in force, and a job may read the version that it is replacing. Nothing is ever
+previous version in force, and a job may read the version that it is replacing. No version is ever
 overwritten, and nothing that an earlier run left is deleted. A dataset has one writer at a time.
+For readers outside this library, the file `_CURRENT` in a published dataset names its version.
 """
 
 from __future__ import annotations
@@ -20,10 +21,13 @@ from pyspark.sql.types import StructType
 from brackish.operators.columns import stack
 from brackish.operators.joins import lookup
 from brackish.sources import files
-from brackish.sources.formats import PARQUET, Format
+from brackish.sources.formats import COUNTED_PARQUET, PARQUET, Format, read_facts
+from brackish.sources.listing import table_fingerprint
 
 log = logging.getLogger(__name__)
 
+POINTER_FILE = "_CURRENT"
+
 _VERSION_NAME = re.compile(r"v(\d+)(?:-(.+))?")
 
 
@@ -35,6 +39,10 @@ class Version:
     label: str
     path: str
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -53,10 +61,24 @@ class Dataset:
         return next(self.versions(), None)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
+        return self.format.read(self.spark, self.published().path, schema)
+
+    def published(self) -> Version:
+        """The current version, which must exist."""
         version = self.current()
         if version is None:
             raise FileNotFoundError(f"nothing has been published in {self.path}")
-        return self.format.read(self.spark, version.path, schema)
+        return version
+
+    def count(self) -> int:
+        """The number of rows, as observed while they were written if the format does that."""
+        observed = read_facts(self.spark, self.published().path).get("n_rows")
+        return self.read().count() if observed is None else observed
+
+    def point_to_current(self) -> None:
+        pointer, line = f"{self.path}/{POINTER_FILE}", f"{self.published().name}\n"
+        if files.read_text(self.spark, pointer) != line:
+            files.write_text(self.spark, pointer, line)
 
     def read_all(self, schema: StructType) -> DataFrame:
         """The rows of all versions, for a Parquet dataset in which each adds to the ones before."""
@@ -104,7 +126,7 @@ class KeyedTable:
     _CHANGE = "change"
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 32):
-        self._dataset = Dataset(spark, path)
+        self._dataset = self._wholes = Dataset(spark, path)
         self._keys = list(keys)
         self._max_changes = max_changes
 
@@ -119,7 +141,10 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         stored = len(self.live_versions())
-        self._dataset.write(rows, self._CHANGE if stored else self._WHOLE)
+        if stored:
+            self._dataset.write(rows, self._CHANGE)
+        else:
+            self._wholes.write(rows, self._WHOLE)
         if stored >= self._max_changes:
             self.compact()
 
@@ -130,13 +155,15 @@ class KeyedTable:
         its last compaction are retired, while those that a reader may still be on are left.
         """
         superseded = self.live_versions()
-        self._dataset.write(self.read(), self._WHOLE)
+        self._wholes.write(self.read(), self._WHOLE)
         self._dataset.retire(keep=[*superseded, *self.live_versions()])
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table's rows. Before the first upsert there are none, and `schema` is needed."""
-        spark, live = self._dataset.spark, self.live_versions()
-        schema = schema or self._dataset.read().schema
+        return self._merged(self.live_versions(), schema or self._wholes.read().schema)
+
+    def _merged(self, live: Sequence[Version], schema: StructType) -> DataFrame:
+        spark = self._dataset.spark
         if not live:
             return spark.createDataFrame([], schema)
         newest, *older = [
@@ -172,44 +199,62 @@ class Output:
 
     def publish(self, name: str, frame: DataFrame, format: Format = PARQUET) -> DataFrame:
         """Write the frame as the named dataset, and return what the dataset then holds."""
-        return self.dataset(name, format).write(frame)
+        dataset = self.dataset(name, format)
+        written = dataset.write(frame)
+        if self._lasting:
+            dataset.point_to_current()
+        return written
 
     def refresh(self, name: str, frame: DataFrame, format: Format = PARQUET) -> DataFrame:
         """Like `publish`, but keep a dataset that was built from the files the frame reads now."""
-        inputs = map(files.literal_path, files.input_uris(frame))
-        return self._refresh(self.dataset(name, format), inputs, lambda: frame, frame.schema)
+        label = self._label_of(frame)
+        return self._refresh(self.dataset(name, format), label, lambda: frame, frame.schema)
 
     def export(self, name: str, frame: DataFrame, format: Format) -> None:
         """Like `refresh`, for files that are only for others and need not be read back."""
-        dataset = self.dataset(name, format)
-        inputs = map(files.literal_path, files.input_uris(frame))
-        label = files.fingerprint(self.spark, inputs) if self._lasting else ""
+        dataset, label = self.dataset(name, format), self._label_of(frame)
         if not (label and dataset.is_at(label)):
             dataset.store(frame, label)
+        if self._lasting:
+            dataset.point_to_current()
 
     def refresh_from(
-        self, name: str, inputs: Iterable[str], build: Callable[[], DataFrame]
+        self,
+        name: str,
+        inputs: Iterable[str],
+        build: Callable[[], DataFrame],
+        format: Format = PARQUET,
     ) -> DataFrame:
-        """Like `refresh`, for a frame that takes work to build from the `inputs` paths."""
-        return self._refresh(self.dataset(name), inputs, build)
+        """Like `refresh`, for a frame that takes work to build from the tables at `inputs`."""
+        return self._refresh(self.dataset(name, format), self.label(inputs), build)
+
+    def label(self, inputs: Iterable[str]) -> str:
+        """What tells a later run whether these tables changed. None follows in a scratch folder."""
+        return table_fingerprint(self.spark, inputs) if self._lasting else ""
 
     def report(self, name: str, findings: DataFrame) -> None:
         """Publish a list of problems that did not stop the job, and warn if it has any."""
-        if not self.publish(name, findings).isEmpty():
+        self.publish(name, findings, COUNTED_PARQUET)
+        if self.dataset(name).count():
             log.warning("found %s, listed in %s/%s", name.replace("_", " "), self.path, name)
 
+    def _label_of(self, frame: DataFrame) -> str:
+        if not self._lasting:
+            return ""
+        return files.fingerprint(self.spark, map(files.literal_path, files.input_uris(frame)))
+
     def _refresh(
         self,
         dataset: Dataset,
-        inputs: Iterable[str],
+        label: str,
         build: Callable[[], DataFrame],
         schema: StructType | None = None,
     ) -> DataFrame:
-        if not self._lasting:
-            # No later run can resume from a scratch folder, so its inputs need no fingerprint.
-            return dataset.write(build())
-        label = files.fingerprint(self.spark, inputs)
-        if not dataset.is_at(label):
-            return dataset.write(build(), label)
-        log.info("%s is up to date", dataset.path)
-        return dataset.read(schema)
+        if label and dataset.is_at(label):
+            log.info("%s is up to date", dataset.path)
+            rows = dataset.read(schema)
+        else:
+            rows = dataset.write(build(), label)
+        if self._lasting:
+            dataset.point_to_current()
+        return rows

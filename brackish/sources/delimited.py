@@ -12,7 +12,8 @@ from brackish.functions import records
 from brackish.operators.columns import MissingColumnsError, read_as
 from brackish.operators.joins import lookup
 from brackish.schemas import Table
-from brackish.sources.files import file_name, materialize
+from brackish.sources.files import materialize
+from brackish.sources.listing import FileSet
 from brackish.sources.text_files import read_records
 
 
@@ -20,24 +21,19 @@ class DelimitedFiles:
     """Files that each begin with their own header.
 
     Spark's CSV reader would apply one header to all files by position, silently swapping columns.
-    `headers` has the `file_path` and normalised `header` of each file that has any record.
+    `headers` has the `file_name`, normalised `header` and `n_records` below it of each file that
+    has any record.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        pattern: str = "*",
-        separator: str = ",",
-        quoted: bool = True,
-    ):
+    def __init__(self, files: FileSet, separator: str = ",", quoted: bool = True):
         self._separator, self._quoted = separator, quoted
-        self._records = read_records(spark, path, pattern, separator if quoted else None)
+        self._records, firsts = read_records(files, separator if quoted else None)
         header = records.header_names("record", separator).alias("header")
-        self.headers = materialize(self._records.where("record_no = 1").select("file_path", header))
+        below = F.expr("n_records - 1 AS n_records")
+        self.headers = materialize(firsts.select("file_name", header, below))
 
     def fields(self, places: Mapping[str, Column]) -> DataFrame:
-        """`file_path`, `file_name`, `record_no` from 1 below the header, and the wanted fields.
+        """`file_name`, `record_no` from 1 below the header, and the wanted fields.
 
         `places` says where a file with a given `header` holds each field. Short records are padded
         with null, and extra fields are dropped.
@@ -48,12 +44,12 @@ class DelimitedFiles:
         else:
             split = F.split("record", re.escape(self._separator))
             fields = {name: F.get("fields", name) for name in places}
-        located = self.headers.withColumns({"file_name": file_name("file_path"), **places})
+        located = self.headers.withColumns(dict(places)).select("file_name", *places)
         return (
-            lookup(self._records.where("record_no > 1"), located.drop("header"), "file_path")
+            lookup(self._records.where("record_no > 1"), located, "file_name")
             .withColumn("fields", split)
             .withColumns({"record_no": F.col("record_no") - 1, **fields})
-            .select("file_path", "file_name", "record_no", *places)
+            .select("file_name", "record_no", *places)
         )
 
 
@@ -65,24 +61,32 @@ def read_delimited(
     pattern: str = "*",
     numbered: bool = True,
 ) -> DataFrame:
-    """Read a file or a folder of files, each with a header, as the declared table.
+    """Read a file, or the `table_parts` of a folder that fit a pattern, as `read_files` does."""
+    files = FileSet.at(spark, path).table_parts().matching(pattern)
+    return read_files(files, table, separator, numbered)
+
+
+def read_files(
+    files: FileSet, table: Table, separator: str = ",", numbered: bool = True
+) -> DataFrame:
+    """Read files that each have a header as the declared table.
 
     Types are never inferred, so codes keep their leading zeros. A column is found under the
     provider's name or its own, whatever the case and punctuation, and a file without a required
-    one is refused. Unless the files have these columns, `source_file` is the file's name and
-    `row_id` the record's place in file order; jobs that have no use for `row_id` save that work
-    with `numbered=False`.
+    one is refused. Unless the files have these columns, `source_file` is the file's path within its
+    folder and `row_id` the record's place in file order; jobs that have no use for `row_id` save
+    that work with `numbered=False`.
     """
-    texts = DelimitedFiles(spark, path, pattern, separator, table.quoted or separator != "\t")
+    texts = DelimitedFiles(files, separator, table.quoted or separator != "\t")
     places = {
         name: records.column_place("header", choices, ignore_case=True)
         for name, choices in table.spellings.items()
     }
     held = F.array_compact(F.array(*(F.when(place >= 0, name) for name, place in places.items())))
-    layouts = texts.headers.groupBy(held).agg(F.min("file_path")).collect()
-    for names, uri in sorted(layouts):
+    layouts = texts.headers.groupBy(held).agg(F.min("file_name")).collect()
+    for names, file_name in sorted(layouts):
         if absent := [table.spellings[name][0] for name in table.required if name not in names]:
-            raise MissingColumnsError(uri, absent)
+            raise MissingColumnsError(f"{files.root}/{file_name}", absent)
 
     found = [name for name in places if not layouts or any(name in names for names, _ in layouts)]
     rows = texts.fields({name: places[name] for name in found})
@@ -92,10 +96,9 @@ def read_delimited(
         rows = rows.withColumn("source_file", F.col("file_name"))
     if "row_id" in implied and numbered:
         # This window has a row per file, like the listing that Spark holds to plan any scan.
-        sizes = rows.groupBy("file_path").agg(F.count("*").alias("size"))
-        earlier = F.sum("size").over(Window.orderBy("file_path")) - F.col("size")
-        shifts = materialize(sizes.select("file_path", earlier.alias("earlier")))
-        rows = lookup(rows, shifts, "file_path").withColumn("row_id", F.expr("earlier + record_no"))
+        earlier = F.sum("n_records").over(Window.orderBy("file_name")) - F.col("n_records")
+        shifts = materialize(texts.headers.select("file_name", earlier.alias("earlier")))
+        rows = lookup(rows, shifts, "file_name").withColumn("row_id", F.expr("earlier + record_no"))
     return rows.select(*(name for name in table.schema if name in rows.columns))
 
 

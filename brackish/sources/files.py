@@ -6,22 +6,23 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import closing
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder is not there."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
@@ -29,19 +30,52 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller has made itself in this run."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.delete(location, True)
 
 
-def literal_path(uri: str) -> str:
-    """A file URI that Spark reported, in a form that its readers will not take for a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file that the caller has just written a name that is not yet taken."""
+    (file_system, source), (_, target) = locate(spark, path), locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise FileExistsError(f"another job has written {new_path}")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; None if it is not there."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
-def file_name(uri: str) -> Column:
-    """The plain name of the file in a column of URIs, which have spaces and the like escaped."""
-    escaped = F.substring_index(uri, "/", -1)
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make the text the content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def escaped(path: str) -> str:
+    """A path in a form that Spark's readers will not take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def literal_path(uri: str) -> str:
+    """Like `escaped`, for a file URI that Spark reported."""
+    return escaped(unquote(uri))
 
 
 def input_uris(frame: DataFrame) -> list[str]:
@@ -73,7 +107,7 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder within the shared one. It is removed when the application ends."""
     path = f"{shared_folder(spark).rstrip('/')}/brackish-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
@@ -92,6 +126,7 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] | None = None) ->
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as it takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,29 +1,58 @@
-"""The formats that tables are written in. Each reads back exactly what it wrote."""
+"""The formats that tables are written in. Each reads back exactly what it wrote.
+
+What a reader has to know about the rows is observed while they are written, and left beside them in
+`_facts.json`. So nothing is scanned a second time just to count or to probe it.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brackish.functions import records
 from brackish.operators.columns import conform_schema
 from brackish.schemas import ddl
+from brackish.sources import files
+from brackish.sources.listing import FileSet
 from brackish.sources.text_files import read_records
 
 NULL_TEXT = "NA"
+FACTS_FILE = "_facts.json"
+
+
+class Format(Protocol):
+    """A way to write rows to a new folder and to read them back."""
+
+    def write(self, frame: DataFrame, path: str) -> None: ...
+
+    def read(
+        self, spark: SparkSession, path: str, schema: StructType | None = None
+    ) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
 class Parquet:
-    """Parquet files, in one subfolder per value of the `partition_by` columns."""
+    """Parquet files, in one subfolder per value of the `partition_by` columns.
+
+    If they are `counted`, the facts have `n_rows`.
+    """
 
     partition_by: tuple[str, ...] = ()
+    counted: bool = False
+    options: Mapping[str, Any] = field(default_factory=dict, hash=False)
 
     def write(self, frame: DataFrame, path: str) -> None:
-        _writer(frame).partitionBy([*self.partition_by]).parquet(path)
+        seen = Observation()
+        rows = frame.observe(seen, F.count("*").alias("n_rows")) if self.counted else frame
+        new_folder(rows, self.partition_by).options(**self.options).parquet(path)
+        if self.counted:
+            write_facts(frame.sparkSession, path, seen.get)
 
     def read(self, spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
         if schema is None:
@@ -37,16 +66,20 @@ class Delimited:
     """Delimited text with a header in every file and NA for null.
 
     Values that hold the separator, a quote or a line break are quoted; with `quote_all`, all are.
+    The `partition_by` columns only name subfolders, and are not read back. The facts have `n_rows`,
+    and as `n_irregular` the number of rows that are not one visible line.
     """
 
     separator: str
     quote_all: bool = False
+    partition_by: tuple[str, ...] = ()
 
     @property
     def options(self) -> dict[str, str | bool]:
         """CSV options for doubled quotes and untrimmed text, neither of which is the default."""
         return {
             "sep": self.separator,
+            "lineSep": "\n",
             "header": True,
             "escape": '"',
             "charToEscapeQuoteEscaping": '"',
@@ -56,41 +89,62 @@ class Delimited:
         }
 
     def write(self, frame: DataFrame, path: str) -> None:
+        seen, irregular = Observation(), _is_irregular(frame.drop(*self.partition_by))
+        facts = F.count("*").alias("n_rows"), F.count_if(irregular).alias("n_irregular")
         # A cast prints doubles exactly, and fractions of a second only where there are any.
-        text = conform_schema(frame, dict.fromkeys(frame.columns, "string"))
-        _writer(text).options(**self.options).csv(path, quoteAll=self.quote_all, lineSep="\n")
+        text = conform_schema(frame, dict.fromkeys(frame.columns, "string")).observe(seen, *facts)
+        writer = new_folder(text, self.partition_by).options(**self.options)
+        writer.csv(path, quoteAll=self.quote_all)
+        write_facts(frame.sparkSession, path, seen.get)
 
     def read(self, spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
         """Read the files as `schema`, or as text columns if there is none. Large ones are split.
 
         Spark's own reader is the faster, but cannot split files with a line break inside a value.
+        It is used where the facts rule that out.
         """
-        reader = spark.read.options(**self.options, lineSep="\n")
+        reader = spark.read.options(**self.options, recursiveFileLookup=True)
         names = schema.names if schema else reader.csv(path).columns
-        line = F.col("value")
-        quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-        is_plain = (quotes % 2 == 0) & ~line.contains("\r") & line.rlike(r"[^\x00- ]")
-        if spark.read.text(path, lineSep="\n").where(~is_plain).isEmpty():
+        if read_facts(spark, path).get("n_irregular") == 0:
             text = reader.schema(ddl(dict.fromkeys(names, "string"))).csv(path)
         else:
-            rows = read_records(spark, path, separator=self.separator, crlf=False)
+            parts = FileSet.at(spark, path).table_parts()
+            rows = read_records(parts, self.separator, crlf=False).rows
             split = records.split_quoted_fields("record", self.separator).alias("fields")
             fields = (records.unquote(F.get("fields", place)) for place in range(len(names)))
-            values = (F.nullif(field, F.lit(NULL_TEXT)) for field in fields)
-            in_order = rows.where("record_no > 1").orderBy("file_path", "record_no")
-            text = in_order.select(split).select(*values).toDF(*names)
-        kinds = {field.name: field.dataType.simpleString() for field in schema or text.schema}
+            values = (F.nullif(value, F.lit(NULL_TEXT)) for value in fields)
+            text = rows.where("record_no > 1").select(split).select(*values).toDF(*names)
+        kinds = {column.name: column.dataType.simpleString() for column in schema or text.schema}
         return conform_schema(text, kinds)
 
 
-Format = Parquet | Delimited
-
 PARQUET = Parquet()
+COUNTED_PARQUET = Parquet(counted=True)
 CSV = Delimited(",")
 TSV = Delimited("\t")
 QUOTED_TSV = Delimited("\t", quote_all=True)
 
 
-def _writer(frame: DataFrame) -> DataFrameWriter:
+def write_facts(spark: SparkSession, path: str, facts: Mapping[str, Any]) -> None:
+    files.write_text(spark, f"{path}/{FACTS_FILE}", json.dumps(facts))
+
+
+def read_facts(spark: SparkSession, path: str) -> dict[str, Any]:
+    """What was noted about a folder's rows. A job that stopped just after writing left nothing."""
+    return json.loads(files.read_text(spark, f"{path}/{FACTS_FILE}") or "{}")
+
+
+def new_folder(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that refuses an existing path and leaves `_SUCCESS` once everything is written."""
-    return frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    marking = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    return marking.partitionBy([*partition_by])
+
+
+def _is_irregular(frame: DataFrame) -> Column:
+    """True for a row with a line break, or so blank that Spark's reader would pass over it."""
+    texts = [F.col(f"`{name}`") for name, kind in frame.dtypes if "string" in kind]
+    joined = F.concat_ws("", *texts)
+    has_break = joined.contains("\n") | joined.contains("\r")
+    if len(texts) < len(frame.columns):
+        return has_break
+    return has_break | ~F.concat(*texts).rlike(r"[^\x00- ]")

@@ -1,97 +1,120 @@
 """The landing area, where providers' files wait to be loaded.
 
-It is either a real folder or a table with one file per row. Both give the same frames, and both
-choose files by a name pattern in which `*` stands for any text and case counts.
+It is either a real folder or a table with one file per row. Both give the same frames. A file's
+`file_name` is its whole path within the area, so equal names in different subfolders stay apart.
+Files are chosen by a pattern for the name after the last '/', in which `*` stands for any text and
+case counts. No name hides a file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections import Counter
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish.functions import records
+from brackish.functions.aggregates import content_digest
 from brackish.functions.cells import to_text
+from brackish.operators.columns import stack
 from brackish.operators.joins import lookup
 from brackish.schemas import LANDED_FILES
 from brackish.sources import files
 from brackish.sources.delimited import DelimitedFiles
-from brackish.sources.tables import code_table, read_table
-from brackish.sources.text_files import read_records
+from brackish.sources.listing import FileSet
+from brackish.sources.tables import find_table, read_table
+from brackish.sources.text_files import numbered_lines, read_records
+
+# A table with less than this for each core may owe most of its work to a few bodies.
+_SHARED_BYTES_PER_CORE = 128 * 2**20
 
 
-@dataclass(frozen=True)
 class LandingFolder:
-    """Files in a folder and its subfolders. Text files are streamed, so they may have any size."""
+    """Files in a folder and its subfolders, as listed once when it is opened.
+
+    Text files are streamed, so they may have any size.
+    """
 
-    spark: SparkSession
-    path: str
-    _opened: dict[str, DelimitedFiles] = field(default_factory=dict, init=False, repr=False)
+    def __init__(self, spark: SparkSession, path: str, large_bytes: int = 64 * 2**20):
+        self._files, self._large_bytes = FileSet.at(spark, path), large_bytes
+        self._lines: dict[str, DataFrame] = {}
+        self._tables: dict[str, DelimitedFiles] = {}
 
     def names(self, pattern: str) -> DataFrame:
         """The `file_name` of every file, empty ones included."""
-        return self._listing(pattern).drop("file_path")
+        return self._files.manifest.where(matches("file_name", pattern)).select("file_name")
+
+    def inventory(self) -> DataFrame:
+        """`file_name`, `n_bytes` and `digest` of every file. Copies agree in the last two.
+
+        Only a file with another's size is read. One of more than `large_bytes` is digested line
+        by line, in many tasks.
+        """
+        sizes = Counter(entry.n_bytes for entry in self._files.entries)
+        alike = self._files.where(lambda entry: sizes[entry.n_bytes] > 1)
+        small = alike.where(lambda entry: entry.n_bytes <= self._large_bytes)
+        large = alike.where(lambda entry: entry.n_bytes > self._large_bytes)
+        digests = [small.scan("binaryFile").select(small.name_of("path"), F.sha2("content", 256))]
+        if large.entries:
+            lines = numbered_lines(large, F.lit(True)).groupBy("file_name")
+            digests.append(lines.agg(content_digest(["record_no", "text"])))
+        known = stack(found.toDF("file_name", "digest") for found in digests)
+        return lookup(self._files.manifest.drop("modified_ms"), known, "file_name")
 
     def lines(self, pattern: str) -> DataFrame:
         """`file_name`, `line_no` and `line` of every non-empty line, counted from 1 per file."""
-        lines = read_records(self.spark, self.path, pattern)
-        named = lines.select(files.file_name("file_path"), "record_no", "record")
-        return named.toDF("file_name", "line_no", "line")
+        if pattern not in self._lines:
+            self._lines[pattern] = read_records(self._files.matching(pattern)).rows
+        return self._lines[pattern].toDF("file_name", "line_no", "line")
 
     def csv_headers(self, pattern: str) -> DataFrame:
         """`file_name` and normalised `header` of every CSV file; null for a file with no record."""
-        headers = self._csv_files(pattern).headers
-        return lookup(self._listing(pattern), headers, "file_path").drop("file_path")
+        headers = self._csv_files(pattern).headers.select("file_name", "header")
+        return lookup(self.names(pattern), headers, "file_name")
 
     def csv_records(self, pattern: str, headers: Mapping[str, str]) -> DataFrame:
         """`file_name`, `record_no` and a text column for each of `headers`; null where absent."""
-        return self._csv_files(pattern).fields(_places(headers)).drop("file_path")
+        return self._csv_files(pattern).fields(_places(headers))
 
     def contents(self, pattern: str) -> DataFrame:
-        """`file_name` and binary `content` of every file."""
-        return self._binary_files(pattern).select(
-            files.file_name("path").alias("file_name"), "content"
-        )
+        """`file_name` and binary `content` of every file; null for an empty one."""
+        chosen = self._files.matching(pattern)
+        filled = chosen.scan("binaryFile").withColumn("file_name", chosen.name_of("path"))
+        empty = self._files.manifest.where(matches("file_name", pattern) & F.expr("n_bytes = 0"))
+        return stack([filled, empty], fill_absent=True).select("file_name", "content")
 
     def _csv_files(self, pattern: str) -> DelimitedFiles:
-        if pattern not in self._opened:
-            self._opened[pattern] = DelimitedFiles(self.spark, self.path, pattern)
-        return self._opened[pattern]
-
-    def _listing(self, pattern: str) -> DataFrame:
-        listing = [(uri,) for uri in files.input_uris(self._binary_files(pattern))]
-        listed = code_table(self.spark, listing, {"file_path": "string"})
-        return listed.withColumn("file_name", files.file_name("file_path"))
-
-    def _binary_files(self, pattern: str) -> DataFrame:
-        return self.spark.read.load(
-            self.path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True
-        )
+        if pattern not in self._tables:
+            self._tables[pattern] = DelimitedFiles(self._files.matching(pattern))
+        return self._tables[pattern]
 
 
 @dataclass(frozen=True)
 class LandedTable:
     """Files held as rows of `file_name`, `body_text` and `body_bytes`. See `LandingFolder`.
 
-    A text is parsed in the task that reads it. One of more than `large_bytes` is only cut into
-    records there, and these are shared out over the cluster to be parsed.
+    A text is first cut by offsets into slices of about `slice_bytes` that end where a record does,
+    so no array ever holds all records of a large one. With `shared_out`, the slices are dealt over
+    the cluster to be parsed. Either way the table is scanned once.
     """
 
     landed: DataFrame
-    large_bytes: int = 16 * 2**20
+    slice_bytes: int = 2**20
+    shared_out: bool = False
 
     def names(self, pattern: str) -> DataFrame:
         return self._named(pattern).select("file_name")
 
-    def lines(self, pattern: str) -> DataFrame:
-        body = records.without_byte_order_mark("body")
+    def inventory(self) -> DataFrame:
+        content = F.coalesce("body_bytes", F.col("body_text").cast("binary"), F.lit(b""))
+        n_bytes = F.octet_length(content).cast("bigint").alias("n_bytes")
+        return self.landed.select("file_name", n_bytes, F.sha2(content, 256).alias("digest"))
 
-        def cut(texts: DataFrame) -> DataFrame:
-            return texts.select("file_name", _numbered(records.split_lines(body), "line"))
-
-        return self._pieces(pattern, cut).selectExpr("file_name", "place + 1L AS line_no", "line")
+    def lines(self, pattern: str) -> DataFrame:
+        lines = self._records(self._texts(pattern), records.LINES)
+        return lines.selectExpr("file_name", "place + 1 AS line_no", "record AS line")
 
     def csv_headers(self, pattern: str) -> DataFrame:
         header = records.header_names(records.first_csv_record("body"))
@@ -99,20 +122,14 @@ class LandedTable:
 
     def csv_records(self, pattern: str, headers: Mapping[str, str]) -> DataFrame:
         header = records.header_names(records.first_csv_record("body"))
-        places = [place.alias(column) for column, place in _places(headers).items()]
-
-        def cut(texts: DataFrame) -> DataFrame:
-            located = texts.withColumn("header", header).select("file_name", "body", *places)
-            record = _numbered(records.split_csv_records("body"), "record")
-            return located.select("file_name", *headers, record)
-
+        located = self._texts(pattern).withColumn("header", header).withColumns(_places(headers))
         return (
-            self._pieces(pattern, cut)
+            self._records(located.drop("header"), records.CSV_RECORDS)
             .where("place > 0")
             .withColumn("fields", records.split_quoted_fields("record"))
             .select(
                 "file_name",
-                F.col("place").cast("bigint").alias("record_no"),
+                F.col("place").alias("record_no"),
                 *(records.unquote(F.get("fields", column)).alias(column) for column in headers),
             )
         )
@@ -126,11 +143,17 @@ class LandedTable:
     def _texts(self, pattern: str) -> DataFrame:
         return self._named(pattern).select("file_name", to_text("body_text").alias("body"))
 
-    def _pieces(self, pattern: str, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        texts = self._texts(pattern)
-        large = F.octet_length("body") > self.large_bytes
-        shared_out = cut(texts.where(large)).repartition("file_name", "place")
-        return cut(texts.where(~large)).unionByName(shared_out)
+    def _records(self, texts: DataFrame, layout: records.Layout) -> DataFrame:
+        """Each `body` as rows of `place`, from 0, and `record`, beside the other columns."""
+        others = texts.drop("body").columns
+        content = records.without_byte_order_mark("body").cast("binary").alias("content")
+        cut = F.inline_outer(layout.slices("content", self.slice_bytes))
+        slices = texts.select(*others, content).select(*others, cut)
+        if self.shared_out:
+            slices = slices.repartition("file_name", "earlier")
+        split = F.posexplode(layout.split("text")).alias("place", "record")
+        numbered = slices.select(*others, "earlier", split)
+        return numbered.selectExpr(*others, "earlier + place AS place", "record")
 
 
 Landing = LandingFolder | LandedTable
@@ -141,19 +164,20 @@ def open_landing(spark: SparkSession, data_dir: str) -> Landing:
     folder = f"{data_dir}/{LANDED_FILES.name}"
     if files.exists(spark, folder):
         return LandingFolder(spark, folder)
-    return LandedTable(read_table(spark, data_dir, LANDED_FILES))
+    landed = read_table(spark, data_dir, LANDED_FILES)
+    path, _ = find_table(spark, data_dir, LANDED_FILES)
+    per_core = files.total_bytes(spark, path) / spark.sparkContext.defaultParallelism
+    return LandedTable(landed, shared_out=per_core < _SHARED_BYTES_PER_CORE)
 
 
 def matches(name: str, pattern: str) -> Column:
-    """Whether the file name in a column fits a pattern."""
+    """Whether the last part of the path in a column fits a pattern."""
     like = pattern.translate(str.maketrans({"*": "%", "%": r"\%", "_": r"\_", "\\": r"\\"}))
     # The prefix says nothing new, but unlike the pattern it can be pushed down to the scan.
-    return F.col(name).startswith(pattern.partition("*")[0]) & F.col(name).like(like)
+    path, prefix = F.col(name), pattern.partition("*")[0]
+    has_prefix = path.startswith(prefix) | path.contains(f"/{prefix}")
+    return has_prefix & F.substring_index(path, "/", -1).like(like)
 
 
 def _places(headers: Mapping[str, str]) -> dict[str, Column]:
     return {column: records.column_place("header", [name]) for column, name in headers.items()}
-
-
-def _numbered(pieces: Column, name: str) -> Column:
-    return F.posexplode(pieces).alias("place", name)

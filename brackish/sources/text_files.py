@@ -1,118 +1,162 @@
 """Text files as numbered lines or CSV records, with every large file split over many tasks.
 
 A line break inside quotes does not end a record, and a task that starts in the middle of a file
-cannot know whether it is inside quotes. But it can work out both cases. A table with one row per
-split then says which of them holds, and how many records came before.
+cannot know whether it is inside quotes. It guesses that it is not, joins its lines into records,
+and notes how its stretch of the file ends in either case. A table with one row per stretch then
+says which guesses were wrong, and how many records came before. Only the records that cross a
+stretch's end, and the lines up to where a wrong guess stops mattering, are ever shuffled.
+
+The files are read once. What is read is stored, as Spark may cut them differently next time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from functools import partial
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from brackish.functions.records import ends_inside_quotes
+from brackish.operators.columns import UnusableInputError
 from brackish.operators.joins import lookup
 from brackish.sources.files import materialize
+from brackish.sources.listing import FileSet
+from brackish.sources.stretches import PIECE_SCHEMA, STRETCH, cut_lines, cut_stretch
 
-# A split is the piece of a file that one task reads.
-_SPLIT = ["file_path", "file_block_start"]
+# A task takes its split of a file in stretches of about this size.
+STRETCH_BYTES = 32 * 2**20
+# A longer record is taken for a quote that never closes and would swallow the rest of its file.
+MAX_RECORD_BYTES = 128 * 2**20
 
+_RECORD = ["file_name", "n_records", "record_no", "leading", "text"]
 
-def read_records(
-    spark: SparkSession,
-    path: str,
-    pattern: str = "*",
-    separator: str | None = None,
-    crlf: bool = True,
-) -> DataFrame:
-    """`file_path`, `record_no` from 1 and `record` of the files whose name matches the pattern.
 
-    Records end in LF or, with `crlf`, in CRLF, and empty ones are skipped. Given the `separator`
-    of their fields, they may hold line breaks inside quotes; otherwise each line is one.
+class Records(NamedTuple):
+    """The records of some files.
 
-    The files are read once. Their lines are stored, as Spark may cut them differently next time.
+    `rows` has `file_name`, `record_no` from 1 and `record`. `firsts` has each file's first `record`
+    with its `n_records`, and no row for a file without any.
     """
-    text = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
-    value, tick = F.col("value"), F.monotonically_increasing_id
-    line = F.regexp_replace(value, r"\r\z", "") if crlf else value
-    lines = materialize(
-        text.select(
-            *(f"_metadata.{name}" for name in _SPLIT),
-            value,
-            tick().alias("tick"),
-            # This counter moves only where it is evaluated, so it passes over the empty lines.
-            F.when(line != "", tick()).alias("place"),
-            (ends_inside_quotes(value, separator) if separator else F.lit(False)).alias("opens"),
-        )
-    ).withColumn("line", line)
-    if not separator or lines.where("opens").isEmpty():
-        return _numbered(lines.where("place IS NOT NULL"))
-    stays_open = ends_inside_quotes(F.concat(F.lit('"'), value), separator)
-    states = {"from_outside": F.col("opens"), "from_inside": stays_open}
-    return materialize(_joined(lines.withColumns(states)))
-
-
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Each line as a record of its own. No line is moved or sorted."""
-    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.max("place").alias("last"))
-    shifts = splits.select(*_SPLIT, (F.sum("size").over(_in_file()) - F.col("last")).alias("shift"))
-    return lookup(lines, materialize(shifts), _SPLIT).selectExpr(
-        "file_path", "place + shift AS record_no", "line AS record"
-    )
 
+    rows: DataFrame
+    firsts: DataFrame
 
-def _joined(lines: DataFrame) -> DataFrame:
-    """The lines joined into records, also across splits.
 
-    `from_outside` and `from_inside` say whether a line that starts there ends inside quotes.
+def read_records(files: FileSet, separator: str | None = None, crlf: bool = True) -> Records:
+    """The files' records, which end in LF or, with `crlf`, in CRLF. Empty ones are skipped.
+
+    Given the `separator` of their fields, they may hold line breaks inside quotes; otherwise each
+    line is one. A file with a record of more than `MAX_RECORD_BYTES` is refused.
     """
-    filled = F.isnotnull("place")
-    ended = {
-        f"ended_{case}": F.count_if(filled & ~F.col(f"from_{case}")).over(_in_split())
-        for case in ("outside", "inside")
-    }
-    lines = _carried(lines, _in_split()).withColumns(ended)
-
-    def in_force(name: str) -> Column:
-        return F.expr(f"IF(starts_inside, {name}_inside, {name}_outside)")
-
-    totals = ("from_outside", "from_inside", *ended)
-    splits = lines.groupBy(*_SPLIT).agg(*(F.max_by(name, "tick").alias(name) for name in totals))
-    previous = F.lag("from_outside", 1, False).over(Window.partitionBy(_SPLIT[0]).orderBy(*_SPLIT))
-    earlier = F.sum(in_force("ended")).over(_in_file()) - in_force("ended")
-    splits = _carried(splits, _in_file()).withColumn("starts_inside", previous)
-    splits = materialize(splits.select(*_SPLIT, "starts_inside", earlier.alias("earlier")))
-
-    goes_on = in_force("from")
-    record_no = F.col("earlier") + in_force("ended") + goes_on.cast("int")
-    text = F.when(goes_on, F.col("value")).otherwise(F.col("line")).alias("text")
-    parts = F.sort_array(F.collect_list(F.struct("file_block_start", "tick", text)))
-    return (
-        lookup(lines, splits, _SPLIT)
-        .where(goes_on | filled)
-        .groupBy("file_path", record_no.alias("record_no"))
-        .agg(F.array_join(parts["text"], "\n").alias("record"))
+    text = F.col("text")
+    if separator:
+        numbered = _quoted_records(files, separator, crlf)
+    else:
+        numbered = numbered_lines(files, ~text.isin(["", "\r"] if crlf else [""]))
+    if crlf:
+        text = F.when(text.endswith("\r"), F.regexp_replace(text, r"\r\z", "")).otherwise(text)
+    numbered = numbered.withColumn("record", text)
+    # The stored flag says nothing new, but lets the scan skip most pages.
+    firsts = numbered.where("leading AND record_no = 1").select("file_name", "record", "n_records")
+    return Records(numbered.select("file_name", "record_no", "record"), firsts)
+
+
+def numbered_lines(files: FileSet, counts: Column) -> DataFrame:
+    """`file_name`, `record_no` and `text` of each line that `counts`. None is moved or sorted."""
+    # This counter moves only where it is evaluated, so it passes over the other lines.
+    place = F.when(counts, F.monotonically_increasing_id())
+    lines = _lines(files).withColumnRenamed("value", "text").withColumn("place", place)
+    lines = materialize(lines).where("place IS NOT NULL").withColumn("stretch", F.lit(0))
+    splits = lines.groupBy(*STRETCH).agg(F.count("*").alias("size"), F.max("place").alias("last"))
+    shifts = _with_shifts(splits, files).withColumn("shift", F.expr("shift - last"))
+    return _placed(lines.withColumn("leading", F.lit(True)), materialize(shifts)).select(*_RECORD)
+
+
+def _quoted_records(files: FileSet, separator: str, crlf: bool) -> DataFrame:
+    columns = from_arrow_schema(PIECE_SCHEMA)
+    guess = partial(cut_lines, crlf=crlf, stretch_bytes=STRETCH_BYTES)
+    pieces = materialize(_with_quote_states(_lines(files), separator).mapInArrow(guess, columns))
+    stretches = (
+        _carried(pieces.where("piece = 0").select(*STRETCH, "summary.*"))
+        .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(_in_file()))
+        .withColumn("size", F.expr("IF(starts_inside, size_inside, size_outside)"))
+        .select(*STRETCH, "starts_inside", "ends_inside", "size")
     )
+    stretches = materialize(_with_shifts(stretches, files))
+    placed = _placed(pieces, stretches)
+    if stretches.where("ends_inside").isEmpty():
+        return placed.where("place IS NOT NULL").select(*_RECORD)
+
+    def cut_again(lines: pa.Table) -> pa.Table:
+        in_order = lines.sort_by([("piece", "ascending"), ("line", "ascending")])
+        return cut_stretch(in_order, crlf, starts_inside=True, size=lines["size"][0].as_py())
+
+    miscut = F.expr("doubtful AND starts_inside")
+    lines = F.posexplode(F.split("text", "\n")).alias("line", "value")
+    lines = placed.where(miscut).select(*STRETCH, "size", "piece", lines)
+    lines = _with_quote_states(lines, separator)
+    mended = _placed(lines.groupBy(*STRETCH).applyInArrow(cut_again, columns), stretches)
+    whole = placed.where(~miscut & F.expr("place IS NOT NULL AND NOT partial"))
+    ends = placed.where(~miscut & F.col("partial")).unionByName(mended.where("place IS NOT NULL"))
+    return whole.select(*_RECORD).unionByName(_joined(materialize(ends)))
+
+
+def _joined(fragments: DataFrame) -> DataFrame:
+    """Each record from its fragments in consecutive stretches."""
+    records = fragments.groupBy("file_name", "n_records", "record_no")
+    sizes = records.agg(F.sum(F.octet_length("text")).alias("size"))
+    if runaway := sizes.where(F.col("size") > MAX_RECORD_BYTES).first():
+        raise UnusableInputError(
+            f"record {runaway.record_no} of {runaway.file_name} has over {MAX_RECORD_BYTES} bytes;"
+            " a quote in it may never close"
+        )
+    in_order = F.sort_array(F.collect_list(F.struct("split", "stretch", "text")))["text"]
+    return records.agg(F.lit(True).alias("leading"), F.array_join(in_order, "\n").alias("text"))
 
 
-def _carried(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
-    """Make `from_outside` and `from_inside` speak of all steps so far instead of the last alone.
+def _lines(files: FileSet) -> DataFrame:
+    origin = ["_metadata.file_path", "_metadata.file_block_start AS split"]
+    return files.scan("text", lineSep="\n").selectExpr(*origin, "value")
 
-    A step keeps the state, swaps it, or settles it whatever it was.
+
+def _with_quote_states(lines: DataFrame, separator: str) -> DataFrame:
+    """Add whether each line ends inside quotes, coming `from_outside` and `from_inside` them."""
+    line = F.col("value")
+    opens = ends_inside_quotes(line, separator)
+    stays_open = ~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line), separator)
+    return lines.withColumns({"from_outside": opens, "from_inside": stays_open})
+
+
+def _carried(stretches: DataFrame) -> DataFrame:
+    """Add whether each stretch really `ends_inside` quotes, as a file starts outside them.
+
+    A stretch keeps the state, swaps it, or settles it whatever it was.
     """
-    swaps = F.count_if(F.expr("from_outside AND NOT from_inside")).over(so_far)
+    swaps = F.count_if(F.expr("from_outside AND NOT from_inside")).over(_in_file())
     settles = F.expr("IF(from_outside = from_inside, from_outside != swapped, NULL)")
     return (
-        steps.withColumn("swapped", swaps % 2 == 1)
-        .withColumn("settled", F.last(settles, True).over(so_far))
-        .withColumn("from_outside", F.expr("coalesce(settled, false) != swapped"))
-        .withColumn("from_inside", F.expr("coalesce(settled, true) != swapped"))
+        stretches.withColumn("swapped", swaps % 2 == 1)
+        .withColumn("settled", F.last(settles, True).over(_in_file()))
+        .withColumn("ends_inside", F.expr("coalesce(settled, false) != swapped"))
     )
 
 
-def _in_split() -> WindowSpec:
-    return Window.partitionBy(*_SPLIT).orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
+def _with_shifts(stretches: DataFrame, files: FileSet) -> DataFrame:
+    """From each stretch's `size`, the records up to its end as `shift`, and those of its file."""
+    totals = {
+        "shift": F.sum("size").over(_in_file()),
+        "n_records": F.sum("size").over(Window.partitionBy("file_path")),
+    }
+    return stretches.withColumns({"file_name": files.name_of("file_path"), **totals})
+
+
+def _placed(pieces: DataFrame, stretches: DataFrame) -> DataFrame:
+    placed = lookup(pieces, stretches, STRETCH)
+    return placed.withColumn("record_no", F.expr("place + shift"))
 
 
 def _in_file() -> WindowSpec:
-    return Window.partitionBy("file_path").orderBy("file_block_start")
+    return Window.partitionBy("file_path").orderBy("split", "stretch")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql.types import StructType
 from brackish.functions.text import names_where
 from brackish.operators.columns import UnusableInputError, conform_schema
 from brackish.schemas import Table, ddl
-from brackish.sources import files
+from brackish.sources.listing import listed_folder, path_below
 from brackish.sources.tables import find_table
 
 FILES_PER_BATCH = 1000
@@ -60,13 +59,10 @@ def stream_table(
 def stream_file_names(
     spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The `file_name` of each file that arrives at the path. No file is opened."""
+    """As `file_name`, the path within the folder of each file that arrives. None is opened.
+
+    Spark announces no file that is empty or has a hidden name.
+    """
     reader = spark.readStream.schema(_FILE_LISTING).option("maxFilesPerTrigger", files_per_batch)
     arrivals = reader.load(f"{path[:-1]}{{{path[-1]}}}", "binaryFile", recursiveFileLookup=True)
-    return arrivals.select(files.file_name("path").alias("file_name"))
-
-
-def name_pattern(batch: DataFrame) -> str:
-    """A pattern that matches exactly the names in one batch of `stream_file_names`."""
-    names = (re.sub(r"([\\*?\[\]{},])", r"\\\1", row.file_name) for row in batch.collect())
-    return "{" + ",".join(names) + "}"
+    return arrivals.select(path_below(spark, listed_folder(spark, path), "path").alias("file_name"))

@@ -12,10 +12,11 @@ from brackish.operators.screening import rejected
 from brackish.plans.curation import archive, buzzards, nwis, ridoh, wqp
 from brackish.plans.report.summary import summarize_stations
 from brackish.schemas import OBSERVATION, WQP_RESULTS, ddl
-from brackish.sources.delimited import read_delimited
+from brackish.sources.delimited import read_files
 from brackish.sources.files import materialize
+from brackish.sources.listing import FileSet, is_hidden
 from brackish.streaming.sinks import LiveTable, Sinks
-from brackish.streaming.sources import name_pattern, stream_file_names
+from brackish.streaming.sources import stream_file_names
 
 _PORTAL_ROW = {"source_file": "string", **OBSERVATION}
 _SALTS = 256
@@ -35,20 +36,34 @@ def keep_portal_downloads(path: str, separator: str, sites: DataFrame, sinks: Si
     """The same table from text files. Their names are streamed, and the batch reader reads them.
 
     A download is averaged on its own, so no state is needed. For that reason a file that claims
-    rows of another download, in a column `source_file`, is refused.
+    rows of another download, in a column `source_file`, is refused. Spark announces no file with a
+    hidden name, so these are looked for at the start and with every batch, and noted once taken in.
     """
+    name, spark = "live_portal_observations", sites.sparkSession
+    table, swept = sinks.output.keyed_table(name, wqp.VISIT), sinks.output.dataset(f"{name}_swept")
 
-    def curate(arrivals: DataFrame) -> DataFrame:
-        spark, pattern = arrivals.sparkSession, name_pattern(arrivals)
-        results = read_delimited(spark, path, WQP_RESULTS, separator, pattern, numbered=False)
+    def curate(arrivals: FileSet) -> DataFrame:
+        results = read_files(arrivals, WQP_RESULTS, separator, numbered=False)
         visits = materialize(wqp.visit_means(results))
-        if stray := lookup(visits, arrivals, {"source_file": "file_name"}, "anti").first():
+        if stray := lookup(visits, arrivals.manifest, {"source_file": "file_name"}, "anti").first():
             raise UnusableInputError(f"a file in {path} holds rows of {stray.source_file}")
         return wqp.describe_visits(visits, sites, _PORTAL_ROW)
 
-    names = stream_file_names(sites.sparkSession, path)
+    def sweep() -> None:
+        hidden = FileSet.at(spark, path).table_parts().where(lambda entry: is_hidden(entry.name))
+        taken = {row.file_name for row in swept.read().collect()} if swept.current() else set()
+        if (new := hidden.where(lambda entry: entry.name not in taken)).entries:
+            table.upsert(curate(new))
+            swept.store(hidden.manifest)
+
+    def take_batch(batch: DataFrame) -> DataFrame:
+        sweep()
+        names = (row.file_name for row in batch.collect())
+        return curate(FileSet.named(batch.sparkSession, path, names))
+
+    sweep()
     schema = StructType.fromDDL(ddl(_PORTAL_ROW))
-    return sinks.upsert("live_portal_observations", names, wqp.VISIT, curate, schema)
+    return sinks.upsert(name, stream_file_names(spark, path), wqp.VISIT, take_batch, schema)
 
 
 def keep_volunteer_observations(samples: DataFrame, stations: DataFrame, sinks: Sinks) -> LiveTable:

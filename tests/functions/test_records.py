@@ -13,7 +13,7 @@ TABLES = st.lists(st.lists(st.text('a ,"\n\r\\é', max_size=5), min_size=1, max_
 
 def parsed(spark, body):
     split = F.transform(
-        records.split_csv_records("body"),
+        records.CSV_RECORDS.split("body"),
         lambda record: F.transform(records.split_quoted_fields(record), records.unquote),
     )
     return rows_of(frame(spark, "body string", [(body,)]).select(split))[0][0]

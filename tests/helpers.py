@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -71,6 +74,12 @@ def write_table(folder: Path, table: schemas.Table, rows: Iterable[Mapping]) ->
     pq.write_table(arrow_table(table.schema, rows), folder / f"{table.name}.parquet")
 
 
+def write_files(folder: Path, bodies: Mapping[str, str | bytes | None]) -> None:
+    for name, body in bodies.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(body if isinstance(body, bytes) else (body or "").encode())
+
+
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with the tables of a data folder as views."""
     with duckdb.connect() as database:
@@ -125,6 +134,24 @@ def final_plan(result: DataFrame) -> str:
     return plan.partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, this has the number of its `jobs`, `rows_read` and `bytes_shuffled`."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status, core = context.statusTracker(), spark._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = [*map(status.getJobInfo, status.getJobIdsForGroup(group))]
+    totals["jobs"] = len(jobs)
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = core.statusStore().lastStageAttempt(number)
+        totals.update(rows_read=stage.inputRecords(), bytes_shuffled=stage.shuffleWriteBytes())
+
+
 def _doubles(row: tuple) -> list[float]:
     return [cell for cell in row if isinstance(cell, float)]
 

@@ -190,6 +190,12 @@ def _landed_files(draw: random.Random) -> list[dict]:
         site = [IDS, NAMES, *[NUMBER_TEXTS] * 7, ["manual", "WQP", "x"], YMD_TEXTS, YMD_TEXTS]
         counts = ["4", "007", "4.0", "-1", " 4", "9" * 30]
         bodies[f"hand_sites_{number}.txt"] = _tab_file(draw, [*site, counts, NAMES], ending)
+    # Names that Spark's readers hide or cannot open, and equal names in different subfolders.
+    for name in ("_WQP_1.csv", ".WQP", "2020/WQP.csv", "2021/WQP.csv", "_old/a=1/WQP 10:30%41.csv"):
+        bodies[name] = _portal_file(draw, "\n")
+    bodies["WQP/notes.csv"] = bodies["_WQP_1.csv"]
+    for name in ("chesapeake_1.txt", "hand_sites_1.txt"):
+        bodies[f".b c/{name}"] = bodies[name]
     landed = datetime(2022, 1, 1)
     return [{"file_name": name, "landed_at": landed, "body_text": b} for name, b in bodies.items()]
 

@@ -1,3 +1,4 @@
+import re
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from brackish.session import session_settings
 from brackish.sources import files
 from brackish.sources.datasets import Dataset, KeyedTable, Output
-from brackish.sources.formats import CSV, QUOTED_TSV, TSV, Parquet
-from tests.helpers import assert_rows, frame, rows_of
+from brackish.sources.formats import COUNTED_PARQUET, CSV, QUOTED_TSV, TSV, Parquet, read_facts
+from tests.helpers import assert_rows, final_plan, frame, measured, rows_of
 
 # Clocks in the session's zone jump over this time.
 SKIPPED_HOUR = datetime(2019, 3, 10, 2, 30)
@@ -131,3 +132,36 @@ def test_an_export_reads_back_whole_when_it_is_split_over_tasks(spark, tmp_path,
         read = Dataset(spark, str(tmp_path), TSV).write(rows)
         assert read.rdd.getNumPartitions() > 1
     assert_rows(read, rows_of(rows))
+
+
+@pytest.mark.parametrize("format", [TSV, COUNTED_PARQUET], ids=["tsv", "parquet"])
+@pytest.mark.parametrize("size", [0, 500])
+def test_publishing_and_counting_take_no_job_but_the_write(spark, tmp_path, format, size):
+    dataset = Dataset(spark, str(tmp_path), format)
+    with measured(spark) as work:
+        dataset.write(spark.range(500).where(f"id < {size}").withColumn("note", F.lit('6" \t')))
+        assert dataset.count() == size
+    assert work["jobs"] == 1
+
+
+def test_rows_that_are_not_one_line_are_observed_and_read_back_without_a_sort(spark, tmp_path):
+    rows = [("a\nb", "x"), ("a", "\r"), (" ", " "), (" ", None), ("a", "b")]
+    dataset = Dataset(spark, str(tmp_path), TSV)
+    read = dataset.write(frame(spark, "a string, b string", rows))
+    assert read_facts(spark, dataset.current().path) == {"n_rows": 5, "n_irregular": 3}
+    assert_rows(read, rows)
+    assert not re.search("Sort|Exchange (hash|range)", final_plan(read))
+
+
+def test_an_export_whose_facts_were_never_written_is_still_read_right(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("brackish.sources.formats.write_facts", lambda *_: None)
+    dataset = Dataset(spark, str(tmp_path), TSV)
+    assert_rows(dataset.write(frame(spark, "a string", [("x\ny",)])), [("x\ny",)])
+    assert dataset.count() == 1
+
+
+def test_one_fixed_file_names_the_current_version(spark, tmp_path):
+    for size in (1, 2):
+        Output(spark, str(tmp_path)).publish("rows", spark.range(size))
+        current = (tmp_path / "rows" / "_CURRENT").read_text().strip()
+        assert spark.read.parquet(str(tmp_path / "rows" / current)).count() == size

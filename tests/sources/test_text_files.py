@@ -1,39 +1,99 @@
 """Files give the records that the same text gives in a column. All text is made up."""
 
+import gzip
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from brackish.functions.records import split_csv_records
+from brackish.functions.records import CSV_RECORDS, LINES, without_byte_order_mark
+from brackish.operators.columns import UnusableInputError
 from brackish.session import session_settings
 from brackish.sources import text_files
 from brackish.sources.landing import LandedTable, LandingFolder
-from tests.helpers import assert_rows, frame, rows_of
+from brackish.sources.listing import FileSet
+from tests.helpers import assert_rows, frame, measured, rows_of, write_files
 
+SCRAPS = ['"', '"', '""', ",", ",", "a", " ", "\n", "\n", "\r\n", "\r", "﻿", "é"]
+BODIES = {
+    "noise.csv": "".join(random.Random(8).choices(SCRAPS, k=20_000)) + "end",
+    "long.csv": 'id,note\n1,"' + "a line\r\n\n" * 2000 + '"\n2,6" pipe\n\n3,x\n',
+    # No line of this one shows whether it starts inside quotes.
+    "undecided.csv": "id,note,n\n" + '1,"ends in a break\n",2\n' * 700,
+    "late.csv": "\n" * 5000 + '"id\n",note\n1,2',
+}
 
-def test_quoted_line_breaks_and_stray_quotes_survive_splitting(spark, tmp_path, monkeypatch):
-    draw = random.Random(8)
-    scraps = ['"', '"', '""', ",", ",", "a", " ", "\n", "\n", "\r\n", "\r", "\ufeff", "é"]
-    bodies = {
-        "noise.csv": "".join(draw.choices(scraps, k=20_000)) + "end",
-        "long.csv": 'id,note\n1,"' + "a line\r\n\n" * 2000 + '"\n2,6" pipe\n\n3,x\n',
-    }
-    for name, body in bodies.items():
-        (tmp_path / name).write_bytes(body.encode())
 
+def read(spark, folder):
+    return text_files.read_records(FileSet.at(spark, str(folder)), separator=",")
+
+
+@pytest.fixture(scope="module")
+def expected(spark):
+    texts = frame(spark, "name string, body string", BODIES.items())
+    records = F.posexplode(CSV_RECORDS.split(without_byte_order_mark("body")))
+    return [(name, no + 1, text) for name, no, text in rows_of(texts.select("name", records))]
+
+
+def test_quoted_line_breaks_and_stray_quotes_survive_splitting(
+    spark, tmp_path, monkeypatch, expected
+):
+    write_files(tmp_path, BODIES)
     stored, materialize = [], text_files.materialize
     monkeypatch.setattr(text_files, "materialize", lambda f: stored.append(f) or materialize(f))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
-        records = rows_of(text_files.read_records(spark, str(tmp_path), separator=","))
+        rows, firsts = read(spark, tmp_path)
         assert stored[0].rdd.getNumPartitions() > 15
+    assert_rows(rows, expected)
+    sizes = {name: no for name, no, _ in sorted(expected)}
+    assert_rows(firsts, [(name, text, sizes[name]) for name, no, text in expected if no == 1])
+
+
+def test_a_file_that_cannot_be_split_is_taken_in_stretches(spark, tmp_path, monkeypatch, expected):
+    write_files(tmp_path, {f"{n}.gz": gzip.compress(body.encode()) for n, body in BODIES.items()})
+    monkeypatch.setattr(text_files, "STRETCH_BYTES", 10_000)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        rows, _ = read(spark, tmp_path)
+    assert_rows(rows, [(f"{name}.gz", *record) for name, *record in expected])
+
+
+def test_shuffled_bytes_follow_the_number_of_splits_and_not_of_lines(spark, tmp_path):
+    def shuffled(n_records):
+        draw, folder = random.Random(3), tmp_path / str(n_records)
+        body = "".join(f'{n},"{draw.random()}\n{draw.random()}"\n' for n in range(1, n_records + 1))
+        write_files(folder, {"a.csv": body})
+        eight_splits = {"spark.sql.files.maxPartitionBytes": str(len(body) // 8 + 1)}
+        with measured(spark) as work:
+            with session_settings(spark, eight_splits):
+                rows, _ = read(spark, folder)
+            assert rows.where("startswith(record, record_no || ',')").count() == n_records
+        return work["bytes_shuffled"]
+
+    assert shuffled(100_000) < min(2 * shuffled(2000), 50_000)
+
+
+def test_a_quote_that_swallows_too_much_is_refused_by_name(spark, tmp_path, monkeypatch):
+    write_files(tmp_path, {"open.csv": 'id,note\n1,"' + "never closed\n" * 500})
+    monkeypatch.setattr(text_files, "MAX_RECORD_BYTES", 5000)
+    with pytest.raises(UnusableInputError, match="record 2 of open.csv"):
+        read(spark, tmp_path)
+
 
-    texts = frame(spark, "name string, body string", bodies.items())
-    expected = rows_of(texts.select("name", F.posexplode(split_csv_records("body"))))
-    assert_rows([(path.rpartition("/")[2], no - 1, text) for path, no, text in records], expected)
+@pytest.mark.parametrize("layout", [LINES, CSV_RECORDS], ids=["lines", "csv"])
+@pytest.mark.parametrize("slice_bytes", [61, 1000])
+def test_slices_of_a_body_hold_whole_records_and_know_their_number(spark, layout, slice_bytes):
+    texts = frame(spark, "name string, body string", BODIES.items())
+    contents = texts.withColumn("content", F.col("body").cast("binary"))
+    slices = contents.select("name", F.inline(layout.slices("content", slice_bytes)))
+    records = slices.select("*", F.posexplode(layout.split("text")))
+    whole = texts.select("name", F.posexplode(layout.split("body")))
+    assert_rows(records.selectExpr("name", "earlier + pos", "col"), rows_of(whole))
+    regular = slices.where("name = 'undecided.csv'")
+    assert regular.agg(F.max(F.length("text"))).first()[0] < slice_bytes + 25
 
 
 def test_spaces_are_a_record_and_only_a_records_last_cr_is_dropped(spark, tmp_path):
-    body = '\ufeffId,Unit\r\nA,x\r\n  \r\n\r\n"B\r","y\r"\r\n'
+    body = '﻿Id,Unit\r\nA,x\r\n  \r\n\r\n"B\r","y\r"\r\n'
     (tmp_path / "a.csv").write_bytes(body.encode())
     table = LandedTable(frame(spark, "file_name string, body_text string", [("a.csv", body)]))
     expected = [("a.csv", 1, "A", "x"), ("a.csv", 2, "  ", None), ("a.csv", 3, "B\r", "y\r")]

@@ -12,7 +12,7 @@ from brackish.sources.datasets import Dataset, Output
 from brackish.streaming import jobs, tables
 from brackish.streaming.sinks import Sinks
 from brackish.streaming.sources import stream_table
-from tests.helpers import arrow_table, assert_rows, rows_of, spec_rows, write_table
+from tests.helpers import arrow_table, assert_rows, rows_of, spec_rows, write_files, write_table
 from tests.test_sql_specs import STREAM_SPECS
 
 STREAMED = {
@@ -120,6 +120,22 @@ def test_portal_downloads_stream_as_csv_whatever_their_column_order(spark, tmp_p
     assert_rows(land("b.csv", ["5", "NA"], -1), [("a 1.csv", 21.0, 41.0), ("b.csv", 5.0, 41.0)])
 
 
+def test_hidden_downloads_and_equal_names_in_subfolders_are_each_taken_in_once(spark, tmp_path):
+    write_table(tmp_path, schemas.WQP_SITES, [])
+    header, data, out = ",".join(schemas.WQP_RESULTS.required), str(tmp_path), tmp_path / "out"
+    write_files(tmp_path / "wqp_results.csv", {"_SUCCESS": "{}", "_temporary/0/part.csv": "half"})
+    landed = {}
+    for more in ({"2020/WQP.csv": 7.0, "_WQP_1.csv": 6.0}, {"2021/WQP.csv": 9.0, "_x/a.csv": 5.0}):
+        landed |= more
+        bodies = {name: f"{header}\nW1,pH,2019-7-4,,{ph},None\n" for name, ph in more.items()}
+        write_files(tmp_path / "wqp_results.csv", bodies)
+        curated = jobs.stream_curate_wqp(spark, data, str(out))
+        assert_rows(curated.select("source_file", "PH"), landed.items())
+    assert_rows(curate_wqp(spark, data), rows_of(curated.drop("source_file")))
+    jobs.stream_curate_wqp(spark, data, str(out))
+    assert len(list(out.glob("live_portal_observations/v*"))) == 4
+
+
 def test_the_stream_takes_the_header_spellings_that_the_batch_job_takes(spark, tmp_path):
     write_table(tmp_path, schemas.WQP_SITES, [])
     folder, table = tmp_path / "wqp_results.csv", schemas.WQP_RESULTS
