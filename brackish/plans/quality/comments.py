@@ -6,88 +6,42 @@ comment what went wrong. Curation drops them all, though the other sensors were
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish import study
-from brackish.functions.cells import to_number
+from brackish.functions.cells import present, to_number
 from brackish.functions.dates import HMS, combine_date_time, parse_time_of_day
 from brackish.functions.text import code_suffix, names_where, translate
 from brackish.operators.columns import require_columns
 from brackish.operators.joins import lookup
 from brackish.plans.curation import ridoh
-from brackish.schemas import RIDOH_RESULTS
+from brackish.plans.quality.wording import UNCLEAR, read_comments
+from brackish.schemas import MEASURES, RIDOH_RESULTS
 from brackish.sources.datasets import Output
 from brackish.sources.tables import read_table
 
 NO_RESULT = "N"
 RECOVERED = "recovered"
 
-_EQUIPMENT = r"(?:cable|cell|electrode|instrument|kit|meter|pen|probe|sensor)s?"
-# What field notes call the sensor of each measure. A plain "do" counts only before equipment.
-_SENSORS = {
-    "TEMP": r"temp|temperature|thermometer|thermistor",
-    "DO": rf"oxygen|o2|winkler|d\.o|(?-i:DO)|do(?= {_EQUIPMENT})",
-    "PH": r"ph",
-    "SAL": r"salinity|salinometer|refractometer|hydrometer|conductivity",
-}
-# Equipment whose failure puts every reading in doubt.
-_EVERYTHING = r"boat|sampler|sonde|everything|all (?:sensors|probes|meters|readings)"
-_TROUBLE = (
-    r"broke|broken|cracked|leak\w*|dead|died|dropped|overboard|lost|forgot\w*|missing|no spare|"
-    r"fail\w*|fault\w*|malfunction\w*|trouble|problems?|acting up|bad|wrong|error|suspect|"
-    r"drift\w*|foul\w*|stuck|erratic|unstable|out of (?:order|calibration)|not|\w+n't"
-)
-_ALL_IS_WELL = r"fine|ok|okay|good|normal|working"
-_CLAUSE_END = r"(?i)[,;!?\n]|(?<!\bd\.o)\.\s|\bbut\b"
-# After a verdict, "and" begins a new clause. Before one, it only joins the things it is about.
-_AND_AFTER_VERDICT = rf"(?i)(\b(?:{_TROUBLE}|{_ALL_IS_WELL})\b[^,;!?\n]{{0,80}}?)\band\b"
-
-
-def _says(text: Column, words: str) -> Column:
-    return text.rlike(rf"(?i)\b(?:{words})\b")
-
-
-def blamed_sensors(comment: Column) -> dict[str, Column]:
-    """For each measure, whether a comment that reports trouble puts its sensor in doubt.
-
-    Each clause is judged alone, and one that calls something fine blames nothing. Any other blames
-    the sensors it names. If it names unknown equipment, or reports trouble without saying with
-    what, it blames them all.
-    """
-    known = "|".join(_SENSORS.values())
-    clauses = F.filter(
-        F.split(F.regexp_replace(comment, _AND_AFTER_VERDICT, "$1;"), _CLAUSE_END),
-        lambda clause: ~_says(clause, _ALL_IS_WELL) | _says(clause, _TROUBLE),
-    )
-
-    def is_obscure(clause: Column) -> Column:
-        rest = F.regexp_replace(clause, rf"(?i)\b(?:{known})\.?(?: {_EQUIPMENT})*+", "")
-        vague = _says(clause, _TROUBLE) & ~_says(clause, known)
-        return vague | _says(rest, f"{_EQUIPMENT}|{_EVERYTHING}")
-
-    def blames(words: str) -> Column:
-        in_doubt = F.exists(clauses, lambda clause: _says(clause, words) | is_obscure(clause))
-        return F.coalesce(_says(comment, _TROUBLE) & in_doubt, F.lit(False))
-
-    return {name: blames(words) for name, words in _SENSORS.items()}
-
 
 def judge_readings(results: DataFrame) -> DataFrame:
     """Every wanted result with qualifier N, with its visit's `failed_sensors` and a `verdict`.
 
-    A visit is a station day, and any of its N comments may name the sensor. A result without a
-    station or date is judged by its own comment. In doubt, a reading stays rejected.
+    A visit is a station day, and a result without a station or date is one of its own. A reading is
+    recovered only if some N comment of its visit reports a fault, and none of them puts its sensor
+    in doubt. So a single comment that is unclear keeps the whole visit rejected.
     """
     require_columns(results, RIDOH_RESULTS.schema, "the field and lab results")
     rows = results.where(F.col("qualifier_code") == NO_RESULT).select("*", *ridoh.station_day())
     rows = rows.withColumn("alone", F.expr("IF(stn_id IS NULL OR date IS NULL, row_id, NULL)"))
     visit = ["stn_id", "date", "alone"]
 
-    blamed = blamed_sensors(F.col("sample_comment"))
-    failed = names_where({name: F.bool_or(is_blamed) for name, is_blamed in blamed.items()})
-    commented = rows.where("sample_comment IS NOT NULL")
-    failures = commented.groupBy(*visit).agg(failed.alias("failed_sensors"))
+    said = read_comments(rows.where(present("sample_comment")), "sample_comment")
+    failed = names_where({name: F.bool_or(F.array_contains("in_doubt", name)) for name in MEASURES})
+    failures = said.groupBy(*visit).agg(
+        F.when(F.bool_or("reports_fault"), failed).alias("failed_sensors")
+    )
 
     readings = rows.select(
         "row_id",
@@ -116,3 +70,20 @@ def recover_readings_from_comments(
     verdicts = judge_readings(read_table(spark, data_dir, RIDOH_RESULTS))
     verdicts = Output(spark, output_dir).publish("comment_verdicts", verdicts)
     return verdicts.where(F.col("verdict") == RECOVERED).drop("verdict")
+
+
+def comment_wordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each distinct N comment is read, and which unknown words made the reading unclear.
+
+    The comments with the most `n_results` tell where a larger vocabulary would recover the most.
+    """
+    results = read_table(spark, data_dir, RIDOH_RESULTS, numbered=False)
+    require_columns(results, ["sample_comment"], "the field and lab results")
+    rejected = results.where((F.col("qualifier_code") == NO_RESULT) & present("sample_comment"))
+    distinct = rejected.groupBy("sample_comment").agg(F.count("*").alias("n_results"))
+    return read_comments(distinct, "sample_comment").select(
+        *distinct.columns,
+        "reports_fault",
+        F.array_contains("verdicts", UNCLEAR).alias("unclear"),
+        *(F.array_join(listed, ",").alias(listed) for listed in ("in_doubt", "unknown_words")),
+    )
