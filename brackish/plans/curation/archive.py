@@ -13,6 +13,7 @@ from brackish.operators.columns import blank_to_null, select_rename, stack
 from brackish.plans.curation import combined
 from brackish.schemas import OBSERVATION, OBSERVATION_ARCHIVE
 from brackish.session import run_together
+from brackish.sources.bucketed import BucketedTable
 from brackish.sources.datasets import KeyedTable, Output
 from brackish.sources.formats import QUOTED_TSV, TSV
 from brackish.sources.tables import read_table
@@ -86,8 +87,9 @@ def merge_observations(
 
     Observations have no key, so a delivery replaces whole station days: those it covers, and no
     others. Only the delivery is written, and merging it again, or after a stop, changes nothing.
+    The copy is bucketed by station day, so however large a delivery is, it is never shuffled again.
     """
     archive = read_archive(spark, data_dir, numbered=False)
     delivery = combined.read_observations(spark, data_dir)
-    target = Output(spark, output_dir).keyed_table("merged_observations", STATION_DAY)
-    return merge_delivery(target, archive, delivery)
+    path = f"{Output(spark, output_dir).path}/merged_observations"
+    return merge_delivery(BucketedTable.by(spark, path, STATION_DAY), archive, delivery)

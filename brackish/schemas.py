@@ -311,3 +311,7 @@ LANDED_FILES = Table(
     },
     optional=("landed_at",),
 )
+
+STATION_REQUESTS = Table(
+    "station_requests", {"stn_id": "string", "first_day": "date", "last_day": "date"}
+)
