@@ -28,6 +28,24 @@ def leader_clusters(
 
     A point leads unless an earlier leader, by id, lies within the radius. If any does, it joins
     the nearest of them, and of equally near ones the earliest.
+    """
+    leaders = find_leaders(points, radius, points_per_tile, points_per_task)
+    nearest = F.min_by("leader", F.struct("gap", "leader")).alias("leader")
+    members = leaders_in_range(points, leaders, radius).groupBy("id").agg(nearest)
+    sizes = members.groupBy("leader").agg(F.count("*").alias("cluster_size"))
+    return lookup(members, sizes, "leader")
+
+
+def leaders_in_range(points: DataFrame, leaders: DataFrame, radius: float) -> DataFrame:
+    """Each `id` with every `leader` that it could join, where that is, and their squared `gap`."""
+    pairs = _join_leaders(points, leaders, radius, "inner")
+    return pairs.select("id", "leader", "leader_x", "leader_y", _squared_gap().alias("gap"))
+
+
+def find_leaders(
+    points: DataFrame, radius: float, points_per_tile: int = 1000, points_per_task: int = 500_000
+) -> DataFrame:
+    """The points (`id`, `x`, `y`) that have no earlier leader within the radius.
 
     Each pass settles what it can in all tiles at once. Points that the new leaders cover drop out,
     and the rest go into the next pass. At first tiles are small, and only the earliest
@@ -44,19 +62,10 @@ def leader_clusters(
         undecided = materialize(_join_leaders(undecided, passes[-1], radius, "anti").drop("cell"))
         sizes = _tiled(undecided, radius, width * _WIDENING).groupBy("tile").count()
         if (fullest := sizes.agg(F.max("count")).first()[0]) is None:
-            break
+            return stack(passes)
         if fullest <= points_per_task:
             width *= _WIDENING
 
-    nearest = F.min_by("leader", F.struct(_squared_gap(), "leader"))
-    members = (
-        _join_leaders(points, stack(passes), radius, "inner")
-        .groupBy("id")
-        .agg(nearest.alias("leader"))
-    )
-    sizes = members.groupBy("leader").agg(F.count("*").alias("cluster_size"))
-    return lookup(members, sizes, "leader")
-
 
 def _tiled(points: DataFrame, radius: float, width: int) -> DataFrame:
     """Each point in every `tile` that reaches it, `in_view` if that sees all its neighbours."""

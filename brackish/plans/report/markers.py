@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from brackish import study
 from brackish.functions.geo import has_position, mercator_pixels
 from brackish.functions.text import paste_text, plain_decimal, translate
+from brackish.operators.cluster_tree import cluster_tree
+from brackish.operators.columns import stack
 from brackish.operators.leaders import leader_clusters
+from brackish.operators.ordered import number_rows
 from brackish.plans.facilities.wastewater import read_facilities
 from brackish.plans.report.summary import station_catalog
 from brackish.schemas import WQP_SITES
+from brackish.session import run_together
+from brackish.sources.datasets import Output
+from brackish.sources.files import materialize
 from brackish.sources.tables import read_table
 
 # The map layer of each provider's stations. Other providers' stations are not shown.
@@ -55,7 +61,7 @@ def station_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_stations(station_catalog(spark, data_dir))
 
 
-def mark_facilities(facilities: DataFrame) -> DataFrame:
+def mark_facilities(facilities: DataFrame, *carried: str) -> DataFrame:
     """A marker, hidden at first, for every facility row that has a position."""
     lines = {
         "PGM System ID": F.col("pgm_sys_id"),
@@ -69,6 +75,7 @@ def mark_facilities(facilities: DataFrame) -> DataFrame:
         F.col("longitude").alias("long"),
         _popup(lines, *link),
         F.lit(False).alias("visible"),
+        *carried,
     )
 
 
@@ -98,15 +105,18 @@ def grid_clusters(markers: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
         F.floor(y / CLUSTER_PIXELS).alias("y"),
     ).withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
     cell = [F.expr(f"shiftright({axis}, {max_zoom} - zoom) AS cell_{axis}") for axis in "xy"]
-    n = F.count("*")
     return placed.groupBy("layer", "zoom", *cell).agg(
-        n.alias("n"),
+        F.count("*").alias("n"),
         F.avg("lat").alias("lat"),
         F.avg("long").alias("long"),
-        F.when(n < 10, "small").when(n < 100, "medium").otherwise("large").alias("size_class"),
+        _size_class(F.count("*")),
     )
 
 
+def _size_class(n: Column) -> Column:
+    return F.when(n < 10, "small").when(n < 100, "medium").otherwise("large").alias("size_class")
+
+
 def marker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each layer's markers into grid clusters for every zoom level."""
     stations = station_markers(spark, data_dir)
@@ -125,3 +135,49 @@ def radius_clusters(sites: DataFrame, zoom: int) -> DataFrame:
 def greedy_marker_clusters(spark: SparkSession, data_dir: str, zoom: int = 14) -> DataFrame:
     """Cluster the portal's sites by radius in listing order, so no grid line parts neighbours."""
     return radius_clusters(read_table(spark, data_dir, WQP_SITES), zoom)
+
+
+def numbered_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All markers, numbered as `marker` in their layer: stations by popup, permits as listed."""
+    facilities = mark_facilities(read_facilities(spark, data_dir), "row_id")
+    markers = materialize(stack([station_markers(spark, data_dir), facilities], fill_absent=True))
+    numbered = number_rows(markers, ["layer"], ["row_id", "popup", "lat", "long"])
+    return numbered.selectExpr("layer", "row_no AS marker", "lat", "long", "popup", "visible")
+
+
+def nested_clusters(markers: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
+    """The tree of numbered markers' radius clusters. The markers are its rows beyond `max_zoom`."""
+    x, y = mercator_pixels(max_zoom)
+    points = markers.withColumns({"id": F.col("marker"), "x": x, "y": y})
+    return cluster_tree(points, CLUSTER_PIXELS, levels=max_zoom + 1).select(
+        "layer",
+        (max_zoom + 1 - F.col("level")).alias("zoom"),
+        "leader",
+        F.col("parent").alias("parent_leader"),
+        "n",
+        "lat",
+        "long",
+        _size_class(F.col("n")),
+        F.array_join(F.col("hull").cast("array<string>"), ",").alias("hull"),
+    )
+
+
+def marker_cluster_tree(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Nest each layer's markers into 80-pixel clusters over all zooms, with parents and outlines.
+
+    A cluster is named by the number of its first marker, and its `hull` lists the markers at its
+    corners. Beside `marker_cluster_tree`, the table `clustered_markers` has each numbered marker
+    with its position, its popup and the `leader` of its cluster at the highest zoom.
+    """
+    markers, output = numbered_markers(spark, data_dir), Output(spark, output_dir)
+    tree = materialize(nested_clusters(markers))
+    is_marker = F.col("zoom") > MAX_ZOOM
+    homes = tree.where(is_marker).selectExpr("layer", "leader AS marker", "parent_leader AS leader")
+    clusters, _ = run_together(
+        spark,
+        lambda: output.publish("marker_cluster_tree", tree.where(~is_marker)),
+        lambda: output.publish("clustered_markers", markers.join(homes, ["layer", "marker"])),
+    )
+    return clusters

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import statistics
 from collections.abc import Hashable, Iterable, Sequence
+from fractions import Fraction
 
 
 def metres(one: Sequence[float], other: Sequence[float]) -> float:
@@ -55,3 +56,46 @@ def grouped(rows: Iterable[tuple], key_length: int) -> dict[tuple, list]:
         rest = row[key_length:]
         groups.setdefault(row[:key_length], []).append(rest[0] if len(rest) == 1 else rest)
     return groups
+
+
+def convex_hull(places: dict[int, tuple[float, float]]) -> list[int]:
+    """The numbers of the corners, anticlockwise, by wrapping a string around exact positions."""
+    first_at = {tuple(Fraction(str(v)) for v in places[n]): n for n in sorted(places, reverse=True)}
+    corners = [min(first_at)]
+    while True:
+        (x, y), best = corners[-1], corners[-1]
+        for point in first_at:
+            turn = (best[0] - x) * (point[1] - y) - (best[1] - y) * (point[0] - x)
+            if turn < 0 or (turn == 0 and math.dist(point, (x, y)) > math.dist(best, (x, y))):
+                best = point
+        if best == corners[0]:
+            return [first_at[corner] for corner in corners]
+        corners.append(best)
+
+
+def cluster_tree(points: Iterable[tuple], radius: float, levels: int) -> list[tuple]:
+    """Add points (id, x, y, lat, long) one by one. Gives level, leader, parent, n, means, hull."""
+    where = {number: rest for number, *rest in points}
+    members = {level: {} for level in range(1, levels + 1)}
+    parents = {}
+    for number in sorted(where):
+        for level, clusters in members.items():
+            gaps = {leader: math.dist(where[number][:2], where[leader][:2]) for leader in clusters}
+            near = [leader for leader in clusters if gaps[leader] <= radius * 2 ** (level - 1)]
+            best = min(near, key=lambda n: (len(clusters[n]) == 1, gaps[n], n), default=number)
+            parents[level - 1, number] = best
+            clusters.setdefault(best, []).append(number)
+            if near:
+                for above in range(level + 1, levels + 1):
+                    members[above][best := parents[above - 1, best]].append(number)
+                break
+    members[0] = {number: [number] for number in where}
+    return [
+        (
+            *(level, leader, parents.get((level, leader)), len(own)),
+            *(statistics.fmean(where[number][axis] for number in own) for axis in (2, 3)),
+            tuple(convex_hull({number: where[number][:1:-1] for number in own})),
+        )
+        for level, clusters in members.items()
+        for leader, own in clusters.items()
+    ]
