@@ -2,6 +2,7 @@
 
 from brackish.plans.analysis import (
     agreement,
+    contrast,
     coverage,
     oxygen_model,
     proximity,
@@ -12,19 +13,20 @@ from brackish.plans.analysis import (
     stress,
     water_types,
 )
-from brackish.plans.catalog import gauges, parameters, portal_sites
+from brackish.plans.catalog import extracts, gauges, parameters, portal_sites
 from brackish.plans.curation import (
     archive,
     buzzards,
     chesapeake,
     combined,
     nwis,
+    refresh,
     ridoh,
     wqp,
     wqp_coded,
 )
 from brackish.plans.facilities import register, wastewater
-from brackish.plans.ingest import observations, portal_files, tab_files, workbook_files
+from brackish.plans.ingest import manifest, observations, portal_files, tab_files, workbook_files
 from brackish.plans.quality import cells, comments, duplicates, portal, rejections, stations
 from brackish.plans.report import markers, previews, publish, series, summary
 from brackish.streaming import jobs as streams
@@ -37,6 +39,7 @@ TOPICS = {
         ridoh.curate_ridoh,
         combined.combined_observations,
         archive.merge_observations,
+        refresh.refresh_observations,
         archive.export_observations_tsv,
         chesapeake.chesapeake_visits,
         ridoh.ridoh_daily_means,
@@ -55,6 +58,7 @@ TOPICS = {
         workbook_files.ingest_site_workbooks,
         workbook_files.ridoh_parameter_labels,
         observations.landed_files_to_observations,
+        manifest.landing_manifest,
     ),
     "catalog": (
         portal_sites.export_site_metadata,
@@ -66,6 +70,8 @@ TOPICS = {
         gauges.available_gauges,
         parameters.parameter_lookup,
         parameters.search_dictionary,
+        extracts.station_period_extracts,
+        extracts.gauge_period_values,
     ),
     "facilities": (
         wastewater.wastewater_facilities,
@@ -80,6 +86,7 @@ TOPICS = {
         markers.facility_markers,
         markers.marker_clusters,
         markers.greedy_marker_clusters,
+        markers.marker_cluster_tree,
         series.timeseries_points,
         series.sample_plot_points,
         series.top_station_series,
@@ -98,6 +105,7 @@ TOPICS = {
         portal.converted_unit_readings,
         portal.characteristic_audit,
         comments.recover_readings_from_comments,
+        comments.comment_wordings,
         cells.unreadable_cells,
         cells.lenient_sample_times,
         duplicates.distinct_results,
@@ -120,6 +128,7 @@ TOPICS = {
         proximity.nearest_gauge_readings,
         proximity.colocated_station_groups,
         proximity.hand_site_conditions,
+        contrast.facility_water_contrast,
         agreement.provider_agreement,
         robust.approx_station_quantiles,
         robust.clipped_station_means,
