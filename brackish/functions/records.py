@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -112,6 +112,14 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def parsed_once(fields: Mapping[str, Column]) -> Column:
+    """The fields as columns that no filter is pushed through.
+
+    Otherwise every test of a field would split the whole record again.
+    """
+    return F.inline_outer(F.array(F.struct(*(text.alias(name) for name, text in fields.items()))))
+
+
 def header_names(record: ColumnOrName, separator: str = ",") -> Column:
     """The names in a header record, each treated as by `normalize_name`."""
     return F.transform(

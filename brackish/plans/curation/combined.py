@@ -19,7 +19,7 @@ BY_PROVIDER = Parquet(partition_by=("coalition",))
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four curations stacked, as one lazy plan. Nothing is deduplicated or converted."""
-    return stack(provider.read_observations(spark, data_dir) for provider in PROVIDERS)
+    return stack(_plans(spark, data_dir))
 
 
 def combined_observations(
@@ -33,8 +33,7 @@ def combined_observations(
     unfinished or has changed input files.
     """
     # Planning all four first checks every input's columns before anything is written.
-    plans = run_together(spark, *(partial(p.read_observations, spark, data_dir) for p in PROVIDERS))
-    output = Output(spark, output_dir)
+    plans, output = _plans(spark, data_dir), Output(spark, output_dir)
 
     def store(provider: Provider, rows: DataFrame) -> DataFrame:
         # An export in Parquet is itself the stored table.
@@ -54,3 +53,8 @@ def combined_observations(
         ),
     )
     return table
+
+
+def _plans(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Each provider's curation. They are planned side by side, as text input is read to do so."""
+    return run_together(spark, *(partial(p.read_observations, spark, data_dir) for p in PROVIDERS))

@@ -48,8 +48,7 @@ class DelimitedFiles:
         return (
             lookup(self._records.where("record_no > 1"), located, "file_name")
             .withColumn("fields", split)
-            .withColumns({"record_no": F.col("record_no") - 1, **fields})
-            .select("file_name", "record_no", *places)
+            .select("file_name", F.expr("record_no - 1 AS record_no"), records.parsed_once(fields))
         )
 
 

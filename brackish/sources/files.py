@@ -7,9 +7,10 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
 from contextlib import closing
+from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -126,6 +127,12 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] | None = None) ->
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_observing(frame: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """`materialize`, and an aggregate of the rows that the same pass works out."""
+    seen = Observation()
+    return materialize(frame.observe(seen, aggregate.alias("value"))), seen.get["value"]
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as it takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

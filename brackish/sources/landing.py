@@ -96,13 +96,13 @@ class LandedTable:
     """Files held as rows of `file_name`, `body_text` and `body_bytes`. See `LandingFolder`.
 
     A text is first cut by offsets into slices of about `slice_bytes` that end where a record does,
-    so no array ever holds all records of a large one. With `shared_out`, the slices are dealt over
-    the cluster to be parsed. Either way the table is scanned once.
+    so no array ever holds all records of a large one. Given a number of `tasks`, the slices are
+    dealt over these to be parsed. Either way the table is scanned once.
     """
 
     landed: DataFrame
     slice_bytes: int = 2**20
-    shared_out: bool = False
+    tasks: int | None = None
 
     def names(self, pattern: str) -> DataFrame:
         return self._named(pattern).select("file_name")
@@ -123,15 +123,12 @@ class LandedTable:
     def csv_records(self, pattern: str, headers: Mapping[str, str]) -> DataFrame:
         header = records.header_names(records.first_csv_record("body"))
         located = self._texts(pattern).withColumn("header", header).withColumns(_places(headers))
+        fields = {column: records.unquote(F.get("fields", column)) for column in headers}
         return (
             self._records(located.drop("header"), records.CSV_RECORDS)
             .where("place > 0")
             .withColumn("fields", records.split_quoted_fields("record"))
-            .select(
-                "file_name",
-                F.col("place").alias("record_no"),
-                *(records.unquote(F.get("fields", column)).alias(column) for column in headers),
-            )
+            .select("file_name", F.col("place").alias("record_no"), records.parsed_once(fields))
         )
 
     def contents(self, pattern: str) -> DataFrame:
@@ -149,8 +146,8 @@ class LandedTable:
         content = records.without_byte_order_mark("body").cast("binary").alias("content")
         cut = F.inline_outer(layout.slices("content", self.slice_bytes))
         slices = texts.select(*others, content).select(*others, cut)
-        if self.shared_out:
-            slices = slices.repartition("file_name", "earlier")
+        if self.tasks:
+            slices = slices.repartition(self.tasks, "file_name", "earlier")
         split = F.posexplode(layout.split("text")).alias("place", "record")
         numbered = slices.select(*others, "earlier", split)
         return numbered.selectExpr(*others, "earlier + place AS place", "record")
@@ -166,8 +163,9 @@ def open_landing(spark: SparkSession, data_dir: str) -> Landing:
         return LandingFolder(spark, folder)
     landed = read_table(spark, data_dir, LANDED_FILES)
     path, _ = find_table(spark, data_dir, LANDED_FILES)
-    per_core = files.total_bytes(spark, path) / spark.sparkContext.defaultParallelism
-    return LandedTable(landed, shared_out=per_core < _SHARED_BYTES_PER_CORE)
+    cores = spark.sparkContext.defaultParallelism
+    is_small = files.total_bytes(spark, path) < cores * _SHARED_BYTES_PER_CORE
+    return LandedTable(landed, tasks=cores if is_small else None)
 
 
 def matches(name: str, pattern: str) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from brackish.functions.records import ends_inside_quotes
 from brackish.operators.columns import UnusableInputError
 from brackish.operators.joins import lookup
-from brackish.sources.files import materialize
+from brackish.sources.files import materialize, materialize_observing
 from brackish.sources.listing import FileSet
 from brackish.sources.stretches import PIECE_SCHEMA, STRETCH, cut_lines, cut_stretch
 
@@ -85,9 +85,10 @@ def _quoted_records(files: FileSet, separator: str, crlf: bool) -> DataFrame:
         .withColumn("size", F.expr("IF(starts_inside, size_inside, size_outside)"))
         .select(*STRETCH, "starts_inside", "ends_inside", "size")
     )
-    stretches = materialize(_with_shifts(stretches, files))
+    stretches = _with_shifts(stretches, files)
+    stretches, any_crossed = materialize_observing(stretches, F.bool_or("ends_inside"))
     placed = _placed(pieces, stretches)
-    if stretches.where("ends_inside").isEmpty():
+    if not any_crossed:
         return placed.where("place IS NOT NULL").select(*_RECORD)
 
     def cut_again(lines: pa.Table) -> pa.Table:
@@ -101,14 +102,16 @@ def _quoted_records(files: FileSet, separator: str, crlf: bool) -> DataFrame:
     mended = _placed(lines.groupBy(*STRETCH).applyInArrow(cut_again, columns), stretches)
     whole = placed.where(~miscut & F.expr("place IS NOT NULL AND NOT partial"))
     ends = placed.where(~miscut & F.col("partial")).unionByName(mended.where("place IS NOT NULL"))
-    return whole.select(*_RECORD).unionByName(_joined(materialize(ends)))
+    return whole.select(*_RECORD).unionByName(_joined(ends))
 
 
 def _joined(fragments: DataFrame) -> DataFrame:
     """Each record from its fragments in consecutive stretches."""
+    size = F.sum(F.octet_length("text"))
+    fragments, all_bytes = materialize_observing(fragments, size)
     records = fragments.groupBy("file_name", "n_records", "record_no")
-    sizes = records.agg(F.sum(F.octet_length("text")).alias("size"))
-    if runaway := sizes.where(F.col("size") > MAX_RECORD_BYTES).first():
+    too_long = records.agg(size.alias("size")).where(F.col("size") > MAX_RECORD_BYTES)
+    if all_bytes > MAX_RECORD_BYTES and (runaway := too_long.first()):
         raise UnusableInputError(
             f"record {runaway.record_no} of {runaway.file_name} has over {MAX_RECORD_BYTES} bytes;"
             " a quote in it may never close"
