@@ -175,11 +175,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents into 24 shards of equal row counts and equal mixtures of sources."""
     text = F.coalesce("text", F.lit(""))
-    return sharding.assign_shards(read(spark, data_dir, "documents"), SHARDS).select(
+    # A record is its text and an eight-byte id. Both are measured at the scan, so no text moves.
+    size = (F.octet_length(text).cast("bigint") + 8).alias("size")
+    documents = read(spark, data_dir, "documents")
+    measured = documents.select("doc_id", "source", size, F.crc32(text).alias("text_crc32"))
+    return sharding.assign_shards(measured, SHARDS).select(
         "doc_id",
-        # A record is its text and an eight-byte id.
-        (F.octet_length(text).cast("bigint") + 8).alias("size"),
-        F.crc32(text).alias("text_crc32"),
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -26,7 +26,7 @@ def assign_shards(
 
     Both rankings sort narrow rows by range, so a large source is spread over many tasks. A null
     source is a source of its own. Rows with the same id, or none, are ranked in input order, and
-    each gets its own slot. With fewer rows than shards, some shards stay empty.
+    each gets its own slot. With fewer rows than shards, or none, some shards stay empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

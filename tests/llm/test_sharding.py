@@ -1,3 +1,4 @@
+import re
 import zlib
 from collections import Counter
 
@@ -43,6 +44,26 @@ def test_every_shard_has_the_mixture_of_the_whole(assigned):
     assert max(lone.values()) < 1.5 * lone.total() / 7
 
 
+def test_shards_and_slots_equal_a_plain_rank_sort_and_cut(corpus, assigned):
+    hashes = "xxhash64(0, source)", "xxhash64(0, doc_id)", "xxhash64(doc_id)"
+    sources = grouped(rows_of(corpus.selectExpr("source", *hashes, "doc_id")), 2)
+    order = sorted(
+        ((rank - phase % 2**30 / 2**30) / len(own), key, doc_id)
+        for (_, phase), own in sources.items()
+        for rank, (_, key, doc_id) in enumerate(sorted(own), 1)
+    )
+    shards = grouped(((place * 7 // len(order), row[2]) for place, row in enumerate(order)), 1)
+    expected = [(i, shard, slot) for (shard,), own in shards.items() for slot, i in enumerate(own)]
+    assert_rows(assigned.drop("source"), expected)
+
+
+def test_no_shuffle_carries_a_text(spark, small_data):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(jobs.mixture_shards(spark, small_data))
+    # A plan is printed from the result down, and the texts are gone before the first shuffle.
+    assert plan.index("Exchange") < re.search(r"\btext#", plan).start()
+
+
 def test_only_the_seed_changes_the_order(corpus, assigned):
     assert_rows(assign_shards(corpus.repartition(3), 7), rows_of(assigned))
     reseeded = assign_shards(corpus, 7, seed=1)
