@@ -100,41 +100,29 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
 
 
 def estimate_models(
-    counts: DataFrame, keys: Sequence[str], order: int, max_grams: int
+    counts: DataFrame, keys: Sequence[str], order: int
 ) -> dict[tuple, CharacterModel]:
     """A model for each value of the `keys`, from partial counts of its longest n-grams.
 
     A shorter n-gram counts the distinct characters seen before it, and each order has its own
-    discount. All counts go into the estimates. The models share `max_grams` entries evenly, and in
-    one that has more, the rarest pass their probability on to the order below.
+    discount. Every n-gram that was counted is in its model.
     """
     counts = materialize(counts.groupBy(*keys, "gram").agg(F.sum("n").alias("n")))
-    share = max_grams // max(counts.select(*keys).distinct().count(), 1)
-    endings = (
+    shorter = (
         counts.withColumn("length", F.explode(F.sequence(F.lit(2), F.lit(order))))
-        .groupBy(*keys, F.expr("right(gram, length) AS gram"))
-        .agg(F.sum("n").alias("seen"))
-    )
-    shorter = endings.groupBy(*keys, F.expr("substring(gram, 2) AS gram")).agg(
-        F.count("*").alias("n"), F.sum("seen").alias("seen")
+        .select(*keys, F.expr("right(gram, length) AS gram"))
+        .distinct()
+        .groupBy(*keys, F.expr("substring(gram, 2) AS gram"))
+        .agg(F.count("*").alias("n"))
     )
     # A context has at most one row for each character, so this window stays small.
     context = Window.partitionBy(*keys, F.expr("left(gram, length(gram) - 1)"))
-    grams = counts.withColumn("seen", F.col("n")).unionByName(shorter)
-    grams = materialize(
-        grams.withColumns({"length": F.length("gram"), "total": F.sum("n").over(context)})
-    )
+    sizes = {"length": F.length("gram"), "total": F.sum("n").over(context)}
+    grams = materialize(counts.unionByName(shorter).withColumns(sizes))
 
-    # N-grams are tallied by the power of two of their frequency, and kept or left out by that.
-    grams = grams.withColumn("band", F.floor(F.log2("seen")))
-    bands = grams.groupBy(*keys, "length", "band").agg(
-        F.count("*").alias("size"), *(F.count_if(F.col("n") == n).alias(f"n{n}") for n in (1, 2))
-    )
-    once, twice = (F.sum(n).over(Window.partitionBy(*keys, "length")) + 1 for n in ("n1", "n2"))
-    held = F.sum("size").over(Window.partitionBy(*keys).orderBy(F.desc("band"), "length"))
-    bands = bands.withColumns({"held": held, "discount": once / (once + 2 * twice)})
-    bands = bands.where(f"held <= {share} OR held = size")
-    entries = lookup(grams, bands, [*keys, "length", "band"], "inner").selectExpr(
+    once, twice = (F.count_if(F.col("n") == n) + 1 for n in (1, 2))
+    discounts = grams.groupBy(*keys, "length").agg((once / (once + 2 * twice)).alias("discount"))
+    entries = lookup(grams, discounts, [*keys, "length"]).selectExpr(
         *keys, "gram", "(n - discount) / total AS probability"
     )
     return {
