@@ -7,6 +7,7 @@ An empty table gives an empty result.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from brackish.llm import (
     merkle,
     neighbours,
     packing,
+    page_outcomes,
     quality,
     sharding,
     simhash,
@@ -166,10 +168,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(documents, model).select("doc_id", held_out(), "score", predicted)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by the URL rules, or else by how much junk its host serves."""
-    pages = read(spark, data_dir, "pages").select("page_id", "url", urls.is_junk().alias("bad"))
-    return urls.judge_urls(pages, urls.rule_table(spark, URL_RULES)).drop("url", "bad")
+def url_verdicts(
+    spark: SparkSession, data_dir: str, long_suffixes: Sequence[str] = urls.LONG_SUFFIXES
+) -> DataFrame:
+    """Allow or block every page by the URL rules, or else by how many bad pages its host serves.
+
+    What is bad is learnt from the folder's labelled documents. `long_suffixes` are the public
+    suffixes of more than one label, such as co.uk.
+    """
+    labels = read(spark, data_dir, "labels").where(~held_out())
+    judge = page_outcomes.fit_page_judge(read(spark, data_dir, "documents"), labels)
+    bad = page_outcomes.is_bad(judge, MIN_QUALITY).alias("bad")
+    pages = files.materialize(read(spark, data_dir, "pages").select("page_id", "url", bad))
+    rules = urls.rule_table(spark, URL_RULES)
+    return urls.judge_urls(pages, rules, long_suffixes=long_suffixes).drop("url", "bad")
 
 
 def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,10 +40,6 @@ _LEVELS = (("suffix", "web"), ("domain", "suffix"), ("host", "domain"))
 # A prior counts as so many pages at least, at most, and where siblings are too few to tell.
 _WEAKEST, _STRONGEST, _DEFAULT_STRENGTH = 2.0, 200.0, 10.0
 
-_MARKUP = r"(?is)<(?:script.*?(?:</script>|\z)|style.*?(?:</style>|\z)|[^<>]*+>)"
-_WORD = r"\S++"
-_PROSE_WORD = r"(?<!\S)\p{P}?\p{L}[\p{Ll}\p{Lo}\p{M}'-]*+\p{P}?(?!\S)"
-
 
 def url_parts(url: Column) -> list[Column]:
     """The `host`, with A to Z in lower case, and the `path`. Without '://' both are empty."""
@@ -57,20 +53,6 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return code_table(spark, rules, dict.fromkeys(["verdict", "host", "path"], "string"))
 
 
-def is_junk(html_column: str = "html", min_prose: float = 0.7) -> Column:
-    """An outcome for pages that nobody has labelled: too few visible words look like prose.
-
-    It is null, and so no evidence, for a page without visible words.
-    """
-
-    def judge(visible: Column) -> Column:
-        prose, words = (F.regexp_count(visible, F.lit(word)) for word in (_PROSE_WORD, _WORD))
-        return F.try_divide(prose, words) < min_prose
-
-    # Passing the text through an array has the markup stripped once instead of once per count.
-    return F.transform(F.array(F.regexp_replace(html_column, _MARKUP, " ")), judge)[0]
-
-
 def host_reputation(
     outcomes: DataFrame, deviations: float = 2.0, long_suffixes: Sequence[str] = LONG_SUFFIXES
 ) -> DataFrame:
@@ -132,7 +114,8 @@ def judge_urls(
     if the `bound` of its `host_reputation` is above `max_bad_rate`, so doubt favours the host.
 
     A null or malformed URL has the empty host, which is judged like any other. Repeated rows stay
-    and each counts as evidence. Everything is worked out per host and joined to the pages once.
+    and each counts as evidence, and an empty table stays empty. Everything is worked out per host
+    and joined to the pages once.
     """
     url, bad = F.col(url_column).cast("string"), F.col(outcome_column).cast("boolean")
     located = pages.select(F.struct("*").alias("row"), *url_parts(url), bad.alias("bad"))

@@ -1,10 +1,17 @@
 """URL rules and host reputation. All addresses and pages are made up for the tests."""
 
+import random
+import re
+import shutil
+from html import escape
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from brackish.llm import jobs, urls
+from brackish.llm import jobs, page_outcomes, urls
+from tests.brute_force import grouped
 from tests.helpers import assert_rows, final_plan, frame, rows_of
 from tests.llm.helpers import table_rows, with_clashing_columns
 
@@ -75,16 +82,80 @@ def test_the_strength_of_a_prior_is_recovered(spark):
     assert urls.prior_strength(counts.withColumns(parent)) == pytest.approx(20, rel=0.15)
 
 
-def test_junk_is_told_from_prose(spark):
+def plain_bounds(outcomes):
+    """Each host's lower bound, for hosts of three labels, by shrinking level by level."""
+
+    def totals(name):
+        own = [bad for host, bad in outcomes if bad is not None and f".{host}".endswith(name)]
+        return len(own), sum(own)
+
+    rates = {"": (totals("")[1] + 1) / (totals("")[0] + 2)}
+    for labels in (1, 2, 3):
+        names = {"." + ".".join(host.split(".")[-labels:]) for host, _ in outcomes}
+        parents = {name: re.sub(r"^\.[^.]+", "", name) for name in names}
+        excess = scale = 0
+        for (n, k), (pages, bad) in ((totals(name), totals(parents[name])) for name in names):
+            chance = n and bad / pages * (1 - bad / pages) * (1 - n / pages)
+            excess += n and (k - n * bad / pages) ** 2 / n - chance
+            scale += chance * (n - 1)
+        prior = max(1 / max(excess / scale, 1 / 201) - 1, 2)
+        weights = {name: totals(name)[0] + prior for name in names}
+        rates = {n: (totals(n)[1] + prior * rates[parents[n]]) / weights[n] for n in names}
+    spreads = {n: (rate * (1 - rate) / (weights[n] + 1)) ** 0.5 for n, rate in rates.items()}
+    return {name[1:]: max(rate - 2 * spreads[name], 0.0) for name, rate in rates.items()}
+
+
+def test_verdicts_equal_those_of_plain_rules_and_plain_shrinking(spark):
+    draw, rows = random.Random(7), []
+    for domain in map(".".join, product(["example", "a", "b", "c"], ["com", "net", "org"])):
+        rate = draw.choice([0.02, 0.4, 0.9])
+        for host in (f"{label}.{domain}" for label in ("www", "m", "shop")):
+            outcomes = [None, *(draw.random() < rate for _ in range(draw.choice([0, 3, 40])))]
+            rows += [(host, draw.choice(["", "/en/1", "/es/", "/fr"]), bad) for bad in outcomes]
+
+    bounds, expected = plain_bounds([(host, bad) for host, _, bad in rows]), []
+    for host, path, _ in rows:
+        fitting = [
+            (ending + start, verdict)
+            for verdict, ending, start in jobs.URL_RULES
+            if f".{host}".endswith(f".{ending}") and path.startswith(start)
+        ]
+        own = None, "block" if bounds[host] > 0.3 else "allow"
+        decided = max(fitting, key=lambda rule: len(rule[0]), default=own)
+        expected.append((host, path, *decided, bounds[host]))
+    pages = frame(spark, "url string, bad boolean", [(f"x://{h}{p}", bad) for h, p, bad in rows])
+    judged = urls.judge_urls(pages, urls.rule_table(spark, jobs.URL_RULES))
+    assert_rows(judged.select("host", "path", "rule", "verdict", "bound"), expected)
+
+
+def test_only_what_a_reader_sees_is_judged(spark):
     cases = {
-        "<p>Él said: it's <b>fine</b> here.</p><script>a=1; b=2; c=3</script>": False,
-        "<p>BUY!! NOW!! or### never</p>": True,
-        "a | b | c |<style>" + "x " * 50_000: True,
-        "<br>": None,
-        None: None,
+        "<p>Él <b>said</b>: A &amp; B</p>\n<script>a='</p>'</script>C": "Él said: A & B\nC",
+        "A<!-- <p>hidden -->B": "AB",
+        "1 < 2<STYLE>" + "x " * 50_000: "1 < 2",
+        "<br>": "",
+        None: "",
     }
-    pages = frame(spark, "html string", [(html,) for html in cases])
-    assert [junk for (junk,) in rows_of(pages.select(urls.is_junk()))] == [*cases.values()]
+    pages = frame(spark, "html string", zip(cases))
+    assert rows_of(pages.select(page_outcomes.visible_text("html"))) == [*zip(cases.values())]
+
+
+def test_the_job_blocks_a_spam_host_but_not_one_in_an_unknown_script(spark, sample_data, tmp_path):
+    for table in ("documents", "labels"):
+        shutil.copyfile(f"{sample_data}/{table}.parquet", tmp_path / f"{table}.parquet")
+    documents, labels = (jobs.read(spark, sample_data, name) for name in ("documents", "labels"))
+    unseen = documents.join(labels, "doc_id").where(jobs.held_out()).select("quality", "text")
+    texts = grouped(rows_of(unseen), 1)
+    prose = ["今天的天气很好，我们一起去海边测量水温。", "研究人员记录了每个站点的盐度和溶解氧。"] * 20
+    served = {"spam.co.il": texts[0,], "news.co.il": texts[1,], "zhongwen.org": prose}
+    pages = [(f"http://www.{h}/", f"<p>{escape(t)}</p>") for h, own in served.items() for t in own]
+    numbered = [(number, *page) for number, page in enumerate(pages)]
+    table = frame(spark, "page_id bigint, url string, html string", numbered)
+    table.write.parquet(str(tmp_path / "pages.parquet"))
+
+    judged = jobs.url_verdicts(spark, str(tmp_path), long_suffixes=["co.il"])
+    expected = zip((f"www.{host}" for host in served), ["block", "allow", "allow"])
+    assert_rows(judged.select("host", "verdict").distinct(), expected)
 
 
 def test_every_sample_page_is_judged_without_moving_its_html(spark, sample_data):
