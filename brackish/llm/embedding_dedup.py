@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from brackish.llm.groups import local_roots, spanning_links, with_component_ids
 from brackish.llm.rows import shuffle_partitions, spread_groups
 from brackish.llm.vectors import fitting_memory, merge_copies, unit_vectors
+from brackish.operators.columns import stack
 from brackish.operators.joins import lookup
 from brackish.operators.ordered import number_rows
 from brackish.sources.files import materialize
@@ -35,6 +36,9 @@ _PARTS_PER_CUT = 8
 _SHORTEST_INTERVAL = 512
 # With fewer blocks, one pair of them would be the whole table.
 _FEWEST_BLOCKS = 3
+# A further vector length with at most so many vectors is joined within a single task.
+_RARE_VECTORS = 8192
+_LINKS = "node bigint, links bigint, root bigint"
 # Keeps rounding from ruling out a pair that is exactly at the threshold.
 _MARGIN = 1e-7
 
@@ -63,22 +67,30 @@ def embedding_groups(
 
     Two rows link if the cosine of their vectors, in double precision, is at least `threshold`.
     `n_links` counts the other rows linked directly, `component_id` is the smallest id that links
-    lead to, and the rows with that id are kept. Repeated rows link with each other. A vector that
-    is null, zero, of an unusual length or has a null or non-finite component links with nothing.
-    Other columns are left out. No result depends on `block_size`, by default `largest_block`.
+    lead to, and the rows with that id are kept. Repeated rows link with each other. Vectors of
+    different lengths have no cosine, so each length is joined with itself. A vector that is null,
+    zero or has a null or non-finite component links with nothing. Other columns are left out, and
+    an empty table stays empty. No result depends on `block_size`, by default `largest_block`.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("the threshold must be a cosine")
-    rows, distinct, dimensions = merge_copies(embeddings, id_column, vector_column)
-    axes = principal_axes(distinct, dimensions)
-    grid = Grid(axes[:, :grid_axes], threshold)
-    if block_size is None:
-        cores = embeddings.sparkSession.sparkContext.defaultParallelism
-        block_size = largest_block(distinct.count(), dimensions, cores)
-    nodes = in_grid_order(distinct, grid, block_size)
-    sketch_axes = axes[:, : dimensions // 2]
-    found = materialize(_join_blocks(nodes, block_pairs(nodes, grid), grid, sketch_axes))
-
+    rows, distinct, sizes = merge_copies(embeddings, id_column, vector_column)
+    cores, length = embeddings.sparkSession.sparkContext.defaultParallelism, F.size("vector")
+    rare = {n for n in [*sizes][1:] if sizes[n] <= fitting_memory(_RARE_VECTORS, n)}
+    joined, numbered = [], 0
+    for dimensions in (n for n in sizes if n not in rare):
+        own = distinct.where(length == dimensions)
+        axes = principal_axes(own, dimensions)
+        grid = Grid(axes[:, :grid_axes], threshold)
+        size = block_size or largest_block(sizes[dimensions], dimensions, cores)
+        nodes = in_grid_order(own, grid, size).withColumn("node", F.col("node") + numbered)
+        found = _join_blocks(nodes, block_pairs(nodes, grid), grid, axes[:, : dimensions // 2])
+        joined.append((nodes, materialize(found)))
+        numbered += sizes[dimensions]
+    if rare or not joined:
+        joined.append(_join_rare_lengths(distinct.where(length.isin(rare)), grid_axes, threshold))
+
+    nodes, found = (stack(frames, fill_absent=True) for frames in zip(*joined))
     labels = with_component_ids(
         nodes.select("node", "digest", "copies", "first_id"),
         found.selectExpr("node AS a", "root AS b"),
@@ -173,19 +185,10 @@ def _join_blocks(
 
     def join(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("node")
-        names, blocks, copies = (rows[name].to_numpy() for name in ("node", "block", "copies"))
+        blocks = rows["block"].to_numpy()
         first = slice(0, np.count_nonzero(blocks == blocks[0]))
         second = slice(np.count_nonzero(blocks < blocks[-1]), len(rows))
-        links = np.zeros(len(rows), np.int64)
-
-        def counted(linked: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-            links[ours] += np.einsum("ij,j->i", linked, copies[theirs])
-            links[theirs] += np.einsum("ij,i->j", linked, copies[ours])
-            return spanning_links(linked, ours, theirs)
-
-        found = _link_matrices(unit_vectors(rows["vector"]), first, second, grid, sketch_axes)
-        roots = local_roots(starmap(counted, found), len(rows))
-        return pa.table({"node": names, "links": links, "root": names[roots]}).filter(links > 0)
+        return _join_intervals(rows, first, second, grid, sketch_axes)
 
     # Pairs are dealt out in turn, as hashing would give one task several of a few long ones.
     tasks = shuffle_partitions(nodes)
@@ -197,10 +200,44 @@ def _join_blocks(
     return (
         spread_groups(members, "task", tasks)
         .groupBy("task", "a", "b")
-        .applyInArrow(join, "node bigint, links bigint, root bigint")
+        .applyInArrow(join, _LINKS)
     )
 
 
+def _join_rare_lengths(
+    vectors: DataFrame, grid_axes: int, threshold: float
+) -> tuple[DataFrame, DataFrame]:
+    """The nodes, numbered below zero, and the links of any number of lengths in one shuffle."""
+
+    def join(rows: pa.Table) -> pa.Table:
+        units, whole = unit_vectors(rows["vector"]), slice(0, len(rows))
+        axes = np.linalg.svd(units - units.mean(axis=0), full_matrices=False).Vh.T
+        grid = Grid(axes[:, :grid_axes], threshold)
+        order = np.lexsort(np.floor(units @ grid.axes / grid.epsilon).T[::-1])
+        return _join_intervals(rows.take(order), whole, whole, grid, axes[:, : len(axes) // 2])
+
+    nodes = materialize(vectors.withColumn("node", -1 - F.monotonically_increasing_id()))
+    by_length = nodes.select("node", "copies", "vector", F.size("vector").alias("length"))
+    return nodes, materialize(by_length.groupBy("length").applyInArrow(join, _LINKS))
+
+
+def _join_intervals(
+    rows: pa.Table, first: slice, second: slice, grid: Grid, sketch_axes: np.ndarray
+) -> pa.Table:
+    """Each `node` linked between two intervals, with its number of `links` and a `root`."""
+    names, copies = (rows[name].to_numpy() for name in ("node", "copies"))
+    links = np.zeros(len(rows), np.int64)
+
+    def counted(linked: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        links[ours] += np.einsum("ij,j->i", linked, copies[theirs])
+        links[theirs] += np.einsum("ij,i->j", linked, copies[ours])
+        return spanning_links(linked, ours, theirs)
+
+    found = _link_matrices(unit_vectors(rows["vector"]), first, second, grid, sketch_axes)
+    roots = local_roots(starmap(counted, found), len(rows))
+    return pa.table({"node": names, "links": links, "root": names[roots]}).filter(links > 0)
+
+
 def _near_intervals(
     positions: np.ndarray, first: slice, second: slice, epsilon: float
 ) -> Iterator[tuple[slice, slice]]:

@@ -6,7 +6,8 @@ WITH RECURSIVE usable AS (
 ), links AS (
     SELECT a.vec_id AS a, b.vec_id AS b
     FROM usable a, usable b
-    WHERE a.vec_id != b.vec_id AND list_cosine_similarity(a.v, b.v) >= 0.9
+    WHERE a.vec_id != b.vec_id
+        AND CASE WHEN len(a.v) = len(b.v) THEN list_cosine_similarity(a.v, b.v) >= 0.9 END
 ), reached AS (
     SELECT vec_id, vec_id AS other FROM embeddings
     UNION

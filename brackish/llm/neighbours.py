@@ -1,13 +1,15 @@
 """Approximate nearest neighbours by cosine, from one small-world graph per shard.
 
-Distinct vectors are dealt into shards by hash, and each shard builds its own graph. A search sends
-the queries to every shard in blocks and merges what the shards find.
+The distinct vectors of each length are dealt into shards by hash, and each shard builds its own
+graph. A search streams the queries past every shard of their length and merges what these find.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from brackish.operators.joins import lookup
 from brackish.operators.ranking import head_per_key
 from brackish.schemas import ddl
 from brackish.sources.files import materialize
+from brackish.sources.tables import code_table
 
 
 @dataclass(frozen=True)
@@ -30,13 +33,14 @@ class NeighbourIndex:
     """The shards' graphs as a stored table, with the `rows` (`id`, `digest`) that they stand for.
 
     `nodes` has a row per distinct vector: its `shard`, its number there as `node`, its `digest`,
-    `first_id` and `vector`, and its neighbours on all layers as the flat array `links`.
+    `first_id` and `vector`, and its neighbours on all layers as the flat array `links`. `ranges`
+    has the `first_shard` and the number `n_shards` of those that hold the vectors of each `length`.
     """
 
     nodes: DataFrame
     rows: DataFrame
+    ranges: DataFrame
     shards: int
-    dimensions: int
     degree: int
 
 
@@ -51,18 +55,20 @@ def build_index(
 ) -> NeighbourIndex:
     """Index every row with an id and a usable vector, in shards of up to about `shard_size`.
 
-    A vector that is null, zero, of an unusual length or has a null or non-finite component takes
-    no part. Equal vectors share a node, so any number of copies crowds neither a graph nor a task.
-    A new node links to `degree` of the `beam` nearest that a search for it finds. Shards of long
-    vectors are made smaller, to fit a task's memory.
+    A vector that is null, zero or has a null or non-finite component takes no part. Equal vectors
+    share a node, so any number of copies crowds neither a graph nor a task. A new node links to
+    `degree` of the `beam` nearest that a search for it finds. Each vector length has its own
+    shards, and those of long vectors are made smaller, to fit a task's memory.
     """
     if not 2 <= degree <= beam:
         raise ValueError("the degree must be at least 2 and at most the beam")
     named = embeddings.where(F.col(id_column).isNotNull())
-    rows, distinct, dimensions = merge_copies(named, id_column, vector_column)
-    shards = max(math.ceil(distinct.count() / fitting_memory(shard_size, dimensions)), min_shards)
-    dealt = distinct.selectExpr(
-        f"int(pmod(digest[0], {shards})) AS shard", "digest", "first_id", "vector"
+    rows, distinct, sizes = merge_copies(named, id_column, vector_column)
+    spans = [*_shard_ranges(sizes, shard_size, min_shards)]
+    columns = dict.fromkeys(["length", "first_shard", "n_shards"], "int")
+    ranges, shards = code_table(named.sparkSession, spans, columns), sum(n for *_, n in spans)
+    dealt = distinct.join(ranges, F.size("vector") == F.col("length")).selectExpr(
+        "first_shard + int(pmod(digest[0], n_shards)) AS shard", "digest", "first_id", "vector"
     )
 
     def build(shard: pa.Table) -> pa.Table:
@@ -73,7 +79,7 @@ def build_index(
 
     columns = ddl({**dict(dealt.dtypes), "node": "int", "links": "array<int>"})
     nodes = spread_groups(dealt, "shard", shards).groupBy("shard").applyInArrow(build, columns)
-    return NeighbourIndex(materialize(nodes), rows, shards, dimensions, degree)
+    return NeighbourIndex(materialize(nodes), rows, ranges, shards, degree)
 
 
 def search_index(
@@ -83,37 +89,31 @@ def search_index(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     beam: int | None = 256,
-    block_size: int = 25_000,
+    block_size: int = WAVE,
 ) -> DataFrame:
     """The `k` nearest rows found for each query: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     The score is the cosine of the original vectors in double precision, and ties go to the smaller
-    id. Each shard is searched with the given `beam`; None compares with all its vectors instead,
-    which is for measuring recall. A query never finds its own id, and one without an id or a
-    usable vector finds nothing. An id that is repeated counts once, with its best score.
+    id. Each shard of a query's length is searched with the given `beam`, `block_size` queries at a
+    time; None compares with all its vectors instead, which is for measuring recall. A query never
+    finds its own id, and one without an id, a usable vector or any candidate finds nothing. An id
+    that is repeated counts once, with its best score. Other columns are left out.
     """
-    asked = checked_vectors(queries, id_column, vector_column, index.dimensions).dropna().distinct()
-    asked = materialize(asked.toDF("query_id", "query"))
-    blocks = max(math.ceil(asked.count() / fitting_memory(block_size, index.dimensions)), 1)
-    shards, searches, degree = index.shards, blocks * index.shards, index.degree
-
-    # There is one search for every block of queries and every shard.
-    first = F.expr(f"int(pmod(xxhash64(query_id, query), {blocks})) * {shards}")
-    asked = asked.withColumn("search", F.explode(F.sequence(first, first + shards - 1)))
-    own_searches = f"explode(sequence(shard, {searches - 1}, {shards})) AS search"
-    graphs = index.nodes.selectExpr("*", own_searches)
+    asked = checked_vectors(queries, id_column, vector_column).dropna().distinct()
+    asked = asked.join(index.ranges, F.size("vector") == F.col("length")).selectExpr(
+        "explode(sequence(first_shard, first_shard + n_shards - 1)) AS shard",
+        "id AS query_id",
+        "vector",
+    )
+    # A graph moves once. Its nodes sort before its queries, which a task then streams past it.
+    both = index.nodes.unionByName(asked, allowMissingColumns=True)
+    both = spread_groups(both, "shard", index.shards)
+    both = both.sortWithinPartitions("shard", F.col("node").asc_nulls_last())
 
     # One more than `k` is kept until the end, as the query may find itself.
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard.sort_by("node"), degree, beam and max(beam, k + 1), k + 1)
-
-    columns = asked.select("query_id").dtypes + graphs.select("digest", "first_id").dtypes
-    found = (
-        spread_groups(asked, "search", searches)
-        .groupBy("search")
-        .cogroup(spread_groups(graphs, "search", searches).groupBy("search"))
-        .applyInArrow(search, ddl({**dict(columns), "score": "double"}))
-    )
+    search = _Search(index.degree, beam and max(beam, k + 1), k + 1, block_size)
+    columns = dict(both.select("query_id", "digest", "first_id").dtypes)
+    found = both.mapInArrow(search.over_shards, ddl({**columns, "score": "double"}))
 
     vectors = head_per_key(found, ["query_id"], [F.desc("score"), "first_id"], k + 1)
     owners = head_per_key(index.rows.dropna().distinct(), ["digest"], ["id"], k + 1)
@@ -134,26 +134,63 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
 
-def _search_shard(
-    block: pa.Table, shard: pa.Table, degree: int, beam: int | None, k: int
-) -> pa.Table:
-    hits = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    if len(block) and len(shard):
-        queries, units = unit_vectors(block["query"]), unit_vectors(shard["vector"])
-        links = shard["links"].combine_chunks()
-        links = Ragged.of_lengths(links.flatten().to_numpy(), links.value_lengths().to_numpy())
-        graph = Graph(units.astype(np.float32), links, degree)
-        id_order = pc.rank(shard["first_id"]).to_numpy()
+def _shard_ranges(
+    sizes: Mapping[int, int], shard_size: int, min_shards: int
+) -> Iterator[tuple[int, int, int]]:
+    """Each length with its first shard and their number. Lengths share `min_shards` by size."""
+    first, total = 0, sum(sizes.values())
+    for length, size in sizes.items():
+        needed = math.ceil(size / fitting_memory(shard_size, length))
+        count = max(needed, round(min_shards * size / total))
+        yield length, first, count
+        first += count
+
 
-        for start in range(0, len(queries), WAVE):
-            wave = queries[start : start + WAVE]
-            reached = graph.search(wave, beam) if beam else [np.arange(len(units))] * len(wave)
-            for place, (query, nodes) in enumerate(zip(wave, reached), start):
+@dataclass(frozen=True)
+class _Search:
+    degree: int
+    beam: int | None
+    k: int
+    block_size: int
+
+    def over_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Search each shard whose nodes, in order, are followed by queries."""
+        shard, loaded = None, None
+        for (number, asks), runs in groupby(_runs(batches), lambda run: run[0]):
+            rows = (batch for _, batch in runs)
+            if not asks:
+                shard, loaded = pa.Table.from_batches(rows), number
+            elif number == loaded:
+                yield from self._over_shard(shard, rows)
+
+    def _over_shard(
+        self, shard: pa.Table, queries: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        units, links = unit_vectors(shard["vector"]), shard["links"].combine_chunks()
+        links = Ragged.of_lengths(links.flatten().to_numpy(), links.value_lengths().to_numpy())
+        graph = Graph(units.astype(np.float32), links, self.degree)
+        id_order, step = pc.rank(shard["first_id"]).to_numpy(), self.block_size
+
+        for block in (some[at : at + step] for some in queries for at in range(0, len(some), step)):
+            wave, hits = unit_vectors(block["vector"]), []
+            everything = [np.arange(len(units))] * len(wave)
+            reached = graph.search(wave, self.beam) if self.beam else everything
+            for place, (query, nodes) in enumerate(zip(wave, reached)):
                 nodes = nodes[nodes != NO_NODE]
                 scores = (units[nodes] * query).sum(axis=1)
-                best = np.lexsort((id_order[nodes], -scores))[:k]
+                best = np.lexsort((id_order[nodes], -scores))[: self.k]
                 hits.append((np.full(len(best), place), nodes[best], scores[best]))
 
-    places, nodes, scores = map(np.concatenate, zip(*hits))
-    found = {name: shard[name].take(nodes) for name in ("digest", "first_id")}
-    return pa.table({"query_id": block["query_id"].take(places), **found, "score": scores})
+            places, nodes, scores = map(np.concatenate, zip(*hits))
+            found = {name: shard[name].take(nodes) for name in ("digest", "first_id")}
+            found = pa.table({"query_id": block["query_id"].take(places), **found, "score": scores})
+            yield from found.to_batches()
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
+    """Cut batches into runs that have one shard, and either only its nodes or only its queries."""
+    for batch in filter(len, batches):
+        shards, asks = batch["shard"].to_numpy(), np.asarray(batch["node"].is_null())
+        cuts = np.flatnonzero(np.diff(shards) | np.diff(asks)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+            yield (shards[start], asks[start]), batch[start:end]

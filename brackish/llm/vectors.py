@@ -27,41 +27,37 @@ class Embeddings(NamedTuple):
 
     `rows` has each row's `id` and the `digest` of its vector, null if that is unusable. `distinct`
     has each `digest` with its `vector`, its number of `copies` and their smallest id, `first_id`.
+    `sizes` has the number of distinct vectors of each length, the most common length first.
     """
 
     rows: DataFrame
     distinct: DataFrame
-    dimensions: int
+    sizes: dict[int, int]
 
 
-def checked_vectors(
-    frame: DataFrame, id_column: str, vector_column: str, dimensions: int | None = None
-) -> DataFrame:
+def checked_vectors(frame: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """Each row's `id` and `vector`, which is made null if it cannot be used.
 
-    A usable vector has the given length and only finite components, not all of them zero.
+    A usable vector has only finite components, not all of them zero.
     """
     rows = frame.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
     if rows.schema["vector"].dataType.simpleString() != "array<float>":
         rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
-    usable = F.expr(_HAS_DIRECTION)
-    if dimensions is not None:
-        usable &= F.size("vector") == dimensions
-    return rows.withColumn("vector", F.when(usable, F.col("vector")))
+    return rows.withColumn("vector", F.when(F.expr(_HAS_DIRECTION), F.col("vector")))
 
 
 def merge_copies(frame: DataFrame, id_column: str, vector_column: str) -> Embeddings:
-    """Merge equal vectors. Their length must be the most common one; of several, the shortest."""
-    lengths = checked_vectors(frame, id_column, vector_column).select(F.array_size("vector"))
-    dimensions = lengths.toDF("n").agg(F.mode("n", deterministic=True)).first()[0] or 1
-    rows = checked_vectors(frame, id_column, vector_column, dimensions)
-    distinct = (
+    """Merge equal vectors, of whatever lengths."""
+    rows = checked_vectors(frame, id_column, vector_column)
+    distinct = materialize(
         rows.where("vector IS NOT NULL")
         .groupBy("vector")
         .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
         .selectExpr(_DIGEST, "*")
     )
-    return Embeddings(rows.selectExpr("id", _DIGEST), materialize(distinct), dimensions)
+    sizes = distinct.groupBy(F.size("vector")).count().collect()
+    sizes = dict(sorted(sizes, key=lambda size: (-size[1], size[0])))
+    return Embeddings(rows.selectExpr("id", _DIGEST), distinct, sizes)
 
 
 def fitting_memory(vectors: int, dimensions: int) -> int:

@@ -39,9 +39,24 @@ def test_links_and_groups_match_brute_force(spark):
     assert_rows(found, [(i, linked[i].sum() - 1, low, low == i) for i, low in smallest.items()])
 
 
+def test_every_vector_length_is_joined_with_itself(spark, monkeypatch):
+    monkeypatch.setattr("brackish.llm.embedding_dedup._RARE_VECTORS", 100)
+    random, rows, expected = np.random.default_rng(7), [], []
+    for length, count in {4: 300, 3: 200, 2: 60, 1: 5, 40: 3, 9: 1}.items():
+        vectors, first = random.normal(size=(count, length)), len(rows)
+        vectors[-1] = vectors[0]
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        linked = units @ units.T >= 0.99
+        smallest = smallest_reachable(range(count), np.argwhere(linked).tolist())
+        rows += enumerate(vectors, first)
+        for i, low in smallest.items():
+            expected.append((first + i, linked[i].sum() - 1, first + low, low == i))
+    assert_rows(embedding_groups(embedding_frame(spark, rows), 0.99), expected)
+
+
 def test_distant_blocks_are_skipped_and_no_near_ones(spark):
     embeddings = embedding_frame(spark, enumerate(flat_vectors(1000)))
-    _, distinct, dimensions = merge_copies(embeddings, "vec_id", "embedding")
+    _, distinct, (dimensions,) = merge_copies(embeddings, "vec_id", "embedding")
     grid = Grid(principal_axes(distinct, dimensions)[:, :3], 0.98)
     nodes = in_grid_order(distinct, grid, block_size=10)
     pairs = set(rows_of(block_pairs(nodes, grid)))

@@ -6,6 +6,7 @@ import pytest
 from brackish.llm import jobs
 from brackish.llm.hnsw import NO_NODE, Graph
 from brackish.llm.neighbours import build_index, recall, search_index
+from brackish.session import session_settings
 from tests.helpers import assert_rows, rows_of
 from tests.llm.helpers import embedding_frame, table_rows
 
@@ -62,6 +63,27 @@ def test_shards_and_query_blocks_are_merged(spark, crowded):
     assert 0.9 <= recall(search_index(index, queries, beam=64), exact) <= 1
 
 
+def test_every_query_is_answered_among_the_vectors_of_its_length(spark):
+    random, rows, expected = np.random.default_rng(7), [], []
+    for length, count in {6: 300, 3: 120, 2: 3, 9: 1}.items():
+        vectors, first = random.normal(size=(count, length)), len(rows)
+        rows += enumerate(vectors, first)
+        nearest = plain_neighbours(vectors, range(count), 5)
+        expected += [(first + query, rank, first + i, score) for query, rank, i, score in nearest]
+    embeddings = embedding_frame(spark, rows)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "23"}):
+        assert_rows(search_index(build_index(embeddings), embeddings), expected)
+
+
+def test_the_default_beams_reach_their_recall_on_shards_far_larger_than_they_are(spark):
+    vectors = np.random.default_rng(8).normal(size=(16_000, 64))
+    embeddings = embedding_frame(spark, enumerate(vectors))
+    index = build_index(embeddings, min_shards=2)
+    found = search_index(index, embeddings.where("vec_id < 100")).select("query_id", "vec_id")
+    exact = {(query, i) for query, _, i, _ in plain_neighbours(vectors, range(100), 5)}
+    assert index.shards == 2 and len(exact & set(rows_of(found))) >= 0.9 * len(exact)
+
+
 def test_long_vectors_make_smaller_shards(spark, crowded, monkeypatch):
     monkeypatch.setattr("brackish.llm.vectors._COMPONENTS_AT_ONCE", 50 * 32)
     index = build_index(embedding_frame(spark, enumerate(crowded[:200])), min_shards=1)
