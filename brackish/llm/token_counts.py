@@ -14,6 +14,8 @@ from brackish.llm.texts import block_slices, over_blocks, readable
 from brackish.llm.vocabulary import NO_MERGE, Vocabulary, without_overlaps
 from brackish.llm.words import word_lists
 
+_LONG_WORD = 256
+
 
 def count_tokens(
     documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text"
@@ -21,7 +23,9 @@ def count_tokens(
     """Add `n_tokens` of each whole text, replacing any column of that name. Nothing is shuffled.
 
     A null or empty text has none, and a special string of the vocabulary counts as one. Rows stay
-    as they are, repeated or not.
+    as they are, repeated or not, and an empty table stays empty. A very long word is first cut
+    where no token can cross, which changes no count. A stretch without such a place is scanned once
+    for every rank that merges in it.
     """
     counts = over_blocks(partial(_count_blocks, vocabulary), "bigint", readable(text_column))
     return documents.withColumn("n_tokens", counts)
@@ -59,10 +63,32 @@ def surviving_symbols(words: Ragged, vocabulary: Vocabulary) -> np.ndarray:
     return counts
 
 
+def _joinable_bytes(vocabulary: Vocabulary) -> np.ndarray:
+    """For each two bytes, whether some token holds them side by side."""
+    data, owners = vocabulary.tokens.values, vocabulary.tokens.owners()
+    within = np.flatnonzero(owners[1:] == owners[:-1])
+    joinable = np.zeros((256, 256), bool)
+    joinable[data[within], data[within + 1]] = True
+    return joinable
+
+
+def _count_words(words: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
+    data, offsets = Ragged.of_bytes(words)
+    symbols = vocabulary.unmerged(words)
+    if symbols.lengths().max(initial=0) <= _LONG_WORD:
+        return surviving_symbols(symbols, vocabulary)
+    cuts = np.flatnonzero(~_joinable_bytes(vocabulary)[data[:-1], data[1:]]) + 1
+    # A special string is one symbol for several bytes, which shifts the places after it.
+    cuts += (symbols.offsets - offsets)[offsets.searchsorted(cuts, "right") - 1]
+    pieces = Ragged(symbols.values, np.union1d(symbols.offsets, cuts))
+    counts = surviving_symbols(pieces, vocabulary)
+    return Ragged(counts, pieces.offsets.searchsorted(symbols.offsets)).sums(counts)
+
+
 def _count_blocks(vocabulary: Vocabulary, blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for words, numbered_blocks in word_lists(blocks, vocabulary.special):
         counts = np.zeros(len(words), np.int64)
         for some in block_slices(words):
-            counts[some] = surviving_symbols(vocabulary.unmerged(words[some]), vocabulary)
+            counts[some] = _count_words(words[some], vocabulary)
         for texts in numbered_blocks:
             yield pa.array(texts.sums(counts[texts.values]))

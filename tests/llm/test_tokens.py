@@ -1,6 +1,8 @@
 """Encoding, decoding and counting agree with the public tokenizer libraries."""
 
 import hashlib
+import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from brackish.llm import bpe, jobs, words
 from brackish.llm.texts import BLOCK_BYTES, block_slices
 from brackish.llm.token_counts import count_tokens, surviving_symbols
 from brackish.llm.vocabulary import Vocabulary
-from tests.helpers import assert_rows, final_plan, rows_of
+from tests.helpers import assert_rows, final_plan, frame, rows_of
 from tests.llm import helpers
 from tests.llm.helpers import ODD_DOCUMENTS, json_ids, json_vocabulary, packed_ids, rank_tokenizer
 
@@ -110,3 +112,21 @@ def test_the_sample_corpus_is_counted_in_one_pass(spark, sample_data):
     assert_rows(result, [(*row, row[2] > 512) for row in counts])
     plan = final_plan(result)
     assert plan.count("ArrowEvalPython") == 1 and "struct<doc_id:bigint,text:string>" in plan
+
+
+def test_a_megabyte_without_a_break_is_counted_as_the_library_counts_it(spark):
+    draw = random.Random(9)
+    texts = ["<|endoftext|>", "".join(draw.choices(string.ascii_lowercase, k=1_000_000))]
+    texts += ["".join(draw.choices("aé数ñß", k=3000)), "a <|endoftext|>"]
+    documents = frame(spark, "doc_id bigint, text string", enumerate(texts)).coalesce(1)
+    counted = count_tokens(documents, helpers.json_vocabulary()).select("doc_id", "n_tokens")
+    assert_rows(counted, enumerate(len(helpers.json_ids(text)) for text in texts))
+
+
+def test_odd_rows_make_the_round_trip_in_one_step(spark):
+    found = bpe.round_trip(helpers.odd_documents(spark), helpers.json_vocabulary())
+    expected = [
+        (doc_id, helpers.packed_ids(helpers.json_ids(text)), (text or "").encode(), "mine")
+        for doc_id, text in helpers.ODD_DOCUMENTS
+    ]
+    assert_rows(found.select("doc_id", "ids", "decoded", "row"), expected)
