@@ -53,7 +53,12 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids")
 def round_trip(
     documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text"
 ) -> DataFrame:
-    """`encode` and then `decode`, in one Python worker per task instead of two."""
+    """`encode` and then `decode`, in one Python worker per task instead of two.
+
+    A null or empty text gives no ids and no bytes, and a text of any length is taken whole. Rows
+    stay as they are, repeated or not, columns named `ids` or `decoded` are replaced, and an empty
+    table stays empty.
+    """
 
     def both(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in _encode_blocks(vocabulary, blocks):

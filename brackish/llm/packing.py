@@ -81,7 +81,8 @@ def pack_pieces(
     `pool_size`, so every pool has the corpus's mix of lengths, whatever source or document is
     large. A pool is packed longest first from its lengths alone, and leaves about one sequence
     part-filled. Equal fits go to the older sequence. Every row is placed once, also if it repeats
-    another or has no id, and a piece that fits no sequence fails the job.
+    another or has no id, and a piece that fits no sequence fails the job. An empty table stays
+    empty.
     """
     keyed = keyed_rows(materialize(pieces), "doc_id", "piece")
     pools = max(math.ceil(keyed.count() / pool_size), 1)

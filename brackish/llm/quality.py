@@ -103,7 +103,7 @@ def score_quality(
     """Add each whole text's `score` from 0 (bad) to 1 (good), replacing any column of that name.
 
     A null text is scored as an empty one, and null metadata is a value of its own. Rows stay as
-    they are, repeated or not, and nothing is shuffled.
+    they are, repeated or not, an empty table stays empty, and nothing is shuffled.
     """
     inputs = readable(text_column), _metadata_features(documents, model.metadata)
     scores = over_blocks(partial(_score_blocks, model.machine), "double", *inputs)

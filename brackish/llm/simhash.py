@@ -49,7 +49,8 @@ def near_duplicate_groups(
     Fingerprints link at up to `max_distance` differing bits, and the component is named by the
     smallest id that links lead to. Equal fingerprints are merged before the search, so any number
     of copies costs as much as one. Texts without words all have fingerprint zero and link like any
-    others. Repeated rows stay repeated, and a null id names a group only if it has no other.
+    others. Repeated rows stay repeated, and a null id names a group only if it has no other. An
+    empty table stays empty.
     """
     hashed = fingerprint(text_column, shingle_words).alias("fingerprint")
     members = materialize(documents.select(F.col(id_column).alias("doc_id"), hashed))

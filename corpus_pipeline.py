@@ -14,14 +14,18 @@ from brackish.llm import jobs
 from brackish.llm.language import identify_language
 from brackish.llm.quality import score_quality
 from brackish.llm.simhash import drop_near_duplicates
+from brackish.operators.columns import require_columns
 from brackish.sources.files import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the folder's `labels`, and drop the documents that score under 0.7.
 
-    A null text is scored as an empty one. If no document has a label, all stay.
+    The score takes `text` and `n_chars`, and a table without these or `doc_id` is refused. A null
+    text is scored as an empty one, and repeated rows all stay or all go. If no document has a
+    label, all stay.
     """
+    require_columns(docs, ["doc_id", "text", *jobs.QUALITY_METADATA], "the documents")
     model = jobs.learn_quality(docs, jobs.read(spark, sf_dir, "labels"))
     scored = score_quality(_with_whole_row(docs, "text", *model.metadata), model)
     return scored.where(F.col("score") >= jobs.MIN_QUALITY).select("row.*")
@@ -31,13 +35,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn from the documents' own `lang`, and drop those that fit no language or have no letter.
 
     A document without a `lang` is judged like any other. If none has one, all with a letter stay.
+    Repeated rows all stay or all go.
     """
     identified = identify_language(_with_whole_row(docs, "text"), jobs.learn_languages(docs))
     return identified.where(~F.col("rejected")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates or repeated rows, keep one row with the smallest id."""
+    """Of each group of near duplicates or repeated rows, keep one row with the smallest id.
+
+    Null, empty and blank texts all have the same fingerprint, and so collapse into one row.
+    """
     return drop_near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_DIFFERING_BITS)
 
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from brackish.llm import jobs
 from brackish.llm.packing import Capacity, assemble_sequences, best_fit, cut_pieces, pack_pieces
 from tests.brute_force import grouped
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, frame, rows_of
 from tests.llm import helpers
 
 
@@ -78,3 +78,25 @@ def test_the_sample_corpus_needs_hardly_more_sequences_than_its_tokens_fill(spar
     assert_rows([row[:5] for row in packed], [(*row[:4], zlib.crc32(row[4])) for row in pieces])
     used = count_valid_sequences([(*row[5:], row[3]) for row in packed], Capacity())
     assert used <= 1.005 * sum(row[3] for row in pieces) / 2048
+
+
+def test_placements_equal_those_of_a_plain_best_fit_loop(spark):
+    capacity = Capacity(tokens=128, documents=4, attention=4096, weights=(1, 0.5, 0.25))
+    lengths = np.random.default_rng(2).integers(1, 65, 400).tolist()
+    pieces = frame(spark, "doc_id bigint, length bigint", enumerate(lengths))
+    pieces = pieces.selectExpr("*", "0 AS piece", "xxhash64(doc_id, 0) AS lot")
+
+    def unused(sequence):
+        used = sum(sequence), len(sequence), sum(length**2 for length in sequence)
+        return [1 - amount / limit for amount, limit in zip(used, (128, 4, 4096))]
+
+    sequences, expected = [], []
+    for doc_id, length, *_ in sorted(rows_of(pieces), key=lambda row: (-row[1], row[3])):
+        left = [unused([*sequence, length]) for sequence in sequences]
+        fits = {n: np.square(x) @ capacity.weights for n, x in enumerate(left) if min(x) >= 0}
+        best = min(fits, key=fits.get, default=len(sequences))
+        sequences += [[]] * (not fits)
+        expected.append((doc_id, best, sum(sequences[best])))
+        sequences[best].append(length)
+    packed = pack_pieces(pieces, capacity)
+    assert_rows(packed.select("doc_id", "sequence_id", "offset"), expected)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from brackish.llm import jobs
+from brackish.operators.columns import MissingColumnsError
 from brackish.sources.files import materialize
-from tests.helpers import rows_of
+from tests.helpers import frame, rows_of
 from tests.llm import helpers
 
 
@@ -47,18 +48,23 @@ def test_odd_rows_pass_without_labels_or_languages(spark, empty_corpus):
     assert packed.where("piece = 0").count() == 8
 
 
+def test_the_quality_stage_names_a_column_that_it_lacks(spark, small_data):
+    with pytest.raises(MissingColumnsError, match="n_chars"):
+        corpus_pipeline.keep_good_quality(spark, helpers.odd_documents(spark), small_data)
+
+
+def test_the_language_stage_drops_every_copy_of_a_text_in_no_learnt_language(spark, small_data):
+    known = jobs.read(spark, small_data, "documents").select("doc_id", "lang", "text")
+    # The Greek sentence is made up for the test.
+    foreign = [(-1, None, "η θάλασσα είναι ήρεμη σήμερα " * 20)] * 2
+    documents = known.union(known).union(frame(spark, "i bigint, l string, t string", foreign))
+    kept = corpus_pipeline.keep_known_languages(spark, documents, small_data)
+    copies = dict(rows_of(kept.groupBy("doc_id").count()))
+    assert -1 not in copies and set(copies.values()) == {2} and len(copies) >= 0.98 * known.count()
+
+
 @pytest.mark.parametrize(
-    "job",
-    [
-        corpus_pipeline.run,
-        jobs.bpe_round_trip,
-        jobs.embedding_duplicates,
-        jobs.nearest_embeddings,
-        jobs.url_verdicts,
-        jobs.mixture_shards,
-        jobs.document_token_counts,
-    ],
-    ids=lambda job: job.__name__,
+    "job", [corpus_pipeline.run, *jobs.JOBS.values()], ids=lambda job: job.__name__
 )
 def test_empty_tables_give_no_rows(spark, empty_corpus, job):
     assert rows_of(job(spark, empty_corpus)) == []

@@ -9,7 +9,13 @@ from tests.faults import assert_survives_losses
 
 @pytest.mark.parametrize(
     "job",
-    [corpus_pipeline.run, jobs.mixture_shards, jobs.embedding_duplicates, jobs.nearest_embeddings],
+    [
+        corpus_pipeline.run,
+        jobs.mixture_shards,
+        jobs.embedding_duplicates,
+        jobs.nearest_embeddings,
+        jobs.verified_manifest,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_lost_shuffle_output_changes_no_result(spark, small_data, job):
