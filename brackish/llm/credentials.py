@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -152,16 +154,13 @@ def find_secrets(
 def _scoped_parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """Every candidate part of each `key`'s text, with the number of its `scope`."""
 
-    def possible(roles: Sequence[str]) -> Column:
-        hinted = (_has_hint(kind) for kind in kinds if kind.role in roles)
-        return F.array_contains(F.array(F.lit(False), *hinted), True)
+    def worth_searching(kind: Kind) -> Column:
+        # What only counts beside a partner is not looked for in a text that cannot hold one.
+        partners = [other for other in kinds if other.role in kind.confirmed_by]
+        return _may_hold([kind]) & (kind.strong or not partners or _may_hold(partners))
 
-    # What only counts beside a partner is not looked for in a text that cannot hold one.
-    searches = [
-        _matches(kind, possible(kind.confirmed_by) if weak_secret else F.lit(True))
-        for kind, weak_secret in ((k, k.role == SECRET and not k.strong) for k in kinds)
-    ]
-    searches.append(_matches(_SCOPE_END, possible([IDENTIFIER, ENDPOINT])))
+    searches = [_matches(kind, worth_searching(kind)) for kind in kinds]
+    searches.append(_matches(_SCOPE_END, _may_hold([k for k in kinds if k.role != SECRET])))
     found = texts.select("key", F.posexplode_outer(F.array(*searches)).alias("rank", "matches"))
     found = found.select("key", "rank", F.posexplode("matches").alias("number", "match"))
 
@@ -185,9 +184,10 @@ def _scoped_parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     )
 
 
-def _has_hint(kind: Kind) -> Column:
-    held = [F.col("text").contains(hint) for hint in kind.hints]
-    return F.array_contains(F.array(*held), True) if held else F.lit(True)
+def _may_hold(kinds: Sequence[Kind]) -> Column:
+    """False for a text whose lack of hints rules out all these kinds."""
+    hints = sorted({hint for kind in kinds for hint in kind.hints or [""]})
+    return reduce(or_, map(F.col("text").contains, hints), F.lit(False))
 
 
 def _matches(kind: Kind, wanted: Column) -> Column:
@@ -205,8 +205,7 @@ def _matches(kind: Kind, wanted: Column) -> Column:
         return F.struct(advance.alias("advance"), F.length(piece["part"]).alias("length"))
 
     matched = F.filter(pieces, lambda piece: piece["part"].isNotNull())
-    has_any = wanted & _has_hint(kind) & F.col("text").rlike(kind.pattern)
-    return F.when(has_any, F.transform(matched, measure))
+    return F.when(wanted & F.col("text").rlike(kind.pattern), F.transform(matched, measure))
 
 
 def _credentials(parts: DataFrame, kinds: Sequence[Kind], reach: int) -> DataFrame:
