@@ -35,11 +35,13 @@ def ordered_concat(text: str, order: str, separator: str = ", ") -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], separator)
 
 
-def content_digest(columns: Sequence[str]) -> Column:
-    """A short text that changes with the group's rows and their repeats, but not their order."""
+def content_hash(columns: Sequence[str]) -> Column:
+    """A number that changes with the group's rows and their repeats, but not with their order.
+
+    That of several groups together is the sum of theirs.
+    """
     # The hash passes over nulls, so it is also told where they are.
-    hashes = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(19, 0)")
-    return F.concat_ws(":", F.count("*"), F.sum(hashes))
+    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(19, 0)"))
 
 
 @dataclass(frozen=True)

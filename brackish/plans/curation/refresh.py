@@ -1,8 +1,11 @@
 """Keeping the combined table current as downloads arrive, change or are withdrawn.
 
 The table is published in parts, one per provider and year. A download is the portal's rows of one
-source file, or another provider's whole export. A ledger holds each download's digest and the parts
-that its curated rows went to. A refresh curates only the downloads whose digest is new, and writes
+source file, or another provider's whole export. Two records are kept with the table. The holdings
+say what each input file holds of each download, so a file is read only when its size or time is
+new. The ledger has each download's digest and the parts that its curated rows went to.
+
+A refresh curates only the downloads whose digest is new, from the files that hold them, and writes
 only the parts that these reach or once reached. The other downloads' rows in those parts are copied
 from the stored table.
 """
@@ -10,15 +13,15 @@ from the stored table.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish import schemas, study
-from brackish.functions.aggregates import content_digest
+from brackish.functions.aggregates import content_hash
 from brackish.operators.columns import conform_schema, require_columns, stack
 from brackish.operators.joins import lookup
 from brackish.plans.curation import buzzards, chesapeake, ridoh, wqp
@@ -26,9 +29,8 @@ from brackish.plans.curation.providers import PROVIDERS, Provider
 from brackish.session import run_together
 from brackish.sources.datasets import Dataset, Output
 from brackish.sources.files import materialize
-from brackish.sources.listing import table_fingerprint
 from brackish.sources.parts import PartedTable
-from brackish.sources.tables import code_table, read_station_list, read_table, table_paths
+from brackish.sources.tables import TableFiles, code_table, read_station_list, read_table
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +45,8 @@ _LEDGER = {
     **dict.fromkeys([*_DOWNLOAD, "digest", "status"], "string"),
     "parts": "array<string>",
 }
+_INPUT_FILE = dict.fromkeys(["coalition", "file_name", "stamp"], "string")
+_HOLDING = {**_INPUT_FILE, "source_file": "string", "n_rows": "bigint", "hash": "decimal(38, 0)"}
 _CURATIONS = {
     study.CHESAPEAKE: chesapeake.observations,
     study.BUZZARDS: buzzards.observations,
@@ -56,52 +60,53 @@ _NAMED_DOWNLOADS = 1000
 class Supply:
     """What a provider has delivered so far.
 
-    An export whose `stamp` is that of the last run is taken to be unchanged, and is not read unless
-    its stations have changed. Without a stamp it is always compared.
+    Each file of its export has one of the `stamps`, which changes whenever the file does. `read`
+    gives the rows of some of these files, and `file_name` tells the file from a row's `origin`.
     """
 
     coalition: str
-    read_export: Callable[[], DataFrame]
     stations: DataFrame
-    stamp: str | None = None
-
-    @cached_property
-    def export(self) -> DataFrame:
-        return self.read_export()
+    stamps: Mapping[str, str]
+    read: Callable[[Collection[str]], DataFrame]
+    file_name: Column
 
-    def digests(self) -> DataFrame:
-        """Each download's `digest`. Row ids play no part, as they shift when other files arrive."""
-        rows = self.export.drop("row_id")
+    def holdings(self, names: Collection[str]) -> DataFrame:
+        """What the files hold of each download. Row ids play no part, as other files shift them."""
+        rows = self.read(names).drop("row_id")
         keys = ["source_file"] if self.coalition == study.WQP else []
         require_columns(rows, keys, "the portal's results")
-        downloads = rows.groupBy(F.lit(self.coalition).alias("coalition"), *keys)
-        return downloads.agg(content_digest(sorted(rows.columns)).alias("digest"))
-
-    def curate(self, due: DataFrame) -> DataFrame:
-        """The observations of the downloads that are due, of which there must be some."""
+        content = content_hash(sorted(rows.drop("origin").columns)).alias("hash")
+        held = rows.groupBy("origin", *keys).agg(F.count("*").alias("n_rows"), content)
+        stamps = [(self.coalition, name, self.stamps[name]) for name in names]
+        stamps = code_table(rows.sparkSession, stamps, _INPUT_FILE)
+        named = held.withColumn("file_name", self.file_name)
+        return conform_schema(named.join(stamps, "file_name"), _HOLDING)
+
+    def curate(self, names: Collection[str], due: DataFrame) -> DataFrame:
+        """The observations of the downloads that are due, from all files that hold any of them."""
+        rows = self.read(names)
         if self.coalition != study.WQP:
-            curated = _CURATIONS[self.coalition](self.export, self.stations)
-            return conform_schema(curated, _STORED_ROW)
+            return conform_schema(_CURATIONS[self.coalition](rows, self.stations), _STORED_ROW)
         due = due.where(F.col("coalition") == study.WQP).select("source_file")
-        names = [name for (name,) in due.take(_NAMED_DOWNLOADS + 1)]
-        if len(names) <= _NAMED_DOWNLOADS and None not in names:
-            results = self.export.where(F.col("source_file").isin(names))
+        downloads = [name for (name,) in due.take(_NAMED_DOWNLOADS + 1)]
+        if len(downloads) <= _NAMED_DOWNLOADS and None not in downloads:
+            rows = rows.where(F.col("source_file").isin(downloads))
         else:
-            results = lookup(self.export, due, "source_file", "semi")
-        return wqp.describe_visits(wqp.visit_means(results), self.stations, _STORED_ROW)
+            rows = lookup(rows, due, "source_file", "semi")
+        return wqp.describe_visits(wqp.visit_means(rows), self.stations, _STORED_ROW)
 
 
 def read_supplies(spark: SparkSession, data_dir: str) -> list[Supply]:
-    """Each provider's supply in a data folder, stamped with its files' names, sizes and times."""
+    """Each provider's supply in a data folder. A file's stamp is its size and time of change."""
 
     def read_supply(provider: Provider) -> Supply:
         if provider.coalition == study.WQP:
-            stations = read_table(spark, data_dir, schemas.WQP_SITES, numbered=False)
+            stations = read_table(spark, data_dir, schemas.WQP_SITES, numbered=False).drop("row_id")
         else:
             stations = read_station_list(spark, data_dir, provider.coalition)
-        stamp = table_fingerprint(spark, table_paths(spark, data_dir, [provider.export]))
-        export = partial(read_table, spark, data_dir, provider.export, numbered=False)
-        return Supply(provider.coalition, export, stations.drop("row_id"), stamp)
+        export = TableFiles(spark, data_dir, provider.export)
+        stamps = {name: f"{size}@{changed}" for name, size, changed in export.files.entries}
+        return Supply(provider.coalition, stations, stamps, export.read, export.name_of("origin"))
 
     return run_together(spark, *(partial(read_supply, provider) for provider in PROVIDERS))
 
@@ -113,37 +118,34 @@ def open_table(output: Output) -> PartedTable:
 
 def read_ledger(table: PartedTable) -> DataFrame:
     """Each download with its `digest`, its `status` in the last run and the `parts` it is in."""
-    version = table.edition().notes.get("ledger")
-    if version is None:
-        return code_table(table.spark, [], _LEDGER)
-    return table.spark.read.schema(schemas.ddl(_LEDGER)).parquet(f"{table.path}/{version}")
+    return _read_record(table, "ledger", _LEDGER)
 
 
 def refresh(table: PartedTable, supplies: Sequence[Supply]) -> list[str]:
     """Bring the table up to date with the supplies, and return the parts that this replaced."""
-    spark, notes = table.spark, table.edition().notes
-    stamps, lists = {s.coalition: s.stamp for s in supplies}, _station_digests(supplies)
-    suspect = [s for s in supplies if s.coalition in _differing(stamps, notes.get("stamps", {}))]
-    relisted = _differing(lists, notes.get("stations", {}))
-    compared = materialize(_compare(read_ledger(table), suspect, relisted))
+    spark, known_lists = table.spark, table.edition().notes.get("stations", {})
+    (holdings, holdings_path), lists = run_together(
+        spark, partial(_present_holdings, table, supplies), partial(_station_digests, supplies)
+    )
+    relisted = [name for name, digest in lists.items() if digest != known_lists.get(name)]
+    compared = materialize(_compare(read_ledger(table), holdings, relisted))
     outdated = compared.where(F.col("status") != UNCHANGED)
-    due = outdated.where(F.col("status") != WITHDRAWN)
 
-    providers = {coalition for (coalition,) in due.select("coalition").distinct().collect()}
-    fresh = code_table(spark, [], _STORED_ROW)
-    if providers:
-        fresh = materialize(stack(s.curate(due) for s in supplies if s.coalition in providers))
+    # The names are some of those that the supplies have listed.
+    needed = lookup(holdings, outdated, _DOWNLOAD, "semi").groupBy("coalition")
+    needed = dict(needed.agg(F.collect_set("file_name")).collect())
+    curated = [s.curate(needed[s.coalition], outdated) for s in supplies if s.coalition in needed]
+    fresh = materialize(stack(curated)) if curated else code_table(spark, [], _STORED_ROW)
     reached = fresh.groupBy(*_DOWNLOAD).agg(F.collect_set(_part()).alias("reached"))
     parts_now = F.when(F.col("status") == UNCHANGED, F.col("parts")).otherwise(F.col("reached"))
-    ledger = Dataset(spark, f"{table.path}/ledger")
-    entries = lookup(compared, reached, _DOWNLOAD)
-    entries = ledger.write(conform_schema(entries, _LEDGER, parts=F.sort_array(parts_now)))
+    entries = lookup(compared, reached, _DOWNLOAD).withColumn("parts", F.sort_array(parts_now))
+    entries, ledger_path = _write_record(table, "ledger", entries.select(*_LEDGER))
 
     # There is at most one part per provider and calendar year, so their names fit the driver.
     moved = stack([compared, entries]).where(F.col("status") != UNCHANGED)
     touched = sorted(part for (part,) in moved.select(F.explode("parts")).distinct().collect())
     staying = lookup(table.read(touched).select(*_STORED_ROW), outdated, _DOWNLOAD, "anti")
-    notes = {"ledger": f"ledger/{ledger.published().name}", "stamps": stamps, "stations": lists}
+    notes = {"ledger": ledger_path, "holdings": holdings_path, "stations": lists}
     edition = table.publish(stack([fresh, staying]).withColumn("part", _part()), touched, notes)
     log.info("run %d replaced %d of %d parts", edition.run, len(touched), len(edition.parts))
     return touched
@@ -168,31 +170,54 @@ def _part() -> Column:
     return F.concat_ws("-", "coalition", year)
 
 
-def _station_digests(supplies: Sequence[Supply]) -> dict[str, str]:
+def _read_record(table: PartedTable, name: str, schema: schemas.Schema) -> DataFrame:
+    path = table.edition().notes.get(name)
+    if path is None:
+        return code_table(table.spark, [], schema)
+    return table.spark.read.schema(schemas.ddl(schema)).parquet(f"{table.path}/{path}")
+
+
+def _write_record(table: PartedTable, name: str, rows: DataFrame) -> tuple[DataFrame, str]:
+    """The stored rows and their folder. They count only once an edition's notes name that."""
+    dataset = Dataset(table.spark, f"{table.path}/{name}")
+    return dataset.write(rows), f"{name}/{dataset.published().name}"
+
+
+def _present_holdings(table: PartedTable, supplies: Sequence[Supply]) -> tuple[DataFrame, str]:
+    """Store the holdings of all present files, reading only those with a new stamp."""
+    stored = _read_record(table, "holdings", _HOLDING)
+    known = {*map(tuple, stored.select(*_INPUT_FILE).distinct().collect())}
+    present = {(supply.coalition, *file) for supply in supplies for file in supply.stamps.items()}
+    gone = code_table(table.spark, known - present, _INPUT_FILE)
+    holdings = [stored.join(gone, [*_INPUT_FILE], "anti")]
+    for supply in supplies:
+        if unread := [name for owner, name, _ in present - known if owner == supply.coalition]:
+            holdings.append(supply.holdings(unread))
+    return _write_record(table, "holdings", stack(holdings))
+
+
+def _station_digests(supplies: Sequence[Supply]) -> dict[str, str | None]:
     digests = (
-        s.stations.agg(F.lit(s.coalition), content_digest(sorted(s.stations.columns)))
+        s.stations.agg(F.lit(s.coalition), content_hash(sorted(s.stations.columns)).cast("string"))
         for s in supplies
     )
     return dict(stack(digest.toDF("coalition", "digest") for digest in digests).collect())
 
 
-def _differing(now: Mapping[str, str | None], before: Mapping[str, str | None]) -> list[str]:
-    return [name for name, mark in now.items() if mark is None or mark != before.get(name)]
-
-
-def _compare(ledger: DataFrame, suspect: Sequence[Supply], relisted: Sequence[str]) -> DataFrame:
+def _compare(ledger: DataFrame, holdings: DataFrame, relisted: Sequence[str]) -> DataFrame:
     """Each known or present download with its `digest` now, `status`, and `parts` so far."""
-    known = ledger.where(F.col("status") != WITHDRAWN).withColumnRenamed("digest", "known")
-    both = stack([known, *(supply.digests() for supply in suspect)], fill_absent=True)
-    merged = conform_schema(both, {**_LEDGER, "known": "string"}).groupBy(*_DOWNLOAD)
-    merged = merged.agg(*(F.max(name).alias(name) for name in ("known", "digest", "parts")))
-    was_read = F.col("coalition").isin([supply.coalition for supply in suspect])
-    digest = F.when(was_read, F.col("digest")).otherwise(F.col("known"))
+    known = ledger.where(F.col("status") != WITHDRAWN)
+    downloads = stack([known, holdings], fill_absent=True).groupBy(*_DOWNLOAD)
+    merged = downloads.agg(
+        F.max("digest").alias("known"),
+        F.max("parts").alias("parts"),
+        F.expr("concat(sum(n_rows), ':', sum(hash)) AS digest"),
+    )
     status = (
         F.when(F.isnull("known"), NEW)
-        .when(digest.isNull(), WITHDRAWN)
-        .when(digest != F.col("known"), CHANGED)
+        .when(F.isnull("digest"), WITHDRAWN)
+        .when(F.expr("digest != known"), CHANGED)
         .when(F.col("coalition").isin(relisted), RELISTED)
         .otherwise(UNCHANGED)
     )
-    return conform_schema(merged, _LEDGER, digest=digest, status=status)
+    return conform_schema(merged, _LEDGER, status=status)

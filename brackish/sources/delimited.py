@@ -62,13 +62,13 @@ def read_delimited(
 ) -> DataFrame:
     """Read a file, or the `table_parts` of a folder that fit a pattern, as `read_files` does."""
     files = FileSet.at(spark, path).table_parts().matching(pattern)
-    return read_files(files, table, separator, numbered)
+    return read_files(files, table, separator, numbered).drop("file_name")
 
 
 def read_files(
     files: FileSet, table: Table, separator: str = ",", numbered: bool = True
 ) -> DataFrame:
-    """Read files that each have a header as the declared table.
+    """Read files that each have a header as the declared table, with each row's `file_name`.
 
     Types are never inferred, so codes keep their leading zeros. A column is found under the
     provider's name or its own, whatever the case and punctuation, and a file without a required
@@ -98,7 +98,7 @@ def read_files(
         earlier = F.sum("n_records").over(Window.orderBy("file_name")) - F.col("n_records")
         shifts = materialize(texts.headers.select("file_name", earlier.alias("earlier")))
         rows = lookup(rows, shifts, "file_name").withColumn("row_id", F.expr("earlier + record_no"))
-    return rows.select(*(name for name in table.schema if name in rows.columns))
+    return rows.select(*(name for name in table.schema if name in rows.columns), "file_name")
 
 
 def locate_columns(header: list[str], spellings: Mapping[str, Sequence[str]]) -> dict[str, int]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish.functions import records
-from brackish.functions.aggregates import content_digest
+from brackish.functions.aggregates import content_hash
 from brackish.functions.cells import to_text
 from brackish.operators.columns import stack
 from brackish.operators.joins import lookup
@@ -59,14 +59,14 @@ class LandingFolder:
         digests = [small.scan("binaryFile").select(small.name_of("path"), F.sha2("content", 256))]
         if large.entries:
             lines = numbered_lines(large, F.lit(True)).groupBy("file_name")
-            digests.append(lines.agg(content_digest(["record_no", "text"])))
+            digests.append(lines.agg(content_hash(["record_no", "text"]).cast("string")))
         known = stack(found.toDF("file_name", "digest") for found in digests)
         return lookup(self._files.manifest.drop("modified_ms"), known, "file_name")
 
     def lines(self, pattern: str) -> DataFrame:
         """`file_name`, `line_no` and `line` of every non-empty line, counted from 1 per file."""
         if pattern not in self._lines:
-            self._lines[pattern] = read_records(self._files.matching(pattern)).rows
+            self._lines[pattern] = read_records(self._texts(pattern)).rows
         return self._lines[pattern].toDF("file_name", "line_no", "line")
 
     def csv_headers(self, pattern: str) -> DataFrame:
@@ -85,9 +85,12 @@ class LandingFolder:
         empty = self._files.manifest.where(matches("file_name", pattern) & F.expr("n_bytes = 0"))
         return stack([filled, empty], fill_absent=True).select("file_name", "content")
 
+    def _texts(self, pattern: str) -> FileSet:
+        return self._files.matching(pattern).where(lambda entry: not entry.name.endswith(".xlsx"))
+
     def _csv_files(self, pattern: str) -> DelimitedFiles:
         if pattern not in self._tables:
-            self._tables[pattern] = DelimitedFiles(self._files.matching(pattern))
+            self._tables[pattern] = DelimitedFiles(self._texts(pattern))
         return self._tables[pattern]
 
 

@@ -25,7 +25,7 @@ from brackish.sources import files
 
 # Names that Spark hides, or that Hadoop cannot open because it takes a colon for a scheme's end.
 _UNREADABLE = re.compile(r"^[_.]|\._COPYING_\Z|:")
-_HIDDEN = re.compile(r"(?:^|/)[_.]|\._COPYING_(?:/|\Z)")
+_HIDDEN = re.compile(r"(?:^|/)(?:\.[^/]*|_[^/=]*|[^/]*\._COPYING_)(?:/|\Z)")
 _TEXT_SUFFIX = re.compile(r"\.(?:csv|tsv|txt)(?:\.(?:gz|bz2))?\Z", re.IGNORECASE)
 # Unfinished output of Spark and Hadoop, and the side files that macOS adds to a copy.
 _BOOKKEEPING = re.compile(r"(?:^|/)(?:_temporary/|\.spark-staging|\._)")
@@ -88,7 +88,7 @@ class FileSet:
     def scan(self, source: str, **options: str) -> DataFrame:
         """Read the files that are not empty. `name_of` tells which one a reported path means."""
         paths = [files.escaped(self._readable(e.name)) for e in self.entries if e.n_bytes]
-        return self.spark.read.load(paths, source, recursiveFileLookup=True, **options)
+        return self.spark.read.option("recursiveFileLookup", True).load(paths, source, **options)
 
     def name_of(self, uri: str) -> Column:
         """The name in this set of each file in a column of paths that `scan` has reported."""
@@ -119,7 +119,7 @@ class FileSet:
 
 
 def is_hidden(name: str) -> bool:
-    """Whether Spark's own listing may pass over the file with this path below a folder."""
+    """Whether Spark's own listing passes over the file with this path below a folder."""
     return bool(_HIDDEN.search(name))
 
 

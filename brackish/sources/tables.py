@@ -18,7 +18,8 @@ from brackish.operators.columns import (
 from brackish.schemas import Schema, Table
 from brackish.sources import files
 from brackish.sources.datasets import Dataset
-from brackish.sources.delimited import locate_columns, read_delimited
+from brackish.sources.delimited import locate_columns, read_delimited, read_files
+from brackish.sources.listing import FileSet, is_hidden
 
 SEPARATORS = {"csv": ",", "tsv": "\t"}
 
@@ -57,26 +58,56 @@ def read_table(
     Columns may bear the provider's headers. `numbered=False` spares text files the work of
     deriving `row_id` from their order.
     """
+    path, suffix = _required_table(spark, data_dir, table)
+    if suffix in SEPARATORS:
+        return read_delimited(spark, path, table, SEPARATORS[suffix], numbered=numbered)
+    return _declared_columns(spark.read.parquet(path), table, path)
+
+
+class TableFiles:
+    """An input table as its `files`, of which any can be read without the others."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, table: Table):
+        self._table = table
+        self._path, self._suffix = _required_table(spark, data_dir, table)
+        listed = FileSet.at(spark, self._path)
+        visible = listed.where(lambda entry: not is_hidden(entry.name))
+        parts = listed.table_parts() if self._suffix in SEPARATORS else visible
+        self.files = parts.where(lambda entry: entry.n_bytes > 0)
+
+    def read(self, names: Iterable[str]) -> DataFrame:
+        """The rows of one or more named files, each with the `origin` that `name_of` takes."""
+        wanted = set(names)
+        chosen = self.files.where(lambda entry: entry.name in wanted)
+        if self._suffix in SEPARATORS:
+            rows = read_files(chosen, self._table, SEPARATORS[self._suffix], numbered=False)
+            return rows.withColumnRenamed("file_name", "origin")
+        scanned = chosen.scan("parquet", basePath=chosen.root, recursiveFileLookup="false")
+        rows = _declared_columns(scanned, self._table, self._path)
+        return rows.withColumn("origin", F.col("_metadata.file_path"))
+
+    def name_of(self, origin: str) -> Column:
+        """The file's name for a column of origins. It is best worked out after aggregating."""
+        return F.col(origin) if self._suffix in SEPARATORS else self.files.name_of(origin)
+
+
+def _required_table(spark: SparkSession, data_dir: str, table: Table) -> tuple[str, str]:
     found = find_table(spark, data_dir, table)
     if found is None:
         raise FileNotFoundError(f"{data_dir} has no {table.name}.parquet, .csv or .tsv")
-    path, suffix = found
-    if suffix in SEPARATORS:
-        return read_delimited(spark, path, table, SEPARATORS[suffix], numbered=numbered)
+    return found
 
-    frame = spark.read.parquet(path)
+
+def _declared_columns(frame: DataFrame, table: Table, source: str) -> DataFrame:
+    """The table's columns under their own names and no others, refusing a frame that lacks any."""
     if not set(frame.columns) <= set(table.schema):
-        frame = _declared_columns(normalize_headers(frame), table)
-    require_columns(frame, table.required, path)
+        frame = normalize_headers(frame)
+        places = locate_columns(frame.columns, table.spellings)
+        frame = select_rename(frame, {frame.columns[place]: name for name, place in places.items()})
+    require_columns(frame, table.required, source)
     return frame
 
 
-def _declared_columns(frame: DataFrame, table: Table) -> DataFrame:
-    """The table's columns under their own names, without any others."""
-    places = locate_columns(frame.columns, table.spellings)
-    return select_rename(frame, {frame.columns[place]: name for name, place in places.items()})
-
-
 def read_station_list(spark: SparkSession, data_dir: str, coalition: str) -> DataFrame:
     """A provider's stations: its own list if there is one, else its part of the shared list."""
     own_list = _OWN_STATION_LISTS[coalition]
