@@ -50,7 +50,10 @@ class Layout:
         A slice ends with the last record before a multiple of `slice_bytes`. Only the bytes since
         the cut before are searched for that, and a short text is not searched at all.
         """
+        # A column's bytes are copied whenever it is used, but those of a lambda's variable are not.
+        return F.transform(F.array(content), lambda held: self._slices(held, slice_bytes))[0]
 
+    def _slices(self, content: Column, slice_bytes: int) -> Column:
         def between(start: Column, stop: Column) -> Column:
             return F.substring(content, start + 1, stop - start)
 
@@ -128,12 +131,9 @@ def header_names(record: ColumnOrName, separator: str = ",") -> Column:
     )
 
 
-def column_place(header: str, spellings: Iterable[str], ignore_case: bool = False) -> Column:
+def column_place(header: str, spellings: Iterable[str]) -> Column:
     """Where `header_names` hold the first of the spellings; else -1, where `get` finds null."""
-    names = F.col(header)
-    if ignore_case:
-        names, spellings = F.transform(names, lambda name: F.lower(name)), map(str.lower, spellings)
-    places = [F.nullifzero(F.array_position(names, normalize_name(name))) for name in spellings]
+    places = [F.nullifzero(F.array_position(header, normalize_name(name))) for name in spellings]
     return (F.coalesce(*places, F.lit(0)) - 1).cast("int")
 
 

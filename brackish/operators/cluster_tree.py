@@ -32,7 +32,7 @@ _TILE, _WIDENING = 64, 16
 
 
 def cluster_tree(
-    points: DataFrame, radius: float, levels: int, points_per_task: int = 20_000
+    points: DataFrame, radius: float, levels: int, points_per_task: int = 50_000
 ) -> DataFrame:
     """Nest each `layer`'s points (`id`, `x`, `y`, `lat`, `long`), starting with the given radius.
 

@@ -22,15 +22,18 @@ class DelimitedFiles:
 
     Spark's CSV reader would apply one header to all files by position, silently swapping columns.
     `headers` has the `file_name`, normalised `header` and `n_records` below it of each file that
-    has any record.
+    has any record. With `fold_case`, the header is in lower case.
     """
 
-    def __init__(self, files: FileSet, separator: str = ",", quoted: bool = True):
+    def __init__(
+        self, files: FileSet, separator: str = ",", quoted: bool = True, fold_case: bool = False
+    ):
         self._separator, self._quoted = separator, quoted
         self._records, firsts = read_records(files, separator if quoted else None)
-        header = records.header_names("record", separator).alias("header")
+        header = records.header_names("record", separator)
+        header = F.transform(header, lambda name: F.lower(name)) if fold_case else header
         below = F.expr("n_records - 1 AS n_records")
-        self.headers = materialize(firsts.select("file_name", header, below))
+        self.headers = materialize(firsts.select("file_name", header.alias("header"), below))
 
     def fields(self, places: Mapping[str, Column]) -> DataFrame:
         """`file_name`, `record_no` from 1 below the header, and the wanted fields.
@@ -76,19 +79,17 @@ def read_files(
     folder and `row_id` the record's place in file order; jobs that have no use for `row_id` save
     that work with `numbered=False`.
     """
-    texts = DelimitedFiles(files, separator, table.quoted or separator != "\t")
-    places = {
-        name: records.column_place("header", choices, ignore_case=True)
-        for name, choices in table.spellings.items()
-    }
-    held = F.array_compact(F.array(*(F.when(place >= 0, name) for name, place in places.items())))
-    layouts = texts.headers.groupBy(held).agg(F.min("file_name")).collect()
-    for names, file_name in sorted(layouts):
+    texts = DelimitedFiles(files, separator, table.quoted or separator != "\t", fold_case=True)
+    spellings = {name: _folded(choices) for name, choices in table.spellings.items()}
+    held = F.array_intersect(F.lit([name for own in spellings.values() for name in own]), "header")
+    layouts = sorted(texts.headers.groupBy(held).agg(F.min("file_name")).collect())
+    layouts = {file_name: locate_columns(header, spellings) for header, file_name in layouts}
+    for file_name, names in layouts.items():
         if absent := [table.spellings[name][0] for name in table.required if name not in names]:
             raise MissingColumnsError(f"{files.root}/{file_name}", absent)
 
-    found = [name for name in places if not layouts or any(name in names for names, _ in layouts)]
-    rows = texts.fields({name: places[name] for name in found})
+    found = [n for n in spellings if not layouts or any(n in names for names in layouts.values())]
+    rows = texts.fields({name: records.column_place("header", spellings[name]) for name in found})
     rows = rows.withColumns({name: read_as(F.col(name), table.schema[name]) for name in found})
     implied = table.schema.keys() - found
     if "source_file" in implied:
@@ -106,7 +107,10 @@ def locate_columns(header: list[str], spellings: Mapping[str, Sequence[str]]) ->
     names = [name.lower() for name in header]
     places = {}
     for column, choices in spellings.items():
-        spelt = (records.normalize_name(choice).lower() for choice in choices)
-        if matches := [name for name in spelt if name in names]:
+        if matches := [name for name in _folded(choices) if name in names]:
             places[column] = names.index(matches[0])
     return places
+
+
+def _folded(spellings: Sequence[str]) -> list[str]:
+    return [*dict.fromkeys(records.normalize_name(name).lower() for name in spellings)]
