@@ -141,7 +141,7 @@ def refresh(table: PartedTable, supplies: Sequence[Supply]) -> list[str]:
     entries = lookup(compared, reached, _DOWNLOAD).withColumn("parts", F.sort_array(parts_now))
     entries, ledger_path = _write_record(table, "ledger", entries.select(*_LEDGER))
 
-    # There is at most one part per provider and calendar year, so their names fit the driver.
+    # There is at most one part per provider and calendar year, so there are few names to collect.
     moved = stack([compared, entries]).where(F.col("status") != UNCHANGED)
     touched = sorted(part for (part,) in moved.select(F.explode("parts")).distinct().collect())
     staying = lookup(table.read(touched).select(*_STORED_ROW), outdated, _DOWNLOAD, "anti")

@@ -40,8 +40,8 @@ class Bucketed:
         if (large := large_groups(frame, self.keys, self.max_key_rows)) is not None:
             marked = lookup(frame, large.withColumn(_CROWDED, F.lit(True)), self.keys)
             rows = marked.fillna(False, [_CROWDED])
-        salt = F.when(F.col(_CROWDED), F.xxhash64(*frame.columns).cast("string"))
-        rows = rows.withColumn(_KEY, F.coalesce(salt, self._spelt()))
+        salt = F.xxhash64(F.spark_partition_id(), *frame.columns).cast("string")
+        rows = rows.withColumn(_KEY, F.when(F.col(_CROWDED), salt).otherwise(self._spelt()))
         # Partitioned as it is bucketed, each task writes one bucket.
         rows = rows.repartition(self.buckets, _KEY)
         writer = new_folder(rows, [_CROWDED]).bucketBy(self.buckets, _KEY).sortBy(_KEY)
@@ -82,10 +82,7 @@ class Bucketed:
 
 
 class BucketedTable(KeyedTable):
-    """A `KeyedTable` that is `Bucketed` whenever it is written out whole.
-
-    By default there are as many buckets as the session has shuffle partitions at that time.
-    """
+    """A `KeyedTable` that is `Bucketed` whenever it is written out whole."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Bucketed, max_changes: int = 32):
         super().__init__(spark, path, layout.keys, max_changes)
@@ -93,6 +90,7 @@ class BucketedTable(KeyedTable):
 
     @classmethod
     def by(cls, spark: SparkSession, path: str, keys: Sequence[str]) -> BucketedTable:
+        """The table with as many buckets as the session has shuffle partitions."""
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         return cls(spark, path, Bucketed(tuple(keys), buckets))
 
