@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import posixpath
 import re
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
 from functools import cached_property
@@ -21,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brackish.session import session_settings
 from brackish.sources import files
 
 # Names that Spark hides, or that Hadoop cannot open because it takes a colon for a scheme's end.
@@ -30,6 +33,12 @@ _TEXT_SUFFIX = re.compile(r"\.(?:csv|tsv|txt)(?:\.(?:gz|bz2))?\Z", re.IGNORECASE
 # Unfinished output of Spark and Hadoop, and the side files that macOS adds to a copy.
 _BOOKKEEPING = re.compile(r"(?:^|/)(?:_temporary/|\.spark-staging|\._)")
 _COPY_PREFIX = "copy-"
+# So many folders are listed, or files copied, at once. Each mostly waits for the storage.
+_REQUESTS_AT_ONCE = 8
+# Left to itself, Spark starts a task for every path that a reader is given, only to look it up.
+_LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_PATHS_PER_TASK = 250
+_LOOKING_UP = threading.Lock()
 _ENTRY = pa.schema({"file_name": pa.string(), "n_bytes": pa.int64(), "modified_ms": pa.int64()})
 
 
@@ -52,8 +61,7 @@ class FileSet:
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> FileSet:
         """All files in a folder and its subfolders, or the one file that the path names."""
-        file_system, location = _unchecked(spark, path)
-        return cls(spark, listed_folder(spark, path), sorted(_walk(file_system, location)))
+        return cls(spark, listed_folder(spark, path), sorted(_walk(spark, path)))
 
     @classmethod
     def named(cls, spark: SparkSession, path: str, names: Iterable[str]) -> FileSet:
@@ -88,7 +96,12 @@ class FileSet:
     def scan(self, source: str, **options: str) -> DataFrame:
         """Read the files that are not empty. `name_of` tells which one a reported path means."""
         paths = [files.escaped(self._readable(e.name)) for e in self.entries if e.n_bytes]
-        return self.spark.read.option("recursiveFileLookup", True).load(paths, source, **options)
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        if len(paths) <= _PATHS_PER_TASK:
+            return reader.load(paths, source, **options)
+        tasks = max(len(paths) // _PATHS_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        with _LOOKING_UP, session_settings(self.spark, {_LOOKUP_TASKS: str(tasks)}):
+            return reader.load(paths, source, **options)
 
     def name_of(self, uri: str) -> Column:
         """The name in this set of each file in a column of paths that `scan` has reported."""
@@ -111,10 +124,14 @@ class FileSet:
             return None
         folder, settings = files.scratch_folder(self.spark), self.spark._jsc.hadoopConfiguration()
         copy = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
-        for name in names:
+
+        def copy_file(name: str) -> None:
             ends = (f"{self.root}/{name}", _copy_path(folder, name))
             source, target = (_unchecked(self.spark, path) for path in ends)
             copy(*source, *target, False, settings)
+
+        with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+            list(pool.map(copy_file, names))
         return folder
 
 
@@ -151,14 +168,29 @@ def table_fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     return digest.hexdigest()[:16]
 
 
-def _walk(file_system, folder, prefix: str = "") -> Iterator[Entry]:
-    for status in file_system.listStatus(folder):
-        location = status.getPath()
-        name = prefix + location.getName()
-        if status.isDirectory():
-            yield from _walk(file_system, location, f"{name}/")
-        else:
-            yield _entry(name, status)
+def _walk(spark: SparkSession, path: str) -> Iterator[Entry]:
+    """The files at a path, depth by depth. The folders of one depth are listed side by side."""
+    file_system, top = _unchecked(spark, path)
+
+    def children(prefix: str, folder) -> tuple[list[Entry], dict]:
+        entries, subfolders = [], {}
+        for status in file_system.listStatus(folder):
+            location = status.getPath()
+            name = prefix + location.getName()
+            if status.isDirectory():
+                subfolders[f"{name}/"] = location
+            else:
+                entries.append(_entry(name, status))
+        return entries, subfolders
+
+    folders = {"": top}
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        while folders:
+            each = pool.map if len(folders) > 1 else map
+            listed, folders = each(children, folders, folders.values()), {}
+            for entries, subfolders in listed:
+                folders |= subfolders
+                yield from entries
 
 
 def _entry(name: str, status) -> Entry:

@@ -7,9 +7,9 @@ from brackish.plans.ingest.manifest import landing_manifest
 from brackish.plans.ingest.portal_files import ingest_wqp_files
 from brackish.sources.datasets import Output
 from brackish.sources.landing import LandingFolder
-from brackish.sources.listing import table_fingerprint
+from brackish.sources.listing import FileSet, table_fingerprint
 from tests.brute_force import grouped
-from tests.helpers import assert_rows, rows_of, spec_rows, write_files, write_table
+from tests.helpers import assert_rows, measured, rows_of, spec_rows, write_files, write_table
 from tests.plans.test_workbooks import SAMPLES, SITES, STATIONS
 from tests.workbook_builder import workbook
 
@@ -77,6 +77,19 @@ def test_a_hidden_or_empty_arrival_counts_as_a_change(spark, tmp_path):
     assert len(seen) == 3
 
 
+def test_many_files_are_listed_whole_and_looked_up_in_few_tasks(spark, tmp_path):
+    names = [f"{n % 7}/{n % 5}/WQP {n}.csv" for n in range(1500)] + ["_x/.y/a\nb é", "top"]
+    write_files(tmp_path, dict.fromkeys(names, "x"))
+    (tmp_path / "bare").mkdir()
+    listed, before = FileSet.at(spark, str(tmp_path)), spark.conf.getAll
+    assert [entry[:2] for entry in listed.entries] == [(name, 1) for name in sorted(names)]
+    with measured(spark) as planning:
+        scanned = listed.scan("binaryFile")
+    assert planning["tasks"] <= max(6, spark.sparkContext.defaultParallelism)
+    assert spark.conf.getAll == before
+    assert_rows(scanned.select(listed.name_of("path")), zip(names))
+
+
 def test_large_copies_are_told_by_their_lines(spark, tmp_path):
     bodies = {"a": "x\n\ny\n", "_b": "x\n\ny\n", "c": "x\ny\n\n", "d": "y\n\nx\n", "e": "x\n"}
     write_files(tmp_path, bodies)
