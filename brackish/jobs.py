@@ -59,6 +59,7 @@ TOPICS = {
         workbook_files.ridoh_parameter_labels,
         observations.landed_files_to_observations,
         manifest.landing_manifest,
+        manifest.landing_changes,
     ),
     "catalog": (
         portal_sites.export_site_metadata,

@@ -1,58 +1,93 @@
-"""The landing area's manifest, which accounts for every file by its path."""
+"""The landing area's manifest, which accounts for every file by its path.
+
+Behind the manifest stands a ledger with each file's stamp and what reading it gave. A file's rows
+depend on no other file, so a run parses only those whose stamp is new. What does depend on the
+others, which file copies which, is worked out afresh from the ledger's narrow rows.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brackish.operators.columns import conform_schema, stack
 from brackish.operators.joins import lookup
 from brackish.plans.ingest.observations import FILE_KINDS, Delivery
-from brackish.schemas import LANDED_FILES
 from brackish.session import run_together
 from brackish.sources.datasets import Output
 from brackish.sources.files import materialize
 from brackish.sources.landing import Landing, matches, open_landing
-from brackish.sources.tables import table_paths
 
 OTHER = "other"
+NEW, CHANGED, WITHDRAWN, UNCHANGED = "new", "changed", "withdrawn", "unchanged"
+
+_LEDGER_NAME = "landing_ledger"
+_LEDGER = {
+    **dict.fromkeys(["file_name", "kind", "change", "stamp", "digest", "problem"], "string"),
+    **dict.fromkeys(["n_bytes", "n_rows", "bytes_before", "rows_before"], "bigint"),
+}
+
+
+def account_for_files(landing: Landing, earlier: DataFrame | None = None) -> DataFrame:
+    """The ledger: each file's `kind`, `stamp`, `digest`, `n_bytes`, `n_rows` and any `problem`.
+
+    Its `change`, `bytes_before` and `rows_before` compare it with an `earlier` ledger. A withdrawn
+    file has only these and its kind, and is left out of the next ledger.
+    """
+    if earlier is None:
+        delivery, inventory = Delivery(landing), landing.inventory()
+        inventory, counts = run_together(
+            inventory.sparkSession, lambda: materialize(inventory), delivery.row_counts
+        )
+        return conform_schema(_read(inventory, counts, delivery), _LEDGER, change=F.lit(NEW))
 
+    earlier = earlier.where(F.col("change") != WITHDRAWN)
+    compared = materialize(_compare(earlier, landing.inventory(earlier)))
+    is_due = F.col("change").isin(NEW, CHANGED)
+    due = materialize(compared.where(is_due).drop("kind", "n_rows", "problem"))
+    delivery = Delivery(landing.only(due))
+    return stack([compared.where(~is_due), _read(due, delivery.row_counts(), delivery)])
 
-def account_for_files(landing: Landing) -> DataFrame:
+
+def describe_files(ledger: DataFrame) -> DataFrame:
     """Each file's `kind`, `status`, `n_rows`, `n_bytes`, what it is a `copy_of`, and any `problem`.
 
     The kind is the first whose pattern fits. A file of no kind is 'ignored', one that gives rows is
     'used', and any other has 'no_rows' and always a problem that says why. Of files with identical
     content, the one with the smallest path is the original. Its copies still count in full.
     """
-    delivery = Delivery(landing)
-    inventory = landing.inventory()
-    inventory, counts = run_together(
-        inventory.sparkSession, lambda: materialize(inventory), delivery.row_counts
-    )
-    content = ["n_bytes", "digest"]
-    originals = inventory.groupBy(*content).agg(F.min("file_name").alias("original"))
-    kinds = (F.when(matches("file_name", pattern), kind) for kind, pattern in FILE_KINDS.items())
-    described = lookup(inventory, originals, content)
-    described = described.withColumn("kind", F.coalesce(*kinds, F.lit(OTHER)))
-    described = lookup(described, counts, ["file_name", "kind"])
-    described = lookup(described, delivery.findings(), ["file_name", "kind"])
-
-    ignored, used = F.col("kind") == OTHER, F.isnotnull("n_rows")
-    problem = (
-        F.when(ignored, "no loader takes this name")
-        .when(F.col("n_bytes") == 0, "empty file")
-        .when(used | F.isnotnull("problem"), F.col("problem"))
-        .when(F.col("kind") == "samples", "no sample passes screening")
-        .otherwise("no records")
-    )
-    return described.select(
+    present, content = ledger.where(F.col("change") != WITHDRAWN), ["n_bytes", "digest"]
+    originals = present.groupBy(*content).agg(F.min("file_name").alias("original"))
+    status = F.when(F.col("kind") == OTHER, "ignored").when(F.col("n_rows") > 0, "used")
+    return lookup(present, originals, content).select(
         "file_name",
         "kind",
-        F.when(ignored, "ignored").when(used, "used").otherwise("no_rows").alias("status"),
-        F.zeroifnull("n_rows").alias("n_rows"),
+        status.otherwise("no_rows").alias("status"),
+        "n_rows",
         "n_bytes",
         F.nullif("original", "file_name").alias("copy_of"),
-        problem.alias("problem"),
+        "problem",
+    )
+
+
+def update_ledger(landing: Landing, output: Output) -> DataFrame:
+    """Bring the output folder's ledger up to date. If no file has changed, it stays as it is."""
+    stored = output.dataset(_LEDGER_NAME)
+
+    def next_ledger() -> DataFrame:
+        return account_for_files(landing, stored.read() if stored.current() else None)
+
+    return output.refresh_from(_LEDGER_NAME, [landing.source("*")], next_ledger)
+
+
+def list_changes(ledger: DataFrame) -> DataFrame:
+    """The new, changed and withdrawn files, with the bytes and rows that each added or took."""
+    return ledger.where(F.col("change") != UNCHANGED).select(
+        "file_name",
+        "kind",
+        "change",
+        (F.zeroifnull("n_bytes") - F.zeroifnull("bytes_before")).alias("bytes_gained"),
+        (F.zeroifnull("n_rows") - F.zeroifnull("rows_before")).alias("rows_gained"),
     )
 
 
@@ -61,10 +96,56 @@ def landing_manifest(
 ) -> DataFrame:
     """Account for every landed file: what it is, the rows it gives, and what it is a copy of.
 
-    The stored table `landing_manifest` also has each file's `problem`. It is rebuilt only when a
-    file has come, gone or changed.
+    The stored table `landing_manifest` also has each file's `problem`. Run again with the same
+    output folder, the job parses only the files that have come or changed.
     """
-    landing, inputs = open_landing(spark, data_dir), table_paths(spark, data_dir, [LANDED_FILES])
     output = Output(spark, output_dir)
-    stored = output.refresh_from("landing_manifest", inputs, lambda: account_for_files(landing))
-    return stored.drop("problem")
+    ledger = update_ledger(open_landing(spark, data_dir), output)
+    return output.refresh("landing_manifest", describe_files(ledger)).drop("problem")
+
+
+def landing_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the landed files that have come, changed or gone, with the rows gained or lost.
+
+    The area is compared with the last different state that this job or `landing_manifest` saw with
+    the same output folder, so a repeated run gives the same list. At first every file is new.
+    """
+    output = Output(spark, output_dir)
+    ledger = update_ledger(open_landing(spark, data_dir), output)
+    return output.refresh("landing_changes", list_changes(ledger))
+
+
+def _kind() -> Column:
+    kinds = (F.when(matches("file_name", pattern), kind) for kind, pattern in FILE_KINDS.items())
+    return F.coalesce(*kinds, F.lit(OTHER))
+
+
+def _read(files: DataFrame, counts: DataFrame, delivery: Delivery) -> DataFrame:
+    """Add each file's `kind`, and the `n_rows` and any `problem` from reading it as that."""
+    described = lookup(files.withColumn("kind", _kind()), counts, ["file_name", "kind"])
+    described = lookup(described, delivery.findings().drop("usable"), ["file_name", "kind"])
+    problem = (
+        F.when(F.col("kind") == OTHER, "no loader takes this name")
+        .when(F.col("n_bytes") == 0, "empty file")
+        .when(F.isnotnull("n_rows") | F.isnotnull("problem"), F.col("problem"))
+        .when(F.col("kind") == "samples", "no sample passes screening")
+        .otherwise("no records")
+    )
+    return described.withColumns({"problem": problem, "n_rows": F.zeroifnull("n_rows")})
+
+
+def _compare(earlier: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Ledger rows for all present and just withdrawn files. Only unchanged ones have `n_rows`."""
+    known = earlier.selectExpr(
+        "file_name", "stamp AS known", "n_bytes AS bytes_before", "n_rows AS rows_before", "problem"
+    )
+    same = F.expr("stamp = known")
+    change = F.when(F.isnull("known"), NEW).when(F.isnull("stamp"), WITHDRAWN)
+    return conform_schema(
+        inventory.join(known, "file_name", "full"),
+        _LEDGER,
+        kind=_kind(),
+        change=change.when(same, UNCHANGED).otherwise(CHANGED),
+        n_rows=F.when(same, F.col("rows_before")),
+        problem=F.when(same, F.col("problem")),
+    )

@@ -126,31 +126,35 @@ def landed_files_to_observations(
     The output folder gets `landed_observations`, partitioned by provider and with each row's file,
     its canonical columns as text in `landed_observations_tsv`, and `landed_file_report`. Run again
     with the same output folder, the job redoes only what is unfinished or has changed input files.
+    In a landing folder, a provider is curated again only for a change among its own files.
     """
-    delivery = Delivery(open_landing(spark, data_dir))
+    landing = open_landing(spark, data_dir)
+    delivery = Delivery(landing)
     sites = read_table(spark, data_dir, schemas.WQP_SITES, numbered=False)
     results = read_table(spark, data_dir, schemas.RIDOH_RESULTS, numbered=False)
     bay, state = (read_station_list(spark, data_dir, c) for c in (study.CHESAPEAKE, study.RIDOH))
     output = Output(spark, output_dir)
 
-    def step(name: str, build: Callable[[], DataFrame], *tables: schemas.Table) -> partial:
-        inputs = table_paths(spark, data_dir, [schemas.LANDED_FILES, *tables])
+    def step(
+        name: str, build: Callable[[], DataFrame], pattern: str, *tables: schemas.Table
+    ) -> partial:
+        inputs = [landing.source(pattern), *table_paths(spark, data_dir, tables)]
         return partial(output.refresh_from, f"landed_{name}", inputs, build)
 
     lists = (schemas.PROVIDER_STATIONS, schemas.CHESAPEAKE_STATIONS, schemas.RIDOH_STATIONS)
     field_results = partial(delivery.field_results, results, state)
     curated = run_together(
         spark,
-        step(study.WQP, partial(delivery.portal, sites), schemas.WQP_SITES),
-        step(study.CHESAPEAKE, partial(delivery.profiles, bay), *lists),
-        step(study.BUZZARDS, delivery.volunteers),
-        step(study.RIDOH, field_results, schemas.RIDOH_RESULTS, *lists),
+        step(study.WQP, partial(delivery.portal, sites), FILE_KINDS["portal"], schemas.WQP_SITES),
+        step(study.CHESAPEAKE, partial(delivery.profiles, bay), FILE_KINDS["profiles"], *lists),
+        step(study.BUZZARDS, delivery.volunteers, FILE_KINDS["samples"]),
+        step(study.RIDOH, field_results, FILE_KINDS["sites"], schemas.RIDOH_RESULTS, *lists),
     )
     rows = stack(curated)
     table, *_ = run_together(
         spark,
         partial(output.refresh, "landed_observations", rows, BY_PROVIDER),
         partial(output.export, "landed_observations_tsv", rows.drop("file_name"), TSV),
-        step("file_report", delivery.report),
+        step("file_report", delivery.report, "*"),
     )
     return table

@@ -22,7 +22,7 @@ from brackish.operators.columns import stack
 from brackish.operators.joins import lookup
 from brackish.sources import files
 from brackish.sources.formats import COUNTED_PARQUET, PARQUET, Format, read_facts
-from brackish.sources.listing import table_fingerprint
+from brackish.sources.listing import Input, table_fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -221,14 +221,14 @@ class Output:
     def refresh_from(
         self,
         name: str,
-        inputs: Iterable[str],
+        inputs: Iterable[Input],
         build: Callable[[], DataFrame],
         format: Format = PARQUET,
     ) -> DataFrame:
         """Like `refresh`, for a frame that takes work to build from the tables at `inputs`."""
         return self._refresh(self.dataset(name, format), self.label(inputs), build)
 
-    def label(self, inputs: Iterable[str]) -> str:
+    def label(self, inputs: Iterable[Input]) -> str:
         """What tells a later run whether these tables changed. None follows in a scratch folder."""
         return table_fingerprint(self.spark, inputs) if self._lasting else ""
 

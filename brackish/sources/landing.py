@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from brackish.operators.joins import lookup
 from brackish.schemas import LANDED_FILES
 from brackish.sources import files
 from brackish.sources.delimited import DelimitedFiles
-from brackish.sources.listing import FileSet
+from brackish.sources.listing import FileSet, Input
 from brackish.sources.tables import find_table, read_table
 from brackish.sources.text_files import numbered_lines, read_records
 
@@ -37,8 +37,9 @@ class LandingFolder:
     Text files are streamed, so they may have any size.
     """
 
-    def __init__(self, spark: SparkSession, path: str, large_bytes: int = 64 * 2**20):
-        self._files, self._large_bytes = FileSet.at(spark, path), large_bytes
+    def __init__(self, spark: SparkSession, path: str | FileSet, large_bytes: int = 64 * 2**20):
+        self._files = path if isinstance(path, FileSet) else FileSet.at(spark, path)
+        self._large_bytes = large_bytes
         self._lines: dict[str, DataFrame] = {}
         self._tables: dict[str, DelimitedFiles] = {}
 
@@ -46,22 +47,40 @@ class LandingFolder:
         """The `file_name` of every file, empty ones included."""
         return self._files.manifest.where(matches("file_name", pattern)).select("file_name")
 
-    def inventory(self) -> DataFrame:
-        """`file_name`, `n_bytes` and `digest` of every file. Copies agree in the last two.
+    def source(self, pattern: str) -> Input:
+        """What a result of these files is built from. Other files may change without it."""
+        return self._files.matching(pattern)
 
-        Only a file with another's size is read. One of more than `large_bytes` is digested line
-        by line, in many tasks.
+    def only(self, chosen: DataFrame) -> LandingFolder:
+        """The area as if it held no files but those with a `file_name` in the frame."""
+        names = self._listed_names(chosen)
+        some = self._files.where(lambda entry: entry.name in names)
+        return LandingFolder(some.spark, some, self._large_bytes)
+
+    def inventory(self, earlier: DataFrame | None = None) -> DataFrame:
+        """`file_name`, `n_bytes`, `stamp` and `digest` of every file.
+
+        The stamp changes whenever the file does, and copies agree in size and digest. Only a file
+        with another's size is read, and not if an `earlier` inventory has a digest for its stamp.
+        One of more than `large_bytes` is digested line by line, in many tasks.
         """
-        sizes = Counter(entry.n_bytes for entry in self._files.entries)
+        stamp = F.concat_ws("@", "n_bytes", "modified_ms").alias("stamp")
+        present = self._files.manifest.select("file_name", "n_bytes", stamp)
+        sizes, digests = Counter(entry.n_bytes for entry in self._files.entries), []
         alike = self._files.where(lambda entry: sizes[entry.n_bytes] > 1)
+        if earlier is not None:
+            valid = earlier.join(present, ["file_name", "stamp"], "semi").dropna(subset="digest")
+            digested = self._listed_names(valid)
+            alike = alike.where(lambda entry: entry.name not in digested)
+            digests.append(valid.select("file_name", "digest"))
         small = alike.where(lambda entry: entry.n_bytes <= self._large_bytes)
         large = alike.where(lambda entry: entry.n_bytes > self._large_bytes)
-        digests = [small.scan("binaryFile").select(small.name_of("path"), F.sha2("content", 256))]
+        digests += [small.scan("binaryFile").select(small.name_of("path"), F.sha2("content", 256))]
         if large.entries:
             lines = numbered_lines(large, F.lit(True)).groupBy("file_name")
             digests.append(lines.agg(content_hash(["record_no", "text"]).cast("string")))
         known = stack(found.toDF("file_name", "digest") for found in digests)
-        return lookup(self._files.manifest.drop("modified_ms"), known, "file_name")
+        return lookup(present, known, "file_name")
 
     def lines(self, pattern: str) -> DataFrame:
         """`file_name`, `line_no` and `line` of every non-empty line, counted from 1 per file."""
@@ -85,6 +104,11 @@ class LandingFolder:
         empty = self._files.manifest.where(matches("file_name", pattern) & F.expr("n_bytes = 0"))
         return stack([filled, empty], fill_absent=True).select("file_name", "content")
 
+    def _listed_names(self, chosen: DataFrame) -> set[str]:
+        """The frame's file names that the listing holds too, so never more than that."""
+        names = self.names("*").join(chosen, "file_name", "semi")
+        return set(names.toArrow()["file_name"].to_pylist())
+
     def _texts(self, pattern: str) -> FileSet:
         return self._files.matching(pattern).where(lambda entry: not entry.name.endswith(".xlsx"))
 
@@ -110,10 +134,21 @@ class LandedTable:
     def names(self, pattern: str) -> DataFrame:
         return self._named(pattern).select("file_name")
 
-    def inventory(self) -> DataFrame:
+    def source(self, pattern: str) -> Input:
+        return self.landed
+
+    def only(self, chosen: DataFrame) -> LandedTable:
+        return replace(self, landed=self.landed.join(chosen, "file_name", "semi"))
+
+    def inventory(self, earlier: DataFrame | None = None) -> DataFrame:
+        """A row has no time of change, so every body is digested, and stamped with that."""
         content = F.coalesce("body_bytes", F.col("body_text").cast("binary"), F.lit(b""))
         n_bytes = F.octet_length(content).cast("bigint").alias("n_bytes")
-        return self.landed.select("file_name", n_bytes, F.sha2(content, 256).alias("digest"))
+        digest = F.sha2(content, 256).alias("digest")
+        # Loaders read one of the two columns, so it matters which holds what.
+        text_too = F.when(F.isnotnull("body_bytes"), F.xxhash64("body_text"))
+        stamp = F.concat_ws("+", digest, text_too).alias("stamp")
+        return self.landed.select("file_name", n_bytes, stamp, digest)
 
     def lines(self, pattern: str) -> DataFrame:
         lines = self._records(self._texts(pattern), records.LINES)

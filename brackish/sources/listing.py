@@ -135,6 +135,10 @@ class FileSet:
         return folder
 
 
+# What a result is built from.
+Input = str | FileSet | DataFrame
+
+
 def is_hidden(name: str) -> bool:
     """Whether Spark's own listing passes over the file with this path below a folder."""
     return bool(_HIDDEN.search(name))
@@ -157,13 +161,25 @@ def path_below(spark: SparkSession, folder: str, uri: str) -> Column:
     return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
 
 
-def table_fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
-    """Like `files.fingerprint`, but outside Parquet tables hidden and empty files count too."""
-    paths = sorted(paths)
-    tables = [path for path in paths if path.endswith(".parquet")]
-    digest = sha256(files.fingerprint(spark, tables).encode())
-    for path in (path for path in paths if path not in tables):
-        for entry in FileSet.at(spark, path).entries:
+def table_fingerprint(spark: SparkSession, inputs: Iterable[Input]) -> str:
+    """Like `files.fingerprint`, but outside Parquet tables hidden and empty files count too.
+
+    A path is listed now. A file set or a frame stands for the files that it already holds, so a
+    file that has arrived since is not taken for one that was read.
+    """
+    scanned, listed = [], []
+    for source in inputs:
+        if isinstance(source, DataFrame):
+            scanned += map(files.literal_path, files.input_uris(source))
+        elif isinstance(source, FileSet):
+            listed.append((source.root, source.entries))
+        elif source.endswith(".parquet"):
+            scanned.append(source)
+        else:
+            listed.append((source, FileSet.at(spark, source).entries))
+    digest = sha256(files.fingerprint(spark, sorted(set(scanned))).encode())
+    for path, entries in sorted(listed):
+        for entry in entries:
             digest.update(repr((path, *entry)).encode())
     return digest.hexdigest()[:16]
 

@@ -86,3 +86,10 @@ def test_a_folder_gives_the_same_and_every_file_is_reported(spark, small_data, e
     report = {row.file_name: row for row in report}
     assert all(report[name].status == status for name, (_, status) in extras.items())
     assert "ResultMeasureValue" in report["x_WQP_narrow.csv"].problem
+
+    before = set(finished(tmp_path / "out"))
+    (tmp_path / "landed_files" / "y_WQP_empty.csv").touch()
+    table = landed_files_to_observations(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_rows(table.drop("file_name"), expected)
+    redone = {name for name in before if finished(tmp_path / "out").count(name) > 1}
+    assert before - redone == {"landed_buzzards", "landed_eyesonthebay", "landed_ridoh"}

@@ -3,7 +3,8 @@
 import pytest
 
 from brackish import schemas
-from brackish.plans.ingest.manifest import landing_manifest
+from brackish.plans.ingest import manifest
+from brackish.plans.ingest.manifest import landing_changes, landing_manifest
 from brackish.plans.ingest.portal_files import ingest_wqp_files
 from brackish.sources.datasets import Output
 from brackish.sources.landing import LandingFolder
@@ -44,16 +45,18 @@ FILES = {
 }
 
 
-@pytest.mark.parametrize("as_folder", [True, False], ids=["folder", "table"])
-def test_every_file_is_listed_by_its_path_with_the_reason_for_no_rows(spark, tmp_path, as_folder):
-    bodies = {name: body for name, (body, *_) in FILES.items()}
+def land(folder, bodies, as_folder):
     if as_folder:
-        write_files(tmp_path / "landed_files", bodies)
+        write_files(folder / "landed_files", bodies)
     else:
         column = {str: "body_text", bytes: "body_bytes"}
         rows = [{"file_name": name, column[type(body)]: body} for name, body in bodies.items()]
-        write_table(tmp_path, schemas.LANDED_FILES, rows)
+        write_table(folder, schemas.LANDED_FILES, rows)
 
+
+@pytest.mark.parametrize("as_folder", [True, False], ids=["folder", "table"])
+def test_every_file_is_listed_by_its_path_with_the_reason_for_no_rows(spark, tmp_path, as_folder):
+    land(tmp_path, {name: body for name, (body, *_) in FILES.items()}, as_folder)
     expected = [(name, *facts[:3], len(body), *facts[3:]) for name, (body, *facts) in FILES.items()]
     returned = landing_manifest(spark, str(tmp_path), str(tmp_path / "out"))
     assert_rows(returned, [row[:-1] for row in expected])
@@ -63,6 +66,79 @@ def test_every_file_is_listed_by_its_path_with_the_reason_for_no_rows(spark, tmp
     assert stored.current().number == 1
 
 
+@pytest.mark.parametrize("as_folder", [True, False], ids=["folder", "table"])
+def test_a_later_run_parses_only_what_changed(spark, tmp_path, as_folder, monkeypatch):
+    data, out = str(tmp_path), str(tmp_path / "out")
+    bodies = {name: body for name, (body, *_) in FILES.items()}
+    land(tmp_path, bodies, as_folder)
+    first = landing_changes(spark, data, out).select("file_name", "change", "rows_gained")
+    assert_rows(first, [(name, "new", facts[3]) for name, facts in FILES.items()])
+
+    # An original goes, a file grows, and one that had no twin of its size gets a copy.
+    arrivals = {"2021/WQP.csv": download(9, 8, 7), "a/hand_sites_0.txt": bodies["hand_sites_1.txt"]}
+    gone = bodies.pop("2020/WQP.csv")
+    (tmp_path / "landed_files/2020/WQP.csv").unlink(missing_ok=True)
+    land(tmp_path, arrivals if as_folder else bodies | arrivals, as_folder)
+    parsed, opened, delivery, scan = [], set(), manifest.Delivery, FileSet.scan
+
+    def noting_names(landing):
+        parsed.extend(rows_of(landing.names("*")))
+        return delivery(landing)
+
+    def noting_scans(files, *arguments, **options):
+        opened.update(entry.name for entry in files.entries if entry.n_bytes)
+        return scan(files, *arguments, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(manifest, "Delivery", noting_names)
+        patch.setattr(FileSet, "scan", noting_scans)
+        landing_manifest(spark, data, out)
+        changes = landing_changes(spark, data, out)
+    assert_rows(parsed, zip(arrivals))
+    assert opened == ({*arrivals, "hand_sites_1.txt"} if as_folder else set())
+    expected = [
+        ("2020/WQP.csv", "portal", "withdrawn", -len(gone), -1),
+        ("2021/WQP.csv", "portal", "changed", len(download(9, 8, 7)) - len(download(9)), 2),
+        ("a/hand_sites_0.txt", "hand_sites", "new", len(bodies["hand_sites_1.txt"]), 2),
+    ]
+    assert_rows(changes, expected)
+
+    landing_manifest(spark, data, str(tmp_path / "whole"))
+    updated, whole = (Output(spark, str(tmp_path / name)) for name in ("out", "whole"))
+    stored = updated.dataset("landing_manifest").read()
+    assert_rows(stored, rows_of(whole.dataset("landing_manifest").read()))
+    copies = [("hand_sites_1.txt", "a/hand_sites_0.txt"), ("ridoh_2.xlsx", ".keep")]
+    assert_rows(stored.select("file_name", "copy_of").dropna(), copies)
+
+
+def test_a_file_that_goes_is_reported_once_and_is_new_when_it_returns(spark, tmp_path):
+    def changes():
+        found = landing_changes(spark, str(tmp_path), str(tmp_path / "out"))
+        return rows_of(found.select("change", "rows_gained"))
+
+    land(tmp_path, {"WQP.csv": download(7)}, as_folder=True)
+    assert changes() == [("new", 1)]
+    (tmp_path / "landed_files/WQP.csv").unlink()
+    assert changes() == changes() == [("withdrawn", -1)]
+    land(tmp_path, {"WQP.csv": download(7, 8)}, as_folder=True)
+    assert changes() == [("new", 2)]
+
+
+def test_a_file_that_lands_during_a_run_is_taken_by_the_next(spark, tmp_path, monkeypatch):
+    data, out, open_landing = str(tmp_path), str(tmp_path / "out"), manifest.open_landing
+
+    def overtaken(*arguments):
+        landing = open_landing(*arguments)
+        land(tmp_path, {"WQP_late.csv": download(8)}, as_folder=True)
+        return landing
+
+    land(tmp_path, {"WQP.csv": download(7)}, as_folder=True)
+    with monkeypatch.context() as patch:
+        patch.setattr(manifest, "open_landing", overtaken)
+        assert landing_manifest(spark, data, out).count() == 1
+    assert landing_manifest(spark, data, out).count() == 2
+
+
 def test_hidden_files_are_loaded_and_equal_names_stay_apart(spark, tmp_path):
     values = {"2020/WQP.csv": 7.0, "2021/WQP.csv": 9.0, "_WQP_1.csv": 6.0, "copy-WQP.csv": 5.0}
     write_files(tmp_path / "landed_files", {name: download(ph) for name, ph in values.items()})
