@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brackish.llm.lyndon import maximal_repetitions
 from brackish.llm.ragged import Ragged
@@ -19,6 +20,7 @@ _FINDINGS = (
     "struct<runs: array<struct<start: bigint, length: bigint, period: bigint>>, collapsed: string>"
 )
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_IN_WORD = ~np.isin(np.arange(256), [*b" \t\n\v\f\r"])
 
 
 def find_runs(documents: DataFrame, min_words: int = 12, text_column: str = "text") -> DataFrame:
@@ -40,6 +42,23 @@ def find_runs(documents: DataFrame, min_words: int = 12, text_column: str = "tex
     return with_fields(documents, findings)
 
 
+def cut_repeats(documents: DataFrame, min_words: int = 12, text_column: str = "text") -> DataFrame:
+    """Add each whole text `shortened` by the words that `find_runs` drops, with its layout kept.
+
+    A dropped word takes the white space before it along, and every other character stays. So a
+    text without a run is unchanged, and what follows a run keeps its line or paragraph break.
+
+    A null text stays null, and an empty or blank one stays as it is. Texts may have any length.
+    Rows stay as they are, repeated or not, a column of the same name is replaced, and an empty
+    table stays empty. Nothing is shuffled.
+    """
+    if min_words < 2:
+        raise ValueError("a run has at least two words")
+    cut = over_blocks(partial(_shorten_blocks, min_words), "binary", readable(text_column))
+    shortened = F.when(F.isnotnull(text_column), cut.cast("string")).alias("shortened")
+    return with_fields(documents, F.struct(shortened))
+
+
 def word_runs(texts: Ragged, min_words: int) -> np.ndarray:
     """Rows of start, period and length of the runs in texts of word numbers, placed end to end.
 
@@ -94,3 +113,21 @@ def _search_blocks(min_words: int, blocks: Iterator[pa.Array]) -> Iterator[pa.Ar
             [pa.ListArray.from_arrays(firsts, runs), pc.binary_join(left, " ")],
             ["runs", "collapsed"],
         )
+
+
+def _shorten_blocks(min_words: int, blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for block in blocks:
+        texts = Ragged.of_bytes(block)
+        in_word = _IN_WORD[texts.values]
+        # Whether a word goes on across each place between bytes. None does from text to text.
+        joined = np.append(False, in_word) & np.append(in_word, False)
+        joined[texts.offsets] = False
+        firsts = np.flatnonzero(in_word & ~joined[:-1])
+        ends = np.flatnonzero(in_word & ~joined[1:]) + 1
+
+        words = Ragged.of_lengths(texts.values[in_word], ends - firsts).to_bytes()
+        numbers = words.dictionary_encode().indices.to_numpy()
+        numbered = Ragged(numbers, firsts.searchsorted(texts.offsets))
+        starts, periods, lengths = word_runs(numbered, min_words).T
+        dropped = _covered(ends[starts + periods - 1], ends[starts + lengths - 1], len(in_word))
+        yield texts.where(~dropped).to_bytes().cast(pa.binary())

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from brackish.llm import jobs
 from brackish.llm.lyndon import lyndon_array, maximal_repetitions
 from brackish.llm.ragged import Ragged
-from brackish.llm.runs import find_runs, word_runs
+from brackish.llm.runs import cut_repeats, find_runs, word_runs
 from tests.helpers import assert_rows, final_plan, frame, rows_of
 from tests.llm import helpers
 
@@ -96,6 +96,35 @@ def test_texts_that_are_rich_in_runs_match_brute_force(spark):
     assert_rows(report, [plain_report(doc_id, plain_words(text)) for doc_id, text in rows])
 
 
+def test_cutting_repeats_keeps_the_layout_of_the_rest(spark):
+    def plainly_cut(text):
+        runs = plain_runs(plain_words(text))
+        dropped = {start + i for start, length, period in runs for i in range(period, length)}
+        pieces = re.findall(r"\s*\S+|\s+", text, re.ASCII)
+        return "".join(piece for i, piece in enumerate(pieces) if i not in dropped)
+
+    def scrap(draw):
+        words = draw.choices(["é", "b\u00a0", ""], [12, 1, 1], k=draw.randrange(120))
+        return "".join(word + draw.choice([" ", "\r\n", "\t\v\f"]) for word in words)[:-1]
+
+    looped = "Go!\n" + "la di " * 7 + "\n\n  End "
+    assert plainly_cut(looped) == "Go!\nla di \n\n  End "
+    texts = [looped, "x " * 6 + "x", "x " * 6 + "x", *(scrap(random.Random(n)) for n in range(200))]
+    cut = cut_repeats(frame(spark, "text string", zip(texts)))
+    assert_rows(cut, [(text, plainly_cut(text)) for text in texts])
+    assert "Exchange" not in final_plan(cut)
+
+
+def test_cutting_leaves_odd_rows_alone_but_for_their_runs(spark):
+    documents = helpers.odd_documents(spark).withColumnRenamed("a", "shortened")
+    looped = helpers.ODD_TEXTS[-1]
+    once = " ".join(looped.split()[:977])
+    expected = [(n, "mine", once if text == looped else text) for n, text in helpers.ODD_DOCUMENTS]
+    assert_rows(cut_repeats(documents).select("doc_id", "key", "shortened"), expected)
+    assert rows_of(cut_repeats(documents.where("text = ''")).select("shortened")) == [("",)]
+    assert rows_of(cut_repeats(documents.limit(0))) == []
+
+
 def test_odd_rows_and_an_empty_table(spark):
     documents = helpers.odd_documents(spark).withColumnRenamed("a", "runs")
     found = find_runs(documents)
