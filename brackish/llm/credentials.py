@@ -151,6 +151,51 @@ def find_secrets(
     return with_fields(keyed.join(found, "key", "left"), F.struct(secrets), "row.*")
 
 
+def redact_secrets(
+    scanned: DataFrame,
+    roles: Sequence[str] = (IDENTIFIER, SECRET, ENDPOINT),
+    text_column: str = "text",
+) -> DataFrame:
+    """Add to the rows of `find_secrets` each text `redacted`: its parts in these roles are masked.
+
+    A part gives way to its role in capitals, as in `[SECRET]`, so not even its length shows. Parts
+    that overlap get one mask, that of the first. All other characters stay.
+
+    A null text stays null, and one with nothing to mask is unchanged. The time is linear in the
+    text, however many parts it has. Rows stay as they are, repeated or not, a column of the same
+    name is replaced, and an empty table stays empty. Nothing is shuffled.
+    """
+    spans = F.filter("secrets", lambda span: span.role.isin(*roles))
+    bound = F.struct(
+        F.split(readable(text_column), "").alias("characters"),
+        spans.alias("spans"),
+        F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("long")).alias("ends"),
+    )
+    # As the element of an array, these three are computed once and not at every use.
+    masked = F.transform(F.array(bound), lambda own: _masked(own.characters, own.spans, own.ends))
+    redacted = F.when(F.size(spans) > 0, masked[0]).otherwise(F.col(text_column))
+    return with_fields(scanned, F.struct(redacted.alias("redacted")))
+
+
+def _masked(characters: Column, spans: Column, ends: Column) -> Column:
+    """The text with masks, given the spans by start and, after a 0, their `ends` in rising order.
+
+    The span at place n overlaps no earlier one exactly if n spans have ended where it starts.
+    """
+
+    def between(start: Column, end: Column) -> Column:
+        # Taking a substring would count the characters from the text's start every time.
+        picked = F.transform(F.sequence(start, end - 1), lambda at: characters[at.cast("int")])
+        return F.when(start < end, F.concat_ws("", picked)).otherwise("")
+
+    def up_to_mask(span: Column, place: Column) -> Column:
+        mask = F.concat(F.lit("["), F.upper(span.role), F.lit("]"))
+        return F.when(ends[place] <= span.start, F.concat(between(ends[place], span.start), mask))
+
+    rest = between(F.element_at(ends, -1), F.size(characters))
+    return F.concat_ws("", F.transform(spans, up_to_mask), rest)
+
+
 def _scoped_parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """Every candidate part of each `key`'s text, with the number of its `scope`."""
 

@@ -7,7 +7,7 @@ from hashlib import sha256
 import pytest
 
 from brackish.llm import credentials, jobs
-from brackish.llm.credentials import KINDS, SECRET, find_secrets
+from brackish.llm.credentials import KINDS, SECRET, find_secrets, redact_secrets
 from tests.helpers import assert_rows, final_plan, frame, rows_of
 from tests.llm import helpers
 
@@ -115,6 +115,37 @@ def test_a_long_list_of_logins_is_linked_line_by_line(spark):
     assert len(spans) == 40_000 and len({span[3] for span in spans}) == 20_000
 
 
+def test_redacting_masks_the_reported_parts_and_nothing_else(spark):
+    def plainly_masked(text, roles):
+        pieces, reached, role_of = [], 0, {kind.name: kind.role for kind in KINDS}
+        for kind, start, end, _ in plain_secrets(text, 200):
+            if role_of[kind] in roles:
+                pieces += [text[reached:start], f"[{role_of[kind].upper()}]"] * (start >= reached)
+                reached = max(reached, end)
+        return "".join(pieces) + text[reached:]
+
+    every = {kind.role for kind in KINDS}
+    address = "🙂 postgres://kim:madeup@db.example/shop?ssl=1"
+    assert plainly_masked(address, every) == "🙂 postgres://[IDENTIFIER]:[SECRET]@[ENDPOINT]?ssl=1"
+    draw, scraps = random.Random(13), [ACCESS_ID, HEX, OPAQUE, "token=", "user:", *"  \né🙂;"]
+    texts = [address, HEX, *("".join(draw.choices(scraps, k=n % 25)) for n in range(300))]
+    scanned = find_secrets(frame(spark, "doc_id bigint, text string", enumerate(texts)))
+    for roles in (every, {SECRET}):
+        redacted = redact_secrets(scanned, [*roles]).select("text", "redacted")
+        assert_rows(redacted, [(text, plainly_masked(text, roles)) for text in texts])
+    assert not re.search("Python|Arrow", final_plan(redacted))
+
+
+def test_redacting_odd_rows_and_a_long_list_of_logins(spark):
+    logins = frame(spark, "doc_id bigint, text string", [(99, "é user=kim pwd=madeup\n" * 20_000)])
+    documents = helpers.odd_documents(spark).unionByName(helpers.with_clashing_columns(logins))
+    scanned = find_secrets(documents.withColumnRenamed("a", "redacted"), reach=5)
+    expected = [(n, "[SECRET]" if t == "a" * 70_001 else t) for n, t in helpers.ODD_DOCUMENTS]
+    expected.append((99, "é user=[IDENTIFIER] pwd=[SECRET]\n" * 20_000))
+    assert_rows(redact_secrets(scanned).select("doc_id", "redacted"), expected)
+    assert rows_of(redact_secrets(scanned.limit(0))) == []
+
+
 def test_odd_rows_and_an_empty_table(spark):
     documents = helpers.odd_documents(spark).withColumnRenamed("a", "secrets")
     found = find_secrets(documents)
