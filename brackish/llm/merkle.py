@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,7 @@ from brackish.operators.ordered import number_rows
 from brackish.sources.files import materialize
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+PARTITION_SIZE = 4096
 
 _NODE = ["tree", "level", "place"]
 _PROOF = "proof array<struct<left: string, right: string>>"
@@ -117,7 +118,7 @@ def build_manifest(
     return Manifest(leaves, nodes, root, n_leaves, n_sources, fanout, [*fields], id_column)
 
 
-def prove(manifest: Manifest, leaves: DataFrame, partition_size: int = 4096) -> DataFrame:
+def prove(manifest: Manifest, leaves: DataFrame, partition_size: int = PARTITION_SIZE) -> DataFrame:
     """Add its `subroot` and its `proof` to each of any rows of `manifest.leaves`.
 
     A proof lists, level by level, the digests to the `left` and `right` of the path to the root.
@@ -128,35 +129,35 @@ def prove(manifest: Manifest, leaves: DataFrame, partition_size: int = 4096) ->
     Repeated rows each get the proof. Further columns are carried along, but for those two names.
     """
     trees, fanout = manifest.n_sources, manifest.fanout
-    subroots = manifest.nodes.where(f"tree = {TOP_TREE} AND level = 0")
-    subroots = subroots.selectExpr("place AS tree", "digest AS subroot")
-    rows = lookup(leaves.drop("subroot", "proof"), subroots, "tree").select(
-        F.expr(f"int(position div {partition_size}) AS part"),
-        *("tree", "width", "place", "leaf"),
-        F.struct("*").alias("row"),
+    rows = lookup(leaves.drop("subroot", "proof"), _subroots(manifest), "tree").select(
+        _part(partition_size), "tree", "width", "place", "leaf", F.struct("*").alias("row")
     )
 
-    def missing(part: pa.Table) -> pa.Table:
-        nodes = Octopus.of_rows(part, trees, fanout).missing()
-        columns = [pa.array([node[axis] for node in nodes], pa.int64()) for axis in range(3)]
-        return pa.table([pa.repeat(part["part"][0], len(nodes)), *columns], ["part", *_NODE])
-
     def expand(part: pa.Table, nodes: pa.Table) -> pa.Table:
         coordinates = zip(*(nodes[axis].to_pylist() for axis in _NODE))
         fetched = dict(zip(coordinates, nodes["digest"].to_pylist()))
         proofs = Octopus.of_rows(part, trees, fanout).proofs(part["leaf"].to_pylist(), fetched)
         return pa.table({"row": part["row"], "proof": proofs})
 
-    def by_part(frame: DataFrame):
-        parts = math.ceil(manifest.n_leaves / partition_size)
-        return spread_groups(frame, "part", parts).groupBy("part")
-
-    wanted = by_part(rows.drop("leaf", "row")).applyInArrow(
-        missing, "part int, tree bigint, level bigint, place bigint"
-    )
+    sides = rows, _multiproofs(manifest, rows, partition_size)
+    own, fetched = (_by_part(manifest, side, partition_size) for side in sides)
     columns = StructType([rows.schema["row"], *StructType.fromDDL(_PROOF)])
-    expanded = by_part(rows).cogroup(by_part(lookup(wanted, manifest.nodes, _NODE, "inner")))
-    return expanded.applyInArrow(expand, columns).select("row.*", "proof")
+    return own.cogroup(fetched).applyInArrow(expand, columns).select("row.*", "proof")
+
+
+def excerpt(manifest: Manifest, leaves: DataFrame) -> Manifest:
+    """A manifest of some rows of `manifest.leaves`, to hand out with that share of the corpus.
+
+    It has the same root, but of the nodes only the share's subroots and multiproofs. That is enough
+    to `verify` the share, or to `prove` all its leaves together. A leaf given twice counts once,
+    further columns are dropped, and without any leaf there is no node.
+    """
+    leaves = materialize(leaves.select(*manifest.leaves.columns).distinct())
+    lacking = _multiproofs(manifest, leaves.select("*", _part(PARTITION_SIZE)), PARTITION_SIZE)
+    subroots = manifest.nodes.where(f"tree = {TOP_TREE} AND level = 0")
+    subroots = lookup(subroots, leaves.select("tree").distinct(), {"place": "tree"}, "semi")
+    nodes = materialize(subroots.unionByName(lacking.drop("part")).distinct())
+    return replace(manifest, leaves=leaves, nodes=nodes)
 
 
 def fold_proof(leaf: Column, proof: Column) -> Column:
@@ -194,6 +195,59 @@ def unlisted_rows(manifest: Manifest, copy: DataFrame) -> DataFrame:
     return lookup(held, manifest.leaves, "leaf", "anti")
 
 
+def changed_ids(old: Manifest, new: Manifest) -> DataFrame:
+    """Each `doc_id` whose rows differ between two whole manifests, without reading either corpus.
+
+    Its `change` is 'added' if it only gained rows, even repeats, 'removed' if it only lost some,
+    and else 'altered'. Rows without an id count as one id. Only the leaves of sources whose
+    subroots differ are compared.
+    """
+    if (old.fields, old.id_column) != (new.fields, new.id_column):
+        raise ValueError("the manifests hash different fields")
+
+    def surplus(before: DataFrame, after: DataFrame) -> DataFrame:
+        signed = stack([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
+        return signed.groupBy(*before.columns).agg(F.sum("sign").alias("n")).where("n != 0")
+
+    def sources(manifest: Manifest) -> DataFrame:
+        firsts = manifest.leaves.where("place = 0")
+        return lookup(firsts, _subroots(manifest), "tree").select("source", "subroot")
+
+    differing = materialize(surplus(sources(old), sources(new)).select("source").distinct())
+    leaves = (own.leaves.select("source", "doc_id", "leaf") for own in (old, new))
+    rows = surplus(*(lookup(own, differing, "source", "semi") for own in leaves))
+    change = F.when(F.min("n") > 0, "added").when(F.max("n") < 0, "removed").otherwise("altered")
+    return rows.groupBy("doc_id").agg(change.alias("change"))
+
+
+def _subroots(manifest: Manifest) -> DataFrame:
+    subroots = manifest.nodes.where(f"tree = {TOP_TREE} AND level = 0")
+    return subroots.selectExpr("place AS tree", "digest AS subroot")
+
+
+def _part(partition_size: int) -> Column:
+    return F.expr(f"int(position div {partition_size}) AS part")
+
+
+def _by_part(manifest: Manifest, frame: DataFrame, partition_size: int) -> GroupedData:
+    parts = math.ceil(manifest.n_leaves / partition_size)
+    return spread_groups(frame, "part", parts).groupBy("part")
+
+
+def _multiproofs(manifest: Manifest, leaves: DataFrame, partition_size: int) -> DataFrame:
+    """For each `part` of the leaves, the fewest nodes that its proofs need besides."""
+    trees, fanout = manifest.n_sources, manifest.fanout
+
+    def missing(part: pa.Table) -> pa.Table:
+        nodes = Octopus.of_rows(part, trees, fanout).missing()
+        columns = [pa.array([node[axis] for node in nodes], pa.int64()) for axis in range(3)]
+        return pa.table([pa.repeat(part["part"][0], len(nodes)), *columns], ["part", *_NODE])
+
+    parts = _by_part(manifest, leaves.select("part", "tree", "width", "place"), partition_size)
+    wanted = parts.applyInArrow(missing, "part int, tree bigint, level bigint, place bigint")
+    return lookup(wanted, manifest.nodes, _NODE, "inner")
+
+
 def _with_ancestors(leaves: DataFrame, fanout: int) -> DataFrame:
     """Leaves (`tree`, `width`, `place`, `digest`) and all nodes above them, with their `level`."""
     levels_at_once = int(math.log(_NODES_PER_GROUP, fanout))

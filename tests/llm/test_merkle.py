@@ -119,6 +119,39 @@ def test_altered_lacking_and_new_rows_of_a_copy_are_found(spark, rows, manifest)
     assert_rows(merkle.unlisted_rows(manifest, copy), unlisted)
 
 
+def test_a_share_is_verified_from_its_excerpt_alone(spark, rows, manifest, tmp_path):
+    share = [row for row in rows if row[1] in ("hot", "Z")]
+    chosen = manifest.leaves.where("source IN ('hot', 'Z')")
+    merkle.excerpt(manifest, chosen.union(chosen)).save(str(tmp_path / "excerpt"))
+    received = merkle.Manifest.load(spark, str(tmp_path / "excerpt"))
+    # Two subroots, each with at most two siblings on each of the top tree's four levels.
+    assert received.root == manifest.root and received.nodes.count() <= 2 + 2 * 2 * 4
+
+    copy = frame(spark, COLUMNS, [*share[:-1], (*share[-1][:4], "forged")])
+    verdicts = merkle.verify(received, copy).select("leaf", "verified")
+    assert_rows(verdicts, [(plain_leaf(row), row in share[:-1]) for row in share])
+
+
+def test_an_excerpt_of_scattered_leaves_gives_their_whole_proofs(manifest):
+    scattered = manifest.leaves.where("doc_id % 11 = 0 OR doc_id IS NULL")
+    part = merkle.excerpt(manifest, helpers.with_clashing_columns(scattered))
+    whole = proofs_of(merkle.prove(manifest, scattered))
+    assert_rows(proofs_of(merkle.prove(part, part.leaves)), whole)
+    assert merkle.excerpt(manifest, scattered.limit(0)).nodes.isEmpty()
+
+
+def test_two_manifests_tell_which_ids_changed(spark, rows, manifest):
+    altered, moved = (*rows[5][:4], ""), (rows[6][0], None, *rows[6][2:])
+    new = [(1, "d", None, None, None), (None, "b", "en", 0, "")]
+    later = [*rows[:5], altered, moved, *rows[8:], rows[9], *new]
+    changed = merkle.changed_ids(manifest, merkle.build_manifest(frame(spark, COLUMNS, later)))
+    expected = [(altered[0], "altered"), (moved[0], "altered"), (rows[7][0], "removed")]
+    assert_rows(changed, [*expected, (rows[9][0], "added"), (1, "added"), (None, "added")])
+    assert rows_of(merkle.changed_ids(manifest, manifest)) == []
+    emptied = merkle.changed_ids(manifest, merkle.build_manifest(frame(spark, COLUMNS, [])))
+    assert_rows(emptied, {(row[0], "removed") for row in rows})
+
+
 @pytest.mark.parametrize("count", [1, len(helpers.ODD_DOCUMENTS)])
 def test_odd_rows_and_a_lone_leaf(spark, count):
     rows = [(doc_id, None, None, None, text) for doc_id, text in helpers.ODD_DOCUMENTS[:count]]
