@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import partial
 
@@ -10,26 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish import schemas, study
+from brackish.operators.columns import conform_schema
 from brackish.plans.catalog.gauges import available_gauges
-from brackish.plans.curation.archive import read_archive
+from brackish.plans.curation.archive import canonical
 from brackish.plans.curation.nwis import wide_values
 from brackish.sources.clustered import ClusteredTable
 from brackish.sources.datasets import Output
-from brackish.sources.tables import code_table, read_table, table_paths
+from brackish.sources.tables import TableFiles, code_table, read_table, table_paths
 
 
 def archive_store(output: Output, data_dir: str) -> ClusteredTable:
     """The archive in canonical form, stored in the output folder by station and date."""
     store = ClusteredTable(output.spark, f"{output.path}/archive_by_station", "stn_id", "date")
-    rows = partial(read_archive, output.spark, data_dir)
-    return _up_to_date(store, output, data_dir, schemas.OBSERVATION_ARCHIVE, rows)
+    return _up_to_date(store, output.spark, data_dir, schemas.OBSERVATION_ARCHIVE, canonical)
 
 
 def gauge_store(output: Output, data_dir: str) -> ClusteredTable:
     """All daily values with their revisions, stored in the output folder by gauge and date."""
     store = ClusteredTable(output.spark, f"{output.path}/values_by_gauge", "site_no", "value_date")
-    rows = partial(read_table, output.spark, data_dir, schemas.NWIS_DAILY)
-    return _up_to_date(store, output, data_dir, schemas.NWIS_DAILY, rows)
+    declared = partial(conform_schema, schema=schemas.NWIS_DAILY.schema)
+    return _up_to_date(store, output.spark, data_dir, schemas.NWIS_DAILY, declared)
 
 
 def station_period_extracts(
@@ -38,8 +38,8 @@ def station_period_extracts(
     """Answer the table `station_requests` from an archive that is stored by station and time.
 
     Each distinct `stn_id`, `first_day` and `last_day` gets that station's rows of the period, from
-    any provider. The store is written once and then only when the archive's files change. A data
-    folder that has requests but no archive is answered from the store as it is.
+    any provider. The store is written once, and a further Parquet file of the archive is added to
+    it. A data folder that has requests but no archive is answered from the store as it is.
     """
     requests = read_table(spark, data_dir, schemas.STATION_REQUESTS)
     return archive_store(Output(spark, output_dir), data_dir).extract(requests)
@@ -68,13 +68,17 @@ def gauge_period_values(
 
 def _up_to_date(
     store: ClusteredTable,
-    output: Output,
+    spark: SparkSession,
     data_dir: str,
     table: schemas.Table,
-    rows: Callable[[], DataFrame],
+    as_stored: Callable[[DataFrame], DataFrame],
 ) -> ClusteredTable:
-    if inputs := table_paths(output.spark, data_dir, [table]):
-        label = output.label(inputs)
-        if not store.is_at(label):
-            store.write(rows(), label)
+    if not table_paths(spark, data_dir, [table]):
+        return store
+    source = TableFiles(spark, data_dir, table)
+
+    def read(names: Collection[str]) -> DataFrame:
+        return as_stored(source.read(names, numbered=True))
+
+    store.sync(source.files, read, source.separable)
     return store

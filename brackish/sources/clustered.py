@@ -4,10 +4,17 @@ The rows are sorted by key and day, so one key's period is one stretch of one fi
 the key is large. A lookup narrows the read three times. An index of each key's days per file picks
 the files. Within a file, the statistics and either a dictionary or, where the keys are too many for
 one, a Bloom filter pick the row groups. Within these, the page index picks the pages.
+
+The store is a list of segments, each sorted and indexed on its own. A new input file becomes a new
+segment, so it costs its own sort and not that of the whole table. Small segments are merged until
+each is at least twice the next, which keeps their number logarithmic.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection, Iterable, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +23,25 @@ from brackish.operators.joins import lookup
 from brackish.sources import files
 from brackish.sources.datasets import Dataset
 from brackish.sources.formats import Parquet
+from brackish.sources.listing import Entry, FileSet
+from brackish.sources.tables import code_table
 
 PERIOD = ("first_day", "last_day")
 
 # Up to so many keys are named in the scan's filter. With more, only files and days narrow it.
 _NAMED_KEYS = 500
+_HELD_FILE = {
+    **dict.fromkeys(["rows", "spans", "path"], "string"),
+    **dict.fromkeys(["n_bytes", "modified_ms"], "bigint"),
+}
+
+
+class Segment(NamedTuple):
+    """The versions that hold some sorted `rows` and their index of `spans`, and their `inputs`."""
+
+    rows: str
+    spans: str
+    inputs: frozenset[Entry]
 
 
 class ClusteredTable:
@@ -45,25 +66,43 @@ class ClusteredTable:
         self._spark, self._key, self._day = spark, key, day
         self._rows = Dataset(spark, f"{path}/rows", Parquet(options=options))
         self._index = Dataset(spark, f"{path}/index")
+        self._segments = Dataset(spark, f"{path}/segments")
 
-    def write(self, frame: DataFrame, label: str = "") -> None:
-        """Store all rows, those without a key or day too. They count once their index is there."""
-        key, day = self._key, self._day
-        # The hash lets the sort spread even the rows of a single key and day over many tasks.
-        stored = self._rows.write(frame.orderBy(key, day, F.xxhash64(*frame.columns)))
-        dated = stored.select(key, day, "_metadata.file_name").dropna()
-        spans = dated.groupBy(key, "file_name").agg(F.min(day), F.max(day))
-        index = spans.toDF(key, "file_name", "earliest", "latest")
-        self._index.store(index, f"{self._rows.published().name}-{label}")
+    def write(self, frame: DataFrame) -> None:
+        """Replace the store by all these rows, those without a key or day too."""
+        self._publish([self._new_segment(frame, [])])
+
+    def sync(
+        self, inputs: FileSet, read: Callable[[Collection[str]], DataFrame], separable: bool = True
+    ) -> None:
+        """Make the store hold the rows of the inputs, where `read` gives those of some by name.
 
-    def is_at(self, label: str) -> bool:
-        """Whether the rows in force were written with this label."""
-        version = self._index.current()
-        return version is not None and version.label.partition("-")[2] == label
+        A changed or withdrawn file costs its segment, whose other files are read again. Unless the
+        files are `separable`, in that none shapes another's rows, any change costs the whole store.
+        The list of segments is written last, so a stopped run leaves the store as it was.
+        """
+        names = {e._replace(name=f"{inputs.root}/{e.name}"): e.name for e in inputs.entries}
+        live = self.segments() if self._segments.current() else []
+        kept = [segment for segment in live if segment.inputs and segment.inputs <= names.keys()]
+        due = set(names).difference(*(segment.inputs for segment in kept))
+        if kept and kept == live and not due:
+            return
+        while kept and not (separable and _size(kept[-1].inputs) >= 2 * _size(due)):
+            due |= kept.pop().inputs
+        if due or not kept:
+            kept.append(self._new_segment(read([names[entry] for entry in due]), due))
+        self._publish(kept)
+
+    def segments(self) -> list[Segment]:
+        """The segments in force, oldest first. No other version of rows or index is read."""
+        held: dict[tuple[str, str], set[Entry]] = {}
+        # There is a row for each file of the listing that the store was last given.
+        for rows, spans, *file in self._segments.read().collect():
+            held.setdefault((rows, spans), set()).update([Entry(*file)] if file[0] else [])
+        return [Segment(*versions, frozenset(held[versions])) for versions in sorted(held)]
 
     def read(self) -> DataFrame:
-        version = self._index.published().label.partition("-")[0]
-        return self._spark.read.parquet(files.escaped(f"{self._rows.path}/{version}"))
+        return self._scan(self._rows, (segment.rows for segment in self.segments()))
 
     def extract(self, requests: DataFrame) -> DataFrame:
         """`first_day`, `last_day` and the stored columns, for each distinct request and its rows.
@@ -75,25 +114,48 @@ class ClusteredTable:
         key, day = self._key, F.col(self._day)
         require_columns(requests, [key, *PERIOD], "the requests")
         asked = conform_schema(requests, {key: "string", **dict.fromkeys(PERIOD, "date")})
+        versions, spans, _ = zip(*self.segments())
         hits = files.materialize(
-            lookup(asked.dropna().distinct(), self._index.read(), key, "inner")
+            lookup(asked.dropna().distinct(), self._scan(self._index, spans), key, "inner")
             .withColumn("earliest", F.greatest("earliest", "first_day"))
             .withColumn("latest", F.least("latest", "last_day"))
             .where("earliest <= latest")
         )
         reached = F.expr("explode(sequence(trunc(earliest, 'month'), latest, INTERVAL 1 MONTH))")
         months = hits.select(key, *PERIOD, reached.alias("_month")).distinct()
-        rows = self._candidates(hits).withColumn("_month", F.trunc(day, "month"))
+        rows = self._candidates(self._scan(self._rows, versions), hits)
+        rows = rows.withColumn("_month", F.trunc(day, "month"))
         met = lookup(rows, months, [key, "_month"], "inner").where(day.between(*map(F.col, PERIOD)))
         return met.select(*PERIOD, *rows.drop("_month").columns)
 
-    def _candidates(self, hits: DataFrame) -> DataFrame:
+    def _candidates(self, rows: DataFrame, hits: DataFrame) -> DataFrame:
         """The stored rows under filters that the scan can use, and that every hit passes."""
         # The names are some of those in the listing that Spark holds to plan the scan.
         reach = hits.agg(F.collect_set("file_name"), F.min("earliest"), F.max("latest"))
         names, *span = reach.first()
-        rows = self.read().where(F.col("_metadata.file_name").isin(names))
+        rows = rows.where(F.col("_metadata.file_name").isin(names))
         keys = [key for (key,) in hits.select(self._key).distinct().take(_NAMED_KEYS + 1)]
         if len(keys) <= _NAMED_KEYS:
             rows = rows.where(F.col(self._key).isin(keys))
         return rows.where(F.col(self._day).between(*span))
+
+    def _new_segment(self, frame: DataFrame, inputs: Iterable[Entry]) -> Segment:
+        key, day = self._key, self._day
+        # The hash lets the sort spread even the rows of a single key and day over many tasks.
+        stored = self._rows.write(frame.orderBy(key, day, F.xxhash64(*frame.columns)))
+        dated = stored.select(key, day, "_metadata.file_name").dropna()
+        spans = dated.groupBy(key, "file_name").agg(F.min(day), F.max(day))
+        self._index.store(spans.toDF(key, "file_name", "earliest", "latest"))
+        return Segment(self._rows.published().name, self._index.published().name, frozenset(inputs))
+
+    def _publish(self, segments: Sequence[Segment]) -> None:
+        no_file = [(None, None, None)]
+        held = [(s.rows, s.spans, *file) for s in segments for file in sorted(s.inputs) or no_file]
+        self._segments.store(code_table(self._spark, held, _HELD_FILE))
+
+    def _scan(self, dataset: Dataset, versions: Iterable[str]) -> DataFrame:
+        return self._spark.read.parquet(*(files.escaped(f"{dataset.path}/{v}") for v in versions))
+
+
+def _size(entries: Iterable[Entry]) -> int:
+    return sum(entry.n_bytes for entry in entries)

@@ -65,7 +65,10 @@ def read_table(
 
 
 class TableFiles:
-    """An input table as its `files`, of which any can be read without the others."""
+    """An input table as its `files`, of which any can be read without the others.
+
+    They are `separable` unless a row's `row_id` may come from its place among all of them.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, table: Table):
         self._table = table
@@ -74,13 +77,14 @@ class TableFiles:
         visible = listed.where(lambda entry: not is_hidden(entry.name))
         parts = listed.table_parts() if self._suffix in SEPARATORS else visible
         self.files = parts.where(lambda entry: entry.n_bytes > 0)
+        self.separable = self._suffix not in SEPARATORS or "row_id" not in table.schema
 
-    def read(self, names: Iterable[str]) -> DataFrame:
+    def read(self, names: Iterable[str], numbered: bool = False) -> DataFrame:
         """The rows of one or more named files, each with the `origin` that `name_of` takes."""
         wanted = set(names)
         chosen = self.files.where(lambda entry: entry.name in wanted)
         if self._suffix in SEPARATORS:
-            rows = read_files(chosen, self._table, SEPARATORS[self._suffix], numbered=False)
+            rows = read_files(chosen, self._table, SEPARATORS[self._suffix], numbered)
             return rows.withColumnRenamed("file_name", "origin")
         scanned = chosen.scan("parquet", basePath=chosen.root, recursiveFileLookup="false")
         rows = _declared_columns(scanned, self._table, self._path)

@@ -7,11 +7,14 @@ from datetime import date, timedelta
 import pytest
 
 from brackish import schemas
+from brackish.plans.catalog import extracts
 from brackish.plans.catalog.extracts import gauge_period_values, station_period_extracts
-from brackish.plans.curation.archive import merge_observations
+from brackish.plans.curation.archive import merge_observations, read_archive
 from brackish.session import session_settings
 from brackish.sources import clustered
 from brackish.sources.bucketed import Bucketed, BucketedTable
+from brackish.sources.datasets import Output
+from brackish.sources.listing import FileSet
 from brackish.sql_specs import sql_spec
 from tests import helpers
 from tests.helpers import assert_rows, final_plan, frame, measured, query, rows_of, write_table
@@ -65,8 +68,8 @@ def test_requests_are_answered_as_sql_does(spark, data_dir, tmp_path, monkeypatc
     write_table(tmp_path, schemas.OBSERVATION_ARCHIVE, archive)
     table = schemas.STATION_REQUESTS
     write_table(tmp_path, table, [dict(zip(table.schema, request)) for request in requests])
-    extracts = station_period_extracts(spark, str(tmp_path))
-    helpers.assert_matches_sql(extracts, str(tmp_path), sql_spec("requested_observations"))
+    answers = station_period_extracts(spark, str(tmp_path))
+    helpers.assert_matches_sql(answers, str(tmp_path), sql_spec("requested_observations"))
 
 
 def test_a_store_is_written_once_and_answers_without_its_input(spark, small_data, tmp_path):
@@ -78,6 +81,61 @@ def test_a_store_is_written_once_and_answers_without_its_input(spark, small_data
     assert len(list(tmp_path.glob("values_by_gauge/rows/v*"))) == 1
 
 
+def test_deliveries_are_added_as_few_segments_and_can_be_taken_back(spark, tmp_path, monkeypatch):
+    store, reads = clustered.ClusteredTable(spark, str(tmp_path / "store"), "stn_id", "date"), []
+    request = frame(spark, REQUEST, [(station, date.min, date.max) for station in "ABC"])
+
+    def sync(bodies):
+        helpers.write_files(tmp_path / "in", bodies)
+        listed = FileSet.at(spark, str(tmp_path / "in"))
+
+        def read(names):
+            reads.append("".join(sorted(names)))
+            lines = listed.where(lambda entry: entry.name in names).scan("text")
+            return lines.selectExpr("value AS stn_id", "DATE '2020-01-01' AS date")
+
+        store.sync(listed, read)
+
+    def stations():
+        return "".join(sorted(row.stn_id for row in store.extract(request).collect()))
+
+    for bodies in ({"0": "A\n" * 9}, {"1": "B\n"}, {}, {"2": "B\n"}, {"3": "B\n"}):
+        sync(bodies)
+    assert reads == ["0", "1", "12", "3"] and stations() == "A" * 9 + "BBB"
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store, "_publish", lambda segments: 1 / 0)
+        sync({"1": "C\nC\n"})
+    assert stations() == "A" * 9 + "BBB"
+    sync({})
+    assert reads[-1] == "123" and len(store.segments()) == 2
+
+    (tmp_path / "in/0").unlink()
+    sync({})
+    assert len(reads) == 6 and stations() == "BBCC"
+
+
+def test_a_further_archive_file_is_stored_without_the_others(spark, small_data, tmp_path):
+    archive = spark.read.parquet(f"{small_data}/observation_archive.parquet")
+    requests = archive.selectExpr("stn_id", "obs_date - 9 AS first_day", "obs_date AS last_day")
+    requests.write.parquet(str(tmp_path / "station_requests.parquet"))
+    for delivery in ("row_id % 20 != 0", "row_id % 20 = 0"):
+        rows = archive.where(delivery).coalesce(1)
+        rows.write.parquet(str(tmp_path / "observation_archive.parquet"), "append")
+        answers = station_period_extracts(spark, str(tmp_path), str(tmp_path / "out"))
+        helpers.assert_matches_sql(answers, str(tmp_path), sql_spec("requested_observations"))
+        newest = Output(spark, str(tmp_path / "out")).dataset("archive_by_station/rows")
+        assert newest.count() == rows.count()
+
+
+def test_a_text_archive_is_stored_whole_again_as_its_row_ids_shift(spark, tmp_path):
+    header = "\t".join(schemas.OBSERVATION)
+    for name, body in {"b.tsv": "\nB" * 500, "a.tsv": "\nA"}.items():
+        helpers.write_files(tmp_path / "observation_archive.tsv", {name: header + body})
+        store = extracts.archive_store(Output(spark, str(tmp_path / "out")), str(tmp_path))
+    assert_rows(store.read(), rows_of(read_archive(spark, str(tmp_path))))
+
+
 def steps_above(plan, marker):
     """The steps of a printed plan that the rows of the marked step pass through."""
     lines = plan[: plan.index(marker)].splitlines()
