@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterable, Sequence
 from contextlib import closing
@@ -13,8 +14,15 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from brackish.session import session_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Left to itself, Spark starts a task for every path that a reader is given, only to look it up.
+_LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_PATHS_PER_TASK = 250
+_LOOKING_UP = threading.Lock()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
@@ -84,9 +92,16 @@ def input_uris(frame: DataFrame) -> list[str]:
     return [uri.replace(":///", ":/", 1) for uri in frame.inputFiles()]
 
 
+def scan(spark: SparkSession, paths: Sequence[str], source: str, **options: str) -> DataFrame:
+    """Read the files at or below any number of paths, which are looked up in few tasks."""
+    tasks = max(len(paths) // _PATHS_PER_TASK, spark.sparkContext.defaultParallelism)
+    with _LOOKING_UP, session_settings(spark, {_LOOKUP_TASKS: str(tasks)}):
+        return spark.read.option("recursiveFileLookup", True).load([*paths], source, **options)
+
+
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     """A digest of the names, sizes and change times of all files at the paths. None is read."""
-    files = spark.read.load([*paths], "binaryFile", recursiveFileLookup=True)
+    files = scan(spark, [*paths], "binaryFile")
     digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
     return f"{(digest or 0) % 2**64:016x}"
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import posixpath
 import re
-import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
@@ -23,7 +22,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brackish.session import session_settings
 from brackish.sources import files
 
 # Names that Spark hides, or that Hadoop cannot open because it takes a colon for a scheme's end.
@@ -35,10 +33,6 @@ _BOOKKEEPING = re.compile(r"(?:^|/)(?:_temporary/|\.spark-staging|\._)")
 _COPY_PREFIX = "copy-"
 # So many folders are listed, or files copied, at once. Each mostly waits for the storage.
 _REQUESTS_AT_ONCE = 8
-# Left to itself, Spark starts a task for every path that a reader is given, only to look it up.
-_LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_PATHS_PER_TASK = 250
-_LOOKING_UP = threading.Lock()
 _ENTRY = pa.schema({"file_name": pa.string(), "n_bytes": pa.int64(), "modified_ms": pa.int64()})
 
 
@@ -96,12 +90,7 @@ class FileSet:
     def scan(self, source: str, **options: str) -> DataFrame:
         """Read the files that are not empty. `name_of` tells which one a reported path means."""
         paths = [files.escaped(self._readable(e.name)) for e in self.entries if e.n_bytes]
-        reader = self.spark.read.option("recursiveFileLookup", True)
-        if len(paths) <= _PATHS_PER_TASK:
-            return reader.load(paths, source, **options)
-        tasks = max(len(paths) // _PATHS_PER_TASK, self.spark.sparkContext.defaultParallelism)
-        with _LOOKING_UP, session_settings(self.spark, {_LOOKUP_TASKS: str(tasks)}):
-            return reader.load(paths, source, **options)
+        return files.scan(self.spark, paths, source, **options)
 
     def name_of(self, uri: str) -> Column:
         """The name in this set of each file in a column of paths that `scan` has reported."""
