@@ -15,7 +15,7 @@ from brackish.operators.joins import lookup
 from brackish.plans.ingest.observations import FILE_KINDS, Delivery
 from brackish.session import run_together
 from brackish.sources.datasets import Output
-from brackish.sources.files import materialize
+from brackish.sources.files import materialize, materialize_observing
 from brackish.sources.landing import Landing, matches, open_landing
 
 OTHER = "other"
@@ -39,14 +39,17 @@ def account_for_files(landing: Landing, earlier: DataFrame | None = None) -> Dat
         inventory, counts = run_together(
             inventory.sparkSession, lambda: materialize(inventory), delivery.row_counts
         )
-        return conform_schema(_read(inventory, counts, delivery), _LEDGER, change=F.lit(NEW))
+        accounts = _read(inventory.withColumn("kind", _kind()), counts, delivery.findings())
+        return conform_schema(accounts, _LEDGER, change=F.lit(NEW))
 
     earlier = earlier.where(F.col("change") != WITHDRAWN)
     compared = materialize(_compare(earlier, landing.inventory(earlier)))
     is_due = F.col("change").isin(NEW, CHANGED)
-    due = materialize(compared.where(is_due).drop("kind", "n_rows", "problem"))
+    due = compared.where(is_due).drop("n_rows", "problem")
+    due, kinds = materialize_observing(due, F.collect_set("kind"))
     delivery = Delivery(landing.only(due))
-    return stack([compared.where(~is_due), _read(due, delivery.row_counts(), delivery)])
+    fresh = _read(due, delivery.row_counts(kinds), delivery.findings(kinds))
+    return stack([compared.where(~is_due), fresh])
 
 
 def describe_files(ledger: DataFrame) -> DataFrame:
@@ -120,10 +123,10 @@ def _kind() -> Column:
     return F.coalesce(*kinds, F.lit(OTHER))
 
 
-def _read(files: DataFrame, counts: DataFrame, delivery: Delivery) -> DataFrame:
-    """Add each file's `kind`, and the `n_rows` and any `problem` from reading it as that."""
-    described = lookup(files.withColumn("kind", _kind()), counts, ["file_name", "kind"])
-    described = lookup(described, delivery.findings().drop("usable"), ["file_name", "kind"])
+def _read(files: DataFrame, counts: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add the `n_rows` and any `problem` from reading each file as its `kind`."""
+    described = lookup(files, counts, ["file_name", "kind"])
+    described = lookup(described, findings.drop("usable"), ["file_name", "kind"])
     problem = (
         F.when(F.col("kind") == OTHER, "no loader takes this name")
         .when(F.col("n_bytes") == 0, "empty file")

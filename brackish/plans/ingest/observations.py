@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from brackish.session import run_together
 from brackish.sources.datasets import Output
 from brackish.sources.formats import TSV
 from brackish.sources.landing import Landing, matches, open_landing
-from brackish.sources.tables import read_station_list, read_table, table_paths
+from brackish.sources.tables import code_table, read_station_list, read_table, table_paths
 from brackish.sources.workbooks import Workbooks
 
 LANDED_OBSERVATION = {"file_name": "string", **schemas.OBSERVATION}
@@ -34,6 +34,8 @@ FILE_KINDS = {
     "sites": books.SUPPORTING_WORKBOOKS,
 }
 _WANTED_FILES = [pattern for kind, pattern in FILE_KINDS.items() if kind != "hand_sites"]
+_FILE = {"file_name": "string", "kind": "string"}
+_FINDING = {**_FILE, "usable": "boolean", "problem": "string"}
 
 
 class Delivery:
@@ -72,38 +74,38 @@ class Delivery:
         known = sheets.unionByName(lookup(listed, sheets, "station_id", "anti"))
         return conform_schema(ridoh.observations(results, known), LANDED_OBSERVATION)
 
-    def row_counts(self) -> DataFrame:
+    def row_counts(self, kinds: Collection[str] = FILE_KINDS) -> DataFrame:
         """`n_rows` for each `file_name` that gives any when it is read as a `kind` it fits."""
         rows = {
-            "portal": portal_files.portal_fields(self._landing),
-            "profiles": tab_files.profile_records(self._landing),
-            "hand_sites": self._landing.lines(tab_files.HAND_SITE_FILES),
-            "samples": self.volunteers(),
-            "sites": books.listed_sites(self._supporting),
+            "portal": partial(portal_files.portal_fields, self._landing),
+            "profiles": partial(tab_files.profile_records, self._landing),
+            "hand_sites": partial(self._landing.lines, tab_files.HAND_SITE_FILES),
+            "samples": self.volunteers,
+            "sites": lambda: books.listed_sites(self._supporting),
         }
-        named = (own.select("file_name", F.lit(kind).alias("kind")) for kind, own in rows.items())
-        return stack(named).groupBy("file_name", "kind").agg(F.count("*").alias("n_rows"))
+        return self._by_kind(rows, kinds, _FILE).groupBy(*_FILE).agg(F.count("*").alias("n_rows"))
 
-    def findings(self) -> DataFrame:
+    def findings(self, kinds: Collection[str] = FILE_KINDS) -> DataFrame:
         """Whether each text file and damaged workbook is `usable` as its `kind`, and any `problem`.
 
         A text file that lacks some needed columns is still used, with null in their place.
         """
         lacks = "IF(absent != '', concat('lacks ', absent), NULL)"
-        texts = [
-            plan.checked_headers(self._landing).selectExpr(
+
+        def texts(checked_headers: Callable[[Landing], DataFrame]) -> DataFrame:
+            return checked_headers(self._landing).selectExpr(
                 "file_name",
-                f"'{kind}' AS kind",
                 "header IS NOT NULL AS usable",
                 f"IF(header IS NULL, 'no content', {lacks}) AS problem",
             )
-            for kind, plan in (("portal", portal_files), ("profiles", tab_files))
-        ]
-        damaged = [
-            workbooks.unusable().withColumns({"kind": F.lit(kind), "usable": F.lit(False)})
-            for kind, workbooks in (("samples", self._samples), ("sites", self._supporting))
-        ]
-        return stack([*texts, *damaged])
+
+        checks = {
+            "portal": partial(texts, portal_files.checked_headers),
+            "profiles": partial(texts, tab_files.checked_headers),
+            "samples": lambda: self._samples.unusable().withColumn("usable", F.lit(False)),
+            "sites": lambda: self._supporting.unusable().withColumn("usable", F.lit(False)),
+        }
+        return self._by_kind(checks, kinds, _FINDING)
 
     def report(self) -> DataFrame:
         """Each `file_name` as used, ignored or unusable, with any `problem`."""
@@ -117,6 +119,21 @@ class Delivery:
         landed = lookup(self._landing.names("*"), findings, "file_name")
         return landed.select("file_name", status.alias("status"), "problem")
 
+    def _by_kind(
+        self,
+        loaders: Mapping[str, Callable[[], DataFrame]],
+        kinds: Collection[str],
+        schema: schemas.Schema,
+    ) -> DataFrame:
+        """The rows of these kinds' loaders with their `kind`. The loaders run side by side."""
+        spark = self._landing.spark
+
+        def load(kind: str) -> DataFrame:
+            return conform_schema(loaders[kind](), schema, kind=F.lit(kind))
+
+        steps = [partial(load, kind) for kind in loaders if kind in kinds]
+        return stack(run_together(spark, *steps)) if steps else code_table(spark, [], schema)
+
 
 def landed_files_to_observations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

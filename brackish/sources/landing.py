@@ -39,7 +39,7 @@ class LandingFolder:
 
     def __init__(self, spark: SparkSession, path: str | FileSet, large_bytes: int = 64 * 2**20):
         self._files = path if isinstance(path, FileSet) else FileSet.at(spark, path)
-        self._large_bytes = large_bytes
+        self.spark, self._large_bytes = spark, large_bytes
         self._lines: dict[str, DataFrame] = {}
         self._tables: dict[str, DelimitedFiles] = {}
 
@@ -55,7 +55,7 @@ class LandingFolder:
         """The area as if it held no files but those with a `file_name` in the frame."""
         names = self._listed_names(chosen)
         some = self._files.where(lambda entry: entry.name in names)
-        return LandingFolder(some.spark, some, self._large_bytes)
+        return LandingFolder(self.spark, some, self._large_bytes)
 
     def inventory(self, earlier: DataFrame | None = None) -> DataFrame:
         """`file_name`, `n_bytes`, `stamp` and `digest` of every file.
@@ -131,6 +131,10 @@ class LandedTable:
     slice_bytes: int = 2**20
     tasks: int | None = None
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.landed.sparkSession
+
     def names(self, pattern: str) -> DataFrame:
         return self._named(pattern).select("file_name")
 
