@@ -146,11 +146,18 @@ def landed_files_to_observations(
     In a landing folder, a provider is curated again only for a change among its own files.
     """
     landing = open_landing(spark, data_dir)
-    delivery = Delivery(landing)
-    sites = read_table(spark, data_dir, schemas.WQP_SITES, numbered=False)
-    results = read_table(spark, data_dir, schemas.RIDOH_RESULTS, numbered=False)
-    bay, state = (read_station_list(spark, data_dir, c) for c in (study.CHESAPEAKE, study.RIDOH))
-    output = Output(spark, output_dir)
+    delivery, output = Delivery(landing), Output(spark, output_dir)
+
+    # A step opens its tables after its label is taken, so the label covers no file that it missed.
+    def portal() -> DataFrame:
+        return delivery.portal(read_table(spark, data_dir, schemas.WQP_SITES, numbered=False))
+
+    def profiles() -> DataFrame:
+        return delivery.profiles(read_station_list(spark, data_dir, study.CHESAPEAKE))
+
+    def field_results() -> DataFrame:
+        results = read_table(spark, data_dir, schemas.RIDOH_RESULTS, numbered=False)
+        return delivery.field_results(results, read_station_list(spark, data_dir, study.RIDOH))
 
     def step(
         name: str, build: Callable[[], DataFrame], pattern: str, *tables: schemas.Table
@@ -159,11 +166,10 @@ def landed_files_to_observations(
         return partial(output.refresh_from, f"landed_{name}", inputs, build)
 
     lists = (schemas.PROVIDER_STATIONS, schemas.CHESAPEAKE_STATIONS, schemas.RIDOH_STATIONS)
-    field_results = partial(delivery.field_results, results, state)
     curated = run_together(
         spark,
-        step(study.WQP, partial(delivery.portal, sites), FILE_KINDS["portal"], schemas.WQP_SITES),
-        step(study.CHESAPEAKE, partial(delivery.profiles, bay), FILE_KINDS["profiles"], *lists),
+        step(study.WQP, portal, FILE_KINDS["portal"], schemas.WQP_SITES),
+        step(study.CHESAPEAKE, profiles, FILE_KINDS["profiles"], *lists),
         step(study.BUZZARDS, delivery.volunteers, FILE_KINDS["samples"]),
         step(study.RIDOH, field_results, FILE_KINDS["sites"], schemas.RIDOH_RESULTS, *lists),
     )
