@@ -35,6 +35,12 @@ class DelimitedFiles:
         below = F.expr("n_records - 1 AS n_records")
         self.headers = materialize(firsts.select("file_name", header.alias("header"), below))
 
+    def rows(self) -> DataFrame:
+        """`file_name`, `record_no` from 1 below the header, `record` and the file's `n_columns`."""
+        widths = self.headers.select("file_name", F.size("header").alias("n_columns"))
+        below = self._records.where("record_no > 1").withColumn("record_no", F.col("record_no") - 1)
+        return lookup(below, widths, "file_name")
+
     def fields(self, places: Mapping[str, Column]) -> DataFrame:
         """`file_name`, `record_no` from 1 below the header, and the wanted fields.
 

@@ -23,7 +23,7 @@ from brackish.operators.joins import lookup
 from brackish.schemas import LANDED_FILES
 from brackish.sources import files
 from brackish.sources.delimited import DelimitedFiles
-from brackish.sources.listing import FileSet, Input
+from brackish.sources.listing import ChosenRows, FileSet, Input
 from brackish.sources.tables import find_table, read_table
 from brackish.sources.text_files import numbered_lines, read_records
 
@@ -97,6 +97,10 @@ class LandingFolder:
         """`file_name`, `record_no` and a text column for each of `headers`; null where absent."""
         return self._csv_files(pattern).fields(_places(headers))
 
+    def csv_rows(self, pattern: str) -> DataFrame:
+        """`file_name`, `record_no`, the unsplit `record`, and the `n_columns` of its header."""
+        return self._csv_files(pattern).rows()
+
     def contents(self, pattern: str) -> DataFrame:
         """`file_name` and binary `content` of every file; null for an empty one."""
         chosen = self._files.matching(pattern)
@@ -139,7 +143,7 @@ class LandedTable:
         return self._named(pattern).select("file_name")
 
     def source(self, pattern: str) -> Input:
-        return self.landed
+        return self.landed if pattern == "*" else ChosenRows(self._named(pattern))
 
     def only(self, chosen: DataFrame) -> LandedTable:
         return replace(self, landed=self.landed.join(chosen, "file_name", "semi"))
@@ -173,6 +177,12 @@ class LandedTable:
             .select("file_name", F.col("place").alias("record_no"), records.parsed_once(fields))
         )
 
+    def csv_rows(self, pattern: str) -> DataFrame:
+        header = records.split_quoted_fields(records.first_csv_record("body"))
+        texts = self._texts(pattern).withColumn("n_columns", F.size(header))
+        rows = self._records(texts, records.CSV_RECORDS).where("place > 0")
+        return rows.selectExpr("file_name", "place AS record_no", "record", "n_columns")
+
     def contents(self, pattern: str) -> DataFrame:
         return self._named(pattern).selectExpr("file_name", "body_bytes AS content")
 

@@ -124,8 +124,19 @@ class FileSet:
         return folder
 
 
+@dataclass(frozen=True)
+class ChosenRows:
+    """Some rows of a Parquet table. They do not change with the files that hold none of them."""
+
+    rows: DataFrame
+
+    def uris(self) -> list[str]:
+        """The files that hold any. Only the columns that choose the rows are read to find them."""
+        return [uri for (uri,) in self.rows.select("_metadata.file_path").distinct().collect()]
+
+
 # What a result is built from.
-Input = str | FileSet | DataFrame
+Input = str | FileSet | DataFrame | ChosenRows
 
 
 def is_hidden(name: str) -> bool:
@@ -160,6 +171,8 @@ def table_fingerprint(spark: SparkSession, inputs: Iterable[Input]) -> str:
     for source in inputs:
         if isinstance(source, DataFrame):
             scanned += map(files.literal_path, files.input_uris(source))
+        elif isinstance(source, ChosenRows):
+            scanned += map(files.literal_path, source.uris())
         elif isinstance(source, FileSet):
             listed.append((source.root, source.entries))
         elif source.endswith(".parquet"):
