@@ -15,7 +15,8 @@ from brackish.schemas import OBSERVATION, OBSERVATION_ARCHIVE
 from brackish.session import run_together
 from brackish.sources.bucketed import BucketedTable
 from brackish.sources.datasets import KeyedTable, Output
-from brackish.sources.formats import QUOTED_TSV, TSV
+from brackish.sources.formats import CSV, PARQUET, QUOTED_TSV, TSV
+from brackish.sources.receipts import Receipted
 from brackish.sources.tables import read_table
 
 # Providers share a few ids for different places, so analyses tell stations apart by both.
@@ -25,6 +26,7 @@ STATION_DAY = (*STATION, "date")
 MEASURE_LABELS = {"TEMP": "temp_c", "DO": "do_mgl", "PH": "ph", "SAL": "sal"}
 
 _TEXT_STYLES = {"plain": TSV, "quoted": QUOTED_TSV}
+_STYLES = {**_TEXT_STYLES, "csv": CSV, "parquet": PARQUET}
 
 
 def canonical(archive: DataFrame) -> DataFrame:
@@ -71,6 +73,24 @@ def export_observations_tsv(
     return stack(run_together(spark, *(partial(export, style) for style in _TEXT_STYLES)))
 
 
+def export_with_receipt(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, style: str = "plain"
+) -> DataFrame:
+    """Export the archive with a receipt of control totals, and check the files against it.
+
+    The style is plain or quoted tab-separated text, csv or parquet. The receipt lies beside the
+    files, so whoever gets a copy of their folder can repeat the check without the archive.
+    """
+    if style not in _STYLES:
+        raise ValueError(f"the style must be one of {', '.join(_STYLES)}")
+    rows = read_archive(spark, data_dir, numbered=False).select(*OBSERVATION)
+    receipted = Receipted(_STYLES[style])
+    dataset = Output(spark, output_dir).dataset(f"receipted_{style}", receipted)
+    path = dataset.store(rows)
+    dataset.point_to_current()
+    return receipted.check(spark, path)
+
+
 def merge_delivery(target: KeyedTable, archive: DataFrame, delivery: DataFrame) -> DataFrame:
     """Upsert a delivery into the target, which starts as a copy of the archive."""
     delivery = delivery.withColumn("origin", F.lit("delivery"))
