@@ -51,16 +51,24 @@ class PartedTable:
     schema: Schema
     exported: Collection[str]
 
-    def edition(self) -> Edition:
-        names = files.child_names(self.spark, f"{self.path}/editions")
-        runs = [int(name.partition(".")[0]) for name in filter(_EDITION_NAME.fullmatch, names)]
-        if not runs:
+    def edition(self, run: int | None = None) -> Edition:
+        """The table after a run, by default after the latest. After run 0 it has no parts."""
+        if run is None:
+            names = files.child_names(self.spark, f"{self.path}/editions")
+            runs = (int(name.partition(".")[0]) for name in filter(_EDITION_NAME.fullmatch, names))
+            run = max(runs, default=0)
+        if run == 0:
             return Edition()
-        return Edition(**json.loads(files.read_text(self.spark, self._edition_path(max(runs)))))
-
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        text = files.read_text(self.spark, self._edition_path(run))
+        if text is None:
+            raise FileNotFoundError(f"{self.path} has had no run {run}")
+        return Edition(**json.loads(text))
+
+    def read(
+        self, parts: Collection[str] | None = None, edition: Edition | None = None
+    ) -> DataFrame:
         """The rows of the named parts or of all, each with its part's `written_in_run`."""
-        listed = self.edition().parts
+        listed = (edition or self.edition()).parts
         chosen = listed.keys() if parts is None else listed.keys() & parts
         folders = [f"{self.path}/{listed[name]['table']}" for name in sorted(chosen)]
         reader = self.spark.read.schema(ddl({**self.schema, "written_in_run": "int"}))
