@@ -21,12 +21,21 @@ from brackish.plans.curation import (
     combined,
     nwis,
     refresh,
+    revisions,
     ridoh,
     wqp,
     wqp_coded,
 )
 from brackish.plans.facilities import register, wastewater
-from brackish.plans.ingest import manifest, observations, portal_files, tab_files, workbook_files
+from brackish.plans.ingest import (
+    faults,
+    manifest,
+    observations,
+    overlaps,
+    portal_files,
+    tab_files,
+    workbook_files,
+)
 from brackish.plans.quality import cells, comments, duplicates, portal, rejections, stations
 from brackish.plans.report import markers, previews, publish, series, summary
 from brackish.streaming import jobs as streams
@@ -40,7 +49,9 @@ TOPICS = {
         combined.combined_observations,
         archive.merge_observations,
         refresh.refresh_observations,
+        revisions.observation_changes,
         archive.export_observations_tsv,
+        archive.export_with_receipt,
         chesapeake.chesapeake_visits,
         ridoh.ridoh_daily_means,
         wqp_coded.curate_wqp_filled,
@@ -60,6 +71,8 @@ TOPICS = {
         observations.landed_files_to_observations,
         manifest.landing_manifest,
         manifest.landing_changes,
+        faults.landed_record_faults,
+        overlaps.overlapping_downloads,
     ),
     "catalog": (
         portal_sites.export_site_metadata,
