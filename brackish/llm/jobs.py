@@ -7,7 +7,7 @@ An empty table gives an empty result.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +27,7 @@ from brackish.llm import (
     urls,
 )
 from brackish.llm.embedding_dedup import embedding_groups
-from brackish.llm.runs import find_runs
+from brackish.llm.runs import cut_repeats, find_runs
 from brackish.llm.token_counts import count_tokens
 from brackish.llm.vocabulary import ID_BYTES, Vocabulary
 from brackish.sources import files
@@ -257,6 +257,42 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shortened_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give all documents with each periodic run cut down to its first period."""
+    return _rewritten(read(spark, data_dir, "documents"), cut_repeats, "shortened")
+
+
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give all documents with every reported part of a credential masked."""
+
+    def mask(documents: DataFrame) -> DataFrame:
+        return credentials.redact_secrets(credentials.find_secrets(documents))
+
+    return _rewritten(read(spark, data_dir, "documents"), mask, "redacted")
+
+
+def changed_documents(spark: SparkSession, data_dir: str, copy_dir: str | None = None) -> DataFrame:
+    """List the ids that another folder's documents add, remove or alter, from the two manifests.
+
+    Without `copy_dir`, the folder is compared with itself.
+    """
+    corpora = (read(spark, folder, "documents") for folder in (data_dir, copy_dir or data_dir))
+    return merkle.changed_ids(*map(merkle.build_manifest, corpora))
+
+
+def _rewritten(
+    documents: DataFrame, mend: Callable[[DataFrame], DataFrame], new_text: str
+) -> DataFrame:
+    """The documents with the text that `mend` adds. Where it differs, any `n_chars` follows it."""
+    # Known by their places, the other columns cannot clash with those that are added.
+    used = ("doc_id", "text", "n_chars")
+    held = [name if name in used else f"column_{n}" for n, name in enumerate(documents.columns)]
+    changes = {"text": F.col(new_text)}
+    if "n_chars" in held:
+        changes["n_chars"] = F.expr(f"IF({new_text} != text, length({new_text}), n_chars)")
+    return mend(documents.toDF(*held)).withColumns(changes).select(*held).toDF(*documents.columns)
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -273,5 +309,8 @@ JOBS = {
         periodic_runs,
         verified_manifest,
         secret_spans,
+        shortened_documents,
+        redacted_documents,
+        changed_documents,
     )
 }

@@ -15,6 +15,7 @@ from tests.faults import assert_survives_losses
         jobs.embedding_duplicates,
         jobs.nearest_embeddings,
         jobs.verified_manifest,
+        jobs.secret_spans,
     ],
     ids=lambda job: job.__name__,
 )
