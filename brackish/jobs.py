@@ -37,7 +37,7 @@ from brackish.plans.ingest import (
     workbook_files,
 )
 from brackish.plans.quality import cells, comments, duplicates, portal, rejections, stations
-from brackish.plans.report import markers, previews, publish, series, summary
+from brackish.plans.report import markers, previews, publish, series, summary, views
 from brackish.streaming import jobs as streams
 
 TOPICS = {
@@ -101,6 +101,7 @@ TOPICS = {
         markers.marker_clusters,
         markers.greedy_marker_clusters,
         markers.marker_cluster_tree,
+        views.marker_zoom_spans,
         series.timeseries_points,
         series.sample_plot_points,
         series.top_station_series,
