@@ -15,7 +15,7 @@ _TRIES = 10
 
 
 @contextmanager
-def losing_shuffle_output(spark: SparkSession) -> Iterator[set[int]]:
+def losing_shuffle_output(spark: SparkSession, pause: float = 0.5) -> Iterator[set[int]]:
     """Discard all shuffle output again and again, so that Spark has to compute it anew.
 
     This gives the ids of the Spark jobs that were hit. None is hit twice, as Spark gives up on a
@@ -30,7 +30,7 @@ def losing_shuffle_output(spark: SparkSession) -> Iterator[set[int]]:
             if running and hit.isdisjoint(running):
                 hit.update(running)
                 environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-                finished.wait(0.5)
+                finished.wait(pause)
 
     with ThreadPoolExecutor(1) as pool:
         discarding = pool.submit(keep_discarding)
@@ -53,12 +53,13 @@ def assert_survives_losses(
 ) -> None:
     """The job gives the same rows whether or not it loses shuffle output on the way.
 
-    A run in which every loss came at a harmless moment shows nothing, and is done again.
+    A run in which every loss came at a harmless moment shows nothing, and is done again
+    with shorter pauses, so that its losses come at other moments.
     """
     undisturbed = rows_of(job(spark, data_dir))
     assert undisturbed
-    for _ in range(_TRIES):
-        with losing_shuffle_output(spark) as hit:
+    for attempt in range(_TRIES):
+        with losing_shuffle_output(spark, pause=0.5 / 2**attempt) as hit:
             assert_rows(job(spark, data_dir), undisturbed)
         if repeated_a_stage(spark, hit):
             return

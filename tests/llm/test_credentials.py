@@ -33,6 +33,16 @@ def plain_strong_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def plain_strong_matches(text):
+    matches = [
+        (kind, *found.span())
+        for kind, (pattern, least) in PLAIN_KINDS.items()
+        for found in re.finditer(pattern, text or "")
+        if len(found[found.lastindex]) >= least
+    ]
+    return sorted(matches, key=lambda span: span[1])
+
+
 def plain_secrets(text, reach):
     """Kind, start, end and credential of each reported part, from all pairs of parts."""
     matches = [(m, n) for n, k in enumerate(KINDS) for m in re.finditer(k.pattern, text, re.A)]
@@ -156,9 +166,11 @@ def test_odd_rows_and_an_empty_table(spark):
 
 
 def test_the_job_matches_a_plain_scan_without_python(spark, sample_data, monkeypatch):
-    expected = []
+    expected, ranks = [], {kind.name: rank for rank, kind in enumerate(KINDS)}
     for doc_id, text in helpers.table_rows(sample_data, "documents", "doc_id", "text"):
-        strong, every = plain_strong_spans(text), plain_secrets(text, 200)
+        strong = plain_strong_matches(text)
+        weak = [span for span in plain_secrets(text, 200) if span[0] not in PLAIN_KINDS]
+        every = sorted(strong + weak, key=lambda span: (span[1], ranks[span[0]]))
         counts = [sum(span[0] == kind for span in strong) for kind in PLAIN_KINDS]
         base, spans = (",".join("{}:{}:{}".format(*s) for s in some) for some in (strong, every))
         expected.append((doc_id, *counts, sha256(base.encode()).hexdigest(), spans))
@@ -168,3 +180,20 @@ def test_the_job_matches_a_plain_scan_without_python(spark, sample_data, monkeyp
     steps.append(jobs.secret_spans(spark, sample_data))
     assert_rows(steps[-1], expected)
     assert not any(re.search("Python|Arrow|Cartesian|NestedLoop", final_plan(s)) for s in steps)
+
+
+def test_the_job_lists_an_assignment_from_its_label(spark, tmp_path):
+    cases = [
+        (f'🙂 Token = "{HEX}"', (1, 0, 1), "assign:2:27,hex:11:27", ""),
+        (f"user=kim secret:{ACCESS_ID}", (1, 1, 0), "assign:9:36,access:16:36", "user:5:8,"),
+        (f"{HEX}pikey=made-up-and-long", (1, 0, 1), "hex:0:16,assign:15:38", ""),
+        ("password = too-short", (0, 0, 0), "", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    documents = frame(spark, "doc_id bigint, text string", enumerate(case[0] for case in cases))
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, sha256(base.encode()).hexdigest(), weak + base)
+        for doc_id, (_, counts, base, weak) in enumerate(cases)
+    ]
+    assert_rows(jobs.secret_spans(spark, str(tmp_path)), expected)
