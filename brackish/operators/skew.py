@@ -1,16 +1,24 @@
-"""Finding the groups that are too large for one task."""
+"""Finding the groups that are too large for one task, and how many tasks a sort needs."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish.sources.files import materialize
 
 # A group at the limit is seen about this often, so its size is known to within a few percent.
 _SIGHTINGS = 1000
+# A task sorts about so many rows at most, and fewer while that gives work to idle cores.
+_MOST_SORTED, _FEWEST_SORTED = 500_000, 25_000
+
+
+def sort_tasks(spark: SparkSession, n_rows: int) -> int:
+    """The number of tasks to sort so many rows. Spark goes by their far smaller compressed size."""
+    busy = min(spark.sparkContext.defaultParallelism, n_rows // _FEWEST_SORTED)
+    return max(busy, n_rows // _MOST_SORTED + 1)
 
 
 def large_groups(frame: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:

@@ -136,7 +136,10 @@ def final_plan(result: DataFrame) -> str:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, this counts its `jobs`, `tasks`, `rows_read` and `bytes_shuffled`."""
+    """After the block, this counts its `jobs`, `tasks`, `rows_read` and `bytes_shuffled`.
+
+    `bytes_held` is the memory that its tasks took to sort, join and aggregate.
+    """
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -150,7 +153,7 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
     for number in {number for job in jobs for number in job.stageIds}:
         stage = core.statusStore().lastStageAttempt(number)
         totals.update(rows_read=stage.inputRecords(), bytes_shuffled=stage.shuffleWriteBytes())
-        totals.update(tasks=stage.numCompleteTasks())
+        totals.update(tasks=stage.numCompleteTasks(), bytes_held=stage.peakExecutionMemory())
 
 
 def _doubles(row: tuple) -> list[float]:
