@@ -135,7 +135,7 @@ def refresh(table: PartedTable, supplies: Sequence[Supply]) -> list[str]:
     needed = lookup(holdings, outdated, _DOWNLOAD, "semi").groupBy("coalition")
     needed = dict(needed.agg(F.collect_set("file_name")).collect())
     curated = [s.curate(needed[s.coalition], outdated) for s in supplies if s.coalition in needed]
-    fresh = materialize(stack(curated)) if curated else code_table(spark, [], _STORED_ROW)
+    fresh = _stored_apart(spark, curated)
     reached = fresh.groupBy(*_DOWNLOAD).agg(F.collect_set(_part()).alias("reached"))
     parts_now = F.when(F.col("status") == UNCHANGED, F.col("parts")).otherwise(F.col("reached"))
     entries = lookup(compared, reached, _DOWNLOAD).withColumn("parts", F.sort_array(parts_now))
@@ -165,6 +165,13 @@ def refresh_observations(
     return table.read().drop("source_file")
 
 
+def _stored_apart(spark: SparkSession, curated: Sequence[DataFrame]) -> DataFrame:
+    """The providers' rows, each stored by its own job. In a union their joins share a few tasks."""
+    if not curated:
+        return code_table(spark, [], _STORED_ROW)
+    return stack(run_together(spark, *(partial(materialize, rows) for rows in curated)))
+
+
 def _part() -> Column:
     year = F.coalesce(F.year("date").cast("string"), F.lit("undated"))
     return F.concat_ws("-", "coalition", year)
