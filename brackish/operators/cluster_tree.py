@@ -6,10 +6,12 @@ one and all that one's ancestors: a cluster that already has several points befo
 then the nearest, then the earliest.
 
 Only leaders go on, so the tree can be built a level at a time from the clusters of the level below.
+Each level joins several tables that are as long as the layer, so none of them is broadcast.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from brackish.operators.columns import stack
 from brackish.operators.grid import cell_of
-from brackish.operators.joins import lookup
+from brackish.operators.joins import lookup, shuffled
 from brackish.operators.leaders import find_leaders, leaders_in_range
 from brackish.operators.nesting import Node, merge_siblings, nest
 from brackish.session import run_together
@@ -62,7 +64,7 @@ def cluster_tree(
             if many.count() <= points_per_task:
                 return stack([*done, finish(many, level)])
             parents = _parents(many, radius * 2**level, points_per_task)
-            children = materialize(many.join(parents, "id"))
+            children = materialize(many.join(shuffled(parents), "id"))
             done.append(children.withColumn("level", F.lit(level)))
             many = materialize(_merged(children))
         return stack([*done, many.withColumn("level", F.lit(levels))], fill_absent=True)
@@ -99,7 +101,7 @@ def _parents(nodes: DataFrame, radius: float, points_per_task: int) -> DataFrame
     growth = _growth(options, inherited, radius, points_per_task)
     is_lone = F.coalesce(F.expr("grown_at >= id"), F.lit(True))
     best = F.min_by("leader", F.struct(is_lone, "gap", "leader")).alias("parent")
-    return lookup(options, growth, "leader").groupBy("id").agg(best)
+    return lookup(options, shuffled(growth), "leader").groupBy("id").agg(best)
 
 
 def _growth(options: DataFrame, inherited: DataFrame, radius: float, per_task: int) -> DataFrame:
@@ -121,8 +123,8 @@ def _growth(options: DataFrame, inherited: DataFrame, radius: float, per_task: i
     grown, width = [inherited], _TILE * radius
     while True:
         asked = claimants.selectExpr("id", "explode(options.leader) AS leader")
-        beaten = asked.join(grown[-1], "leader").where("grown_at <= id")
-        claimants = materialize(claimants.join(beaten.select("id"), "id", "anti"))
+        beaten = asked.join(shuffled(grown[-1]), "leader").where("grown_at <= id")
+        claimants = materialize(claimants.join(shuffled(beaten.select("id")), "id", "anti"))
         sizes = claimants.groupBy(_tile("nearest", width * _WIDENING)).count()
         if (fullest := sizes.agg(F.max("count")).first()[0]) is None:
             return stack(grown).groupBy("leader").agg(F.min("grown_at").alias("grown_at"))
@@ -139,25 +141,31 @@ def _certain_claims(claimants: DataFrame, width: float) -> DataFrame:
         tiled.withColumn("option", F.explode("options"))
         .where(F.col("tile") != _tile("option", width))
         .select("id", "option.leader")
-        .join(firsts, "leader")
+        .join(shuffled(firsts), "leader")
         .groupBy("id")
         .agg(F.expr("bool_or(first_claim < id) AS waits"))
     )
 
-    def settle(tile: pa.Table) -> pa.Table:
-        tile, grown, in_doubt, holds = tile.sort_by("id"), set(), set(), []
-        for leaders, waits in zip(tile["leaders"].to_pylist(), tile["waits"].to_pylist()):
-            all_lone = grown.isdisjoint(leaders)
-            holds.append(all_lone and not waits and in_doubt.isdisjoint(leaders))
-            if all_lone:
-                (grown if holds[-1] else in_doubt).add(leaders[0])
-        return pa.table({"leader": tile["leader"], "grown_at": tile["id"]}).filter(holds)
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in filter(len, batches):
+            columns, holds = batch.select(["tile", "leaders", "waits"]).to_pydict(), []
+            for tile, leaders, waits in zip(*columns.values()):
+                if tile != current:
+                    current, grown, in_doubt = tile, set(), set()
+                all_lone = grown.isdisjoint(leaders)
+                holds.append(all_lone and not waits and in_doubt.isdisjoint(leaders))
+                if all_lone:
+                    (grown if holds[-1] else in_doubt).add(leaders[0])
+            yield batch.select(["leader", "grown_at"]).filter(holds)
 
     return (
-        tiled.join(waiting, "id", "left")
+        tiled.join(shuffled(waiting), "id", "left")
         .selectExpr("tile", "id", "nearest.leader", "options.leader AS leaders", "waits")
-        .groupBy("tile")
-        .applyInArrow(settle, "leader bigint, grown_at bigint")
+        .repartition("tile")
+        .sortWithinPartitions("tile", "id")
+        .withColumnRenamed("id", "grown_at")
+        .mapInArrow(settle, "leader bigint, grown_at bigint")
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import product
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from brackish.operators.columns import stack
 from brackish.operators.grid import cell_of, with_cells_in_reach
-from brackish.operators.joins import lookup
+from brackish.operators.joins import lookup, shuffled
 from brackish.operators.ranking import head_per_key
 from brackish.sources.files import materialize
 
@@ -83,24 +84,29 @@ def _certain_leaders(tiled: DataFrame, radius: float) -> DataFrame:
     point is certain unless it is out of view, or near an earlier point that is itself in doubt.
     """
 
-    def settle(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("id")
-        leaders, doubtful, certain = {}, {}, []
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
 
         def is_near(cells: dict) -> bool:
             around = product(*((number - 1, number, number + 1) for number in cell))
             others = (other for key in around for other in cells.get(key, ()))
             return any((x - a) ** 2 + (y - b) ** 2 <= radius**2 for a, b in others)
 
-        for x, y, in_view in zip(*tile.select([*_AXES, "in_view"]).to_pydict().values()):
-            cell = x // (1.01 * radius), y // (1.01 * radius)
-            covered = is_near(leaders)
-            certain.append(not covered and in_view and not is_near(doubtful))
-            if not covered:
-                (leaders if certain[-1] else doubtful).setdefault(cell, []).append((x, y))
-        return tile.select(["id", *_AXES]).filter(certain)
+        for batch in filter(len, batches):
+            columns, certain = batch.select(["tile", *_AXES, "in_view"]).to_pydict(), []
+            for tile, x, y, in_view in zip(*columns.values()):
+                if tile != current:
+                    current, leaders, doubtful = tile, {}, {}
+                cell = x // (1.01 * radius), y // (1.01 * radius)
+                covered = is_near(leaders)
+                certain.append(not covered and in_view and not is_near(doubtful))
+                if not covered:
+                    (leaders if certain[-1] else doubtful).setdefault(cell, []).append((x, y))
+            yield batch.select(["id", *_AXES]).filter(certain)
 
-    return tiled.groupBy("tile").applyInArrow(settle, tiled.select("id", *_AXES).schema).distinct()
+    # Most tiles hold a point or two, which is not worth a call of their own.
+    in_turn = tiled.repartition("tile").sortWithinPartitions("tile", "id")
+    return in_turn.mapInArrow(settle, tiled.select("id", *_AXES).schema).distinct()
 
 
 def _join_leaders(points: DataFrame, leaders: DataFrame, radius: float, how: str) -> DataFrame:
@@ -110,7 +116,7 @@ def _join_leaders(points: DataFrame, leaders: DataFrame, radius: float, how: str
         "id AS leader", "x AS leader_x", "y AS leader_y", "cell AS leader_cell"
     )
     could_join = F.expr("cell = leader_cell AND leader <= id") & (_squared_gap() <= radius**2)
-    return points.withColumn("cell", cell_of(_AXES, side)).join(around, could_join, how)
+    return points.withColumn("cell", cell_of(_AXES, side)).join(shuffled(around), could_join, how)
 
 
 def _squared_gap() -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brackish.operators.joins import lookup
+from brackish.operators.joins import lookup, shuffled
 from brackish.plans.report.markers import MAX_ZOOM, nested_clusters, numbered_markers
 from brackish.sources.files import materialize
 
@@ -30,7 +30,8 @@ def zoom_spans(tree: DataFrame) -> DataFrame:
     spans = materialize(spans.select("*", "outermost.*").drop("outermost"))
     parent = [F.expr("parent_leader AS leader"), F.expr("first_zoom - 1 AS last_zoom")]
     children = spans.groupBy("layer", *parent).agg(F.count("*").alias("n_children"))
-    return lookup(spans, children, ["layer", "leader", "last_zoom"]).fillna(0, ["n_children"])
+    counted = lookup(spans, shuffled(children), ["layer", "leader", "last_zoom"])
+    return counted.fillna(0, ["n_children"])
 
 
 def in_view(

@@ -2,9 +2,12 @@
 
 from collections import Counter
 
+from brackish.operators import cluster_tree, leaders
 from brackish.plans.report.markers import MAX_ZOOM, nested_clusters, numbered_markers
 from brackish.plans.report.views import in_view, marker_zoom_spans, zoom_spans
-from tests.helpers import assert_rows, frame, rows_of
+from brackish.session import session_settings
+from tests import brute_force
+from tests.helpers import assert_rows, final_plan, frame, rows_of
 
 MARKERS = "layer string, marker bigint, lat double, long double"
 
@@ -34,3 +37,18 @@ def test_a_view_holds_the_clusters_of_its_zoom_also_across_the_date_line(spark):
     assert_rows(seen(7), [(1, 2, 18, 2), (3, 1, 19, 0), (4, 1, 19, 0)])
     assert_rows(seen(22, (-1, 178)), [(1, 1, 19, 0), (2, 1, 19, 0), (5, 1, 19, 0)])
     assert_rows(zoom_spans(nested_clusters(frame(spark, MARKERS, []))), [])
+
+
+def test_no_table_of_clusters_is_broadcast(spark, monkeypatch):
+    steps, materialize = [], cluster_tree.materialize
+    for module in (cluster_tree, leaders):
+        monkeypatch.setattr(module, "materialize", lambda f: steps.append(f) or materialize(f))
+    points = [(n, 0.75 * n, 0.0, 0.0, 0.75 * n) for n in range(1, 30)]
+    rows = frame(spark, "id bigint, x double, y double, lat double, long double", points)
+    # With such short batches, every tile is spread over several.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        tree = cluster_tree.cluster_tree(rows.selectExpr("'a' AS layer", "*"), 1.0, 1, 10)
+    found = [(*row[1:-1], tuple(row[-1])) for row in rows_of(tree)]
+    assert_rows(found, brute_force.cluster_tree(points, 1.0, 1))
+    steps.append(zoom_spans(nested_clusters(frame(spark, MARKERS, [("a", 1, 0.0, 0.0)]))))
+    assert not any("Broadcast" in final_plan(step) for step in steps)
