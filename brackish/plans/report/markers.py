@@ -12,6 +12,7 @@ from brackish.functions.geo import has_position, mercator_pixels
 from brackish.functions.text import paste_text, plain_decimal, translate
 from brackish.operators.cluster_tree import cluster_tree
 from brackish.operators.columns import stack
+from brackish.operators.joins import shuffled
 from brackish.operators.leaders import leader_clusters
 from brackish.operators.ordered import number_rows
 from brackish.plans.facilities.wastewater import read_facilities
@@ -175,9 +176,10 @@ def marker_cluster_tree(
     tree = materialize(nested_clusters(markers))
     is_marker = F.col("zoom") > MAX_ZOOM
     homes = tree.where(is_marker).selectExpr("layer", "leader AS marker", "parent_leader AS leader")
+    housed = markers.join(shuffled(homes), ["layer", "marker"])
     clusters, _ = run_together(
         spark,
         lambda: output.publish("marker_cluster_tree", tree.where(~is_marker)),
-        lambda: output.publish("clustered_markers", markers.join(homes, ["layer", "marker"])),
+        lambda: output.publish("clustered_markers", housed),
     )
     return clusters

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 
@@ -10,7 +11,7 @@ from brackish.operators.nesting import convex_hull
 from brackish.plans.report.markers import FACILITY_LAYER, marker_cluster_tree
 from brackish.sources.datasets import Output
 from tests import brute_force
-from tests.helpers import assert_rows, frame, rows_of, spec_rows
+from tests.helpers import assert_rows, final_plan, frame, rows_of, spec_rows
 
 COLUMNS = "layer string, id bigint, x double, y double, lat double, long double"
 
@@ -85,3 +86,11 @@ def test_the_job_nests_every_layer_and_keeps_the_markers(spark, data_dir, tmp_pa
     kept = Output(spark, str(tmp_path)).dataset("clustered_markers").read()
     assert_rows(kept.select("layer", "marker", "lat", "long", "leader"), homes)
     assert "popup" in kept.columns
+
+
+def test_markers_meet_their_clusters_without_a_broadcast(spark, odd_data, monkeypatch):
+    published = {}
+    monkeypatch.setattr(Output, "publish", lambda _, name, rows: published.setdefault(name, rows))
+    marker_cluster_tree(spark, odd_data)
+    plan = final_plan(published["clustered_markers"])
+    assert re.findall(r"(\w+Join) \[layer#\d+, marker#", plan) == ["SortMergeJoin"]
