@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish.operators.columns import conform_schema, require_columns
-from brackish.operators.joins import lookup
+from brackish.operators.joins import lookup, shuffled
+from brackish.operators.skew import sort_tasks
 from brackish.sources import files
 from brackish.sources.datasets import Dataset
 from brackish.sources.formats import Parquet
@@ -30,6 +31,8 @@ PERIOD = ("first_day", "last_day")
 
 # Up to so many keys are named in the scan's filter. With more, only files and days narrow it.
 _NAMED_KEYS = 500
+# Up to so many requested months are few enough for every task to hold them all.
+_SHARED_MONTHS = 100_000
 _HELD_FILE = {
     **dict.fromkeys(["rows", "spans", "path"], "string"),
     **dict.fromkeys(["n_bytes", "modified_ms"], "bigint"),
@@ -108,8 +111,8 @@ class ClusteredTable:
         """`first_day`, `last_day` and the stored columns, for each distinct request and its rows.
 
         A request has the key, a `first_day` and a `last_day`, both included, and there may be any
-        number. One with a null finds nothing. Requests and rows meet by key and month, so neither a
-        key with many requests nor one with many rows pairs all of them.
+        number. One with a null finds nothing. Requests and rows meet by key, month and file, so
+        neither a key with many requests nor one with many rows pairs all of them or fills a task.
         """
         key, day = self._key, F.col(self._day)
         require_columns(requests, [key, *PERIOD], "the requests")
@@ -122,11 +125,17 @@ class ClusteredTable:
             .where("earliest <= latest")
         )
         reached = F.expr("explode(sequence(trunc(earliest, 'month'), latest, INTERVAL 1 MONTH))")
-        months = hits.select(key, *PERIOD, reached.alias("_month")).distinct()
-        rows = self._candidates(self._scan(self._rows, versions), hits)
-        rows = rows.withColumn("_month", F.trunc(day, "month"))
-        met = lookup(rows, months, [key, "_month"], "inner").where(day.between(*map(F.col, PERIOD)))
-        return met.select(*PERIOD, *rows.drop("_month").columns)
+        months = hits.withColumns({"_month": reached, "_file": F.xxhash64("file_name")})
+        stored = self._candidates(self._scan(self._rows, versions), hits)
+        places = {"_month": F.trunc(day, "month"), "_file": F.xxhash64("_metadata.file_name")}
+        on = [key, *places]
+        rows, months = stored.withColumns(places), months.select(*on, *PERIOD)
+        # Spark takes the months to be as few as the hits, and would broadcast millions of them.
+        if (n_months := months.count()) > _SHARED_MONTHS:
+            tasks = sort_tasks(self._spark, stored.count() + n_months)
+            rows, months = (shuffled(side.repartition(tasks, *on)) for side in (rows, months))
+        met = rows.join(months, on).where(day.between(*map(F.col, PERIOD)))
+        return met.select(*PERIOD, *stored.columns)
 
     def _candidates(self, rows: DataFrame, hits: DataFrame) -> DataFrame:
         """The stored rows under filters that the scan can use, and that every hit passes."""
@@ -142,7 +151,9 @@ class ClusteredTable:
     def _new_segment(self, frame: DataFrame, inputs: Iterable[Entry]) -> Segment:
         key, day = self._key, self._day
         # The hash lets the sort spread even the rows of a single key and day over many tasks.
-        stored = self._rows.write(frame.orderBy(key, day, F.xxhash64(*frame.columns)))
+        order = key, day, F.xxhash64(*frame.columns)
+        ranges = frame.repartitionByRange(sort_tasks(self._spark, frame.count()), *order)
+        stored = self._rows.write(ranges.sortWithinPartitions(*order))
         dated = stored.select(key, day, "_metadata.file_name").dropna()
         spans = dated.groupBy(key, "file_name").agg(F.min(day), F.max(day))
         self._index.store(spans.toDF(key, "file_name", "earliest", "latest"))

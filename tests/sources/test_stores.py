@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import pytest
 
 from brackish import schemas
+from brackish.operators import skew
 from brackish.plans.catalog import extracts
 from brackish.plans.catalog.extracts import gauge_period_values, station_period_extracts
 from brackish.plans.curation.archive import merge_observations, read_archive
@@ -167,3 +168,23 @@ def test_null_and_crowded_keys_are_replaced_like_any_other(spark, tmp_path, max_
         assert_rows(table.read(), [*crowds[1500:], *alike[1:4], *changes[1], *changes[3]])
         assert "Exchange" not in steps_above(final_plan(table.read()), "Bucketed: true")
     assert len(list(tmp_path.glob("*/v000001*/crowded_key=true/*.parquet"))) == 3
+
+
+def test_a_store_is_sorted_in_bounded_shares_even_of_one_key_and_day(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "_MOST_SORTED", 1000)
+    store, day = clustered.ClusteredTable(spark, str(tmp_path), "stn_id", "date"), date(2020, 1, 1)
+    store.write(spark.range(6000).selectExpr("id", "'A' AS stn_id", f"DATE '{day}' AS date"))
+    largest = f"SELECT max(num_rows) FROM parquet_file_metadata('{tmp_path}/rows/*/*.parquet')"
+    assert rows_of(query(str(tmp_path), largest))[0][0] < 1500
+    extract = store.extract(frame(spark, REQUEST, [("A", day, day)] * 2))
+    assert_rows(extract.select("id"), zip(range(6000)))
+
+
+def test_many_requested_months_are_not_broadcast(spark, large_store):
+    store, rows, _ = large_store
+    periods = [(date(1990, 1, day), date.max) for day in range(1, 5)]
+    requests = frame(spark, REQUEST, [(str(n), *period) for n in range(100) for period in periods])
+    found = store.extract(requests).groupBy("stn_id", "first_day").sum("id")
+    assert "Broadcast" not in final_plan(found)
+    expected = rows.join(requests, "stn_id").where("date >= first_day")
+    assert_rows(found, rows_of(expected.groupBy("stn_id", "first_day").sum("id")))
