@@ -115,6 +115,17 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def field_texts(record: str, separator: str = ",") -> Column:
+    """The unquoted fields of one record. One without a quote is simply cut at its separators.
+
+    A loop unquotes them. With an expression for each field, Spark would generate a method too long
+    for the JVM to compile.
+    """
+    unquoted = F.transform(split_quoted_fields(record, separator), unquote)
+    bare = F.split(record, re.escape(separator))
+    return F.when(F.col(record).contains('"'), unquoted).otherwise(bare)
+
+
 def parsed_once(fields: Mapping[str, Column]) -> Column:
     """The fields as columns that no filter is pushed through.
 

@@ -48,11 +48,10 @@ class DelimitedFiles:
         with null, and extra fields are dropped.
         """
         if self._quoted:
-            split = records.split_quoted_fields("record", self._separator)
-            fields = {name: records.unquote(F.get("fields", name)) for name in places}
+            split = records.field_texts("record", self._separator)
         else:
             split = F.split("record", re.escape(self._separator))
-            fields = {name: F.get("fields", name) for name in places}
+        fields = {name: F.get("fields", name) for name in places}
         located = self.headers.withColumns(dict(places)).select("file_name", *places)
         return (
             lookup(self._records.where("record_no > 1"), located, "file_name")

@@ -110,8 +110,8 @@ class Delimited:
         else:
             parts = FileSet.at(spark, path).table_parts()
             rows = read_records(parts, self.separator, crlf=False).rows
-            split = records.split_quoted_fields("record", self.separator).alias("fields")
-            fields = (records.unquote(F.get("fields", place)) for place in range(len(names)))
+            split = records.field_texts("record", self.separator).alias("fields")
+            fields = (F.get("fields", place) for place in range(len(names)))
             values = records.parsed_once(dict(zip(names, fields)))
             text = rows.where("record_no > 1").select(split).select(values).replace(NULL_TEXT, None)
         kinds = {column.name: column.dataType.simpleString() for column in schema or text.schema}

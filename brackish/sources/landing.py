@@ -169,11 +169,11 @@ class LandedTable:
     def csv_records(self, pattern: str, headers: Mapping[str, str]) -> DataFrame:
         header = records.header_names(records.first_csv_record("body"))
         located = self._texts(pattern).withColumn("header", header).withColumns(_places(headers))
-        fields = {column: records.unquote(F.get("fields", column)) for column in headers}
+        fields = {column: F.get("fields", column) for column in headers}
         return (
             self._records(located.drop("header"), records.CSV_RECORDS)
             .where("place > 0")
-            .withColumn("fields", records.split_quoted_fields("record"))
+            .withColumn("fields", records.field_texts("record"))
             .select("file_name", F.col("place").alias("record_no"), records.parsed_once(fields))
         )
 
